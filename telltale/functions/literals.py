@@ -7,17 +7,22 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Whole-number keys below this are looked up by position.
+MAX_INDEX = 100_000
+
 
 def array_literal(values: list, element_type: str) -> Column:
     """A constant array, passed to the JVM in one call and folded by the optimizer."""
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), f"array<{element_type}>")
 
 
-def hashed_lookup(mapping: Mapping[str | int, str | int], value_type: str) -> Callable[[Column], Column]:
-    """A constant-time lookup that gives null for unknown keys and works inside array lambdas.
+def literal_lookup(mapping: Mapping[str | int, str | int], value_type: str) -> Callable[[Column], Column]:
+    """A constant-time lookup that gives null for unknown keys and works inside array lambdas."""
+    if mapping and all(isinstance(key, int) and 0 <= key < MAX_INDEX for key in mapping):
+        table = array_literal([mapping.get(index) for index in range(max(mapping) + 1)], value_type)
+        return lambda key: F.get(table, key.try_cast("int"))
 
-    Spark searches a map value linearly, so the entries are dealt into many tiny maps by checksum.
-    """
+    # Spark searches a map linearly, so the entries are dealt into many tiny maps by checksum.
     buckets = [{} for _ in range(len(mapping) // 2 + 1)]
     for key, value in mapping.items():
         buckets[zlib.crc32(str(key).encode()) % len(buckets)][key] = value

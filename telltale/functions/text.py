@@ -1,11 +1,13 @@
 """Expressions that turn raw text into words."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
-# Everything but ASCII letters, ASCII digits and white space.
-UNWANTED = r"[^a-zA-Z0-9\t-\r ]+"
+# Spelled out, the class becomes one bit set in Java and matches several times faster than ranges do.
+UNWANTED = f"[^{string.ascii_letters}{string.digits}{WHITE_SPACE}]+"
 
 
 def _plain(text: Column | str) -> Column:

@@ -20,7 +20,7 @@ DUMP_ORDER = ("shard", "page_no", "revision_pos")
 
 def read_kept_words(spark: SparkSession, dictionary_path: str, stopword_path: str) -> Pinned:
     """The words that cleaning keeps, from two word list files."""
-    return kept_words(read_word_list(spark, dictionary_path), read_word_list(spark, stopword_path))
+    return kept_words(*[read_word_list(spark, path, numbered=False) for path in (dictionary_path, stopword_path)])
 
 
 @contextmanager
@@ -67,7 +67,7 @@ def extend_word_list(baskets: DataFrame, order: Sequence[str], path: str) -> Dat
 
     Returns every feature's ``feature_id``, ``item`` and whether it ``is_new``.
     """
-    known = Vocabulary.from_lines(read_word_list(baskets.sparkSession, path))
+    known = Vocabulary.from_lines(read_word_list(baskets.sparkSession, path, numbered=False))
     new = known.unseen(baskets, order)
     if new.rows:
         write_word_list(new.table, path, append=True)

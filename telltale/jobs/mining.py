@@ -21,7 +21,7 @@ def open_files(
     spark: SparkSession, data_path: str, feature_path: str, split_by: str | None = None, block_bytes: int = BLOCK_BYTES
 ) -> Dataset:
     """The dataset of transaction files and a feature list, with a ``split`` column if ``split_by`` is given."""
-    vocabulary = Vocabulary.from_lines(read_word_list(spark, feature_path))
+    vocabulary = Vocabulary.from_lines(read_word_list(spark, feature_path, numbered=False))
     if split_by is None:
         return Dataset.from_items(parse_baskets(LineFiles(spark, data_path).read()), vocabulary)
     return Dataset.from_items(read_splits(spark, data_path, split_by, block_bytes), vocabulary, "split")
@@ -42,8 +42,14 @@ def run_two_phase(dataset: Dataset, k: int, output: str, ratio: int | None = SHO
     proposals = Proposals.search(dataset, k, "split")
     phases = mine_two_phase_full(proposals) if ratio is None else mine_two_phase(proposals, ratio)
     store(phases.coalesce(1), f"{output}/phases")
-    winner = best_itemset(phases).join(proposals.candidate_totals(), "k")
-    return store(_with_totals(winner, dataset, n_splits=proposals.routes.rows), f"{output}/winner")
+    winner = _with_totals(
+        best_itemset(phases),
+        dataset,
+        n_splits=proposals.routes.rows,
+        n_candidates=proposals.count_candidates(),
+        n_incomplete=proposals.count_candidates(incomplete_only=True),
+    )
+    return store(winner, f"{output}/winner")
 
 
 def resume_greedy(dataset: Dataset, k: int, output: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telltale.operators.cells import cell_sizes, feature_counts
+from telltale.operators.cells import EVERY_BASKET, cell_sizes, feature_counts
 from telltale.operators.dataset import Dataset
 from telltale.operators.encoding import with_signature
 from telltale.plans.numbering import number_rows
@@ -16,8 +16,6 @@ from telltale.sources.feature_tables import load_features, store_features
 from telltale.sources.stored import load, store
 
 SCORE_DECIMALS = 6
-# Stands for a feature that every basket holds, and so carries a label's base score.
-EVERY_BASKET = -1
 
 
 @dataclass(frozen=True)

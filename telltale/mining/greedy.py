@@ -23,14 +23,7 @@ from pyspark.sql import functions as F
 
 from telltale.functions.entropy import TIE_MARGIN, rounded
 from telltale.mining import in_task
-from telltale.operators.cells import (
-    assign_cells,
-    cell_entropy,
-    cell_sizes,
-    extension_gains,
-    in_pieces,
-    sized_feature_counts,
-)
+from telltale.operators.cells import assign_cells, cell_entropy, cell_sizes, extension_gains, in_pieces
 from telltale.operators.dataset import Dataset
 from telltale.plans.limits import TABLE_BITS, TASK_OCCURRENCES
 from telltale.plans.numbering import number_rows
@@ -39,6 +32,7 @@ from telltale.plans.shapes import top_per_group
 
 STEP = "struct<feature_id bigint, entropy double, n_cells bigint>"
 STATE = ["search", "group", "n_baskets", "chosen", "steps", "entropy", "n_cells", "remaining"]
+EMPTY_START = ["array() AS chosen", "0D AS entropy", "1L AS n_cells"]
 
 
 @dataclass(frozen=True)
@@ -66,21 +60,38 @@ class GreedySearch:
         sizes = self.dataset.baskets.groupBy("group").agg(
             F.expr(f"sum({counted}) AS n_baskets"), F.expr("sum(size(features) + 1) AS load")
         )
-        groups = number_rows(sizes, ["group"], "search")
-        state = self._opening(groups.table.selectExpr("*", "array() AS chosen", "0D AS entropy", "1L AS n_cells"))
-        small = F.col("load") <= self._task_load(groups)
-        if self.n_steps and not state.where(small).isEmpty():
-            finished = self._finish_in_tasks(Pinned(state.where(small).select(STATE), groups.rows))
-            state = finished.unionByName(state.where(~small).select(STATE))
-        *_, final = self._passes(pin(state.select(STATE), groups.rows))
+        state = number_rows(self._opening(sizes.selectExpr("*", *EMPTY_START)), ["group"], "search")
+        is_small = f"remaining > 0 AND load <= {self._task_load(state)}"
+        if (small := state.where(is_small)).rows:
+            others = state.table.where(f"NOT ({is_small})").select(STATE)
+            state = pin(self._finish_in_tasks(small).unionByName(others), state.rows)
+        *_, final = self.passes(state)
         return final
 
-    def passes_from(self, starts: Pinned) -> Iterator[Pinned]:
-        """Continue from ``chosen`` feature ids, one row per integer ``group``, yielding each new state."""
-        starts = Pinned(starts.table.selectExpr("bigint(group) AS search", "group", "chosen"), starts.rows)
-        width = starts.table.agg(F.max(F.size("chosen"))).collect()[0][0] or 0
-        scores = cell_entropy(cell_sizes(self._cells(starts, "chosen", width), ["search"]), ["search"])
-        return self._passes(pin(self._opening(scores.join(starts.joinable, "search")).select(STATE), starts.rows))
+    def start_empty(self, n_baskets: int) -> Pinned:
+        """The first state of a lone search whose ``group`` is 0."""
+        search = local_table(self.dataset.spark, [(0, 0, n_baskets)], "search bigint, group int, n_baskets bigint")
+        return pin(self._opening(search.where("n_baskets > 0").selectExpr("*", *EMPTY_START)), 1)
+
+    def start_from(self, starts: Pinned) -> Pinned:
+        """The first state of searches that continue from ``chosen`` feature ids, one per integer ``group``."""
+        numbered = Pinned(starts.table.selectExpr("bigint(group) AS search", "group", "chosen"), starts.rows)
+        cells = self._cells(numbered, "chosen", starts.highest(F.size("chosen")))
+        scores = cell_entropy(cell_sizes(cells, ["search"]), ["search"])
+        return pin(self._opening(scores.join(numbered.joinable, "search")), starts.rows)
+
+    def passes(self, state: Pinned) -> Iterator[Pinned]:
+        """Yield a state, and then the state after each pass until all searches have ended."""
+        yield state
+        while (running := state.where("remaining > 0")).rows:
+            width = running.highest(F.size("chosen"))
+            pool_size = TABLE_BITS.of(self.dataset.spark) - width
+            if pool_size > 1 and running.highest("remaining") > 1:
+                advanced = self._steps_in_pool(running, width, pool_size)
+            else:
+                advanced = self._single_step(running, width)
+            state = pin(advanced.unionByName(state.table.where("remaining = 0").select(STATE)), state.rows)
+            yield state
 
     def trace(self, state: Pinned) -> DataFrame:
         """One row per ``group`` and ``step``: the feature added, ``entropy``, ``n_cells`` and ``n_baskets``."""
@@ -102,21 +113,7 @@ class GreedySearch:
         # A group must fit a task, and unless it is tiny it may not be far above a core's fair share.
         spark = self.dataset.spark
         limit = TASK_OCCURRENCES.of(spark)
-        total = groups.table.agg(F.sum("load")).collect()[0][0] or 0
-        return min(limit, max(limit // 16, 2 * total // spark.sparkContext.defaultParallelism))
-
-    def _passes(self, state: Pinned) -> Iterator[Pinned]:
-        yield state
-        while not (running := state.table.where("remaining > 0")).isEmpty():
-            width, remaining = running.agg(F.max(F.size("chosen")), F.max("remaining")).collect()[0]
-            pool_size = TABLE_BITS.of(self.dataset.spark) - width
-            searches = Pinned(running, state.rows)
-            if pool_size > 1 and remaining > 1:
-                advanced = self._steps_in_pool(searches, width, pool_size)
-            else:
-                advanced = self._single_step(searches, width)
-            state = pin(advanced.unionByName(state.table.where("remaining = 0")), state.rows)
-            yield state
+        return min(limit, max(limit // 16, 2 * groups.total("load") // spark.sparkContext.defaultParallelism))
 
     def _baskets_of(self, searches: Pinned, *columns: Column) -> DataFrame:
         routes = searches.joinable.select(F.col("group").alias("searched_group"), "search", *columns)
@@ -127,8 +124,9 @@ class GreedySearch:
         return assign_cells(self._baskets_of(searches, ids), "member_ids", width, ["search"])
 
     def _best_features(self, searches: Pinned, width: int, top: int) -> DataFrame:
-        counts = sized_feature_counts(self._cells(searches, "chosen", width), ["search"], searches.rows * 2**width)
-        gains = extension_gains(counts, ["search"]).where(f"feature_id < {self.n_features}")
+        cells = self._cells(searches, "chosen", width)
+        gains = extension_gains(cells, ["search"], cell_sizes(cells, ["search"]), searches.total("n_cells"))
+        gains = gains.where(f"feature_id < {self.n_features}")
         # Of all the features that gain nothing, only the earliest unused one can win.
         idle = searches.table.selectExpr(
             "search",
@@ -196,8 +194,11 @@ def greedy_passes(
 ) -> Iterator[DataFrame]:
     """Search all baskets from the feature ids ``start``, yielding the steps taken so far after each pass."""
     search = GreedySearch.by(dataset, F.lit(0), n_steps, min_gain)
-    starts = Pinned(local_table(dataset.spark, [(0, list(start))], "group int, chosen array<bigint>"), 1)
-    return (search.trace(state).drop("group") for state in search.passes_from(starts))
+    if start:
+        first = search.start_from(pin(local_table(dataset.spark, [(0, start)], "group int, chosen array<bigint>"), 1))
+    else:
+        first = search.start_empty(dataset.n_baskets)
+    return (search.trace(state).drop("group") for state in search.passes(first))
 
 
 def greedy_picks(dataset: Dataset, k: int) -> list[Row]:

@@ -41,11 +41,10 @@ def eliminate(table: pa.Table, width: int, n_steps: int) -> pa.Table:
     cells, sizes = table["cell_0"].to_numpy(), table["n"].to_numpy()
     kept, steps = list(range(width)), []
     for step in range(1, n_steps + 1):
-        left = {bit: _entropy(np.bincount(pd.factorize(cells & ~(1 << bit))[0], sizes)) for bit in kept}
+        left = {bit: _entropy(_sums_by_key(cells & ~(1 << bit), sizes)[1]) for bit in kept}
         dropped = max(kept, key=lambda bit: (round(left[bit], DECIMALS), bit))
         kept = [bit for bit in kept if bit != dropped]
-        merged, cells = pd.factorize(cells & ~(1 << dropped))
-        sizes = np.bincount(merged, sizes)
+        cells, sizes = _sums_by_key(cells & ~(1 << dropped), sizes)
         steps.append({"step": step, "dropped": dropped, "kept": kept, "entropy": left[dropped]})
     return pa.Table.from_pylist(steps)
 
@@ -81,13 +80,22 @@ def _advance(search, rows, features, weights, n_features, min_gain, ceiling) ->
 
 
 def _nats(cells, columns, weights, cell_sizes, n_columns) -> np.ndarray:
-    codes, pairs = pd.factorize(cells * n_columns + columns)
+    pairs, held = _sums_by_key(cells * n_columns + columns, weights)
     cell, column = np.divmod(pairs, max(n_columns, 1))
-    held, size = np.bincount(codes, weights), cell_sizes[cell]
+    size = cell_sizes[cell]
     lacking = size - held
     return np.bincount(column, held * np.log(size / held) + lacking * np.log(size / lacking.clip(1)), n_columns)
 
 
+def _sums_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if keys.max(initial=0) > 8 * len(keys):
+        codes, distinct = pd.factorize(keys)
+        return distinct, np.bincount(codes, weights)
+    sums = np.bincount(keys, weights)
+    distinct = np.flatnonzero(sums > 0)
+    return distinct, sums[distinct]
+
+
 def _divided(cells: np.ndarray, holders: np.ndarray) -> np.ndarray:
     halves = cells * 2
     halves[holders] += 1

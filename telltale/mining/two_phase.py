@@ -21,18 +21,12 @@ from telltale.functions.entropy import entropy_share, rounded
 from telltale.functions.literals import array_literal
 from telltale.functions.sets import shown, with_member
 from telltale.mining.greedy import GreedySearch
-from telltale.operators.cells import (
-    assign_cells,
-    cell_key,
-    cell_sizes,
-    extension_gains,
-    feature_counts,
-    sized_feature_counts,
-)
+from telltale.operators.cells import assign_cells, cell_key, cell_sizes, counts_and_sizes, extension_gains, sizes_in
 from telltale.operators.dataset import Dataset
 from telltale.operators.extensions import best_extensions, extended
 from telltale.operators.scores import joint_entropy
 from telltale.plans.pinned import Pinned, broadcast_within, pin
+from telltale.plans.scratch import written
 from telltale.plans.shapes import top_per_group
 
 SHORTLIST_RATIO = 2
@@ -77,15 +71,15 @@ class Proposals:
 
     def split_counts(self) -> DataFrame:
         """Each ``split``'s own count ``n`` of every occurring ``projection`` of the ``members`` it proposes."""
-        cells = self._cells(self.routes, self.max_k - 1)
-        key = ["split", "prefix_no", *cell_key(cells), "feature_id"]
+        counts = written(counts_and_sizes(self._cells(self.routes, self.max_k - 1), ["split", "prefix_no"]))
         # A struct is never null, so the null split joins like any other.
-        boxed = F.struct("split")
+        counts = counts.withColumn("split", F.struct("split"))
+        cell = ["split", "prefix_no", *cell_key(counts)]
         in_id_order = self.dataset.vocabulary.items_of(self.prefixes.table, "member_ids", "members")
         sizes = (
-            cell_sizes(cells, ["split", "prefix_no"])
+            sizes_in(counts)
             .join(broadcast_within(in_id_order, self.prefixes.rows).select("prefix_no", "members"), "prefix_no")
-            .withColumns({"split": boxed, "held": F.sort_array(masked("members", F.array(*cell_key(cells))))})
+            .withColumn("held", F.sort_array(masked("members", F.array(*cell_key(counts)))))
         )
         both_halves = F.array(
             F.struct(with_member("held", "item").alias("projection"), F.expr("n_with AS n")),
@@ -93,7 +87,7 @@ class Proposals:
         )
         return (
             self.dataset.vocabulary.extensions_of(sizes)
-            .join(feature_counts(cells, ["split", "prefix_no"]).withColumn("split", boxed), key, "left")
+            .join(counts, [*cell, "feature_id"], "left")
             .select("split.split", with_member("members", "item").alias("members"), F.inline(both_halves))
             .where("n > 0")
         )
@@ -106,9 +100,9 @@ class Proposals:
         """
         total = self.dataset.n_baskets
         cells = self._cells(self.routes, self.max_k - 1)
-        max_cells = self.prefixes.rows * 2 ** (self.max_k - 1)
-        own = cell_sizes(cells, ["prefix_no"]).groupBy("prefix_no").agg(entropy_share("n", total).alias("share"))
-        gains = extension_gains(sized_feature_counts(cells, ["prefix_no"], max_cells), ["prefix_no"])
+        sizes = pin(cell_sizes(cells, ["prefix_no"]), self.prefixes.rows * 2 ** (self.max_k - 1))
+        gains = extension_gains(cells, ["prefix_no"], sizes.table, sizes.rows)
+        own = sizes.table.groupBy("prefix_no").agg(entropy_share("n", total).alias("share"))
         scored = (
             self._unshared()
             .join(broadcast_within(own, self.prefixes.rows), "prefix_no")
@@ -121,16 +115,13 @@ class Proposals:
             scored = scored.unionByName(self._score_shared().select(*columns, "share"))
         return scored.select(*columns, F.expr(f"covered = {total} AS complete"), rounded("share").alias("partial_entropy"))
 
-    def candidate_totals(self) -> DataFrame:
-        """Per ``k``: ``n_candidates``, the distinct proposals, and ``n_incomplete`` of them. Reads no baskets."""
-        shared = self._shared.table.select("k", "member_ids", "covered").distinct()
-        return (
-            self._unshared()
-            .select("k", "covered")
-            .unionByName(shared.drop("member_ids"))
-            .groupBy("k")
-            .agg(F.expr("count(*) AS n_candidates"), F.expr(f"count_if(covered < {self.dataset.n_baskets}) AS n_incomplete"))
-        )
+    def count_candidates(self, incomplete_only: bool = False) -> int:
+        """The number of distinct proposals, which takes no scan of the baskets."""
+        counted = f"covered < {self.dataset.n_baskets}" if incomplete_only else "true"
+        all_extensions = F.expr(f"IF({counted}, {self.dataset.vocabulary.size}L - size(member_ids), 0)")
+        # A shared candidate was counted for each of its prefixes, none of which covers all baskets.
+        shared_once = F.expr(f"int(proposal_no = candidate_no AND {counted}) - 1")
+        return self.prefixes.total(all_extensions) + self._shared.total(shared_once)
 
     def entropy_bounds(self) -> DataFrame:
         """Bounds on each candidate's true entropy, which need only the prefixes to be counted on all baskets.
@@ -194,7 +185,7 @@ def leading_candidates(proposals: Proposals, ratio: int = SHORTLIST_RATIO) -> Pi
 def recount(dataset: Dataset, leading: Pinned) -> DataFrame:
     """Add the true ``entropy`` and the ``phase``. The baskets are read only if a candidate is incomplete."""
     scored = leading.table.where("complete").selectExpr("*", "partial_entropy AS entropy", "1 AS phase")
-    shortlist = pin(leading.table.where("NOT complete"), leading.rows)
+    shortlist = leading.where("NOT complete")
     if not shortlist.rows:
         return scored
     recounted = joint_entropy(dataset.baskets, shortlist).withColumn("phase", F.lit(2))
@@ -210,7 +201,7 @@ def mine_two_phase_full(proposals: Proposals) -> DataFrame:
     """Like ``mine_two_phase``, but every incomplete candidate competes with its true entropy."""
     dataset = proposals.dataset
     complete = recount(dataset, leading_candidates(proposals, ratio=0))
-    partial_prefixes = proposals.prefixes.table.where(f"covered < {dataset.n_baskets}")
+    partial_prefixes = proposals.prefixes.where(f"covered < {dataset.n_baskets}")
     # Two different prefixes share at most one extension, so one of a prefix's best two is incomplete.
     best = extended(best_extensions(dataset, partial_prefixes, top=2, ties_by_text=True))
     incomplete = best.join(complete, "member_ids", "left_anti").withColumn("phase", F.lit(2))

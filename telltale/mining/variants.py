@@ -27,7 +27,7 @@ def mine_from_start_sets(baskets: DataFrame, vocabulary: Vocabulary, sets: DataF
     chosen = pin(wider.ids_of(starts.table, "members", "chosen"), starts.rows)
     with Dataset.from_items(baskets, wider) as dataset:
         search = GreedySearch(Dataset(fan_out(dataset.baskets, starts.rows, "group"), wider), n_steps, vocabulary.size)
-        *_, state = search.passes_from(chosen)
+        *_, state = search.passes(search.start_from(chosen))
     groups = sets.join(starts.joinable.select("members", "group"), "members")
     return search.trace(state).join(groups, "group").drop("group")
 

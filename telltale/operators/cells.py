@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from telltale.functions.bits import presence_mask
 from telltale.functions.entropy import entropy_of_counts, split_nats
-from telltale.plans.pinned import broadcast_within
+from telltale.plans.limits import FEW_CELLS, SMALL_CELL_BASKETS
+from telltale.plans.pinned import broadcast_within, pin
 from telltale.plans.shapes import unnest
 
+# The id of a stand-in feature that every basket holds.
+EVERY_BASKET = -1
+
 
 def weighted(baskets: DataFrame) -> DataFrame:
     """Give baskets the ``weight`` 1 unless they have one. A row stands for that many equal baskets."""
@@ -68,21 +72,44 @@ def feature_counts(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return occurrences.groupBy(*key, "feature_id").agg(F.expr("sum(weight) AS n_with"))
 
 
-def sized_feature_counts(cells: DataFrame, keys: Sequence[str], max_cells: int) -> DataFrame:
-    """The feature counts beside the size ``n`` of their cell. ``max_cells`` bounds the number of cells."""
-    sizes = broadcast_within(cell_sizes(cells, keys), max_cells)
-    return feature_counts(cells, keys).join(sizes, [*keys, *cell_key(cells)])
+def counts_and_sizes(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The feature counts and, in the same scan, each cell's size as the count of ``EVERY_BASKET``."""
+    return feature_counts(cells.withColumn("features", F.array_append("features", EVERY_BASKET)), keys)
+
+
+def sizes_in(counts: DataFrame) -> DataFrame:
+    """``n``, the size of each cell, from ``counts_and_sizes``."""
+    return counts.where(f"feature_id = {EVERY_BASKET}").drop("feature_id").withColumnRenamed("n_with", "n")
 
 
-def extension_gains(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """From sized feature counts: the ``nats`` that each feature adds, and the ``n_new_cells`` it makes.
+def gains_from_counts(sized_counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """From feature counts beside their cell's ``n``: the ``nats`` each feature adds, and its ``n_new_cells``.
 
     The gain in entropy is ``nats`` over the number of baskets. A cell without the feature isn't
     divided by it and adds nothing, so the work follows the occurrences and not the 2^k possible
     cells. Features that divide no cell get no row.
     """
     return (
-        counts.where("n_with < n")
+        sized_counts.where("n_with < n")
         .groupBy(*keys, "feature_id")
         .agg(F.sum(split_nats("n_with", "n")).alias("nats"), F.expr("count(*) AS n_new_cells"))
     )
+
+
+def extension_gains(cells: DataFrame, keys: Sequence[str], sizes: DataFrame, n_cells: int) -> DataFrame:
+    """The gains of all features, given the cells' ``sizes`` and how many rows those are."""
+    cell = [*keys, *cell_key(cells)]
+    if n_cells <= FEW_CELLS.of(cells.sparkSession) or in_pieces(cells):
+        return gains_from_counts(feature_counts(cells, keys).join(broadcast_within(sizes, n_cells), cell), keys)
+
+    # Under a long itemset most cells are tiny, and their counts would outnumber their baskets. So
+    # those baskets are shuffled whole and counted afterwards, and only large cells are combined first.
+    large = pin(sizes.where(f"n > {SMALL_CELL_BASKETS.of(cells.sparkSession)}"))
+    in_small = (
+        cells.select(*cell, "features", "weight")
+        .join(large.joinable, cell, "left_anti")
+        .withColumn("n", F.sum("weight").over(Window.partitionBy(*cell)))
+        .where("n > weight")
+    )
+    counts = [feature_counts(baskets, [*keys, "n"]) for baskets in (in_small, cells.join(large.joinable, cell))]
+    return gains_from_counts(DataFrame.unionByName(*counts), keys)

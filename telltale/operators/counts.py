@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telltale.operators.cells import cell_sizes, feature_counts
+from telltale.operators.cells import counts_and_sizes, feature_counts, sizes_in
 from telltale.operators.itemsets import first_supersets
 from telltale.operators.panels import Panel, over_panels
 from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.pinned import Pinned
+from telltale.plans.scratch import written
 
 
 def project_baskets(baskets: DataFrame, sets: DataFrame | Pinned, *carry: str) -> DataFrame:
@@ -67,10 +68,10 @@ def contingency_tables(baskets: DataFrame, vocabulary: Vocabulary, sets: DataFra
     encoded = vocabulary.encode(baskets)
 
     def count(panel: Panel) -> DataFrame:
-        cells = panel.cells(encoded, "features")
+        counts = written(counts_and_sizes(panel.cells(encoded, "features"), ["set_no"]))
         return (
-            vocabulary.extensions_of(panel.with_projection(cell_sizes(cells, ["set_no"])))
-            .join(feature_counts(cells, ["set_no"]), ["set_no", *panel.cell_key, "feature_id"], "left")
+            vocabulary.extensions_of(panel.with_projection(sizes_in(counts)))
+            .join(counts, ["set_no", *panel.cell_key, "feature_id"], "left")
             .fillna(0, "n_with")
             .select(*panel.columns, "item", "projection", "n_with", F.expr("n - n_with AS n_without"))
         )

@@ -9,10 +9,10 @@ from telltale.functions.bits import masked, signature_of
 from telltale.functions.entropy import rounded
 from telltale.functions.literals import array_literal
 from telltale.functions.sets import shown
-from telltale.operators.cells import cell_entropy, cell_sizes, sized_feature_counts
+from telltale.operators.cells import cell_entropy, cell_key, cell_sizes, counts_and_sizes, sizes_in
 from telltale.operators.dataset import Dataset
 from telltale.operators.itemsets import MAX_SUBSET_MEMBERS
-from telltale.plans.pinned import pin
+from telltale.plans.pinned import broadcast_within, pin
 from telltale.plans.shapes import fan_out, top_per_group
 
 
@@ -40,8 +40,14 @@ def describe_cells(dataset: Dataset, picks: Sequence[Row], top: int) -> DataFram
     Excess is the cell's baskets that hold the feature, ``n``, less those expected from its overall share.
     """
     ids, total = [pick.feature_id for pick in picks], dataset.n_baskets
-    counts = sized_feature_counts(dataset.cells(ids), [], 2 ** len(ids)).where(~F.col("feature_id").isin(ids))
-    scored = counts.join(dataset.feature_entropies.joinable, "feature_id").select(
+    counts = pin(counts_and_sizes(dataset.cells(ids)), 2 ** len(ids) * (dataset.vocabulary.size + 1)).table
+    sized = counts.join(broadcast_within(sizes_in(counts), 2 ** len(ids)), cell_key(counts))
+    others = (
+        sized.where(~F.col("feature_id").isin(ids))
+        .withColumn("n_baskets", F.sum("n_with").over(Window.partitionBy("feature_id")))
+        .join(dataset.vocabulary.joinable, "feature_id")
+    )
+    scored = others.select(
         signature_of(len(ids)).alias("signature"),
         "feature_id",
         "item",

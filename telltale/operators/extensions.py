@@ -8,38 +8,31 @@ add the ``feature_id``, its ``item`` and the rounded ``entropy`` of the extended
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from telltale.functions.bits import WORD_BITS
 from telltale.functions.entropy import TIE_MARGIN, entropy_of_counts, rounded, split_nats
 from telltale.functions.literals import array_literal
 from telltale.functions.sets import shown, with_member
-from telltale.operators.cells import cell_entropy, cell_sizes, extension_gains, sized_feature_counts
+from telltale.operators.cells import cell_entropy, extension_gains
 from telltale.operators.dataset import Dataset
 from telltale.operators.panels import Panel, over_panels
 from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.pinned import Pinned, broadcast_within, pin
 from telltale.plans.shapes import top_per_group
 
-N_LEADERS = 32
+SCORE = ("feature_id", "item", "entropy")
 
 
 def score_extensions(dataset: Dataset, sets: DataFrame | Pinned) -> DataFrame:
     """Score every feature that each itemset lacks. One that never occurs scores the itemset's own entropy."""
+    return over_panels(sets, lambda panel: _score_all(dataset, panel).select(*panel.columns, *SCORE))
 
-    def score(panel: Panel) -> DataFrame:
-        cells = panel.cells(dataset.baskets, "features")
-        sizes, counts = cell_sizes(cells, ["set_no"]), sized_feature_counts(cells, ["set_no"], panel.max_cells)
-        scores = scores_from_counts(dataset.vocabulary, Pinned(panel.table, panel.size), "set_no", sizes, counts)
-        return scores.select(*panel.columns, "feature_id", "item", "entropy")
 
-    return over_panels(sets, score)
-
-
-def scores_from_counts(vocabulary: Vocabulary, sets: Pinned, key: str, sizes: DataFrame, counts: DataFrame) -> DataFrame:
-    """Score every extension from the cell ``sizes`` and sized feature ``counts`` of itemsets named by ``key``."""
-    own = broadcast_within(cell_entropy(sizes, [key]), sets.rows)
+def scores_from_gains(vocabulary: Vocabulary, sets: Pinned, key: str, gains: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Score every extension from the features' ``gains`` and the cell ``sizes`` of itemsets named by ``key``."""
     return (
         vocabulary.extensions_of(sets.table)
-        .join(own, key)
-        .join(extension_gains(counts, [key]), [key, "feature_id"], "left")
+        .join(broadcast_within(cell_entropy(sizes, [key]), sets.rows), key)
+        .join(gains, [key, "feature_id"], "left")
         .withColumn("entropy", rounded(F.expr("entropy + coalesce(nats, 0) / n_baskets")))
     )
 
@@ -49,27 +42,26 @@ def best_extensions(dataset: Dataset, sets: DataFrame | Pinned, top: int = 1, ti
 
     Ties go to the earliest feature, or with ``ties_by_text`` to the smaller extended set as shown.
 
-    A feature can't add more than its own entropy. So the few features of highest own entropy are
+    A feature can't add more than its own entropy. So the few *leaders* of highest own entropy are
     tried first, at one counter each per cell. Only the itemsets for which some other feature might
-    still rank are then scored against all features, and the result is exact.
+    still rank go on to more leaders, and at last to all features, so the result is exact.
     """
-    leaders = dataset.most_informative(N_LEADERS + 1)
-    ceiling = leaders.pop().entropy if len(leaders) > N_LEADERS else -1.0
     order = [F.desc("entropy"), shown(with_member("members", "item")) if ties_by_text else "feature_id"]
 
-    def rank(panel: Panel) -> DataFrame:
-        columns = [*panel.columns, "feature_id", "item", "entropy", "rank_no"]
-        best = pin(top_per_group(_score_leaders(dataset, panel, leaders), ["set_no"], order, top), top * panel.size)
-        certain = best.table.where(f"rank_no = {top} AND gain > {ceiling + TIE_MARGIN}D")
-        settled = F.array_contains(array_literal([row.set_no for row in certain.collect()], "int"), F.col("set_no"))
-        result = best.table.where(settled).select(columns)
-        doubtful = panel.table.where(~settled).select(F.col("set_no").alias("doubtful_no"), *panel.columns)
-        if doubtful.isEmpty():
-            return result
-        rescored = top_per_group(score_extensions(dataset, pin(doubtful, panel.size)), ["doubtful_no"], order, top)
-        return pin(result.unionByName(rescored.select(columns)), top * panel.size).table
+    def rank(panel: Panel, n_leaders: int) -> DataFrame:
+        leaders = dataset.most_informative(n_leaders + 1) if n_leaders <= WORD_BITS else []
+        scores = _score_leaders(dataset, panel, leaders[:n_leaders]) if leaders else _score_all(dataset, panel)
+        best = pin(top_per_group(scores, ["set_no"], order, top), top * panel.size).table
+        if len(leaders) <= n_leaders:
+            return best.select(*panel.columns, *SCORE, "rank_no")
+        certain = best.where(f"rank_no = {top} AND gain > {leaders[-1].entropy + TIE_MARGIN}D").select("set_no")
+        settled = [row.set_no for row in certain.collect()]
+        result = best.where(F.array_contains(array_literal(settled, "int"), F.col("set_no")))
+        result = result.select(*panel.columns, *SCORE, "rank_no")
+        return result if len(settled) == panel.size else result.unionByName(rank(panel.without(settled), 4 * n_leaders))
 
-    return over_panels(sets, rank)
+    # An itemset's members tend to be leaders, and to make about as many more of them redundant.
+    return over_panels(sets, lambda panel: rank(panel, 2 * panel.median_members + top + 2))
 
 
 def extended(extensions: DataFrame) -> DataFrame:
@@ -78,6 +70,12 @@ def extended(extensions: DataFrame) -> DataFrame:
     return extensions.withColumns(grown)
 
 
+def _score_all(dataset: Dataset, panel: Panel) -> DataFrame:
+    sizes = panel.sizes(dataset.baskets)
+    gains = extension_gains(panel.cells(dataset.baskets, "features"), ["set_no"], sizes.table, sizes.rows)
+    return scores_from_gains(dataset.vocabulary, Pinned(panel.table, panel.size), "set_no", gains, sizes.table)
+
+
 def _score_leaders(dataset: Dataset, panel: Panel, leaders: list[Row]) -> DataFrame:
     ids = [leader.feature_id for leader in leaders]
     cells = panel.cells(dataset.cells(ids).withColumnRenamed("cell_0", "leaders_held"), "leaders_held")

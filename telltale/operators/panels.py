@@ -6,15 +6,16 @@ cells are summed where they arise, so no basket is joined or shuffled. A table o
 than fit a panel is counted panel after panel.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
+from statistics import median_low
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telltale.functions.bits import WORD_BITS, bit_in_word, cell_columns, has_bit
-from telltale.functions.literals import array_literal, hashed_lookup
-from telltale.operators.cells import in_pieces, weighted
+from telltale.functions.literals import array_literal, literal_lookup
+from telltale.operators.cells import cell_sizes, in_pieces, weighted
 from telltale.plans.limits import PANEL_SETS
 from telltale.plans.pinned import Pinned, pin
 from telltale.plans.scratch import scratch_path
@@ -34,7 +35,9 @@ class Panel:
         keys = sets["member_ids" if self._held == "features" else "members"].to_pylist()
         self._bit_of = {key: bit for bit, key in enumerate(sorted(set().union(*keys)))}
         self._bits = [[self._bit_of[key] for key in members] for members in keys]
+        self._sets = sets
         self.size = sets.num_rows
+        self.median_members = median_low(map(len, keys)) if keys else 0
         self.columns = sets.column_names
         self.cell_key = cell_columns(len(self._bit_of))
         self.max_cells = sum(2 ** len(members) for members in keys)
@@ -45,16 +48,23 @@ class Panel:
         """Each basket's ``weight``, ``carry`` columns and cell, once for every ``set_no``."""
         if in_pieces(baskets):
             raise ValueError("given itemsets can be counted only on baskets that each lie in one row")
-        held_bits = F.array_compact(F.transform(self._held, hashed_lookup(self._bit_of, "int")))
+        held_bits = F.array_compact(F.transform(self._held, literal_lookup(self._bit_of, "int")))
         words = range(len(self.cell_key))
         bitmaps = (
             weighted(baskets)
             .select(*carry, "weight", held_bits.alias("held_bits"))
             .select(*carry, "weight", *[_bitmap_word("held_bits", word).alias(f"held_{word}") for word in words])
         )
-        return bitmaps.select("*", F.inline(self._masks())).selectExpr(
-            *carry, "weight", "set_no", *[f"held_{word} & mask_{word} AS cell_{word}" for word in words]
-        )
+        cell = [f"held_{word} & mask_{word} AS cell_{word}" for word in words]
+        return bitmaps.select("*", F.inline(self._masks())).selectExpr(*carry, "weight", "set_no", *cell)
+
+    def sizes(self, baskets: DataFrame) -> Pinned:
+        """The size ``n`` of every cell that occurs, computed once for plans that read it several times."""
+        return pin(cell_sizes(self.cells(baskets), ["set_no"]), self.max_cells)
+
+    def without(self, set_numbers: Collection[int]) -> "Panel":
+        """A panel of the other itemsets."""
+        return Panel(self.table.sparkSession, self._sets.take(sorted(set(range(self.size)).difference(set_numbers))))
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Add the itemset's own columns to rows that have a ``set_no``."""

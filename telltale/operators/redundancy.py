@@ -98,11 +98,9 @@ def _groups_by_checksum(dataset: Dataset, seed: int) -> DataFrame:
     # Equal baskets hold the same features, so a hash of the content can stand in for a basket id.
     hashes = [F.expr(f"xxhash64({seed}, {part}, features) & 1048575 AS hash_{part}") for part in range(3)]
     checksum = [F.expr(f"sum(hash_{part}) AS sum_{part}") for part in range(3)]
-    features = (
-        unnest(dataset.baskets.select("features", "weight", *hashes), "features", "feature_id", "*")
-        .groupBy("feature_id")
-        .agg(F.expr("sum(weight) AS n_baskets"), *checksum)
-    )
+    occurrences = unnest(dataset.baskets.select("features", "weight", *hashes), "features", "feature_id", "*")
+    summed = occurrences.groupBy("feature_id").agg(F.expr("sum(weight) AS n_baskets"), *checksum)
+    features = pin(summed, dataset.vocabulary.size).table
     key = features.columns[1:]
     groups = features.groupBy(*key).agg(F.expr("min(feature_id) AS leader_id"), F.expr("int(count(*)) AS group_size"))
     return features.join(groups.where("group_size > 1"), key).select("feature_id", "leader_id", "group_size", "n_baskets")

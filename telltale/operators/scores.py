@@ -8,6 +8,7 @@ from telltale.functions.entropy import entropy_of_counts, rounded, split_nats
 from telltale.operators.cells import cell_entropy, cell_sizes
 from telltale.operators.panels import Panel, over_panels
 from telltale.plans.pinned import Pinned
+from telltale.plans.scratch import written
 from telltale.plans.shapes import unnest
 
 # With this many baskets, bias and three standard errors stay below 0.04 nats up to 13 members.
@@ -46,19 +47,19 @@ def member_contributions(baskets: DataFrame, sets: DataFrame | Pinned) -> DataFr
 
     def score(panel: Panel) -> DataFrame:
         key = ["set_no", *panel.cell_key]
-        sizes = cell_sizes(panel.cells(baskets), ["set_no"])
+        sizes = panel.sizes(baskets)
         held_bits = F.filter("bits", lambda bit: has_bit(F.array(*panel.cell_key), bit))
         neighbour = {
             name: F.col(name).bitwiseXOR(bit_in_word(F.col("bit"), word)) for word, name in enumerate(panel.cell_key)
         }
         merges = (
-            unnest(panel.describe(sizes), held_bits, "bit", *key, "n")
+            unnest(panel.describe(sizes.table), held_bits, "bit", *key, "n")
             .withColumns(neighbour)
-            .join(sizes.withColumnRenamed("n", "n_without"), key, "left")
+            .join(sizes.joinable.withColumnRenamed("n", "n_without"), key, "left")
             .groupBy("set_no", "bit")
             .agg(F.expr("sum(n) AS n_with"), F.sum(split_nats("n", "n + n_without")).alias("nats"))
         )
-        members = panel.describe(sizes.groupBy("set_no").agg(F.expr("sum(n) AS total"))).selectExpr(
+        members = panel.describe(sizes.table.groupBy("set_no").agg(F.expr("sum(n) AS total"))).selectExpr(
             "*", "inline(arrays_zip(members, bits)) AS (item, bit)"
         )
         return members.join(merges, ["set_no", "bit"], "left").select(
@@ -76,9 +77,9 @@ def split_divergence(baskets: DataFrame, sets: DataFrame | Pinned, split: str) -
 
     def score(panel: Panel) -> DataFrame:
         key = ["set_no", *panel.cell_key]
-        sizes = cell_sizes(panel.cells(baskets, split), [split, "set_no"])
+        sizes = written(cell_sizes(panel.cells(baskets, split), [split, "set_no"]))
         overall = sizes.groupBy(*key).agg(F.expr("sum(n) AS n_overall"))
-        totals = overall.groupBy("set_no").agg(F.expr("sum(n_overall) AS total"))
+        totals = sizes.groupBy("set_no").agg(F.expr("sum(n) AS total"))
         scores = (
             sizes.join(overall, key)
             .groupBy(split, "set_no")

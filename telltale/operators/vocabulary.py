@@ -10,7 +10,7 @@ from telltale.plans.lookups import look_up
 from telltale.plans.numbering import number_rows
 from telltale.plans.pinned import Pinned, pin
 from telltale.plans.scratch import written
-from telltale.plans.shapes import fan_out
+from telltale.plans.shapes import fan_out, unnest
 
 
 @dataclass(frozen=True)
@@ -32,11 +32,23 @@ class Vocabulary:
 
     @classmethod
     def first_seen(cls, baskets: DataFrame, order: Sequence[str]) -> "Vocabulary":
-        """The ``items`` of the baskets by first appearance: by the ``order`` columns, then by position.
+        """The distinct ``items`` of baskets by first appearance: by the ``order`` columns, then by position.
 
         The entries also hold the ``order`` columns of that appearance and the item's ``n_baskets``.
         """
-        return cls.in_order(_first_appearances(_occurrences(baskets, order), order), [*order, "position"])
+        # A minimum over structs makes Spark sort its input, but a minimum over numbers doesn't. So a first
+        # scan finds the first basket by the leading columns, and only those baskets are searched by position.
+        *outer, inner = leading = list(order[:2])
+        firsts = pin(
+            unnest(baskets, "items", "item", *leading)
+            .groupBy("item", *outer)
+            .agg(F.min(inner).alias(inner), F.count("*").alias("n"))
+            .groupBy("item")
+            .agg(F.min(F.struct(*leading)).alias("first"), F.sum("n").alias("n_baskets"))
+            .select("item", "first.*", "n_baskets")
+        ).joinable
+        places = _occurrences(baskets.join(firsts, leading, "left_semi"), order).join(firsts, ["item", *leading])
+        return cls.in_order(_first_appearances(places, order, "n_baskets"), [*order, "position"])
 
     @property
     def size(self) -> int:
@@ -94,9 +106,6 @@ def _occurrences(baskets: DataFrame, order: Sequence[str]) -> DataFrame:
     return baskets.select(*order, F.posexplode_outer("items").alias("position", "item")).where("item IS NOT NULL")
 
 
-def _first_appearances(occurrences: DataFrame, order: Sequence[str]) -> DataFrame:
-    return (
-        occurrences.groupBy("item")
-        .agg(F.min(F.struct(*order, "position")).alias("first"), F.count("*").alias("n_baskets"))
-        .select("item", "first.*", "n_baskets")
-    )
+def _first_appearances(occurrences: DataFrame, order: Sequence[str], *carry: str) -> DataFrame:
+    first = F.min(F.struct(*order, "position")).alias("first")
+    return occurrences.groupBy("item", *carry).agg(first).select("item", "first.*", *carry)

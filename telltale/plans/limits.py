@@ -26,5 +26,9 @@ PANEL_SETS = Limit("spark.telltale.panelSets", 512)
 TASK_OCCURRENCES = Limit("spark.telltale.taskOccurrences", 4_000_000)
 # Features of a contingency table that one task may hold; the table has at most 2 ** bits rows.
 TABLE_BITS = Limit("spark.telltale.tableBits", 20)
+# Cells up to which features are always counted before the shuffle. With more, small cells are shuffled first.
+FEW_CELLS = Limit("spark.telltale.fewCells", 50_000)
+# Baskets of a cell that may be brought together in one task. Larger cells are counted where they lie.
+SMALL_CELL_BASKETS = Limit("spark.telltale.smallCellBaskets", 20_000)
 # Features in one row when baskets are gathered from (basket, item) pairs. Longer baskets take more rows.
 PIECE_FEATURES = Limit("spark.telltale.pieceFeatures", 262_144)

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +42,30 @@ class Pinned:
         """The table, marked for broadcast if it is small enough."""
         return broadcast_within(self.table, self.rows)
 
+    def where(self, condition: Column | str) -> "Pinned":
+        """The rows that meet a condition, with their exact count."""
+        rows = self.table.where(condition)
+        if self.local is None:
+            return pin(rows)
+        keep = self._values(F.expr(condition) if isinstance(condition, str) else condition)
+        return Pinned(rows, sum(map(bool, keep)), self.local.filter(pa.array(keep, pa.bool_())))
+
+    def highest(self, value: Column | str) -> int:
+        """The maximum of a non-null number over the rows, or 0 without rows."""
+        if self.local is None:
+            return self.table.agg(F.max(value)).first()[0] or 0
+        return max(self._values(value), default=0)
+
+    def total(self, value: Column | str) -> int:
+        """The sum of a non-null number over the rows."""
+        if self.local is None:
+            return self.table.agg(F.sum(value)).first()[0] or 0
+        return sum(self._values(value))
+
+    def _values(self, value: Column | str) -> list:
+        # The optimizer evaluates a projection of a local table itself, so this runs no job.
+        return [row[0] for row in self.table.select(value).collect()]
+
 
 def pin(table: DataFrame, max_rows: int | None = None) -> Pinned:
     """Compute a table: into the plan if it is small, otherwise into shared storage.

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telltale.functions.sets import shown
-from telltale.functions.text import pieces
 from telltale.jobs import exports
 from telltale.jobs.cleaning import extend_word_list
 from telltale.operators import encoding, profiles
@@ -50,8 +49,7 @@ def extend_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unknown_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The items of each transaction that the feature list lacks, with how often the line has them."""
     inputs = Inputs(spark, sf_dir)
-    lines = inputs.read_spread("basket_lines").withColumn("items", pieces("line"))
-    return encoding.unknown_items(lines, inputs.features(), "txn_id").selectExpr("txn_id", "item", "int(n)")
+    return encoding.unknown_items(inputs.baskets(), inputs.features(), "txn_id").selectExpr("txn_id", "item", "int(n)")
 
 
 def encode_feature_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

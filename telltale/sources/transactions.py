@@ -17,13 +17,16 @@ BLOCK_BYTES = 32 * 2**20
 
 
 def parse_baskets(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by ``items``: its distinct items in order. A null or blank line is an empty basket."""
-    return lines.withColumn("items", F.array_distinct(pieces("line"))).drop("line")
+    """Replace ``line`` by ``items``: its items in order. A null or blank line is an empty basket.
+
+    Repeats are left in, since all counting and mining treats the items as a set.
+    """
+    return lines.withColumn("items", pieces("line")).drop("line")
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Each line's ``items`` and its ``line_no``, from 0 across all files."""
-    return parse_baskets(LineFiles(spark, path).read_numbered())
+    """Each line's distinct ``items`` and its ``line_no``, from 0 across all files."""
+    return parse_baskets(LineFiles(spark, path).read_numbered()).withColumn("items", F.array_distinct("items"))
 
 
 def read_splits(spark: SparkSession, path: str, by: str = "block", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -38,9 +41,13 @@ def read_splits(spark: SparkSession, path: str, by: str = "block", block_bytes:
     return parse_baskets(lines)
 
 
-def read_word_list(spark: SparkSession, path: str) -> DataFrame:
-    """Each line of a word list, untrimmed, as ``line_no`` and ``entry``."""
-    return LineFiles(spark, path).read_numbered().withColumnRenamed("line", "entry")
+def read_word_list(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """Each line of a word list, untrimmed, as ``line_no`` and ``entry``.
+
+    Unless ``numbered``, ``line_no`` is just a key that sorts in line order, which saves a scan.
+    """
+    files = LineFiles(spark, path)
+    return (files.read_numbered() if numbered else files.read_sortable()).toDF("line_no", "entry")
 
 
 def write_transactions(

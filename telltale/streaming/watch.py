@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from telltale.functions.calendar import utc_period_start
 from telltale.functions.entropy import rounded
-from telltale.operators.cells import cell_entropy
+from telltale.operators.cells import cell_entropy, gains_from_counts
 from telltale.operators.counts import extension_counts, projection_counts
-from telltale.operators.extensions import scores_from_counts
+from telltale.operators.extensions import scores_from_gains
 from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.pinned import Pinned, pin
 from telltale.plans.running import side_by_side
@@ -101,7 +101,8 @@ class LiveExtensions(StreamJob):
             lambda: self._sizes.merge(new_sizes, label).read(),
             lambda: self._counts.merge(new_counts, label).read(),
         )
-        scores = scores_from_counts(self._vocabulary, self._sets, "start_id", sizes, counts.join(sizes, cell))
+        gains = gains_from_counts(counts.join(sizes, cell), ["start_id"])
+        scores = scores_from_gains(self._vocabulary, self._sets, "start_id", gains, sizes)
         best = top_per_group(scores, ["start_id"], [F.desc("entropy"), "feature_id"], self._top)
         self._ranking.write(best.select("start_id", "rank_no", "item", "entropy"), label=label)
 

@@ -13,6 +13,8 @@ LARGE_DATA_PLANS = {
     limits.PANEL_SETS: 4,
     limits.TASK_OCCURRENCES: 0,
     limits.TABLE_BITS: 3,
+    limits.FEW_CELLS: 2,
+    limits.SMALL_CELL_BASKETS: 3,
     limits.PIECE_FEATURES: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
