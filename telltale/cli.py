@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from telltale.jobs.cleaning import clean_dump_files, read_kept_words
 from telltale.jobs.requests import run_requests
 from telltale.plans.pinned import local_table
+from telltale.session import submitted_session
 from telltale.sources.dumps import ROOT_TAG
 from telltale.sources.tables import SCHEMAS
 from telltale.sources.transactions import BLOCK_BYTES
@@ -22,8 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("telltale").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("telltale").config("spark.ui.enabled", "false").getOrCreate()
-    return options.run(spark, options)
+    return options.run(submitted_session(), options)
 
 
 def _mine(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -43,10 +43,15 @@ def _contenders(dataset: Dataset, floors: list[float]) -> DataFrame:
     needed = min(floor - sum(best[:n_others]) for n_others, floor in enumerate(floors))
     features = dataset.feature_entropies.table.where(F.col("entropy") >= needed)
     if needed <= 0:
-        # Features in no basket or in all differ only by name, so just the first by name can win a tie.
-        # Inside a shown set a name is followed by a space, which can change the order.
-        is_constant = F.col("n_baskets").isin(0, dataset.n_baskets)
-        constant = features.where(is_constant)
-        firsts = [constant.orderBy(name).limit(len(floors)) for name in ("item", F.concat("item", F.lit(" ")))]
-        features = reduce(DataFrame.union, firsts, features.where(~is_constant)).distinct()
+        features = _without_spare_constants(features, dataset.n_baskets, len(floors))
     return features.withColumn("falling_entropy", -F.col("entropy"))
+
+
+def _without_spare_constants(features: DataFrame, n_baskets: int, k: int) -> DataFrame:
+    """Features in no basket or in all differ only by name, so only the first ``k`` by name can win a tie."""
+    is_constant = F.col("n_baskets").isin(0, n_baskets)
+    # A name that another continues with a space or control character may sort later inside a shown set.
+    stems = features.select(F.regexp_extract("item", r"^([^\x00-\x20]*)[\x00-\x20]", 1).alias("item"))
+    plain = features.where(is_constant & ~F.col("item").rlike(r"[\x00-\x20]")).join(stems, "item", "left_anti")
+    firsts = plain.orderBy("item").take(k)
+    return features.where(~is_constant | (F.col("item") <= firsts[-1].item)) if len(firsts) == k else features

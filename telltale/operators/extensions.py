@@ -73,7 +73,7 @@ def extended(extensions: DataFrame) -> DataFrame:
 def _score_all(dataset: Dataset, panel: Panel) -> DataFrame:
     sizes = panel.sizes(dataset.baskets)
     gains = extension_gains(panel.cells(dataset.baskets, "features"), ["set_no"], sizes.table, sizes.rows)
-    return scores_from_gains(dataset.vocabulary, Pinned(panel.table, panel.size), "set_no", gains, sizes.table)
+    return scores_from_gains(dataset.vocabulary, panel.sets, "set_no", gains, sizes.table)
 
 
 def _score_leaders(dataset: Dataset, panel: Panel, leaders: list[Row]) -> DataFrame:

@@ -35,14 +35,13 @@ class Panel:
         keys = sets["member_ids" if self._held == "features" else "members"].to_pylist()
         self._bit_of = {key: bit for bit, key in enumerate(sorted(set().union(*keys)))}
         self._bits = [[self._bit_of[key] for key in members] for members in keys]
-        self._sets = sets
         self.size = sets.num_rows
         self.median_members = median_low(map(len, keys)) if keys else 0
         self.columns = sets.column_names
         self.cell_key = cell_columns(len(self._bit_of))
         self.max_cells = sum(2 ** len(members) for members in keys)
         numbered = sets.append_column("set_no", pa.array(range(self.size), pa.int32()))
-        self.table = spark.createDataFrame(numbered.append_column("bits", pa.array(self._bits, pa.list_(pa.int32()))))
+        self.sets = Pinned.of_arrow(spark, numbered.append_column("bits", pa.array(self._bits, pa.list_(pa.int32()))))
 
     def cells(self, baskets: DataFrame, *carry: str) -> DataFrame:
         """Each basket's ``weight``, ``carry`` columns and cell, once for every ``set_no``."""
@@ -64,11 +63,12 @@ class Panel:
 
     def without(self, set_numbers: Collection[int]) -> "Panel":
         """A panel of the other itemsets."""
-        return Panel(self.table.sparkSession, self._sets.take(sorted(set(range(self.size)).difference(set_numbers))))
+        others = sorted(set(range(self.size)).difference(set_numbers))
+        return Panel(self.sets.table.sparkSession, self.sets.local.select(self.columns).take(others))
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Add the itemset's own columns to rows that have a ``set_no``."""
-        return rows.join(F.broadcast(self.table), "set_no")
+        return rows.join(self.sets.joinable, "set_no")
 
     def with_projection(self, cells: DataFrame) -> DataFrame:
         """Describe cells matched by item, and add their ``projection``: the sorted members held."""

@@ -35,6 +35,8 @@ class Pinned:
 
     @classmethod
     def of_arrow(cls, spark: SparkSession, local: pa.Table) -> "Pinned":
+        # Spark can't take in columns without any chunk, which filtering may leave.
+        local = local if local.num_rows else local.schema.empty_table()
         return cls(spark.createDataFrame(local), local.num_rows, local)
 
     @property

@@ -9,7 +9,7 @@ from telltale.jobs.shards import ShardLoader
 from telltale.plans.running import cached, side_by_side
 from telltale.plans.scratch import scratch_path
 from telltale.queries.inputs import Inputs
-from telltale.sources.dumps import faulty_pages, parse_pages, read_wiki_xml, write_dump_files
+from telltale.sources import dumps
 from telltale.sources.lines import LineFiles
 from telltale.sources.stored import store
 
@@ -40,12 +40,16 @@ def append_dump_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_dump_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the well-formed pages as XML shard files, and read those into one row per revision text."""
-    output = scratch_path(spark, "dump-files")
-    pages = Inputs(spark, sf_dir).read_spread("dump_pages").withColumn("xml", F.col("page_xml"))
-    with cached(parse_pages(pages).drop("page_id", "texts")) as checked:
-        store(faulty_pages(checked), f"{output}/quarantine")
-        write_dump_files(checked.where("fault IS NULL").withColumnRenamed("xml", "page_xml"), f"{output}/shards")
-    return read_wiki_xml(spark, f"{output}/shards").select("shard", "page_id", "revision_pos", "text")
+    texts = dumps.read_wiki_xml(spark, _dump_files(Inputs(spark, sf_dir)))
+    return texts.select("shard", "page_id", "revision_pos", "text")
+
+
+def read_wiki_xml(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Read the XML shard files and tally what each shard yields, to check a dump before cleaning it."""
+    texts = dumps.read_wiki_xml(spark, _dump_files(Inputs(spark, sf_dir)))
+    return texts.groupBy("shard").agg(
+        F.expr("count(DISTINCT page_id) AS n_pages"), F.expr("count(*) AS n_texts"), F.expr("sum(length(text)) AS n_chars")
+    )
 
 
 def mine_dump_end_to_end(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
@@ -54,3 +58,13 @@ def mine_dump_end_to_end(spark: SparkSession, sf_dir: str, k: int = 10) -> DataF
     clean_dump_pages(inputs.read_spread("dump_pages"), inputs.kept_words(), output)
     with open_files(spark, f"{output}/transactions", f"{output}/features") as dataset:
         return run_greedy(dataset, k, output).select("step", "item", "entropy", "n_baskets", "n_features")
+
+
+def _dump_files(inputs: Inputs) -> str:
+    """Quarantine the faulty pages, export the others as XML files, and return the files' folder."""
+    output = scratch_path(inputs.spark, "dump-files")
+    pages = inputs.read_spread("dump_pages").withColumn("xml", F.col("page_xml"))
+    with cached(dumps.parse_pages(pages).drop("page_id", "texts")) as checked:
+        store(dumps.faulty_pages(checked), f"{output}/quarantine")
+        dumps.write_dump_files(checked.where("fault IS NULL").withColumnRenamed("xml", "page_xml"), f"{output}/shards")
+    return f"{output}/shards"

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from telltale.jobs import cleaning as cleaning_jobs
 from telltale.jobs.pages import PageTable, article_versions, edit_versions
 from telltale.operators import cleaning, word_statistics
+from telltale.operators.encoding import encode_feature_ids
 from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.pinned import Pinned
+from telltale.plans.running import cached
 from telltale.plans.scratch import scratch_path
+from telltale.plans.shapes import unnest
 from telltale.queries.inputs import ARTICLE_ORDER, Inputs
 from telltale.sources import transactions
+from telltale.sources.lines import LineFiles
 
 
 def normalize_text(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,6 +85,22 @@ def write_word_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Vocabulary.from_lines(transactions.read_word_list(spark, path)).table
 
 
+def read_word_list(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export all words of the articles, one per line, and read that file as a list in which repeats collapse."""
+    articles = cleaning.tokenize(Inputs(spark, sf_dir).read("articles").orderBy(*ARTICLE_ORDER))
+    file = LineFiles(spark, scratch_path(spark, "words")).write(unnest(articles, "items", "item"), "item")
+    return Vocabulary.from_lines(transactions.read_word_list(spark, file.path)).table
+
+
+def write_binary_matrix(spark: SparkSession, sf_dir: str, n_words: int = 64) -> DataFrame:
+    """Write the articles as a 0/1 matrix over their commonest words, and return its numbered lines."""
+    articles = Inputs(spark, sf_dir).articles()
+    columns = Vocabulary.in_order(word_statistics.commonest_words(articles, n_words).table, ["rank_no"])
+    with cached(encode_feature_ids(cleaning.tokenize(articles), columns)) as encoded:
+        matrix = transactions.write_binary_matrix(encoded, columns.size, scratch_path(spark, "matrix"), ARTICLE_ORDER)
+    return matrix.read_numbered()
+
+
 def cleaning_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per shard, the articles and words that each cleaning rule removes."""
     inputs = Inputs(spark, sf_dir)

@@ -2,17 +2,30 @@
 
 from pyspark.sql import SparkSession
 
+# Searches run many small, similar queries. These settings cut Spark's cost per query and change no result.
+TUNING = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def submitted_session() -> SparkSession:
+    """The session whose master and resources ``spark-submit`` has set."""
+    return SparkSession.builder.appName("telltale").config(map=TUNING).getOrCreate()
+
 
 def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions: int = 8) -> SparkSession:
     """Start or reuse a session on this machine. The library itself runs in any session."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("telltale")
+        .config(map=TUNING)
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", shuffle_partitions)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -22,7 +22,7 @@ LARGE_DATA_PLANS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    session = local_session(cores=4, memory="4g", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

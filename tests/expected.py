@@ -150,6 +150,10 @@ class Expected(Data):
                 if trimmed := (text or "").strip(" \t\r\n"):
                     yield shard, page[0], position, trimmed
 
+    def read_wiki_xml(self):
+        for shard, rows in grouped(self.read_dump_files(), lambda row: row[0]).items():
+            yield shard, len({row[1] for row in rows}), len(rows), sum(len(row[3]) for row in rows)
+
     def mine_dump_end_to_end(self):
         baskets = Baskets([items for _, items in self.dump_baskets], self.dump_features)
         return [(*step, len(baskets), len(baskets.features)) for step in baskets.greedy(10)]
@@ -185,6 +189,13 @@ class Expected(Data):
     def write_word_list(self):
         return list(enumerate(once(item for row in self.articles for item in self.kept(row.text))))
 
+    def read_word_list(self):
+        return list(enumerate(self.word_counts[0]))
+
+    def write_binary_matrix(self):
+        columns = [row[1] for row in self.build_dictionary()[:64]]
+        return [(i, "".join("01"[word in items] for word in columns)) for i, (_, items) in enumerate(self.tokenize())]
+
     def clean_corpus(self):
         ids = {item: i for i, item in self.write_word_list()}
         cleaned = [(row.doc_id, self.kept(row.text)) for row in self.articles]

@@ -1,13 +1,22 @@
 """Building small tables and comparing results."""
 
 import math
+import random
 from contextlib import contextmanager
+from datetime import datetime, timezone
+from unittest import mock
 
 from pyspark.sql import DataFrame
 
+from telltale.operators.cleaning import word_set
 from telltale.operators.dataset import Dataset
 from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.pinned import local_table
+from telltale.sources.deliveries import DeliveryFolder
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
 
 
 def rows_of(table):
@@ -28,6 +37,21 @@ def word_list(spark, entries):
     return local_table(spark, enumerate(entries), "line_no bigint, entry string")
 
 
+def kept_set(spark, words):
+    return word_set(word_list(spark, words))
+
+
+def utc(*fields):
+    return datetime(*fields, tzinfo=timezone.utc)
+
+
+def random_baskets(seed, count, items):
+    """Baskets in which earlier items are commoner, with empty ones, repeated items and many copies of one."""
+    chance = random.Random(seed)
+    baskets = [[item for rank, item in enumerate(items) if chance.random() < 0.1 + 0.5 / (1 + rank / 3)] for _ in range(count)]
+    return [[] if i % 11 == 5 else baskets[0] * 2 if i % 3 == 0 else basket for i, basket in enumerate(baskets)]
+
+
 def basket_table(spark, baskets, splits=None):
     rows = zip(range(len(baskets)), splits or [0] * len(baskets), map(list, baskets))
     return local_table(spark, rows, "txn_id bigint, split bigint, items array<string>")
@@ -59,6 +83,20 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def stop_before(name):
+    """Make every write to a folder of this name stop after its files are written, but before they count."""
+    deliver = DeliveryFolder.deliver
+
+    def deliver_or_stop(folder, write, replace, label=""):
+        def write_then_stop(path):
+            write(path)
+            raise Stop
+
+        deliver(folder, write_then_stop if folder.path.endswith(f"/{name}") else write, replace, label)
+
+    return mock.patch.object(DeliveryFolder, "deliver", deliver_or_stop)
+
+
 def _exact_part(row):
     return repr([value for value in row if not isinstance(value, float)])
 
