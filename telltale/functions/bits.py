@@ -5,10 +5,17 @@ many ``bigint`` columns (``cell_0``, ``cell_1``, ...) as the itemset needs. Fixe
 the large aggregations in Spark's fastest hash map, and itemsets can be of any size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from telltale.functions.literals import array_literal
+
 WORD_BITS = 63
+CHUNK_BITS = 7
+# Wider masks are built by a loop, since their unrolled code would be too long for the JVM to compile well.
+MAX_UNROLLED_BITS = 10
 
 
 def cell_columns(width: int) -> list[str]:
@@ -18,23 +25,36 @@ def cell_columns(width: int) -> list[str]:
 
 def presence_mask(held: str, members: str, width: int) -> dict[str, Column]:
     """Cell columns in which bit i says that the array ``held`` contains ``members[i]``."""
-    mask = {}
-    for word, name in enumerate(cell_columns(width)):
-        positions = range(word * WORD_BITS, min(width, (word + 1) * WORD_BITS))
-        bits = [f"IF(array_contains({held}, get({members}, {i})), {1 << i % WORD_BITS}L, 0L)" for i in positions]
-        mask[name] = F.expr(" | ".join(bits) or "0L")
-    return mask
-
-
-def has_bit(cell: Column, position: Column) -> Column:
-    """Whether a bit is set in a mask given as an array of its words."""
-    word = F.get(cell, F.floor(position / WORD_BITS).cast("int"))
-    return F.bit_get(word, position % WORD_BITS) == 1
-
-
-def masked(members: Column | str, cell: Column) -> Column:
-    """The members whose bits are set in a mask given as an array of its words."""
-    return F.filter(members, lambda _, position: has_bit(cell, position))
+    if width <= MAX_UNROLLED_BITS:
+        bits = [f"IF(array_contains({held}, get({members}, {i})), {1 << i}L, 0L)" for i in range(width)]
+        return {"cell_0": F.expr(" | ".join(bits) or "0L")}
+    shift_in = f"(word, member) -> shiftleft(word, 1) | bigint(array_contains({held}, member))"
+    return {
+        name: F.expr(f"aggregate(reverse(slice({members}, {word * WORD_BITS + 1}, {WORD_BITS})), 0L, {shift_in})")
+        for word, name in enumerate(cell_columns(width))
+    }
+
+
+def masked(members: Column | str, mask: Sequence[str]) -> Column:
+    """The elements of an array whose bits are set in the ``mask`` columns."""
+
+    def is_set(_: Column, position: Column) -> Column:
+        word = F.get(F.array(*mask), F.floor(position / WORD_BITS).cast("int"))
+        return F.bit_get(word, position % WORD_BITS) == 1
+
+    return F.filter(members, is_set)
+
+
+def masked_constants(values: list, element_type: str) -> Column:
+    """The ``values`` whose bits are set in a row's cell, looked up several bits at a time in generated code."""
+    parts = []
+    for start in range(0, max(len(values), 1), CHUNK_BITS):
+        chunk = values[start : start + CHUNK_BITS]
+        subsets = [[value for bit, value in enumerate(chunk) if mask >> bit & 1] for mask in range(2 ** len(chunk))]
+        word, offset = divmod(start, WORD_BITS)
+        mask = F.expr(f"int(shiftright(cell_{word}, {offset}) & {2**CHUNK_BITS - 1})")
+        parts.append(F.get(array_literal(subsets, f"array<{element_type}>"), mask))
+    return F.concat(*parts)
 
 
 def bit_in_word(position: Column, word: int) -> Column:

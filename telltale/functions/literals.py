@@ -16,8 +16,16 @@ def array_literal(values: list, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), f"array<{element_type}>")
 
 
-def literal_lookup(mapping: Mapping[str | int, str | int], value_type: str) -> Callable[[Column], Column]:
-    """A constant-time lookup that gives null for unknown keys and works inside array lambdas."""
+def looked_up(keys: str, mapping: Mapping[str | int, str | int], value_type: str) -> Column:
+    """The value of each element of the array ``keys``, or null if it has none, in constant time apiece.
+
+    The result is a one-row generator and so must be a column of its own. That keeps the optimizer
+    from copying the lookup into filters, and from running it on local rows before the table is folded.
+    """
+    return F.explode(F.array(F.transform(keys, _lookup(mapping, value_type))))
+
+
+def _lookup(mapping: Mapping[str | int, str | int], value_type: str) -> Callable[[Column], Column]:
     if mapping and all(isinstance(key, int) and 0 <= key < MAX_INDEX for key in mapping):
         table = array_literal([mapping.get(index) for index in range(max(mapping) + 1)], value_type)
         return lambda key: F.get(table, key.try_cast("int"))

@@ -68,15 +68,15 @@ def extend_word_list(baskets: DataFrame, order: Sequence[str], path: str) -> Dat
     Returns every feature's ``feature_id``, ``item`` and whether it ``is_new``.
     """
     known = Vocabulary.from_lines(read_word_list(baskets.sparkSession, path, numbered=False))
-    new = known.unseen(baskets, order)
-    if new.rows:
-        write_word_list(new.table, path, append=True)
-    return known.table.unionByName(new.table).withColumn("is_new", F.col("feature_id") >= known.size)
+    grown = known.extended(baskets, order)
+    if grown.size > known.size:
+        write_word_list(grown.since(known), path, append=True)
+    return grown.table.withColumn("is_new", F.col("feature_id") >= known.size)
 
 
 def _write_miner_input(baskets: DataFrame, order: Sequence[str], output: str) -> None:
     side_by_side(
         baskets.sparkSession,
         lambda: write_transactions(baskets, f"{output}/transactions", order),
-        lambda: write_word_list(Vocabulary.first_seen(baskets, order).table, f"{output}/features"),
+        lambda: write_word_list(Vocabulary.first_seen(baskets, order).entries, f"{output}/features"),
     )

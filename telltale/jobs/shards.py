@@ -55,10 +55,10 @@ class ShardLoader:
         quarantine = StoredTable(self._spark, f"{self._output}/quarantine")
 
         with cleaned_pages(pages, self._kept) as (baskets, faults):
-            n_lines, n_items = baskets.selectExpr("count(*)", "coalesce(sum(size(items)), 0)").collect()[0]
-            grown, n_rejected, *_ = side_by_side(
+            grown, (n_lines, n_items), n_rejected, *_ = side_by_side(
                 self._spark,
                 lambda: self._append_features(baskets, append, label),
+                baskets.selectExpr("count(*)", "coalesce(sum(size(items)), 0)").first,
                 faults.count,
                 lambda: quarantine.write(faults, append, label),
                 lambda: write_transactions(baskets, f"{self._output}/transactions", DUMP_ORDER, append, label),
@@ -72,8 +72,7 @@ class ShardLoader:
 
     def _append_features(self, baskets: DataFrame, append: bool, label: str) -> Vocabulary:
         grown = self._vocabulary.extended(baskets, DUMP_ORDER)
-        new = grown.table.where(f"feature_id >= {self._vocabulary.size}")
-        write_word_list(new, f"{self._output}/features", append, label)
+        write_word_list(grown.since(self._vocabulary), f"{self._output}/features", append, label)
         return grown
 
     def _stored_vocabulary(self, size: int) -> Vocabulary:

@@ -79,7 +79,7 @@ class Proposals:
         sizes = (
             sizes_in(counts)
             .join(broadcast_within(in_id_order, self.prefixes.rows).select("prefix_no", "members"), "prefix_no")
-            .withColumn("held", F.sort_array(masked("members", F.array(*cell_key(counts)))))
+            .withColumn("held", F.sort_array(masked("members", cell_key(counts))))
         )
         both_halves = F.array(
             F.struct(with_member("held", "item").alias("projection"), F.expr("n_with AS n")),

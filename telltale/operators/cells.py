@@ -111,5 +111,5 @@ def extension_gains(cells: DataFrame, keys: Sequence[str], sizes: DataFrame, n_c
         .withColumn("n", F.sum("weight").over(Window.partitionBy(*cell)))
         .where("n > weight")
     )
-    counts = [feature_counts(baskets, [*keys, "n"]) for baskets in (in_small, cells.join(large.joinable, cell))]
-    return gains_from_counts(DataFrame.unionByName(*counts), keys)
+    in_large = cells.join(large.joinable, cell)
+    return gains_from_counts(feature_counts(in_small, [*keys, "n"]).union(feature_counts(in_large, [*keys, "n"])), keys)

@@ -50,7 +50,7 @@ def distinct_items(baskets: DataFrame) -> DataFrame:
 
 def filter_min_items(baskets: DataFrame, min_items: int = 1) -> DataFrame:
     """Drop the baskets with fewer than ``min_items`` distinct items, and the repeats within the others."""
-    # As a WHERE clause this would be pushed below the cleaning, which would then run twice.
+    # As a WHERE clause this could be pushed below the tokenizing, which would then run twice.
     large_enough = F.expr(f"explode(filter(array(array_distinct(items)), kept -> size(kept) >= {min_items}))")
     return baskets.withColumn("items", large_enough)
 

@@ -34,6 +34,6 @@ def document_dataset(docs: DataFrame, key: str, n_words: int, stopwords: Sequenc
             "item", key, "array_position(items, item) AS position"
         )
         vocabulary = Vocabulary.in_order(placed, [key, "position"])
-        non_empty = F.expr("explode(filter(array(features), held -> size(held) > 0)) AS features")
-        with Dataset(vocabulary.encode(baskets).select(*carry, non_empty), vocabulary) as dataset:
+        encoded = vocabulary.encode(baskets).select(*carry, "features").where("size(features) > 0")
+        with Dataset(encoded, vocabulary) as dataset:
             yield dataset

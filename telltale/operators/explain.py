@@ -13,6 +13,7 @@ from telltale.operators.cells import cell_entropy, cell_key, cell_sizes, counts_
 from telltale.operators.dataset import Dataset
 from telltale.operators.itemsets import MAX_SUBSET_MEMBERS
 from telltale.plans.pinned import broadcast_within, pin
+from telltale.plans.scratch import written
 from telltale.plans.shapes import fan_out, top_per_group
 
 
@@ -28,7 +29,7 @@ def subset_entropies(dataset: Dataset, picks: Sequence[Row]) -> DataFrame:
     cut = fan_out(table, whole, "mask").where("mask > 0").selectExpr("mask", "cell_0 & mask AS cell_0", "n AS weight")
     items = array_literal([pick.item for pick in picks], "string")
     scores = cell_entropy(cell_sizes(cut, ["mask"]), ["mask"]).select(
-        F.sort_array(masked(items, F.array("mask"))).alias("subset"), rounded("entropy").alias("entropy")
+        F.sort_array(masked(items, ["mask"])).alias("subset"), rounded("entropy").alias("entropy")
     )
     same_size = Window.partitionBy(F.size("subset")).orderBy(F.desc("entropy"), shown("subset"))
     return scores.withColumn("is_best", F.row_number().over(same_size) == 1)
@@ -40,7 +41,7 @@ def describe_cells(dataset: Dataset, picks: Sequence[Row], top: int) -> DataFram
     Excess is the cell's baskets that hold the feature, ``n``, less those expected from its overall share.
     """
     ids, total = [pick.feature_id for pick in picks], dataset.n_baskets
-    counts = pin(counts_and_sizes(dataset.cells(ids)), 2 ** len(ids) * (dataset.vocabulary.size + 1)).table
+    counts = written(counts_and_sizes(dataset.cells(ids)))
     sized = counts.join(broadcast_within(sizes_in(counts), 2 ** len(ids)), cell_key(counts))
     others = (
         sized.where(~F.col("feature_id").isin(ids))

@@ -29,7 +29,7 @@ def proper_subsets(sets: DataFrame, max_members: int = MAX_SUBSET_MEMBERS) -> tu
     subsets = (
         sets.where(F.size("members").between(2, max_members))
         .withColumn("subset", masks)
-        .withColumn("subset", masked("members", F.array("subset")))
+        .withColumn("subset", masked("members", ["subset"]))
     )
     return subsets, sets.where(F.size("members") > max_members)
 

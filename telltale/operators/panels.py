@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telltale.functions.bits import WORD_BITS, bit_in_word, cell_columns, has_bit
-from telltale.functions.literals import array_literal, literal_lookup
+from telltale.functions.bits import WORD_BITS, bit_in_word, cell_columns, masked_constants
+from telltale.functions.literals import array_literal, looked_up
 from telltale.operators.cells import cell_sizes, in_pieces, weighted
 from telltale.plans.limits import PANEL_SETS
 from telltale.plans.pinned import Pinned, pin
@@ -47,11 +47,11 @@ class Panel:
         """Each basket's ``weight``, ``carry`` columns and cell, once for every ``set_no``."""
         if in_pieces(baskets):
             raise ValueError("given itemsets can be counted only on baskets that each lie in one row")
-        held_bits = F.array_compact(F.transform(self._held, literal_lookup(self._bit_of, "int")))
         words = range(len(self.cell_key))
         bitmaps = (
             weighted(baskets)
-            .select(*carry, "weight", held_bits.alias("held_bits"))
+            .select(*carry, "weight", looked_up(self._held, self._bit_of, "int").alias("held_bits"))
+            .withColumn("held_bits", F.array_compact("held_bits"))
             .select(*carry, "weight", *[_bitmap_word("held_bits", word).alias(f"held_{word}") for word in words])
         )
         cell = [f"held_{word} & mask_{word} AS cell_{word}" for word in words]
@@ -72,9 +72,11 @@ class Panel:
 
     def with_projection(self, cells: DataFrame) -> DataFrame:
         """Describe cells matched by item, and add their ``projection``: the sorted members held."""
-        cell = F.array(*self.cell_key)
-        held = F.filter("members", lambda _, position: has_bit(cell, F.get("bits", position)))
-        return self.describe(cells).withColumn("projection", held)
+        return self.describe(cells).withColumn("projection", masked_constants(list(self._bit_of), "string"))
+
+    def held_bits(self) -> Column:
+        """The positions of the bits that are set in a row's cell. An itemset's ``bits`` lists its members' own."""
+        return masked_constants(list(self._bit_of.values()), "int")
 
     def _masks(self) -> Column:
         names = [f"mask_{word}" for word in range(len(self.cell_key))]

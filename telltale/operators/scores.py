@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telltale.functions.bits import bit_in_word, has_bit
+from telltale.functions.bits import bit_in_word
 from telltale.functions.entropy import entropy_of_counts, rounded, split_nats
 from telltale.operators.cells import cell_entropy, cell_sizes
 from telltale.operators.panels import Panel, over_panels
@@ -48,12 +48,11 @@ def member_contributions(baskets: DataFrame, sets: DataFrame | Pinned) -> DataFr
     def score(panel: Panel) -> DataFrame:
         key = ["set_no", *panel.cell_key]
         sizes = panel.sizes(baskets)
-        held_bits = F.filter("bits", lambda bit: has_bit(F.array(*panel.cell_key), bit))
         neighbour = {
             name: F.col(name).bitwiseXOR(bit_in_word(F.col("bit"), word)) for word, name in enumerate(panel.cell_key)
         }
         merges = (
-            unnest(panel.describe(sizes.table), held_bits, "bit", *key, "n")
+            unnest(sizes.table, panel.held_bits(), "bit", *key, "n")
             .withColumns(neighbour)
             .join(sizes.joinable.withColumnRenamed("n", "n_without"), key, "left")
             .groupBy("set_no", "bit")

@@ -68,16 +68,16 @@ class Vocabulary:
         """The narrowest type that holds every id, used inside basket arrays."""
         return "int" if self.size < 2**31 else "bigint"
 
-    def unseen(self, baskets: DataFrame, order: Sequence[str]) -> Pinned:
-        """The baskets' items that aren't features yet, with the next ids in order of first appearance."""
-        strangers = _occurrences(baskets, order).join(self.joinable, "item", "left_anti")
-        numbered = number_rows(written(_first_appearances(strangers, order)), [*order, "position"], "rank")
-        return Pinned(numbered.table.selectExpr(f"rank + {self.size} AS feature_id", "item"), numbered.rows)
-
     def extended(self, baskets: DataFrame, order: Sequence[str]) -> "Vocabulary":
-        """This list followed by the baskets' unseen items. No existing id changes."""
-        new = self.unseen(baskets, order)
-        return Vocabulary(pin(self.table.unionByName(new.table), self.size + new.rows))
+        """This list followed by the baskets' other items in order of first appearance. No existing id changes."""
+        firsts = _first_appearances(_occurrences(baskets, order).join(self.joinable, "item", "left_anti"), order)
+        new = number_rows(written(firsts), [*order, "position"], "rank")
+        entries = self.table.unionByName(new.table.selectExpr(f"rank + {self.size} AS feature_id", "item"))
+        return Vocabulary(pin(entries, self.size + new.rows))
+
+    def since(self, earlier: "Vocabulary") -> Pinned:
+        """The entries by which this list extends an earlier one."""
+        return self.entries.where(f"feature_id >= {earlier.size}")
 
     def remaining(self, itemset: Sequence[str]) -> DataFrame:
         """The features that an itemset lacks, with their ids."""

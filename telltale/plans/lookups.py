@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telltale.functions.literals import literal_lookup
+from telltale.functions.literals import looked_up
 from telltale.plans.pinned import Pinned
 from telltale.plans.scratch import written
 
@@ -17,8 +17,7 @@ def look_up(table: DataFrame, source: str, target: str, entries: Pinned, key: st
     if entries.local is None:
         return _look_up_by_join(table, source, target, entries, key, value)
     mapping = dict(zip(entries.local[key].to_pylist(), entries.local[value].to_pylist()))
-    lookup = literal_lookup(mapping, entries.table.schema[value].dataType.simpleString())
-    return table.withColumn(target, F.transform(source, lookup))
+    return table.withColumn(target, looked_up(source, mapping, entries.table.schema[value].dataType.simpleString()))
 
 
 def _look_up_by_join(table: DataFrame, source: str, target: str, entries: Pinned, key: str, value: str) -> DataFrame:

@@ -52,6 +52,10 @@ class Pinned:
         keep = self._values(F.expr(condition) if isinstance(condition, str) else condition)
         return Pinned(rows, sum(map(bool, keep)), self.local.filter(pa.array(keep, pa.bool_())))
 
+    def in_order(self, column: str) -> DataFrame:
+        """The rows sorted across partitions. Few rows make one partition and need no shuffle."""
+        return self.table.orderBy(column) if self.local is None else self.table.coalesce(1).sortWithinPartitions(column)
+
     def highest(self, value: Column | str) -> int:
         """The maximum of a non-null number over the rows, or 0 without rows."""
         if self.local is None:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from telltale.plans.pinned import local_table
+
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
@@ -18,6 +20,11 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def in_session(spark: SparkSession, table: DataFrame) -> DataFrame:
+    """A table of another session, to be planned further under this session's settings."""
+    return local_table(spark, [], table.schema.toDDL()).union(table)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Run independent actions at the same time, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as threads:

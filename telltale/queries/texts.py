@@ -11,7 +11,6 @@ from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.pinned import Pinned
 from telltale.plans.running import cached
 from telltale.plans.scratch import scratch_path
-from telltale.plans.shapes import unnest
 from telltale.queries.inputs import ARTICLE_ORDER, Inputs
 from telltale.sources import transactions
 from telltale.sources.lines import LineFiles
@@ -73,22 +72,26 @@ def clean_corpus(spark: SparkSession, sf_dir: str, min_items: int = 1) -> DataFr
 
 def build_vocabulary(spark: SparkSession, sf_dir: str, min_items: int = 3) -> DataFrame:
     """Write and return the first-seen feature list of the articles that keep enough distinct words."""
-    vocabulary = Vocabulary.first_seen(Inputs(spark, sf_dir).article_baskets(min_items), ARTICLE_ORDER)
-    transactions.write_word_list(vocabulary.table, scratch_path(spark, "features"))
+    with cached(Inputs(spark, sf_dir).article_baskets(min_items)) as baskets:
+        vocabulary = Vocabulary.first_seen(baskets, ARTICLE_ORDER)
+    transactions.write_word_list(vocabulary.entries, scratch_path(spark, "features"))
     return vocabulary.entries.table.selectExpr("feature_id", "item", "doc_id AS first_doc_id", "n_baskets AS n_articles")
 
 
 def write_word_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the articles' feature list as text, and return the numbered features as read back from it."""
     path = scratch_path(spark, "features")
-    transactions.write_word_list(Vocabulary.first_seen(Inputs(spark, sf_dir).article_baskets(), ARTICLE_ORDER).table, path)
+    with cached(Inputs(spark, sf_dir).article_baskets()) as baskets:
+        vocabulary = Vocabulary.first_seen(baskets, ARTICLE_ORDER)
+    transactions.write_word_list(vocabulary.entries, path)
     return Vocabulary.from_lines(transactions.read_word_list(spark, path)).table
 
 
 def read_word_list(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export all words of the articles, one per line, and read that file as a list in which repeats collapse."""
-    articles = cleaning.tokenize(Inputs(spark, sf_dir).read("articles").orderBy(*ARTICLE_ORDER))
-    file = LineFiles(spark, scratch_path(spark, "words")).write(unnest(articles, "items", "item"), "item")
+    """Export each article's kept words, one per line, and read that file as a list in which repeats collapse."""
+    with cached(Inputs(spark, sf_dir).article_baskets()) as baskets:
+        words = baskets.select(*ARTICLE_ORDER, F.posexplode("items").alias("position", "item"))
+        file = LineFiles(spark, scratch_path(spark, "words")).write(words, "item", [*ARTICLE_ORDER, "position"])
     return Vocabulary.from_lines(transactions.read_word_list(spark, file.path)).table
 
 

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telltale.plans.numbering import number_rows
-from telltale.plans.pinned import local_table
+from telltale.plans.running import in_session
 from telltale.sources.deliveries import DeliveryFolder
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-SCAN_SCHEMA = "file string, block_start bigint, scan_row bigint, line string"
 
 
 class LineFiles(DeliveryFolder):
@@ -53,8 +52,7 @@ class LineFiles(DeliveryFolder):
         scan_session.conf.set("spark.sql.files.minPartitionNum", 1 if block_bytes else cores)
         if block_bytes:
             scan_session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
-        # The union brings the scan back into the caller's session.
-        return local_table(self.spark, [], SCAN_SCHEMA).union(_scan(scan_session, self._paths()))
+        return in_session(self.spark, _scan(scan_session, self._paths()))
 
     def read_sortable(self) -> DataFrame:
         """``place``, a key that sorts in line order, and ``line``."""

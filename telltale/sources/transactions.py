@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from telltale.functions.bits import digit_line
 from telltale.functions.sets import shown
 from telltale.functions.text import pieces
+from telltale.plans.pinned import Pinned
 from telltale.sources.lines import LineFiles
 
 BLOCK_BYTES = 32 * 2**20
@@ -57,9 +58,10 @@ def write_transactions(
     return LineFiles(baskets.sparkSession, path).write(baskets, F.array_join("items", " "), order, append, label)
 
 
-def write_word_list(features: DataFrame, path: str, append: bool = False, label: str = "") -> LineFiles:
-    """Write each ``item`` as a line, in ``feature_id`` order."""
-    return LineFiles(features.sparkSession, path).write(features, "item", ["feature_id"], append, label)
+def write_word_list(features: Pinned, path: str, append: bool = False, label: str = "") -> LineFiles:
+    """Write each ``item`` of a vocabulary's entries as a line, in ``feature_id`` order."""
+    files = LineFiles(features.table.sparkSession, path)
+    return files.write(features.in_order("feature_id"), "item", append=append, label=label)
 
 
 def write_itemsets(sets: DataFrame, path: str) -> LineFiles:

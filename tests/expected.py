@@ -190,7 +190,7 @@ class Expected(Data):
         return list(enumerate(once(item for row in self.articles for item in self.kept(row.text))))
 
     def read_word_list(self):
-        return list(enumerate(self.word_counts[0]))
+        return self.write_word_list()
 
     def write_binary_matrix(self):
         columns = [row[1] for row in self.build_dictionary()[:64]]

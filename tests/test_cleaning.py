@@ -80,7 +80,7 @@ def test_extending_moves_no_feature(spark, either_plan):
     baskets = basket_table(spark, [["z", "b", "y", "z"], [], ["x", "y"]])
     wider = Vocabulary.from_lines(word_list(spark, "abcd")).extended(baskets, ["txn_id"])
     assert_same_rows(wider.table, enumerate("abcdzyx"))
-    assert wider.unseen(baskets, ["txn_id"]).rows == 0
+    assert wider.extended(baskets, ["txn_id"]).since(wider).rows == 0
 
 
 def test_encodings_skip_unknown_and_repeated_items(spark, either_plan):
