@@ -25,7 +25,8 @@ def train_and_test(baskets: DataFrame, features: Sequence[str], label: str, is_t
         SignatureClassifier.fit(reduced.where(~is_test), features, label).save(f"{output}/model")
         model = SignatureClassifier.load(baskets.sparkSession, f"{output}/model")
         predictions = store(model.predict(reduced.where(is_test)).drop("items"), f"{output}/predictions")
-    tally = predictions.agg(F.count("*").alias("n_test"), F.count_if(F.col(label) == F.col("predicted")).alias("n_correct"))
+    is_right = F.col(label) == F.col("predicted")
+    tally = predictions.agg(F.count("*").alias("n_test"), F.count_if(is_right).alias("n_correct"))
     accuracy = store(tally.withColumn("accuracy", F.try_divide("n_correct", "n_test")), f"{output}/accuracy")
     log.info("tested the classifier: %s", accuracy.first().asDict())
     return predictions

@@ -51,8 +51,9 @@ def run_requests(
     accepted = checked.where("reason IS NULL")
     for data_file, feature_file in accepted.select("data_file", "feature_file").distinct().collect():
         asked = accepted.where((F.col("data_file") == data_file) & (F.col("feature_file") == feature_file))
+        paths = data_files[data_file], feature_files[feature_file]
         try:
-            with open_files(spark, data_files[data_file], feature_files[feature_file], split_by, block_bytes) as dataset:
+            with open_files(spark, *paths, split_by, block_bytes) as dataset:
                 n_features = dataset.vocabulary.size
                 too_large = F.when(F.col("size") >= n_features, f"k must be below the feature count, {n_features}")
                 asked = asked.withColumn("reason", too_large)

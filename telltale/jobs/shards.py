@@ -63,8 +63,9 @@ class ShardLoader:
                 lambda: quarantine.write(faults, append, label),
                 lambda: write_transactions(baskets, f"{self._output}/transactions", DUMP_ORDER, append, label),
             )
-        last = grown.table.where(f"feature_id = {grown.size - 1}").first().item if grown.size > known.size else None
-        entry = (self._load, shard, n_rejected, self._n_lines, known.size, n_lines, n_items, grown.size - known.size, last)
+        n_new = grown.size - known.size
+        last = grown.table.where(f"feature_id = {grown.size - 1}").first().item if n_new else None
+        entry = (self._load, shard, n_rejected, self._n_lines, known.size, n_lines, n_items, n_new, last)
         self._ledger.write(local_table(self._spark, [entry], LEDGER), append, label)
         self._finished.add(shard)
         self._n_lines += n_lines

@@ -88,7 +88,8 @@ def compare_selections(
         )
         for i, (name, ids) in enumerate(selections.items())
     ]
-    return pin(predictions.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes")), len(selections)).table
+    report = predictions.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return pin(report, len(selections)).table
 
 
 def _log_weights(train: Dataset, labels: Pinned, selections: list[Sequence[int] | None], label: str) -> Pinned:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from telltale.plans.pinned import Pinned, local_table, pin
 
 MAX_ITERATIONS = 100
+MEANS = "cluster_no int, n_baskets bigint, mean array<double>"
 
 
 def cluster_signatures(sizes: DataFrame, n_digits: int) -> tuple[Pinned, DataFrame]:
@@ -33,7 +34,7 @@ def cluster_signatures(sizes: DataFrame, n_digits: int) -> tuple[Pinned, DataFra
         (number, int(weights[clusters == number].sum()), mean.tolist())
         for number, mean in enumerate(_means(points, weights, clusters))
     ]
-    return Pinned(members, len(signatures)), local_table(spark, means, "cluster_no int, n_baskets bigint, mean array<double>")
+    return Pinned(members, len(signatures)), local_table(spark, means, MEANS)
 
 
 def _renumbered(groups) -> np.ndarray:
@@ -41,4 +42,4 @@ def _renumbered(groups) -> np.ndarray:
 
 
 def _means(points: np.ndarray, weights: np.ndarray, clusters: np.ndarray) -> list[np.ndarray]:
-    return [np.average(points[clusters == i], axis=0, weights=weights[clusters == i]) for i in range(clusters.max() + 1)]
+    return [np.average(points[clusters == i], axis=0, weights=weights[clusters == i]) for i in np.unique(clusters)]

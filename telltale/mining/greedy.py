@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from telltale.functions.entropy import TIE_MARGIN, rounded
+from telltale.functions.literals import array_literal
 from telltale.mining import in_task
 from telltale.operators.cells import assign_cells, cell_entropy, cell_sizes, extension_gains, in_pieces
 from telltale.operators.dataset import Dataset
@@ -115,13 +116,21 @@ class GreedySearch:
         limit = TASK_OCCURRENCES.of(spark)
         return min(limit, max(limit // 16, 2 * groups.total("load") // spark.sparkContext.defaultParallelism))
 
-    def _baskets_of(self, searches: Pinned, *columns: Column) -> DataFrame:
-        routes = searches.joinable.select(F.col("group").alias("searched_group"), "search", *columns)
-        return self.dataset.baskets.join(routes, F.expr("group <=> searched_group"))
+    def _baskets_of(self, searches: Pinned, members: str) -> DataFrame:
+        """The searches' baskets, each with its ``search`` and that search's column ``members`` as ``member_ids``."""
+        baskets, id_type = self.dataset.baskets, self.dataset.vocabulary.id_type
+        if searches.rows == 1:
+            group, search, ids = searches.table.select("group", "search", members).first()
+            own = baskets.where(F.col("group").eqNullSafe(group)).withColumn("member_ids", array_literal(ids, id_type))
+            # A plain constant would be folded into the later joins on this key, and turn them into nested loops.
+            return own.withColumn("search", F.expr(f"explode(array({search}L))"))
+        routes = searches.joinable.selectExpr(
+            "group AS searched_group", "search", f"cast({members} AS array<{id_type}>) AS member_ids"
+        )
+        return baskets.join(routes, F.expr("group <=> searched_group"))
 
     def _cells(self, searches: Pinned, members: str, width: int) -> DataFrame:
-        ids = F.col(members).cast(f"array<{self.dataset.vocabulary.id_type}>").alias("member_ids")
-        return assign_cells(self._baskets_of(searches, ids), "member_ids", width, ["search"])
+        return assign_cells(self._baskets_of(searches, members), "member_ids", width, ["search"])
 
     def _best_features(self, searches: Pinned, width: int, top: int) -> DataFrame:
         cells = self._cells(searches, "chosen", width)
@@ -168,7 +177,7 @@ class GreedySearch:
         return self._advance(tables, pools, in_task.advance_on_table)
 
     def _finish_in_tasks(self, searches: Pinned) -> DataFrame:
-        baskets = self._baskets_of(searches)
+        baskets = self._baskets_of(searches, "chosen")
         if in_pieces(baskets):
             whole = F.flatten(F.collect_list("features")).alias("features")
             baskets = baskets.groupBy("search", "basket_id", "weight").agg(whole)
@@ -183,7 +192,7 @@ class GreedySearch:
 
         # A fixed partition count stops adaptive execution from merging these small but busy partitions.
         spark = self.dataset.spark
-        tasks = min(searches.rows, max(spark.sparkContext.defaultParallelism, searches.rows // 16))
+        tasks = min(searches.rows**2, max(2 * spark.sparkContext.defaultParallelism, searches.rows // 16))
         rows = data.withColumnRenamed("search", "owner").repartition(tasks, "owner").groupBy("owner")
         states = searches.table.repartition(tasks, "search").groupBy("search")
         return rows.cogroup(states).applyInArrow(advance, searches.table.select(STATE).schema)

@@ -22,9 +22,12 @@ def mine_optimal(dataset: Dataset, max_k: int) -> DataFrame:
     """
     greedy = [row.entropy for row in greedy_picks(dataset, max_k)]
     floors = [entropy - max_k * TIE_MARGIN for entropy in greedy]
-    with dataset.narrowed(_contenders(dataset, floors), ["falling_entropy"]) as contenders:
-        own = contenders.vocabulary.entries.joinable.selectExpr("feature_id", "item", "entropy AS own_entropy")
-        sets = own.selectExpr("*", "array(item) AS members", "array(feature_id) AS member_ids", "own_entropy AS entropy")
+    with dataset.narrowed(_contenders(dataset, floors), ["-entropy"]) as contenders:
+        features = contenders.vocabulary.entries
+        own = features.joinable.selectExpr("feature_id", "entropy AS own_entropy")
+        sets = features.table.selectExpr(
+            "array(item) AS members", "array(feature_id) AS member_ids", "entropy", "entropy AS own_entropy"
+        )
         winners = []
         for k in range(1, max_k + 1):
             hopeful = [f"entropy + {more} * own_entropy >= {floor}D" for more, floor in enumerate(floors[k - 1 :])]
@@ -33,7 +36,7 @@ def mine_optimal(dataset: Dataset, max_k: int) -> DataFrame:
             winners.append(best.selectExpr(f"{k} AS k", "members", "entropy", f"{greedy[k - 1]}D AS greedy_entropy"))
             if k < max_k:
                 scores = score_extensions(contenders, level.table.drop("entropy"))
-                sets = extended(scores.where("feature_id > array_max(member_ids)").join(own.drop("item"), "feature_id"))
+                sets = extended(scores.where("feature_id > array_max(member_ids)").join(own, "feature_id"))
     return reduce(DataFrame.unionByName, winners)
 
 
@@ -42,9 +45,7 @@ def _contenders(dataset: Dataset, floors: list[float]) -> DataFrame:
     best = [row.entropy for row in dataset.most_informative(len(floors))]
     needed = min(floor - sum(best[:n_others]) for n_others, floor in enumerate(floors))
     features = dataset.feature_entropies.table.where(F.col("entropy") >= needed)
-    if needed <= 0:
-        features = _without_spare_constants(features, dataset.n_baskets, len(floors))
-    return features.withColumn("falling_entropy", -F.col("entropy"))
+    return features if needed > 0 else _without_spare_constants(features, dataset.n_baskets, len(floors))
 
 
 def _without_spare_constants(features: DataFrame, n_baskets: int, k: int) -> DataFrame:

@@ -21,7 +21,15 @@ from telltale.functions.entropy import entropy_share, rounded
 from telltale.functions.literals import array_literal
 from telltale.functions.sets import shown, with_member
 from telltale.mining.greedy import GreedySearch
-from telltale.operators.cells import assign_cells, cell_key, cell_sizes, counts_and_sizes, extension_gains, sizes_in
+from telltale.operators.cells import (
+    assign_cells,
+    cell_key,
+    cell_sizes,
+    counts_and_sizes,
+    extension_gains,
+    require_whole,
+    sizes_in,
+)
 from telltale.operators.dataset import Dataset
 from telltale.operators.extensions import best_extensions, extended
 from telltale.operators.scores import joint_entropy
@@ -52,6 +60,7 @@ class Proposals:
         """Find each split's prefix for one itemset size or for several."""
         sizes = [sizes] if isinstance(sizes, int) else sorted(set(sizes))
         split = F.col(split) if isinstance(split, str) else split
+        require_whole(dataset.baskets)
         for k in sizes:
             dataset.require_size(k)
         searches = GreedySearch.by(dataset, split, sizes[-1] - 1).run()
@@ -113,7 +122,8 @@ class Proposals:
         scored = extended(scored).select(*columns, "share")
         if self._shared.rows:
             scored = scored.unionByName(self._score_shared().select(*columns, "share"))
-        return scored.select(*columns, F.expr(f"covered = {total} AS complete"), rounded("share").alias("partial_entropy"))
+        verdict = {"complete": F.col("covered") == total, "partial_entropy": rounded("share")}
+        return scored.withColumns(verdict).drop("share")
 
     def count_candidates(self, incomplete_only: bool = False) -> int:
         """The number of distinct proposals, which takes no scan of the baskets."""
@@ -134,7 +144,8 @@ class Proposals:
             self.dataset.vocabulary.extensions_of(pin(prefixes, self.prefixes.rows).table)
             .join(own, "feature_id")
             .groupBy(with_member("members", "item").alias("members"))
-            .agg(F.max("entropy").alias("lower_bound"), rounded(F.expr("min(entropy + own_entropy)")).alias("upper_bound"))
+            .agg(F.expr("max(entropy) AS lower_bound"), F.expr("min(entropy + own_entropy) AS upper_bound"))
+            .withColumn("upper_bound", rounded("upper_bound"))
         )
 
     @cached_property
@@ -145,6 +156,7 @@ class Proposals:
         proposals = self.dataset.vocabulary.extensions_of(self.prefixes.table).join(
             broadcast_within(used, self.prefixes.rows * self.max_k), ["k", "feature_id"], "left_semi"
         )
+        # A set of k members has at most k prefixes, which bounds the window.
         same_set = Window.partitionBy("member_ids")
         merged = {
             "n_prefixes": F.count("*").over(same_set),
@@ -152,7 +164,7 @@ class Proposals:
             "covered": F.sum("covered").over(same_set),
             "candidate_no": F.min("proposal_no").over(same_set),
         }
-        numbered = proposals.withColumn("proposal_no", F.expr(f"prefix_no * {self.dataset.vocabulary.size} + feature_id"))
+        numbered = proposals.selectExpr("*", f"prefix_no * {self.dataset.vocabulary.size} + feature_id AS proposal_no")
         return pin(extended(numbered).withColumns(merged).where("n_prefixes > 1"))
 
     def _unshared(self) -> DataFrame:

@@ -31,6 +31,12 @@ def in_pieces(baskets: DataFrame) -> bool:
     return "piece" in baskets.columns
 
 
+def require_whole(baskets: DataFrame) -> None:
+    """Refuse baskets in pieces, for work that needs each basket in one row."""
+    if in_pieces(baskets):
+        raise ValueError("baskets that are kept in pieces support only greedy search")
+
+
 def one_row_per_basket(baskets: DataFrame) -> DataFrame:
     """The rows by which baskets are counted."""
     return baskets.where("piece = 0") if in_pieces(baskets) else baskets
@@ -111,5 +117,6 @@ def extension_gains(cells: DataFrame, keys: Sequence[str], sizes: DataFrame, n_c
         .withColumn("n", F.sum("weight").over(Window.partitionBy(*cell)))
         .where("n > weight")
     )
-    in_large = cells.join(large.joinable, cell)
-    return gains_from_counts(feature_counts(in_small, [*keys, "n"]).union(feature_counts(in_large, [*keys, "n"])), keys)
+    sized_keys = [*keys, "n"]
+    counts = feature_counts(in_small, sized_keys).union(feature_counts(cells.join(large.joinable, cell), sized_keys))
+    return gains_from_counts(counts, keys)

@@ -22,15 +22,21 @@ class Dataset:
     executor costs only the recomputation of its share.
     """
 
-    def __init__(self, baskets: DataFrame, vocabulary: Vocabulary):
+    def __init__(self, baskets: DataFrame, vocabulary: Vocabulary, n_baskets: int | None = None):
         self.spark = baskets.sparkSession
         self.baskets = weighted(baskets)
         self.vocabulary = vocabulary
+        self._n_baskets = n_baskets
 
     @classmethod
-    def from_items(cls, baskets: DataFrame, vocabulary: Vocabulary, *carry: Column | str) -> "Dataset":
-        """Encode the ``items`` of baskets, keeping only their weight and the ``carry`` columns."""
-        return cls(vocabulary.encode(weighted(baskets)).select(*carry, "features", "weight"), vocabulary)
+    def from_items(
+        cls, baskets: DataFrame, vocabulary: Vocabulary, *carry: Column | str, n_baskets: int | None = None
+    ) -> "Dataset":
+        """Encode the ``items`` of baskets, keeping only their weight and the ``carry`` columns.
+
+        Giving ``n_baskets``, if it is known, saves counting them.
+        """
+        return cls(vocabulary.encode(weighted(baskets)).select(*carry, "features", "weight"), vocabulary, n_baskets)
 
     @classmethod
     def from_pairs(cls, pairs: DataFrame, vocabulary: Vocabulary, *carry: str) -> "Dataset":
@@ -42,6 +48,7 @@ class Dataset:
         piece_features = PIECE_FEATURES.of(pairs.sparkSession)
         keys = ["basket_id", *carry]
         if vocabulary.size > piece_features:
+            # Every basket gets a piece 0, by which it is counted.
             own_piece = f"coalesce(feature_id div {piece_features}, 0)"
             known = known.withColumn("piece", F.expr(f"explode(array_distinct(array(0, {own_piece})))"))
             known = known.withColumn("feature_id", F.expr(f"IF(piece = {own_piece}, feature_id, NULL)"))
@@ -56,9 +63,11 @@ class Dataset:
     def __exit__(self, *_) -> None:
         self.baskets.unpersist()
 
-    @cached_property
+    @property
     def n_baskets(self) -> int:
-        return one_row_per_basket(self.baskets).agg(F.sum("weight")).collect()[0][0] or 0
+        if self._n_baskets is None:
+            self._n_baskets = one_row_per_basket(self.baskets).agg(F.sum("weight")).first()[0] or 0
+        return self._n_baskets
 
     @cached_property
     def feature_entropies(self) -> Pinned:
@@ -96,6 +105,4 @@ class Dataset:
         vocabulary = Vocabulary.in_order(features.withColumnRenamed("feature_id", "wider_id"), [*order, "wider_id"])
         renumbered = look_up(self.baskets, "features", "features", vocabulary.entries, "wider_id", "feature_id")
         kept = F.array_compact("features").cast(f"array<{vocabulary.id_type}>")
-        narrower = Dataset(renumbered.withColumn("features", kept), vocabulary)
-        narrower.n_baskets = self.n_baskets
-        return narrower
+        return Dataset(renumbered.withColumn("features", kept), vocabulary, self._n_baskets)

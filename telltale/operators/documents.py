@@ -15,7 +15,9 @@ from telltale.plans.shapes import unnest
 
 
 @contextmanager
-def document_dataset(docs: DataFrame, key: str, n_words: int, stopwords: Sequence[str], *carry: str) -> Iterator[Dataset]:
+def document_dataset(
+    docs: DataFrame, key: str, n_words: int, stopwords: Sequence[str], *carry: str
+) -> Iterator[Dataset]:
     """The documents that hold any feature, as a cached dataset.
 
     The features are the ``n_words`` words found in most documents, ties to the smaller, less the

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from telltale.functions.bits import WORD_BITS, bit_in_word, cell_columns, masked_constants
 from telltale.functions.literals import array_literal, looked_up
-from telltale.operators.cells import cell_sizes, in_pieces, weighted
+from telltale.operators.cells import cell_sizes, require_whole, weighted
 from telltale.plans.limits import PANEL_SETS
 from telltale.plans.pinned import Pinned, pin
 from telltale.plans.scratch import scratch_path
@@ -45,13 +45,12 @@ class Panel:
 
     def cells(self, baskets: DataFrame, *carry: str) -> DataFrame:
         """Each basket's ``weight``, ``carry`` columns and cell, once for every ``set_no``."""
-        if in_pieces(baskets):
-            raise ValueError("given itemsets can be counted only on baskets that each lie in one row")
+        require_whole(baskets)
         words = range(len(self.cell_key))
         bitmaps = (
             weighted(baskets)
             .select(*carry, "weight", looked_up(self._held, self._bit_of, "int").alias("held_bits"))
-            .withColumn("held_bits", F.array_compact("held_bits"))
+            .withColumn("held_bits", F.coalesce(F.array_compact("held_bits"), F.array()))
             .select(*carry, "weight", *[_bitmap_word("held_bits", word).alias(f"held_{word}") for word in words])
         )
         cell = [f"held_{word} & mask_{word} AS cell_{word}" for word in words]

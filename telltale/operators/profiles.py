@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telltale.operators.cells import require_whole
 from telltale.operators.dataset import Dataset
 from telltale.plans.pinned import pin
 
@@ -13,7 +14,8 @@ RANK_ACCURACY = 1000
 
 def dataset_profile(dataset: Dataset, split: str) -> DataFrame:
     """Exact basket, occurrence and feature counts for each split, beside the totals, in one scan."""
-    occurrences = dataset.baskets.select(split, "weight", F.posexplode_outer("features").alias("position", "feature_id"))
+    require_whole(dataset.baskets)
+    occurrences = dataset.baskets.select("*", F.posexplode_outer("features").alias("position", "feature_id"))
     # A basket is counted at its first feature, and one without features under the null feature.
     per_feature = occurrences.groupBy(split, "feature_id").agg(
         F.expr("sum(weight) AS n"), F.expr("sum(IF(position > 0, 0, weight)) AS n_first")
@@ -39,15 +41,14 @@ def approx_split_profile(baskets: DataFrame, split: str) -> DataFrame:
         split, "items", F.size("items").alias("size"), F.xxhash64(F.size("items"), "items").alias("content")
     )
     occurrences = described.select(split, "size", "content", F.posexplode_outer("items").alias("position", "item"))
-    return (
-        occurrences.withColumn("is_first", F.expr("coalesce(position, 0) = 0"))
-        .groupBy(split)
-        .agg(
-            F.expr("count_if(is_first) AS n_baskets"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(item, {SKETCH_BITS})) AS n_items"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(content, {SKETCH_BITS}) FILTER (WHERE is_first)) AS n_distinct_baskets"),
-            F.expr(f"percentile_approx(size, array(0.5, 0.99), {RANK_ACCURACY}) FILTER (WHERE is_first) AS sizes"),
-        )
-        .withColumns({"median_size": F.expr("sizes[0]"), "p99_size": F.expr("sizes[1]")})
-        .drop("sizes")
+    # What describes a whole basket is taken from the row of its first item, or the one row of an empty basket.
+    is_first = F.expr("coalesce(position, 0) = 0")
+    sketched = occurrences.groupBy(split).agg(
+        F.count_if(is_first).alias("n_baskets"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("item", SKETCH_BITS)).alias("n_items"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(is_first, F.col("content")), SKETCH_BITS)).alias("n_distinct"),
+        F.percentile_approx(F.when(is_first, F.col("size")), [0.5, 0.99], RANK_ACCURACY).alias("sizes"),
+    )
+    return sketched.select(split, "n_baskets", "n_items", "n_distinct", F.col("sizes")[0], F.col("sizes")[1]).toDF(
+        split, "n_baskets", "n_items", "n_distinct_baskets", "median_size", "p99_size"
     )

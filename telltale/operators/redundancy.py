@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from telltale.functions.entropy import TIE_MARGIN, rounded, split_nats
 from telltale.operators import gram
+from telltale.operators.cells import require_whole
 from telltale.operators.dataset import Dataset
 from telltale.plans.lookups import look_up
-from telltale.plans.numbering import number_rows
+from telltale.plans.numbering import top_rows
 from telltale.plans.pinned import Pinned, pin
-from telltale.plans.shapes import fan_out, unnest
+from telltale.plans.shapes import unnest
+
+MIN_STRONGEST = 128
 
 
 def equivalent_features(dataset: Dataset) -> DataFrame:
@@ -21,6 +24,7 @@ def equivalent_features(dataset: Dataset) -> DataFrame:
     Features are grouped by a checksum over their baskets, so no list of baskets is ever gathered.
     A second scan proves the groups; if checksums did collide, the grouping is redone with a new seed.
     """
+    require_whole(dataset.baskets)
     for seed in count():
         groups = pin(_groups_by_checksum(dataset, seed))
         if _always_with_leader(dataset, groups):
@@ -37,30 +41,25 @@ def pair_information(dataset: Dataset, features: DataFrame, floor: float = 0.0)
     sums its share of the co-occurrence matrix. A pair that never meets is scored from the two
     frequencies alone, and only if both are high enough for it to reach the floor.
     """
+    require_whole(dataset.baskets)
     total = dataset.n_baskets
-    ranked = dataset.narrowed(features.withColumn("falling_count", -F.col("n_baskets")), ["falling_count"])
+    ranked = dataset.narrowed(features, ["-n_baskets"])
     entries = ranked.vocabulary.entries
     together = ranked.baskets.select("features", "weight").mapInArrow(gram.partial_pair_counts, gram.SCHEMA)
-
-    # Two features that never meet say the more about each other the more frequent either is.
-    commonest = entries.table.agg(F.max("n_baskets")).collect()[0][0] or 0
-    at_best = _information("n_baskets", f"least({commonest}, {total} - n_baskets)", "0", total)
-    last_frequent = entries.table.where(at_best >= floor).agg(F.max("feature_id")).collect()[0][0] or 0
-    apart = fan_out(dataset.spark.range(last_frequent).toDF("id_a"), last_frequent + 1, "id_b").where("id_a < id_b")
-
     pairs = (
-        together.unionByName(apart.withColumn("n_both", F.lit(0)))
+        together.unionByName(_pairs_that_need_not_meet(entries, total, floor))
         .groupBy("id_a", "id_b")
         .agg(F.sum("n_both").alias("n_both"))
     )
-    for side in "ab":
-        described = entries.joinable.selectExpr(f"feature_id AS id_{side}", f"struct(wider_id, item, n_baskets) AS {side}")
-        pairs = pairs.join(described, f"id_{side}")
+    described = entries.joinable.select("feature_id", F.struct("wider_id", "item", "n_baskets"))
     return (
-        pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "n_both")
+        pairs.join(described.toDF("id_a", "a"), "id_a")
+        .join(described.toDF("id_b", "b"), "id_b")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "n_both")
         .withColumn("information", _information("a.n_baskets", "b.n_baskets", "n_both", total))
         .where(F.col("information") >= floor)
-        .selectExpr("a.wider_id id_a", "b.wider_id id_b", "a.item item_a", "b.item item_b", "n_both", "information")
+        .select("a.wider_id", "b.wider_id", "a.item", "b.item", "n_both", "information")
+        .toDF("id_a", "id_b", "item_a", "item_b", "n_both", "information")
     )
 
 
@@ -70,22 +69,25 @@ def redundant_feature_pairs(dataset: Dataset, top: int) -> DataFrame:
     The pairs among the strongest features set a floor. A pair never shares more than either
     feature's own entropy, so only the features that reach that floor alone are then paired.
     """
+    order = ["-information", "id_a", "id_b"]
     features = dataset.feature_entropies.table
-    n_strongest = max(gram.TILE, 2 * math.isqrt(top) + 2)
-    best = _top_pairs(pair_information(dataset, features.orderBy(F.desc("entropy"), "feature_id").limit(n_strongest)), top)
-    if dataset.vocabulary.size > n_strongest:
-        floor = best.agg(F.min("information")).collect()[0][0] - TIE_MARGIN
-        # Without a floor, features of no entropy tie at zero, where only the earliest can rank.
-        contenders = features.where(f"entropy >= {floor}D AND (entropy > 0 OR feature_id <= {top})")
-        best = _top_pairs(pair_information(dataset, contenders, floor), top)
-    return best
+    n_strongest = max(MIN_STRONGEST, 2 * math.isqrt(top) + 2)
+    strongest = features.orderBy(F.desc("entropy"), "feature_id").limit(n_strongest)
+    best = top_rows(pair_information(dataset, strongest), order, top).table
+    if dataset.vocabulary.size <= n_strongest:
+        return best
+    floor = best.agg(F.min("information")).first()[0] - TIE_MARGIN
+    # If the floor is zero, features of no entropy all tie at it, and only the earliest can rank.
+    contenders = features.where(f"entropy >= {floor}D AND (entropy > 0 OR feature_id <= {top})")
+    return top_rows(pair_information(dataset, contenders, floor), order, top).table
 
 
-def _top_pairs(pairs: DataFrame, top: int) -> DataFrame:
-    order = ["falling_information", "id_a", "id_b"]
-    best = pairs.withColumn("falling_information", -F.col("information")).orderBy(*order).limit(top)
-    ranked = number_rows(best, order, "rank_no").table
-    return ranked.withColumn("rank_no", F.expr("int(rank_no + 1)")).drop("falling_information")
+def _pairs_that_need_not_meet(by_frequency: Pinned, total: int, floor: float) -> DataFrame:
+    """A zero count for each pair of features so frequent that avoiding each other could reach the floor."""
+    commonest_partner = f"least({by_frequency.highest('n_baskets')}, {total} - n_baskets)"
+    last = by_frequency.where(_information("n_baskets", commonest_partner, "0", total) >= floor).highest("feature_id")
+    firsts = by_frequency.table.sparkSession.range(last).selectExpr("id AS id_a", "0L AS n_both")
+    return firsts.withColumn("id_b", F.expr(f"explode(sequence(id_a + 1, {last}))"))
 
 
 def _information(n_a: str, n_b: str, n_both: str, total: int) -> Column:
@@ -103,11 +105,12 @@ def _groups_by_checksum(dataset: Dataset, seed: int) -> DataFrame:
     features = pin(summed, dataset.vocabulary.size).table
     key = features.columns[1:]
     groups = features.groupBy(*key).agg(F.expr("min(feature_id) AS leader_id"), F.expr("int(count(*)) AS group_size"))
-    return features.join(groups.where("group_size > 1"), key).select("feature_id", "leader_id", "group_size", "n_baskets")
+    grouped = features.join(groups.where("group_size > 1"), key)
+    return grouped.select("feature_id", "leader_id", "group_size", "n_baskets")
 
 
 def _always_with_leader(dataset: Dataset, groups: Pinned) -> bool:
     """Whether every basket of a grouped feature holds its leader, which is just as frequent."""
     led = look_up(dataset.baskets, "features", "leaders", groups, "feature_id", "leader_id")
     stray = F.expr("count_if(size(array_except(array_compact(leaders), features)) > 0)")
-    return not led.agg(stray).collect()[0][0]
+    return not led.agg(stray).first()[0]

@@ -97,9 +97,9 @@ class Vocabulary:
         return look_up(table, source, target, self.entries, "feature_id", "item")
 
     def encode(self, baskets: DataFrame) -> DataFrame:
-        """Add ``features``: the distinct ids of each basket's ``items``, skipping unknown ones."""
+        """Add ``features``: the distinct ids of each basket's ``items``, skipping unknown ones; none for null."""
         known = F.array_distinct(F.array_compact("features").cast(f"array<{self.id_type}>"))
-        return self.ids_of(baskets, "items", "features").withColumn("features", known)
+        return self.ids_of(baskets, "items", "features").withColumn("features", F.coalesce(known, F.array()))
 
 
 def _occurrences(baskets: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telltale.operators.cleaning import drop_stopwords, keep_dictionary_words, tokenize
-from telltale.plans.numbering import number_rows
+from telltale.plans.numbering import top_rows
 from telltale.plans.pinned import Pinned
 from telltale.plans.shapes import unnest
 
@@ -29,12 +29,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
     )
 
 
-def commonest_words(docs: DataFrame, size: int, by: str = "n_occurrences") -> Pinned:
-    """The ``size`` highest word counts with their ``rank_no``, ties to the smaller word."""
-    order = ["falling_count", "item"]
-    best = word_counts(docs).withColumn("falling_count", -F.col(by)).orderBy(*order).limit(size)
-    ranked = number_rows(best, order, "rank_no")
-    return Pinned(ranked.table.withColumn("rank_no", F.expr("int(rank_no + 1)")).drop("falling_count"), ranked.rows)
+def commonest_words(docs: DataFrame, size: int) -> Pinned:
+    """The counts of the ``size`` words that occur most, with their ``rank_no``; ties go to the smaller word."""
+    return top_rows(word_counts(docs), ["-n_occurrences", "item"], size)
 
 
 def filter_words(docs: DataFrame, dictionary: Pinned, stopwords: Pinned) -> DataFrame:

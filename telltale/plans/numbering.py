@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telltale.plans.pinned import Pinned, pin
@@ -11,19 +11,31 @@ from telltale.plans.scratch import written
 
 
 def number_rows(table: DataFrame, order: Sequence[str], name: str, span: str | None = None) -> Pinned:
-    """Add the column ``name``: the count of rows before each row, in ascending order of a unique key.
+    """Add the column ``name``: the count of rows before each row.
 
-    With ``span``, a row counts as often as that column says, which gives running offsets.
+    ``order`` names the columns of a unique key, with a leading minus for descending. With ``span``,
+    a row counts as often as that column says, which gives running offsets.
     """
     pinned = pin(table.withColumn(name, (F.col(span) if span else F.lit(1)).cast("bigint")))
     if pinned.local is None:
-        return Pinned(written(_offsets_by_range(pinned.table, order, name)), pinned.rows)
-    rows = pinned.local.sort_by([(column, "ascending") for column in order], null_placement="at_start")
+        return Pinned(written(_offsets_by_range(pinned.table, _sort_columns(order), name)), pinned.rows)
+    directions = [(key.removeprefix("-"), "descending" if key.startswith("-") else "ascending") for key in order]
+    rows = pinned.local.sort_by(directions)
     offsets = pc.subtract(pc.cumulative_sum(rows[name]), rows[name])
     return Pinned.of_arrow(table.sparkSession, rows.set_column(rows.column_names.index(name), name, offsets))
 
 
-def _offsets_by_range(table: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def top_rows(table: DataFrame, order: Sequence[str], top: int) -> Pinned:
+    """The first ``top`` rows in an order as for ``number_rows``, with their ``rank_no`` from 1."""
+    ranked = number_rows(table.orderBy(*_sort_columns(order)).limit(top), order, "rank_no")
+    return pin(ranked.table.withColumn("rank_no", F.expr("int(rank_no + 1)")), ranked.rows)
+
+
+def _sort_columns(order: Sequence[str]) -> list[Column]:
+    return [F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc_nulls_last(key) for key in order]
+
+
+def _offsets_by_range(table: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     # Range bounds come from a sample, so the ranges are stored before anything relies on them.
     ranged = written(table.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
     # One row per shuffle partition.

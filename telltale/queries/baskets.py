@@ -62,7 +62,10 @@ def weighted_baskets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct sets of features that baskets hold, each with its number of baskets."""
     inputs = Inputs(spark, sf_dir)
     return encoding.weighted_baskets(inputs.baskets(), inputs.features(), "txn_id").select(
-        shown("items").alias("projection"), F.size("items").alias("n_members"), "weight", F.expr("txn_id AS first_txn_id")
+        shown("items").alias("projection"),
+        F.size("items").alias("n_members"),
+        "weight",
+        F.col("txn_id").alias("first_txn_id"),
     )
 
 

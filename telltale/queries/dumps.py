@@ -48,7 +48,9 @@ def read_wiki_xml(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read the XML shard files and tally what each shard yields, to check a dump before cleaning it."""
     texts = dumps.read_wiki_xml(spark, _dump_files(Inputs(spark, sf_dir)))
     return texts.groupBy("shard").agg(
-        F.expr("count(DISTINCT page_id) AS n_pages"), F.expr("count(*) AS n_texts"), F.expr("sum(length(text)) AS n_chars")
+        F.count_distinct("page_id").alias("n_pages"),
+        F.count("*").alias("n_texts"),
+        F.sum(F.length("text")).alias("n_chars"),
     )
 
 

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telltale.learning.dependency_tree import dependency_tree
 from telltale.operators import redundancy
+from telltale.operators.dataset import Dataset
 from telltale.plans.numbering import number_rows
 from telltale.queries.inputs import Inputs
 
 
 def feature_entropy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All features, ranked by how well each alone divides the baskets."""
-    features = Inputs(spark, sf_dir).dataset().feature_entropies.table
-    ranked = number_rows(features.selectExpr("*", "-entropy AS falling"), ["falling", "feature_id"], "n_better")
-    return ranked.table.selectExpr(*features.columns, "n_better + 1 AS rank_no")
+    inputs = Inputs(spark, sf_dir)
+    dataset = Dataset.from_items(inputs.baskets(), inputs.features(), n_baskets=inputs.read("basket_lines").count())
+    ranked = number_rows(dataset.feature_entropies.table, ["-entropy", "feature_id"], "n_better")
+    return ranked.table.selectExpr("feature_id", "item", "n_baskets", "entropy", "n_better + 1 AS rank_no")
 
 
 def equivalent_features(spark: SparkSession, sf_dir: str) -> DataFrame:

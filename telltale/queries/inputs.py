@@ -1,7 +1,6 @@
 """The input tables in the shapes that the operators take."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from telltale.operators.cleaning import clean_texts, kept_words, word_set
 from telltale.operators.dataset import Dataset
@@ -12,7 +11,7 @@ from telltale.plans.running import side_by_side
 from telltale.plans.scratch import scratch_path
 from telltale.sources.lines import LineFiles
 from telltale.sources.tables import Tables
-from telltale.sources.transactions import parse_baskets
+from telltale.sources.transactions import parse_baskets, write_split_files
 
 ARTICLE_ORDER = ("shard", "doc_id")
 
@@ -57,9 +56,7 @@ class Inputs(Tables):
     def transaction_files(self, *folders: str) -> str:
         """Export the transactions as text files, in subfolders by the given columns, and return the path."""
         path = scratch_path(self.spark, "transactions")
-        lines = self.read_spread("basket_lines").select(*folders, F.coalesce("line", F.lit("")))
-        # Rebalancing gathers a small split in one file and divides a large one among many.
-        (lines.hint("rebalance", *folders) if folders else lines).write.partitionBy(*folders).text(path)
+        write_split_files(self.read_spread("basket_lines"), path, folders)
         return path
 
     def miner_files(self, *folders: str) -> list[str]:

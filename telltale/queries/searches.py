@@ -38,7 +38,8 @@ def run_mining_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mine_greedy_sampled(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """Pick features on a sample, and confirm their entropies on all baskets."""
     inputs = Inputs(spark, sf_dir)
-    return variants.mine_greedy_sampled(inputs.baskets(), inputs.features(), k, "txn_id").select("step", "item", "entropy")
+    steps = variants.mine_greedy_sampled(inputs.baskets(), inputs.features(), k, "txn_id")
+    return steps.select("step", "item", "entropy")
 
 
 def mine_from_start_sets(spark: SparkSession, sf_dir: str, n_steps: int = 5) -> DataFrame:

@@ -62,7 +62,8 @@ def split_candidate_counts(spark: SparkSession, sf_dir: str, k: int = 3) -> Data
     """Each split's own count table for every itemset that it proposes."""
     with Inputs(spark, sf_dir).dataset("split_id") as dataset:
         counts = _with_itemset(Proposals.search(dataset, k, "split_id").split_counts())
-        return written(counts.selectExpr("split AS split_id", "itemset", "array_join(projection, ' ') AS projection", "n"))
+        counts = counts.withColumn("projection", F.array_join("projection", " "))
+    return counts.selectExpr("split AS split_id", "itemset", "projection", "n")
 
 
 def partial_entropy(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:

@@ -75,7 +75,8 @@ def build_vocabulary(spark: SparkSession, sf_dir: str, min_items: int = 3) -> Da
     with cached(Inputs(spark, sf_dir).article_baskets(min_items)) as baskets:
         vocabulary = Vocabulary.first_seen(baskets, ARTICLE_ORDER)
     transactions.write_word_list(vocabulary.entries, scratch_path(spark, "features"))
-    return vocabulary.entries.table.selectExpr("feature_id", "item", "doc_id AS first_doc_id", "n_baskets AS n_articles")
+    entries = vocabulary.entries.table
+    return entries.selectExpr("feature_id", "item", "doc_id AS first_doc_id", "n_baskets AS n_articles")
 
 
 def write_word_list(spark: SparkSession, sf_dir: str) -> DataFrame:

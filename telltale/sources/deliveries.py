@@ -43,7 +43,8 @@ class DeliveryFolder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._log_path = self._hadoop_path(f"{self.path}/_log")
         self._files = self._log_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        markers = self._files.listStatus(self._log_path) if self._files.exists(self._log_path) else []
+        has_log = self._files.isDirectory(self._log_path.getParent()) and self._files.exists(self._log_path)
+        markers = self._files.listStatus(self._log_path) if has_log else []
         self._log = sorted(Delivery.parse(marker.getPath().getName()) for marker in markers)
         self._written_here: list[Delivery] = []
 

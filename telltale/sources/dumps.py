@@ -1,7 +1,8 @@
 """Wiki XML dumps, as a table of page elements or as shard files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +80,7 @@ def write_dump_files(pages: DataFrame, path: str) -> None:
     """
     opening, closing = f'<{ROOT_TAG} xmlns="urn:telltale:dump">', f"</{ROOT_TAG}>"
 
-    def framed(batches):
-        import pyarrow as pa
-
+    def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = set()
         for batch in batches:
             shards.update(batch["shard"].unique().to_pylist())

@@ -12,7 +12,7 @@ from telltale.functions.bits import digit_line
 from telltale.functions.sets import shown
 from telltale.functions.text import pieces
 from telltale.plans.pinned import Pinned
-from telltale.sources.lines import LineFiles
+from telltale.sources.lines import BYTE_ORDER_MARK, LineFiles
 
 BLOCK_BYTES = 32 * 2**20
 
@@ -58,6 +58,16 @@ def write_transactions(
     return LineFiles(baskets.sparkSession, path).write(baskets, F.array_join("items", " "), order, append, label)
 
 
+def write_split_files(lines: DataFrame, path: str, splits: Sequence[str] = ()) -> None:
+    """Write each transaction ``line`` to a new folder, with a subfolder for each value of the ``splits`` columns."""
+    line = F.coalesce("line", F.lit(""))
+    # A space changes no basket, and keeps readers from taking the first item's mark for the file's own.
+    line = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(" "), line)).otherwise(line)
+    # Rebalancing gathers a small split in one file and divides a large one among many.
+    rows = lines.hint("rebalance", *splits) if splits else lines
+    rows.select(*splits, line).write.partitionBy(*splits).text(path)
+
+
 def write_word_list(features: Pinned, path: str, append: bool = False, label: str = "") -> LineFiles:
     """Write each ``item`` of a vocabulary's entries as a line, in ``feature_id`` order."""
     files = LineFiles(features.table.sparkSession, path)

@@ -19,7 +19,7 @@ ANY_WORD = ""
 class CleanEdits(StreamJob):
     """Appends the basket of every edit that has a kept word, each edit once."""
 
-    unique_key = ("edit_id",)
+    unique_key = "edit_id"
 
     def __init__(self, folder: str, kept: Pinned):
         super().__init__(kept.table.sparkSession, folder)
@@ -36,7 +36,7 @@ class CleanEdits(StreamJob):
 class GrowingVocabulary(StreamJob):
     """Keeps each word's ``n_edits`` and ``first_seen``, and gives a new word the next ``feature_id`` for good."""
 
-    unique_key = ("edit_id",)
+    unique_key = "edit_id"
 
     def __init__(self, folder: str, kept: Pinned):
         super().__init__(kept.table.sparkSession, folder)
@@ -83,9 +83,13 @@ class LiveWordEntropy(StreamJob):
             self._counts.merge(unnest(live, F.array_append("items", ANY_WORD), "item", "n_pages"), label)
             self._pages.merge(newest, label)
         counts = self._counts.read()
-        n_live = counts.where(F.col("item") == ANY_WORD).agg(F.sum("n_pages")).collect()[0][0] or 0
-        words = counts.where((F.col("item") != ANY_WORD) & (F.col("n_pages") > 0)).selectExpr("*", f"{n_live}L AS n_live")
-        self._scores.write(words.withColumn("entropy", rounded(split_nats("n_pages", "n_live") / max(n_live, 1))), label=label)
+        n_live = sum(row.n_pages for row in counts.where(F.col("item") == ANY_WORD).collect())
+        scores = (
+            counts.where((F.col("item") != ANY_WORD) & (F.col("n_pages") > 0))
+            .withColumn("n_live", F.lit(n_live).cast("bigint"))
+            .withColumn("entropy", rounded(split_nats("n_pages", "n_live") / max(n_live, 1)))
+        )
+        self._scores.write(scores, label=label)
 
     def result(self) -> DataFrame:
         return self._scores.read()
