@@ -14,8 +14,10 @@ from telltale.functions.literals import array_literal
 
 WORD_BITS = 63
 CHUNK_BITS = 7
-# Wider masks are built by a loop, since their unrolled code would be too long for the JVM to compile well.
-MAX_UNROLLED_BITS = 10
+# Fused into its stage, a wider mask makes a method too long for the JVM to compile, and runs 40 times slower.
+MAX_FUSED_BITS = 10
+# A lambda keeps a projection out of the fused stage. Spark then generates its code in small methods.
+UNFUSED_ZERO = "aggregate(array(0L), 0L, (zero, unused) -> zero)"
 
 
 def cell_columns(width: int) -> list[str]:
@@ -24,15 +26,15 @@ def cell_columns(width: int) -> list[str]:
 
 
 def presence_mask(held: str, members: str, width: int) -> dict[str, Column]:
-    """Cell columns in which bit i says that the array ``held`` contains ``members[i]``."""
-    if width <= MAX_UNROLLED_BITS:
-        bits = [f"IF(array_contains({held}, get({members}, {i})), {1 << i}L, 0L)" for i in range(width)]
-        return {"cell_0": F.expr(" | ".join(bits) or "0L")}
-    shift_in = f"(word, member) -> shiftleft(word, 1) | bigint(array_contains({held}, member))"
-    return {
-        name: F.expr(f"aggregate(reverse(slice({members}, {word * WORD_BITS + 1}, {WORD_BITS})), 0L, {shift_in})")
-        for word, name in enumerate(cell_columns(width))
-    }
+    """Cell columns in which bit i says that the array ``held`` contains the i-th of at most ``width`` ``members``."""
+    # Few distinct widths let the steps of a search share generated code, which the JVM has then compiled already.
+    tested = -(-width // MAX_FUSED_BITS) * MAX_FUSED_BITS
+    mask = {}
+    for word, name in enumerate(cell_columns(width)):
+        positions = range(word * WORD_BITS, min(tested, (word + 1) * WORD_BITS))
+        bits = [f"IF(array_contains({held}, get({members}, {i})), {1 << i % WORD_BITS}L, 0L)" for i in positions]
+        mask[name] = F.expr(" | ".join(["0L" if width <= MAX_FUSED_BITS else UNFUSED_ZERO, *bits]))
+    return mask
 
 
 def masked(members: Column | str, mask: Sequence[str]) -> Column:

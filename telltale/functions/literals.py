@@ -16,13 +16,19 @@ def array_literal(values: list, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), f"array<{element_type}>")
 
 
-def looked_up(keys: str, mapping: Mapping[str | int, str | int], value_type: str) -> Column:
-    """The value of each element of the array ``keys``, or null if it has none, in constant time apiece.
+def opaque(value: Column) -> Column:
+    """The value as a one-row generator, which must be a column of its own.
 
-    The result is a one-row generator and so must be a column of its own. That keeps the optimizer
-    from copying the lookup into filters, and from running it on local rows before the table is folded.
+    The optimizer neither copies such a column into later expressions nor folds it into them. A
+    costly one is thus computed once, and a constant leaves the generated code the same, and so
+    already compiled, from one step of a search to the next.
     """
-    return F.explode(F.array(F.transform(keys, _lookup(mapping, value_type))))
+    return F.explode(F.array(value))
+
+
+def looked_up(keys: str, mapping: Mapping[str | int, str | int], value_type: str) -> Column:
+    """An ``opaque`` array: the value of each element of ``keys``, or null if it has none, in constant time apiece."""
+    return opaque(F.transform(keys, _lookup(mapping, value_type)))
 
 
 def _lookup(mapping: Mapping[str | int, str | int], value_type: str) -> Callable[[Column], Column]:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from telltale.functions.entropy import TIE_MARGIN, rounded
-from telltale.functions.literals import array_literal
+from telltale.functions.literals import array_literal, opaque
 from telltale.mining import in_task
 from telltale.operators.cells import assign_cells, cell_entropy, cell_sizes, extension_gains, in_pieces
 from telltale.operators.dataset import Dataset
@@ -31,6 +31,7 @@ from telltale.plans.numbering import number_rows
 from telltale.plans.pinned import Pinned, local_table, pin
 from telltale.plans.shapes import top_per_group
 
+POOL_PER_STEP = 3
 STEP = "struct<feature_id bigint, entropy double, n_cells bigint>"
 STATE = ["search", "group", "n_baskets", "chosen", "steps", "entropy", "n_cells", "remaining"]
 EMPTY_START = ["array() AS chosen", "0D AS entropy", "1L AS n_cells"]
@@ -85,9 +86,9 @@ class GreedySearch:
         """Yield a state, and then the state after each pass until all searches have ended."""
         yield state
         while (running := state.where("remaining > 0")).rows:
-            width = running.highest(F.size("chosen"))
-            pool_size = TABLE_BITS.of(self.dataset.spark) - width
-            if pool_size > 1 and running.highest("remaining") > 1:
+            width, remaining = running.highest(F.size("chosen")), running.highest("remaining")
+            pool_size = min(TABLE_BITS.of(self.dataset.spark) - width, POOL_PER_STEP * remaining)
+            if pool_size > 1 and remaining > 1:
                 advanced = self._steps_in_pool(running, width, pool_size)
             else:
                 advanced = self._single_step(running, width)
@@ -121,9 +122,11 @@ class GreedySearch:
         baskets, id_type = self.dataset.baskets, self.dataset.vocabulary.id_type
         if searches.rows == 1:
             group, search, ids = searches.table.select("group", "search", members).first()
-            own = baskets.where(F.col("group").eqNullSafe(group)).withColumn("member_ids", array_literal(ids, id_type))
-            # A plain constant would be folded into the later joins on this key, and turn them into nested loops.
-            return own.withColumn("search", F.expr(f"explode(array({search}L))"))
+            return (
+                baskets.where(F.col("group").eqNullSafe(group))
+                .withColumn("search", opaque(F.lit(search).cast("bigint")))
+                .withColumn("member_ids", opaque(array_literal(ids, id_type)))
+            )
         routes = searches.joinable.selectExpr(
             "group AS searched_group", "search", f"cast({members} AS array<{id_type}>) AS member_ids"
         )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from telltale.functions.entropy import rounded, split_nats
-from telltale.functions.literals import array_literal
+from telltale.functions.literals import array_literal, opaque
 from telltale.operators.cells import assign_cells, feature_counts, one_row_per_basket, weighted
 from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.limits import PIECE_FEATURES
@@ -94,7 +94,8 @@ class Dataset:
 
     def cells(self, feature_ids: Sequence[int]) -> DataFrame:
         """The baskets with their cell for one itemset: bit i stands for ``feature_ids[i]``."""
-        listed = self.baskets.withColumn("member_ids", array_literal(list(feature_ids), self.vocabulary.id_type))
+        ids = opaque(array_literal(list(feature_ids), self.vocabulary.id_type))
+        listed = self.baskets.withColumn("member_ids", ids)
         return assign_cells(listed, "member_ids", len(feature_ids)).drop("member_ids")
 
     def narrowed(self, features: DataFrame, order: Sequence[str] = ()) -> "Dataset":

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telltale.functions.bits import presence_mask, signature_of
 from telltale.functions.literals import array_literal
 from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.shapes import unnest
@@ -44,8 +45,9 @@ def project_onto(baskets: DataFrame, itemset: Sequence[str]) -> DataFrame:
 
 def with_signature(baskets: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``signature``: one digit per feature in the given order, 1 where the basket's ``items`` hold it."""
-    digits = [F.when(F.array_contains("items", feature), "1").otherwise("0") for feature in features]
-    return baskets.withColumn("signature", F.concat(*digits))
+    mask = presence_mask("items", "signature", len(features))
+    listed = baskets.withColumn("signature", array_literal(list(features), "string"))
+    return listed.withColumns(mask).withColumn("signature", signature_of(len(features))).drop(*mask)
 
 
 def weighted_baskets(baskets: DataFrame, vocabulary: Vocabulary, key: str) -> DataFrame:

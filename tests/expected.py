@@ -125,7 +125,8 @@ class Data:
         chosen = set(sorted(counts, key=lambda word: (-counts[word], word))[:1000])
         chosen -= set("a an and are as at be by for in is it of on that the this to was with".split())
         docs = [(lang, text) for lang, text in docs if chosen.intersection(text)]
-        return Baskets([text for _, text in docs], [word for word in counts if word in chosen]), [doc[0] for doc in docs]
+        languages, texts = zip(*docs)
+        return Baskets(texts, [word for word in counts if word in chosen]), languages
 
 
 class Expected(Data):
@@ -374,7 +375,7 @@ class Expected(Data):
 
     def request_outcomes(self):
         for row in self.rows("mining_requests"):
-            algorithm, k = (int(text) if re.fullmatch("[+-]?[0-9]+", text or "") else 0 for text in (row.algorithm, row.k))
+            algorithm, k = _integer(row.algorithm), _integer(row.k)
             known_files = (row.data_file, row.feature_file) == ("baskets.txt", "features.txt")
             if not (algorithm in (1, 2) and known_files and 1 <= k < len(self.features)):
                 yield row.request_id, "rejected", None, None
@@ -413,7 +414,7 @@ class Expected(Data):
         for k, _, greedy in self.steps[:3]:
             # No set beats the greedy one unless each member's own entropy makes up what the others can't.
             hopeful = [f for f in self.features if self.baskets.own_entropy(f) + (k - 1) * np.log(2) >= greedy - 1e-6]
-            scores = [(-round(self.baskets.entropy(members), 9), shown(members)) for members in combinations(hopeful, k)]
+            scores = [(-round(self.baskets.entropy(s), 9), shown(s)) for s in combinations(hopeful, k)]
             yield k, min(scores)[1], -min(scores)[0], greedy
 
     def holdout_entropy(self):
@@ -449,12 +450,13 @@ class Expected(Data):
             for projection, size, held in split.cells(prefix):
                 for item, n in zip(self.features, held.tolist()):
                     halves = [(projection | {item}, n), (projection, size - n)] if item not in prefix else []
-                    yield from ((split_id, shown(prefix | {item}), shown(half), count) for half, count in halves if count)
+                    yield from ((split_id, shown(prefix | {item}), shown(half), c) for half, c in halves if c)
 
     def partial_entropy(self):
         search = TwoPhase(self.baskets, self.split_ids, 3)
         for members, splits in search.proposers.items():
-            yield shown(members), len(splits), search.covered(members), search.phase(members) == 1, search.partial[members]
+            complete = search.phase(members) == 1
+            yield shown(members), len(splits), search.covered(members), complete, search.partial[members]
 
     def shortlist_candidates(self):
         search = TwoPhase(self.baskets, self.split_ids, 5)
@@ -501,8 +503,8 @@ class Expected(Data):
         buyers = {row.o_orderkey: row.o_custkey for row in self.rows("orders")}
         bought = grouped(self.rows("lineitem"), lambda row: buyers.get(row.l_orderkey), lambda row: row.l_partkey)
         parts = sorted(row.p_partkey for row in self.rows("part"))
-        segments = grouped(self.rows("customer"), lambda row: row.c_mktsegment, lambda row: bought.get(row.c_custkey, []))
-        for segment, baskets in segments.items():
+        for segment, customers in grouped(self.rows("customer"), lambda row: row.c_mktsegment).items():
+            baskets = [bought.get(customer.c_custkey, []) for customer in customers]
             if segment is not None:
                 yield from ((segment, *step, len(baskets)) for step in Baskets(baskets, parts).greedy(5))
 
@@ -587,6 +589,10 @@ class Expected(Data):
         return [(*step, len(baskets)) for step in baskets.greedy(5)]
 
 
+def _integer(text):
+    return int(text) if re.fullmatch("[+-]?[0-9]+", text or "") else 0
+
+
 def _shown_winner(search, ratio=2):
     members, entropy, phase = search.winner(ratio)
     return shown(members), entropy, phase

@@ -41,6 +41,16 @@ def kept_set(spark, words):
     return word_set(word_list(spark, words))
 
 
+def page(page_id, *texts):
+    """A dump page with one revision per given text element."""
+    revisions = "".join(f"<revision><id>9</id>{text}</revision>" for text in texts)
+    return f"<page><id>{page_id}</id>{revisions}</page>"
+
+
+def vocabulary_of(spark, features):
+    return Vocabulary.from_lines(word_list(spark, features))
+
+
 def utc(*fields):
     return datetime(*fields, tzinfo=timezone.utc)
 
@@ -48,7 +58,8 @@ def utc(*fields):
 def random_baskets(seed, count, items):
     """Baskets in which earlier items are commoner, with empty ones, repeated items and many copies of one."""
     chance = random.Random(seed)
-    baskets = [[item for rank, item in enumerate(items) if chance.random() < 0.1 + 0.5 / (1 + rank / 3)] for _ in range(count)]
+    shares = {item: 0.1 + 0.5 / (1 + rank / 3) for rank, item in enumerate(items)}
+    baskets = [[item for item, share in shares.items() if chance.random() < share] for _ in range(count)]
     return [[] if i % 11 == 5 else baskets[0] * 2 if i % 3 == 0 else basket for i, basket in enumerate(baskets)]
 
 
@@ -62,7 +73,7 @@ def set_table(spark, sets):
 
 
 def dataset_of(spark, baskets, features, splits=None):
-    vocabulary = Vocabulary.from_lines(word_list(spark, features))
+    vocabulary = vocabulary_of(spark, features)
     return Dataset.from_items(basket_table(spark, baskets, splits), vocabulary, "txn_id", "split", "items")
 
 

@@ -100,7 +100,8 @@ def test_a_sample_estimates_entropy_and_ignores_row_order(spark):
     sample = scores.sample_baskets(baskets, "id", 5000)
     (estimate,) = scores.joint_entropy(sample, set_table(spark, ["023"])).collect()
     (exact,) = scores.joint_entropy(baskets, set_table(spark, ["023"])).collect()
-    assert estimate.n_baskets == pytest.approx(5000, rel=0.1) and estimate.entropy == pytest.approx(exact.entropy, abs=0.05)
+    assert estimate.n_baskets == pytest.approx(5000, rel=0.1)
+    assert estimate.entropy == pytest.approx(exact.entropy, abs=0.05)
     assert sample.exceptAll(scores.sample_baskets(baskets.repartition(3), "id", 5000)).isEmpty()
 
 

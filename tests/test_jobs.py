@@ -15,16 +15,16 @@ from telltale.sources.feature_tables import load_features
 from telltale.sources.lines import LineFiles
 from telltale.sources.stored import load
 from telltale.sources.tables import SCHEMAS
-from tests.helpers import Stop, assert_same_rows, basket_table, dataset_of, kept_set, set_table, stop_before, utc
+from tests.helpers import Stop, assert_same_rows, basket_table, dataset_of, kept_set, page, set_table, stop_before, utc
 from tests.model import Baskets
 
 # A dump made up for the tests; page 3 is cut off on purpose.
 DUMP = [
-    (1, 1, "<page><id>1</id><revision><text>The British film;\na FILM list.</text></revision></page>"),
-    (2, 1, "<page><id>2</id><revision><text>#REDIRECT [[Wiki]]</text></revision><revision><text/></revision></page>"),
+    (1, 1, page(1, "<text>The British film;\na FILM list.</text>")),
+    (2, 1, page(2, "<text>#REDIRECT [[Wiki]]</text>", "<text/>")),
     (3, 2, "<page><id>3</id><revision><text>album"),
-    (9, 1, "<page><id>4</id><revision><text>County &amp; town</text></revision><revision><text>county list</text></revision></page>"),
-    (5, 2, "<page><id>5</id><revision><text>Album list zzz</text></revision></page>"),
+    (9, 1, page(4, "<text>County &amp; town</text>", "<text>county list</text>")),
+    (5, 2, page(5, "<text>Album list zzz</text>")),
     (6, 3, None),
 ]
 FEATURES = ["british", "film", "list", "county", "town", "album"]
@@ -47,7 +47,8 @@ def test_cleaning_replaces_older_output_and_quarantines_faults(spark, pages, tmp
     clean_dump_pages(pages, kept_set(spark, ["zzz"]), str(tmp_path))
     clean_dump_pages(pages, kept_set(spark, FEATURES), str(tmp_path))
     assert_cleaned(spark, tmp_path)
-    assert_same_rows(load(spark, f"{tmp_path}/quarantine"), [(2, 3, "ill-formed XML", DUMP[2][2]), (3, 6, "null page", None)])
+    faults = [(2, 3, "ill-formed XML", DUMP[2][2]), (3, 6, "null page", None)]
+    assert_same_rows(load(spark, f"{tmp_path}/quarantine"), faults)
 
 
 @pytest.mark.parametrize("unwritten", ["transactions", "features", "ledger"])
@@ -105,7 +106,7 @@ def test_two_phase_mining_stores_both_phases_and_its_totals(spark, tmp_path):
 def test_failing_requests_do_not_stop_the_others(spark, tmp_path):
     for name, text in {"data": "a\nb c\n", "empty": "", "features": "a\nb\nc\n"}.items():
         (tmp_path / name).write_text(text)
-    arguments = [("+01", "data", "002"), ("2", "data", "1"), ("1", "empty", "1"), ("1", "missing", "1"), ("1", None, "1")]
+    arguments = [("+01", "data", "002"), ("2", "data", "1")] + [("1", data, "1") for data in ("empty", "missing", None)]
     arguments += [("1", "data", k) for k in ["3", "0", "1\n", " 1", "1.0", "١", "9" * 30, None]] + [("3", "data", "1")]
     rows = [(i, algorithm, data, "features", k) for i, (algorithm, data, k) in enumerate(arguments)]
     paths = {name: str(tmp_path / name) for name in ("data", "empty", "missing", "features")}

@@ -66,7 +66,8 @@ def test_only_tables_within_the_limits_are_held_or_broadcast(spark, plan_of):
             pinned = pin(spark.range(rows))
             assert (pinned.rows, pinned.local is not None) == (rows, is_local)
             assert ("Broadcast" in plan_of(spark.range(99).join(pinned.joinable, "id"))) == is_broadcast
-            assert (pinned.where("id < 2").rows, pinned.highest("id"), pinned.total("id")) == (2, rows - 1, sum(range(rows)))
+            assert pinned.where("id < 2").rows == 2
+            assert (pinned.highest("id"), pinned.total("id")) == (rows - 1, sum(range(rows)))
 
 
 def test_numbering_has_no_gaps_across_partitions(spark, either_plan):

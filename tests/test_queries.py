@@ -17,11 +17,10 @@ from tests.expected import Expected
 from tests.helpers import assert_same_rows, rows_of
 from tests.model import grouped
 
-MODULES = [importlib.import_module(m.name) for m in pkgutil.iter_modules(telltale.queries.__path__, "telltale.queries.")]
 QUERIES = {
     name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
+    for module in pkgutil.iter_modules(telltale.queries.__path__, "telltale.queries.")
+    for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
     if list(inspect.signature(function).parameters)[:2] == ["spark", "sf_dir"]
 }
 FIXED = sorted(name for name in QUERIES if hasattr(Expected, name))

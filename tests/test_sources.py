@@ -11,15 +11,11 @@ from telltale.sources.dumps import parse_pages, read_wiki_xml, write_dump_files
 from telltale.sources.lines import LineFiles
 from telltale.sources.stored import MergedTable, StoredTable, load
 from telltale.sources.transactions import read_splits, read_transactions, write_binary_matrix, write_itemsets
-from tests.helpers import assert_same_rows, set_table, settings, word_list
+from tests.helpers import assert_same_rows, page, set_table, settings, word_list
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
-def page(page_id, *texts):
-    return f"<page><id>{page_id}</id>{''.join(f'<revision><id>9</id>{text}</revision>' for text in texts)}</page>"
-
-
 def test_blank_lines_count_and_items_are_split_at_spaces_only(spark, tmp_path):
     (tmp_path / "data.txt").write_text("a b a\n\nc  d\te \n")
     assert_same_rows(read_transactions(spark, str(tmp_path / "data.txt")), enumerate([["a", "b"], [], ["c", "d\te"]]))
@@ -38,7 +34,8 @@ def test_lines_are_numbered_however_the_files_are_divided(spark, tmp_path, eithe
 def test_written_lines_come_back_in_order_after_the_folders_own_files(spark, tmp_path):
     (tmp_path / "words.txt").write_text("own\n")
     lines = ["\N{ZERO WIDTH NO-BREAK SPACE}mark", " z ", None, "𝔷\t"]
-    files = LineFiles(spark, str(tmp_path)).write(word_list(spark, lines).repartition(3), "entry", ["line_no"], append=True)
+    shuffled = word_list(spark, lines).repartition(3)
+    files = LineFiles(spark, str(tmp_path)).write(shuffled, "entry", ["line_no"], append=True)
     assert_same_rows(files.read_numbered(), enumerate(["own"] + [line or "" for line in lines]))
     LineFiles(spark, str(tmp_path)).write(word_list(spark, ["new"]), "entry")
     assert_same_rows(LineFiles(spark, str(tmp_path)).read_numbered(), [(0, "new")])
@@ -54,7 +51,8 @@ def test_a_line_break_inside_a_line_fails_the_write_and_keeps_the_old_content(sp
 
 def test_matrix_lines_have_one_digit_per_feature(spark, tmp_path):
     encoded = local_table(spark, [(5, [0, 3]), (-1, []), (2, [1, 2])], "id bigint, feature_ids array<bigint>")
-    assert_same_rows(write_binary_matrix(encoded, 4, str(tmp_path), ["id"]).read_numbered(), enumerate(["0000", "0110", "1001"]))
+    matrix = write_binary_matrix(encoded, 4, str(tmp_path), ["id"])
+    assert_same_rows(matrix.read_numbered(), enumerate(["0000", "0110", "1001"]))
 
 
 @pytest.mark.parametrize(("by", "sizes"), [("folder", [200]), ("file", [100, 100]), ("block", [49, 49, 51, 51])])
@@ -68,18 +66,18 @@ def test_splits_follow_folders_files_or_blocks(spark, tmp_path, by, sizes):
 def test_pages_are_decoded_whole(spark):
     xml = page(4, '<text a="1"> x &amp; <![CDATA[<y>]]>&#13;\r\nz<!-- c -->z </text>', "", '<text deleted="" />')
     parsed = parse_pages(local_table(spark, [(xml,), (page(5),)], "page_xml string"))
-    assert_same_rows(parsed.withColumn("fault", F.col("fault.reason")), [(4, ["x & <y>\r\nzz", None, ""], None), (5, None, None)])
+    wanted = [(4, ["x & <y>\r\nzz", None, ""], None), (5, None, None)]
+    assert_same_rows(parsed.select("page_id", "texts", "fault.reason"), wanted)
 
 
 def test_null_and_ill_formed_pages_are_faults(spark):
     # These pages are broken on purpose, and made up for the test.
     good = page(1, "<text>a</text>")
-    broken = [good[:-3], good[:-7], good + "junk", good + good, good + "<x/>", good.replace("</id>", "</x>"), "", "plain"]
-    broken += [page(1, f"<text>{text}</text>") for text in ("a & b", "&nbsp;", "\x01")]
+    broken = [good[:-3], good[:-7], good + "junk", good + good, good + "<x/>", good.replace("</id>", "</x>")]
+    broken += ["", "plain"] + [page(1, f"<text>{text}</text>") for text in ("a & b", "&nbsp;", "\x01")]
     parsed = parse_pages(local_table(spark, [(xml,) for xml in [None, *broken]], "page_xml string"))
-    assert_same_rows(
-        parsed.select("texts", "fault.*"), [(None, "null page", None)] + [(None, "ill-formed XML", xml) for xml in broken]
-    )
+    wanted = [(None, "null page", None)] + [(None, "ill-formed XML", xml) for xml in broken]
+    assert_same_rows(parsed.select("texts", "fault.*"), wanted)
 
 
 def test_dump_files_round_trip(spark, tmp_path):

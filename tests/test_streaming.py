@@ -7,7 +7,6 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.pinned import local_table, pin
 from telltale.sources.stored import load
 from telltale.sources.tables import SCHEMAS
@@ -15,8 +14,8 @@ from telltale.streaming.adaptive import AdaptiveItemset
 from telltale.streaming.edits import CleanEdits, GrowingVocabulary, LiveWordEntropy
 from telltale.streaming.refresh import RefreshedItemset
 from telltale.streaming.watch import LiveExtensions, RunningCounts, WeeklyEntropy
-from tests.helpers import Stop, assert_same_rows, kept_set, set_table, stop_before, utc, word_list
-from tests.model import Baskets, entropy_of
+from tests.helpers import Stop, assert_same_rows, kept_set, set_table, stop_before, utc, vocabulary_of
+from tests.model import Baskets
 
 SUNDAY, MONDAY, LONG_AGO = utc(2024, 3, 10, 23, 59, 59), utc(2024, 3, 11), utc(2020, 1, 1)
 EDITS = (
@@ -68,7 +67,8 @@ def test_each_edit_is_stored_once(spark, feed):
     with pytest.raises(StreamingQueryException, match="Stop"):
         feed(stopping_after_update(job), "page_edits", EDITS[0])
     stored = feed(job, "page_edits", EDITS[1]).result()
-    assert_same_rows(stored.select("edit_id", "items"), [(1, ["c", "b"]), (2, ["b"]), (3, ["c"]), (4, ["a", "b"]), (6, ["b"])])
+    wanted = [(1, ["c", "b"]), (2, ["b"]), (3, ["c"]), (4, ["a", "b"]), (6, ["b"])]
+    assert_same_rows(stored.select("edit_id", "items"), wanted)
 
 
 def test_ids_never_change_while_counts_do(spark, feed):
@@ -98,7 +98,7 @@ def test_a_late_row_corrects_its_week(spark, feed):
 
 def test_the_ranking_covers_all_batches(spark, feed):
     starts = pin(set_table(spark, ["a"]).withColumnRenamed("set_id", "start_id"))
-    job = partial(LiveExtensions, vocabulary=Vocabulary.from_lines(word_list(spark, "zcba")), sets=starts, top=5)
+    job = partial(LiveExtensions, vocabulary=vocabulary_of(spark, "zcba"), sets=starts, top=5)
     scores = Baskets(["ab", "a", "c", "b", "ab"], "zcba").extensions("a")
     wanted = [(0, rank, item, scores[item]) for rank, item in enumerate("bcz", 1)]
     assert_same_rows(interrupted(feed, job, "basket_lines", LINES, "counts").result(), wanted)
@@ -117,7 +117,7 @@ def test_the_adaptive_itemset_follows_drift_with_bounded_state(spark, feed, tmp_
     def batch(first, second):
         return [(i, 0, None, line) for i, line in enumerate(["", first, second, f"{first} {second}"] * 25)]
 
-    job = partial(AdaptiveItemset, vocabulary=Vocabulary.from_lines(word_list(spark, "abcd")), k=2, half_life=20, min_baskets=50)
+    job = partial(AdaptiveItemset, vocabulary=vocabulary_of(spark, "abcd"), k=2, half_life=20, min_baskets=50)
     for rows in (batch("a", "b"), [], batch("a", "b"), batch("c", "d")):
         history = feed(job, "basket_lines", rows).result()
     wanted = [(1, ["a", "b"], 0, math.log(4)), (2, ["a", "b"], 0, math.log(4)), (3, ["c", "d"], 2, math.log(4))]
