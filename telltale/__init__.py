@@ -1,3 +1,35 @@
-"""Find the features whose presence best tells baskets apart, on Spark."""
+"""Find the features whose presence best tells baskets apart, on Spark.
+
+The names below cover the usual path from text to a mined itemset. The subpackages hold the rest.
+"""
+
+from telltale.mining.greedy import mine_greedy, mine_per_group
+from telltale.mining.two_phase import Proposals, best_itemset, mine_two_phase, mine_two_phase_full
+from telltale.operators.cleaning import clean_texts, kept_words
+from telltale.operators.counts import projection_counts
+from telltale.operators.dataset import Dataset
+from telltale.operators.extensions import best_extensions, score_extensions
+from telltale.operators.itemsets import as_itemsets
+from telltale.operators.scores import joint_entropy
+from telltale.operators.vocabulary import Vocabulary
+from telltale.sources.stored import load
 
 __version__ = "0.1.0"
+__all__ = [
+    "Dataset",
+    "Proposals",
+    "Vocabulary",
+    "as_itemsets",
+    "best_extensions",
+    "best_itemset",
+    "clean_texts",
+    "joint_entropy",
+    "kept_words",
+    "load",
+    "mine_greedy",
+    "mine_per_group",
+    "mine_two_phase",
+    "mine_two_phase_full",
+    "projection_counts",
+    "score_extensions",
+]

@@ -34,8 +34,7 @@ def train_and_test(baskets: DataFrame, features: Sequence[str], label: str, is_t
 
 def cluster_baskets(baskets: DataFrame, features: Sequence[str], n_digits: int, output: str) -> DataFrame:
     """Add each basket's ``signature`` and ``cluster_no``, and store the cluster ``means`` and the ``features``."""
-    signed = with_signature(baskets, features)
-    clusters, means = cluster_signatures(signed.groupBy("signature").agg(F.count("*").alias("n")), n_digits)
+    clusters, means = cluster_signatures(baskets, features, n_digits)
     store(means.coalesce(1), f"{output}/means")
     store_features(baskets.sparkSession, features, f"{output}/features")
-    return signed.join(clusters.joinable, "signature", "left")
+    return with_signature(baskets, features).join(clusters.joinable, "signature", "left")

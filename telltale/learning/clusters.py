@@ -1,27 +1,32 @@
 """k-means clusters of baskets in the space of a few mined features."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 
-from telltale.plans.pinned import Pinned, local_table, pin
+from telltale.operators.encoding import with_signature
+from telltale.plans.pinned import Pinned, local_table
 
+MAX_FEATURES = 16
 MAX_ITERATIONS = 100
 MEANS = "cluster_no int, n_baskets bigint, mean array<double>"
 
 
-def cluster_signatures(sizes: DataFrame, n_digits: int) -> tuple[Pinned, DataFrame]:
-    """Cluster the distinct ``signature`` values, each weighted by the ``n`` baskets that have it.
+def cluster_signatures(baskets: DataFrame, features: Sequence[str], n_digits: int) -> tuple[Pinned, DataFrame]:
+    """Cluster the baskets' distinct signatures, each weighted by the baskets that have it.
 
     Spark reduces the baskets to these few points, however many there are. The clusters start as the
     groups made by the first ``n_digits`` digits, the most informative ones, and can only get
-    tighter. Returns each signature's ``cluster_no``, and each cluster's ``n_baskets`` and ``mean``.
+    tighter. Returns each ``signature``'s ``cluster_no``, and each cluster's ``n_baskets`` and ``mean``.
     """
-    spark = sizes.sparkSession
-    table = pin(sizes).local
-    if table is None:
-        raise ValueError("too many distinct signatures to cluster; use fewer features")
-    table = table.sort_by("signature")
-    signatures, weights = table["signature"].to_pylist(), table["n"].to_numpy()
+    if len(features) > MAX_FEATURES:
+        raise ValueError(f"signatures of more than {MAX_FEATURES} features are too many to cluster this way")
+    spark = baskets.sparkSession
+    table = with_signature(baskets, features).groupBy("signature").count().toArrow().sort_by("signature")
+    if not table.num_rows:
+        raise ValueError("there are no baskets to cluster")
+    signatures, weights = table["signature"].to_pylist(), table["count"].to_numpy()
     points = np.array([list(signature) for signature in signatures], dtype=float)
     clusters = _renumbered([signature[:n_digits] for signature in signatures])
     for _ in range(MAX_ITERATIONS):

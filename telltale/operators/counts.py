@@ -50,7 +50,7 @@ def extension_counts(baskets: DataFrame, vocabulary: Vocabulary, sets: DataFrame
     encoded = vocabulary.encode(baskets)
 
     def count(panel: Panel) -> DataFrame:
-        counts = feature_counts(panel.cells(encoded, "features"), ["set_no"]).join(vocabulary.joinable, "feature_id")
+        counts = panel.count(encoded, feature_counts, "features").join(vocabulary.joinable, "feature_id")
         return (
             panel.with_projection(counts)
             .where("NOT array_contains(members, item)")
@@ -68,7 +68,7 @@ def contingency_tables(baskets: DataFrame, vocabulary: Vocabulary, sets: DataFra
     encoded = vocabulary.encode(baskets)
 
     def count(panel: Panel) -> DataFrame:
-        counts = written(counts_and_sizes(panel.cells(encoded, "features"), ["set_no"]))
+        counts = written(panel.count(encoded, counts_and_sizes, "features"))
         return (
             vocabulary.extensions_of(panel.with_projection(sizes_in(counts)))
             .join(counts, ["set_no", *panel.cell_key, "feature_id"], "left")

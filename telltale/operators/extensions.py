@@ -12,11 +12,19 @@ from telltale.functions.bits import WORD_BITS
 from telltale.functions.entropy import TIE_MARGIN, entropy_of_counts, rounded, split_nats
 from telltale.functions.literals import array_literal
 from telltale.functions.sets import shown, with_member
-from telltale.operators.cells import cell_entropy, extension_gains
+from telltale.operators.cells import (
+    cell_entropy,
+    cell_sizes,
+    counts_and_sizes,
+    extension_gains,
+    gains_from_counts,
+    sizes_in,
+)
 from telltale.operators.dataset import Dataset
 from telltale.operators.panels import Panel, over_panels
 from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.pinned import Pinned, broadcast_within, pin
+from telltale.plans.scratch import written
 from telltale.plans.shapes import top_per_group
 
 SCORE = ("feature_id", "item", "entropy")
@@ -71,9 +79,16 @@ def extended(extensions: DataFrame) -> DataFrame:
 
 
 def _score_all(dataset: Dataset, panel: Panel) -> DataFrame:
-    sizes = panel.sizes(dataset.baskets)
-    gains = extension_gains(panel.cells(dataset.baskets, "features"), ["set_no"], sizes.table, sizes.rows)
-    return scores_from_gains(dataset.vocabulary, panel.sets, "set_no", gains, sizes.table)
+    if panel.is_narrow:
+        counts = written(panel.count(dataset.baskets, counts_and_sizes, "features"))
+        sizes = sizes_in(counts)
+        sized = counts.join(broadcast_within(sizes, panel.max_cells), ["set_no", *panel.cell_key])
+        gains = gains_from_counts(sized, ["set_no"])
+    else:
+        pinned = pin(panel.count(dataset.baskets, cell_sizes), panel.max_cells)
+        sizes = pinned.table
+        gains = extension_gains(panel.cells(dataset.baskets, "features"), ["set_no"], sizes, pinned.rows)
+    return scores_from_gains(dataset.vocabulary, panel.sets, "set_no", gains, sizes)
 
 
 def _score_leaders(dataset: Dataset, panel: Panel, leaders: list[Row]) -> DataFrame:

@@ -6,7 +6,7 @@ cells are summed where they arise, so no basket is joined or shuffled. A table o
 than fit a panel is counted panel after panel.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from statistics import median_low
 
 import pyarrow as pa
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from telltale.functions.bits import WORD_BITS, bit_in_word, cell_columns, masked_constants
 from telltale.functions.literals import array_literal, looked_up
-from telltale.operators.cells import cell_sizes, require_whole, weighted
+from telltale.operators.cells import require_whole, weighted
 from telltale.plans.limits import PANEL_SETS
 from telltale.plans.pinned import Pinned, pin
 from telltale.plans.scratch import scratch_path
 
 MAX_PANEL_MEMBERS = 8 * WORD_BITS
+MAX_NARROW_MEMBERS = 12
 
 
 class Panel:
@@ -39,26 +40,25 @@ class Panel:
         self.median_members = median_low(map(len, keys)) if keys else 0
         self.columns = sets.column_names
         self.cell_key = cell_columns(len(self._bit_of))
+        self.is_narrow = len(self._bit_of) <= MAX_NARROW_MEMBERS
         self.max_cells = sum(2 ** len(members) for members in keys)
         numbered = sets.append_column("set_no", pa.array(range(self.size), pa.int32()))
         self.sets = Pinned.of_arrow(spark, numbered.append_column("bits", pa.array(self._bits, pa.list_(pa.int32()))))
 
     def cells(self, baskets: DataFrame, *carry: str) -> DataFrame:
         """Each basket's ``weight``, ``carry`` columns and cell, once for every ``set_no``."""
-        require_whole(baskets)
-        words = range(len(self.cell_key))
-        bitmaps = (
-            weighted(baskets)
-            .select(*carry, "weight", looked_up(self._held, self._bit_of, "int").alias("held_bits"))
-            .withColumn("held_bits", F.coalesce(F.array_compact("held_bits"), F.array()))
-            .select(*carry, "weight", *[_bitmap_word("held_bits", word).alias(f"held_{word}") for word in words])
-        )
-        cell = [f"held_{word} & mask_{word} AS cell_{word}" for word in words]
-        return bitmaps.select("*", F.inline(self._masks())).selectExpr(*carry, "weight", "set_no", *cell)
+        return self._per_set(self._bitmaps(baskets, carry))
+
+    def count(self, baskets: DataFrame, counter: Callable[..., DataFrame], *carry: str) -> DataFrame:
+        """Apply a counter such as ``cell_sizes`` or ``feature_counts`` for every ``set_no``.
 
-    def sizes(self, baskets: DataFrame) -> Pinned:
-        """The size ``n`` of every cell that occurs, computed once for plans that read it several times."""
-        return pin(cell_sizes(self.cells(baskets), ["set_no"]), self.max_cells)
+        A narrow panel counts just the joint cells of all its members, and folds those for each itemset.
+        """
+        if not self.is_narrow:
+            return counter(self.cells(baskets, *carry), ["set_no"])
+        joint = counter(self._bitmaps(baskets, carry))
+        *key, n = joint.columns
+        return self._per_set(joint).groupBy("set_no", *key).agg(F.sum(n).alias(n))
 
     def without(self, set_numbers: Collection[int]) -> "Panel":
         """A panel of the other itemsets."""
@@ -77,8 +77,22 @@ class Panel:
         """The positions of the bits that are set in a row's cell. An itemset's ``bits`` lists its members' own."""
         return masked_constants(list(self._bit_of.values()), "int")
 
-    def _masks(self) -> Column:
-        names = [f"mask_{word}" for word in range(len(self.cell_key))]
+    def _bitmaps(self, baskets: DataFrame, carry: Sequence[str]) -> DataFrame:
+        require_whole(baskets)
+        words = [_bitmap_word("held_bits", word).alias(name) for word, name in enumerate(self.cell_key)]
+        return (
+            weighted(baskets)
+            .withColumn("held_bits", looked_up(self._held, self._bit_of, "int"))
+            .withColumn("held_bits", F.coalesce(F.array_compact("held_bits"), F.array()))
+            .select(*carry, "weight", *words)
+        )
+
+    def _per_set(self, bitmaps: DataFrame) -> DataFrame:
+        masks = [f"mask_{word}" for word in range(len(self.cell_key))]
+        cell = {name: F.col(name).bitwiseAND(F.col(mask)) for name, mask in zip(self.cell_key, masks)}
+        return bitmaps.select("*", F.inline(self._masks(masks))).withColumns(cell).drop(*masks)
+
+    def _masks(self, names: Sequence[str]) -> Column:
         masks = [{"set_no": set_no, **dict.fromkeys(names, 0)} for set_no in range(self.size)]
         for mask, bits in zip(masks, self._bits):
             for bit in bits:

@@ -7,7 +7,7 @@ from telltale.functions.bits import bit_in_word
 from telltale.functions.entropy import entropy_of_counts, rounded, split_nats
 from telltale.operators.cells import cell_entropy, cell_sizes
 from telltale.operators.panels import Panel, over_panels
-from telltale.plans.pinned import Pinned
+from telltale.plans.pinned import Pinned, pin
 from telltale.plans.scratch import written
 from telltale.plans.shapes import unnest
 
@@ -19,7 +19,7 @@ def joint_entropy(baskets: DataFrame, sets: DataFrame | Pinned) -> DataFrame:
     """Each itemset's rounded ``entropy``, with the ``n_cells`` that occur and the ``n_baskets`` counted."""
 
     def score(panel: Panel) -> DataFrame:
-        scores = cell_entropy(cell_sizes(panel.cells(baskets), ["set_no"]), ["set_no"])
+        scores = cell_entropy(panel.count(baskets, cell_sizes), ["set_no"])
         return panel.describe(scores).select(
             *panel.columns, "n_baskets", "n_cells", rounded("entropy").alias("entropy")
         )
@@ -47,7 +47,7 @@ def member_contributions(baskets: DataFrame, sets: DataFrame | Pinned) -> DataFr
 
     def score(panel: Panel) -> DataFrame:
         key = ["set_no", *panel.cell_key]
-        sizes = panel.sizes(baskets)
+        sizes = pin(panel.count(baskets, cell_sizes), panel.max_cells)
         neighbour = {
             name: F.col(name).bitwiseXOR(bit_in_word(F.col("bit"), word)) for word, name in enumerate(panel.cell_key)
         }

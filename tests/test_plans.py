@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from telltale.mining.greedy import greedy_passes
+from telltale.mining.greedy import GreedySearch, greedy_passes, mine_per_group
 from telltale.operators.cleaning import clean_texts
 from telltale.operators.extensions import score_extensions
 from telltale.operators.scores import joint_entropy
@@ -15,7 +15,7 @@ from telltale.plans.pinned import local_table, pin
 from telltale.plans.scratch import scratch_path
 from telltale.plans.shapes import fan_out
 from telltale.queries.inputs import Inputs
-from tests.helpers import assert_same_rows, settings
+from tests.helpers import assert_same_rows, dataset_of, settings
 
 
 @pytest.fixture
@@ -53,6 +53,19 @@ def test_extensions_need_no_cross_join(inputs, plan_of):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_a_hot_split_is_never_gathered_in_one_task(spark, monkeypatch):
+    gathered, finish = [], GreedySearch._finish_in_tasks
+
+    def finish_and_note(search, searches):
+        gathered.extend(searches.local["group"].to_pylist())
+        return finish(search, searches)
+
+    monkeypatch.setattr(GreedySearch, "_finish_in_tasks", finish_and_note)
+    with settings(spark, {limits.TASK_OCCURRENCES: 1000}):
+        steps = mine_per_group(dataset_of(spark, ["a", "b"] * 50, "abc", [0] * 80 + [1, 2] * 10), 1, "split")
+    assert sorted(gathered) == [1, 2] and steps.count() == 3
+
+
 def test_ten_greedy_steps_take_few_passes(inputs):
     with inputs.dataset() as dataset:
         _, *passes = greedy_passes(dataset, 10)
