@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from telltale.operators.cleaning import clean_texts, distinct_items, keep_dictionary_words, kept_words, tokenize
 from telltale.operators.vocabulary import Vocabulary
+from telltale.plans.numbering import number_rows
 from telltale.plans.pinned import Pinned
 from telltale.plans.running import cached, side_by_side
-from telltale.sources.dumps import ROOT_TAG, faulty_pages, parse_pages, read_wiki_xml
-from telltale.sources.lines import natural_order
+from telltale.sources.dumps import ROOT_TAG, dump_file_names, faulty_pages, parse_pages, read_wiki_xml
+from telltale.sources.lines import LineFiles, natural_order
 from telltale.sources.stored import store
 from telltale.sources.transactions import read_word_list, write_transactions, write_word_list
 
@@ -20,7 +21,8 @@ DUMP_ORDER = ("shard", "page_no", "revision_pos")
 
 def read_kept_words(spark: SparkSession, dictionary_path: str, stopword_path: str) -> Pinned:
     """The words that cleaning keeps, from two word list files."""
-    return kept_words(*[read_word_list(spark, path, numbered=False) for path in (dictionary_path, stopword_path)])
+    lists = [LineFiles(spark, path).read().selectExpr("line AS entry") for path in (dictionary_path, stopword_path)]
+    return kept_words(*lists)
 
 
 @contextmanager
@@ -38,16 +40,18 @@ def clean_dump_pages(pages: DataFrame, kept: Pinned, output: str, min_items: int
     """Replace the text files ``transactions`` and ``features`` and the table ``quarantine`` below ``output``."""
     with cleaned_pages(pages, kept, min_items) as (baskets, faults):
         store(faults, f"{output}/quarantine")
-        _write_miner_input(baskets, DUMP_ORDER, output)
+        _write_miner_input(baskets, output)
 
 
 def clean_dump_files(
     spark: SparkSession, paths: Sequence[str], kept: Pinned, output: str, min_items: int = 1, root_tag: str = ROOT_TAG
 ) -> None:
     """Clean XML shard files, in order of their names, into ``transactions`` and ``features`` below ``output``."""
-    texts = read_wiki_xml(spark, paths, root_tag).withColumn("file", natural_order("file"))
-    with cached(clean_texts(texts, kept, min_items)) as baskets:
-        _write_miner_input(baskets, ("file", "page_no", "revision_pos"), output)
+    files = dump_file_names(spark, paths).withColumn("name", natural_order("file"))
+    shards = number_rows(files, ["name", "file"], "shard").joinable.drop("name")
+    texts = read_wiki_xml(spark, paths, root_tag).drop("shard").join(shards, "file")
+    with cached(clean_texts(texts.select(*DUMP_ORDER, "text"), kept, min_items)) as baskets:
+        _write_miner_input(baskets, output)
 
 
 def clean_corpus(docs: DataFrame, kept: Pinned, order: Sequence[str], output: str, min_items: int = 1) -> DataFrame:
@@ -67,16 +71,16 @@ def extend_word_list(baskets: DataFrame, order: Sequence[str], path: str) -> Dat
 
     Returns every feature's ``feature_id``, ``item`` and whether it ``is_new``.
     """
-    known = Vocabulary.from_lines(read_word_list(baskets.sparkSession, path, numbered=False))
+    known = Vocabulary.from_lines(read_word_list(baskets.sparkSession, path))
     grown = known.extended(baskets, order)
     if grown.size > known.size:
         write_word_list(grown.since(known), path, append=True)
     return grown.table.withColumn("is_new", F.col("feature_id") >= known.size)
 
 
-def _write_miner_input(baskets: DataFrame, order: Sequence[str], output: str) -> None:
+def _write_miner_input(baskets: DataFrame, output: str) -> None:
     side_by_side(
         baskets.sparkSession,
-        lambda: write_transactions(baskets, f"{output}/transactions", order),
-        lambda: write_word_list(Vocabulary.first_seen(baskets, order).entries, f"{output}/features"),
+        lambda: write_transactions(baskets, f"{output}/transactions", DUMP_ORDER),
+        lambda: write_word_list(Vocabulary.first_seen(baskets, DUMP_ORDER).entries, f"{output}/features"),
     )

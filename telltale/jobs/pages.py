@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telltale.operators.cleaning import distinct_items, keep_dictionary_words, tokenize
-from telltale.plans.pinned import Pinned
+from telltale.plans.pinned import Pinned, pin
 from telltale.sources.stored import MergedTable
 
 
@@ -36,7 +36,7 @@ class PageTable:
 
     def changes(self, newest: DataFrame) -> DataFrame:
         """The ``old_items`` (null for a new page) and ``new_items`` of the pages that a merge would change."""
-        stored = self._table.read() if self._table.exists else newest.limit(0)
+        stored = self._table.read(only=pin(newest.select("page_id"))) if self._table.exists else newest.limit(0)
         age = "struct({0}.at, {0}.is_edit, {0}.version_id)"
         return (
             newest.join(stored.selectExpr("page_id", "version AS stored"), "page_id", "left")

@@ -14,6 +14,7 @@ The picks are exactly those of scoring every feature at every step, but ten of t
 two to four scans. Groups small enough for one task are shuffled once and searched there instead.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ from telltale.plans.numbering import number_rows
 from telltale.plans.pinned import Pinned, local_table, pin
 from telltale.plans.shapes import top_per_group
 
+log = logging.getLogger(__name__)
+
 POOL_PER_STEP = 3
 STEP = "struct<feature_id bigint, entropy double, n_cells bigint>"
 STATE = ["search", "group", "n_baskets", "chosen", "steps", "entropy", "n_cells", "remaining"]
@@ -87,6 +90,7 @@ class GreedySearch:
         yield state
         while (running := state.where("remaining > 0")).rows:
             width, remaining = running.highest(F.size("chosen")), running.highest("remaining")
+            log.info("starting a pass for %d searches, the longest of which has %d features", running.rows, width)
             pool_size = min(TABLE_BITS.of(self.dataset.spark) - width, POOL_PER_STEP * remaining)
             if pool_size > 1 and remaining > 1:
                 advanced = self._steps_in_pool(running, width, pool_size)

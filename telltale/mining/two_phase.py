@@ -5,8 +5,8 @@ candidate that all splits propose is *complete*: its merged counts cover all bas
 others have only a partial entropy, and the most promising are recounted on all baskets (phase 2).
 
 Splits with equal prefixes are counted together, and a prefix's extensions are scored from sparse
-feature counts. Only the few candidates that different prefixes share need count tables of their
-own. Several sizes k share one search and one merge.
+feature counts, or not at all if none can reach the shortlist. Only the few candidates that
+different prefixes share need count tables of their own. Several sizes k share one search and merge.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telltale.functions.bits import masked
-from telltale.functions.entropy import entropy_share, rounded
+from telltale.functions.entropy import TIE_MARGIN, entropy_share, rounded
 from telltale.functions.literals import array_literal
 from telltale.functions.sets import shown, with_member
 from telltale.mining.greedy import GreedySearch
@@ -34,6 +34,7 @@ from telltale.operators.dataset import Dataset
 from telltale.operators.extensions import best_extensions, extended
 from telltale.operators.scores import joint_entropy
 from telltale.plans.pinned import Pinned, broadcast_within, pin
+from telltale.plans.running import side_by_side
 from telltale.plans.scratch import written
 from telltale.plans.shapes import top_per_group
 
@@ -51,7 +52,7 @@ class Proposals:
 
     dataset: Dataset
     split: Column
-    max_k: int
+    sizes: list[int]
     prefixes: Pinned
     routes: Pinned
 
@@ -76,7 +77,11 @@ class Proposals:
         n_routes = searches.rows * len(sizes)
         prefixes = pin(named.withColumn("members", F.sort_array("members")), n_routes)
         routes = found.join(prefixes.joinable, "member_ids").select("split", "prefix_no", "member_ids")
-        return cls(dataset, split, sizes[-1], prefixes, pin(routes, n_routes))
+        return cls(dataset, split, sizes, prefixes, pin(routes, n_routes))
+
+    @property
+    def max_k(self) -> int:
+        return self.sizes[-1]
 
     def split_counts(self) -> DataFrame:
         """Each ``split``'s own count ``n`` of every occurring ``projection`` of the ``members`` it proposes."""
@@ -101,26 +106,29 @@ class Proposals:
             .where("n > 0")
         )
 
-    def candidates(self) -> DataFrame:
+    def candidates(self, ratio: int | None = None) -> DataFrame:
         """Each distinct proposal with its ``n_splits``, ``covered``, ``complete`` and ``partial_entropy``.
 
         Partial entropy pools the baskets of the proposing splits but divides by all baskets, so it
-        is the true entropy if the candidate is complete.
+        is the true entropy if the candidate is complete. Given a ``ratio``, incomplete candidates
+        that provably aren't among the best ``ratio * k`` may be left out.
         """
         total = self.dataset.n_baskets
-        cells = self._cells(self.routes, self.max_k - 1)
-        sizes = pin(cell_sizes(cells, ["prefix_no"]), self.prefixes.rows * 2 ** (self.max_k - 1))
-        gains = extension_gains(cells, ["prefix_no"], sizes.table, sizes.rows)
-        own = sizes.table.groupBy("prefix_no").agg(entropy_share("n", total).alias("share"))
+        prefixes, shared = side_by_side(self.dataset.spark, self._scored_prefixes, lambda: self._shared)
+        if ratio is not None:
+            prefixes = prefixes.where((F.col("covered") == total) | self._may_be_shortlisted(prefixes, ratio))
+        routes = pin(self.routes.table.join(prefixes.joinable, "prefix_no", "left_semi"), self.routes.rows)
+        cells = self._cells(routes, self.max_k - 1)
+        gains = extension_gains(cells, ["prefix_no"], cell_sizes(cells, ["prefix_no"]), prefixes.total("n_cells"))
         scored = (
-            self._unshared()
-            .join(broadcast_within(own, self.prefixes.rows), "prefix_no")
+            self.dataset.vocabulary.extensions_of(prefixes.table)
+            .join(shared.joinable, ["prefix_no", "feature_id"], "left_anti")
             .join(gains, ["prefix_no", "feature_id"], "left")
             .withColumn("share", F.expr(f"share + coalesce(nats, 0) / {total}"))
         )
         columns = ["k", "member_ids", "members", "n_splits", "covered"]
         scored = extended(scored).select(*columns, "share")
-        if self._shared.rows:
+        if shared.rows:
             scored = scored.unionByName(self._score_shared().select(*columns, "share"))
         verdict = {"complete": F.col("covered") == total, "partial_entropy": rounded("share")}
         return scored.withColumns(verdict).drop("share")
@@ -167,17 +175,34 @@ class Proposals:
         numbered = proposals.selectExpr("*", f"prefix_no * {self.dataset.vocabulary.size} + feature_id AS proposal_no")
         return pin(extended(numbered).withColumns(merged).where("n_prefixes > 1"))
 
-    def _unshared(self) -> DataFrame:
-        proposals = self.dataset.vocabulary.extensions_of(self.prefixes.table)
-        return proposals.join(self._shared.joinable, ["prefix_no", "feature_id"], "left_anti")
+    def _scored_prefixes(self) -> Pinned:
+        shares = self._entropy_shares(self.routes, "prefix_no", self.max_k - 1)
+        return pin(shares.join(self.prefixes.joinable, "prefix_no"), self.prefixes.rows)
+
+    def _may_be_shortlisted(self, prefixes: Pinned, ratio: int) -> Column:
+        """Whether a prefix's unshared extensions can rank among the best ``ratio * k``.
+
+        Each scores at least the prefix's own share, and at most ln 2 more per basket covered. So
+        the best prefix sets a floor, provided that it has enough of them to fill the shortlist.
+        """
+        if not ratio:
+            return F.lit(False)
+        spare = self.dataset.vocabulary.size - (ratio + 1) * self.max_k
+        if self._shared.rows > spare and self._shared.table.select("feature_id").distinct().count() > spare:
+            return F.lit(True)
+        floors = [prefixes.highest(F.expr(f"IF(k = {k}, share, 0)")) - TIE_MARGIN for k in self.sizes]
+        floor = F.map_from_arrays(array_literal(self.sizes, "int"), array_literal(floors, "double"))[F.col("k")]
+        return F.expr(f"share + ln(2) * covered / {self.dataset.n_baskets}") >= floor
 
     def _score_shared(self) -> DataFrame:
         proposed = self._shared.joinable.select("prefix_no", "candidate_no", "member_ids")
         routes = pin(self.routes.table.select("split", "prefix_no").join(proposed, "prefix_no"))
-        sizes = cell_sizes(self._cells(routes, self.max_k), ["candidate_no"])
-        shares = sizes.groupBy("candidate_no").agg(entropy_share("n", self.dataset.n_baskets).alias("share"))
         first_proposals = self._shared.joinable.where("proposal_no = candidate_no")
-        return shares.join(first_proposals, "candidate_no")
+        return self._entropy_shares(routes, "candidate_no", self.max_k).join(first_proposals, "candidate_no")
+
+    def _entropy_shares(self, routes: Pinned, key: str, width: int) -> DataFrame:
+        sizes = cell_sizes(self._cells(routes, width), [key]).groupBy(key)
+        return sizes.agg(entropy_share("n", self.dataset.n_baskets).alias("share"), F.count("*").alias("n_cells"))
 
     def _cells(self, routes: Pinned, width: int) -> DataFrame:
         baskets = self.dataset.baskets.select(self.split.alias("own_split"), "features", "weight")
@@ -190,7 +215,7 @@ def leading_candidates(proposals: Proposals, ratio: int = SHORTLIST_RATIO) -> Pi
     """Per ``k``, the best complete candidate and the ``ratio * k`` best incomplete ones, each with a ``rank_no``."""
     order = [F.desc("partial_entropy"), shown("members")]
     longest = max(1, ratio * proposals.max_k)
-    ranked = top_per_group(proposals.candidates(), ["k", "complete"], order, longest)
+    ranked = top_per_group(proposals.candidates(ratio), ["k", "complete"], order, longest)
     return pin(ranked.where(f"rank_no <= IF(complete, 1, {ratio} * k)"), proposals.max_k * (longest + 1))
 
 

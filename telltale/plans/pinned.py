@@ -27,7 +27,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 @dataclass(frozen=True)
 class Pinned:
-    """A computed table and its row count. ``local`` holds the rows too if they are few."""
+    """A table that is cheap to read again, and its row count. ``local`` holds the rows too if they are few."""
 
     table: DataFrame
     rows: int
@@ -56,7 +56,7 @@ class Pinned:
         """The rows sorted across partitions. Few rows make one partition and need no shuffle."""
         return self.table.orderBy(column) if self.local is None else self.table.coalesce(1).sortWithinPartitions(column)
 
-    def highest(self, value: Column | str) -> int:
+    def highest(self, value: Column | str) -> int | float:
         """The maximum of a non-null number over the rows, or 0 without rows."""
         if self.local is None:
             return self.table.agg(F.max(value)).first()[0] or 0

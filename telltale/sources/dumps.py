@@ -63,12 +63,16 @@ def read_wiki_xml(spark: SparkSession, paths: str | Sequence[str], root_tag: str
     return placed.select("*", F.posexplode("texts").alias("revision_pos", "text")).drop("texts").where("text != ''")
 
 
+def dump_file_names(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each non-empty ``file`` at the paths, without reading any."""
+    return spark.read.format("binaryFile").load(list(paths)).selectExpr("_metadata.file_path AS file")
+
+
 def _require_closed(spark: SparkSession, paths: list[str], root_tag: str) -> None:
     # Spark's XML source accepts a file that was cut off between two pages.
     end_tags = spark.read.text(paths, lineSep="</")
     closed = end_tags.where(F.col("value").startswith(root_tag)).select(F.col("_metadata.file_path").alias("file"))
-    files = spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("file"))
-    cut_off = files.join(closed, "file", "left_anti").first()
+    cut_off = dump_file_names(spark, paths).join(closed, "file", "left_anti").first()
     if cut_off:
         raise ValueError(f"{cut_off.file} ends before </{root_tag}>")
 

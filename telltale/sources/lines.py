@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telltale.plans.numbering import number_rows
@@ -52,12 +52,13 @@ class LineFiles(DeliveryFolder):
         scan_session.conf.set("spark.sql.files.minPartitionNum", 1 if block_bytes else cores)
         if block_bytes:
             scan_session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
-        return in_session(self.spark, _scan(scan_session, self._paths()))
-
-    def read_sortable(self) -> DataFrame:
-        """``place``, a key that sorts in line order, and ``line``."""
-        lines = _scan(self.spark, self._paths())
-        return lines.select(F.struct(*_block_order(), "scan_row").alias("place"), "line")
+        scan = scan_session.read.text(self._paths()).selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block_start",
+            "monotonically_increasing_id() AS scan_row",
+            "value AS line",
+        )
+        return in_session(self.spark, scan)
 
     def read_numbered(self) -> DataFrame:
         """``line_no``, from 0 across all files, and ``line``. Only the blocks' line counts are shuffled."""
@@ -65,9 +66,10 @@ class LineFiles(DeliveryFolder):
         blocks = (
             lines.groupBy("file", "block_start")
             .agg(F.count("*").alias("n_lines"), F.min("scan_row").alias("first_row"))
-            .withColumn("place", F.struct(*_block_order()))
+            .withColumns({"depth": F.regexp_count("file", F.lit("/")), "name": natural_order("file")})
         )
-        offsets = number_rows(blocks, ["place"], "lines_before", span="n_lines")
+        # By depth, the files in the folder itself come before the deliveries appended below it.
+        offsets = number_rows(blocks, ["depth", "name", "file", "block_start"], "lines_before", span="n_lines")
         return lines.join(offsets.joinable, ["file", "block_start"]).selectExpr(
             "lines_before + (scan_row - first_row) AS line_no", "line"
         )
@@ -83,21 +85,6 @@ def natural_order(name: str) -> Column:
     return F.regexp_replace(F.regexp_replace(name, r"(\d+)", "0" * 20 + "$1"), r"0*(\d{20,})", "$1")
 
 
-def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.text(paths).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS scan_row",
-        "value AS line",
-    )
-
-
-def _block_order() -> list[Column]:
-    # Files that lie in the folder itself come before the deliveries appended below it.
-    depth = F.regexp_count("file", F.lit("/"))
-    return [depth.alias("depth"), natural_order("file").alias("name"), F.col("file"), F.col("block_start")]
-
-
 def _safe_line(name: str) -> Column:
     line = F.col(name)
     # Readers drop a byte order mark that opens a file, so one that belongs to the data is doubled.

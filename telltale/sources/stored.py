@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from telltale.plans.pinned import Pinned
 from telltale.sources.deliveries import DeliveryFolder
 
 ALWAYS_REWRITE_BYTES = 64 * 2**20
@@ -55,8 +56,11 @@ class MergedTable:
     def exists(self) -> bool:
         return self._table.exists
 
-    def read(self) -> DataFrame:
+    def read(self, only: Pinned | None = None) -> DataFrame:
+        """All rows, or ``only`` those that match a table of some key columns, which spares combining the rest."""
         rows = self._table.read()
+        if only is not None:
+            rows = rows.join(only.joinable, only.table.columns, "left_semi")
         return rows if len(self._table.current) == 1 else self._combined(rows)
 
     def merge(self, rows: DataFrame, label: str) -> "MergedTable":

@@ -66,7 +66,7 @@ class WeeklyEntropy(StreamJob):
             lambda: self._arrivals.merge(weeks.table, label),
             lambda: self._counts.merge(counts.select("week_start", "set_id", "projection", "n"), label),
         )
-        touched = self._counts.read().join(weeks.joinable, "week_start", "left_semi")
+        touched = self._counts.read(only=Pinned(weeks.table.select("week_start"), weeks.rows))
         scores = cell_entropy(touched, ["week_start", "set_id"]).withColumn("entropy", rounded("entropy"))
         self._scores.merge(scores.drop("n_cells"), label)
         for undated in weeks.table.where("week_start IS NULL").collect():

@@ -27,7 +27,6 @@ def test_lines_are_numbered_however_the_files_are_divided(spark, tmp_path, eithe
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines[start:end]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         numbered = LineFiles(spark, str(tmp_path)).read_numbered()
-        assert [row.line for row in LineFiles(spark, str(tmp_path)).read_sortable().sort("place").collect()] == lines
     assert_same_rows(numbered, enumerate(lines))
 
 
