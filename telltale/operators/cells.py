@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from telltale.functions.bits import presence_mask
 from telltale.functions.entropy import entropy_of_counts, split_nats
-from telltale.plans.limits import FEW_CELLS, SMALL_CELL_BASKETS
-from telltale.plans.pinned import broadcast_within, pin
+from telltale.plans.limits import BROADCAST_ROWS, FEW_CELLS, SMALL_CELL_BASKETS
+from telltale.plans.pinned import Pinned, broadcast_within, pin
 from telltale.plans.shapes import unnest
 
 # The id of a stand-in feature that every basket holds.
@@ -104,19 +104,26 @@ def gains_from_counts(sized_counts: DataFrame, keys: Sequence[str] = ()) -> Data
 
 def extension_gains(cells: DataFrame, keys: Sequence[str], sizes: DataFrame, n_cells: int) -> DataFrame:
     """The gains of all features, given the cells' ``sizes`` and how many rows those are."""
-    cell = [*keys, *cell_key(cells)]
-    if n_cells <= FEW_CELLS.of(cells.sparkSession) or in_pieces(cells):
-        return gains_from_counts(feature_counts(cells, keys).join(broadcast_within(sizes, n_cells), cell), keys)
+    spark = cells.sparkSession
+    if n_cells > FEW_CELLS.of(spark) and not in_pieces(cells):
+        large = pin(sizes.where(f"n > {SMALL_CELL_BASKETS.of(spark)}"))
+        if large.rows <= BROADCAST_ROWS.of(spark):
+            return gains_from_counts(_counts_of_many_cells(cells, keys, large), keys)
+    counts = feature_counts(cells, keys).join(broadcast_within(sizes, n_cells), [*keys, *cell_key(cells)])
+    return gains_from_counts(counts, keys)
+
+
+def _counts_of_many_cells(cells: DataFrame, keys: Sequence[str], large: Pinned) -> DataFrame:
+    """Feature counts beside their cell's ``n``, when most cells are tiny, as under a long itemset.
 
-    # Under a long itemset most cells are tiny, and their counts would outnumber their baskets. So
-    # those baskets are shuffled whole and counted afterwards, and only large cells are combined first.
-    large = pin(sizes.where(f"n > {SMALL_CELL_BASKETS.of(cells.sparkSession)}"))
+    Such cells have more counts than baskets. So their baskets are shuffled whole and counted
+    afterwards, and only the ``large`` cells are combined first. A lone basket can't be divided.
+    """
+    cell, sized_keys = [*keys, *cell_key(cells)], [*keys, "n"]
     in_small = (
         cells.select(*cell, "features", "weight")
         .join(large.joinable, cell, "left_anti")
         .withColumn("n", F.sum("weight").over(Window.partitionBy(*cell)))
         .where("n > weight")
     )
-    sized_keys = [*keys, "n"]
-    counts = feature_counts(in_small, sized_keys).union(feature_counts(cells.join(large.joinable, cell), sized_keys))
-    return gains_from_counts(counts, keys)
+    return feature_counts(in_small, sized_keys).union(feature_counts(cells.join(large.joinable, cell), sized_keys))

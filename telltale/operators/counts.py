@@ -13,7 +13,7 @@ from telltale.operators.cells import counts_and_sizes, feature_counts, sizes_in
 from telltale.operators.itemsets import first_supersets
 from telltale.operators.panels import Panel, over_panels
 from telltale.operators.vocabulary import Vocabulary
-from telltale.plans.pinned import Pinned
+from telltale.plans.pinned import Pinned, pin
 from telltale.plans.scratch import written
 
 
@@ -85,7 +85,7 @@ def marginalize_counts(counts: DataFrame, counted_sets: DataFrame, sets: DataFra
     ``counted_sets`` lists the ``set_id`` and ``members`` that were counted. The result has the
     ``set_id`` used, and for each ``projection`` its ``n`` and the ``n_source_cells`` folded into it.
     """
-    sources = first_supersets(sets, key, counted_sets)
+    sources = pin(first_supersets(sets, key, counted_sets)).joinable
     return (
         counts.select("set_id", "projection", "n")
         .join(sources, "set_id")

@@ -33,8 +33,9 @@ def encode_binary(baskets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def unknown_items(baskets: DataFrame, vocabulary: Vocabulary, *by: str) -> DataFrame:
     """Each ``item`` that is missing from the feature list, with its occurrences ``n`` per ``by`` group."""
-    strangers = unnest(baskets, "items", "item", *by).join(vocabulary.joinable, "item", "left_anti")
-    return strangers.groupBy(*by, "item").agg(F.count("*").alias("n"))
+    return vocabulary.summarize_unknown(
+        unnest(baskets, "items", "item", *by), lambda rows: rows.groupBy(*by, "item").agg(F.count("*").alias("n"))
+    )
 
 
 def project_onto(baskets: DataFrame, itemset: Sequence[str]) -> DataFrame:

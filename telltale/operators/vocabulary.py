@@ -1,11 +1,12 @@
 """The numbered feature list, and the encoding of baskets by it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telltale.plans.limits import BROADCAST_ROWS
 from telltale.plans.lookups import look_up
 from telltale.plans.numbering import number_rows
 from telltale.plans.pinned import Pinned, pin
@@ -70,11 +71,19 @@ class Vocabulary:
 
     def extended(self, baskets: DataFrame, order: Sequence[str]) -> "Vocabulary":
         """This list followed by the baskets' other items in order of first appearance. No existing id changes."""
-        firsts = _first_appearances(_occurrences(baskets, order).join(self.joinable, "item", "left_anti"), order)
+        firsts = self.summarize_unknown(_occurrences(baskets, order), lambda rows: _first_appearances(rows, order))
         new = number_rows(written(firsts), [*order, "position"], "rank")
         entries = self.table.unionByName(new.table.selectExpr(f"rank + {self.size} AS feature_id", "item"))
         return Vocabulary(pin(entries, self.size + new.rows))
 
+    def summarize_unknown(self, occurrences: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply an aggregation that groups by ``item`` to the occurrences of items that are no features."""
+        if self.size <= BROADCAST_ROWS.of(occurrences.sparkSession):
+            return summarize(occurrences.join(self.joinable, "item", "left_anti"))
+        # Aggregating first leaves the shuffled join no hot item.
+        summary = summarize(occurrences)
+        return summary.join(self.table, "item", "left_anti").select(summary.columns)
+
     def since(self, earlier: "Vocabulary") -> Pinned:
         """The entries by which this list extends an earlier one."""
         return self.entries.where(f"feature_id >= {earlier.size}")

@@ -7,8 +7,9 @@ import pytest
 from telltale.operators import counts, itemsets, redundancy, scores
 from telltale.operators.encoding import weighted_baskets
 from telltale.operators.extensions import best_extensions, score_extensions
+from telltale.plans import limits
 from telltale.plans.pinned import local_table
-from tests.helpers import assert_same_rows, basket_table, dataset_of, random_baskets, set_table
+from tests.helpers import assert_same_rows, basket_table, dataset_of, random_baskets, set_table, settings
 from tests.model import Baskets
 
 FEATURES = [f"f{i}" for i in range(70)] + ["never"]
@@ -84,6 +85,13 @@ def test_all_extensions_are_scored(spark, either_plan):
     assert_same_rows(found.select("set_id", "item", "entropy"), wanted)
 
 
+def test_small_cells_are_gathered_and_large_ones_combined(spark):
+    with settings(spark, {limits.FEW_CELLS: 2, limits.SMALL_CELL_BASKETS: 6}):
+        found = score_extensions(dataset_of(spark, BASKETS, FEATURES), set_table(spark, [FEATURES[:5], FEATURES[:13]]))
+    wanted = [(i, *offer) for i, size in enumerate([5, 13]) for offer in MODEL.extensions(FEATURES[:size]).items()]
+    assert_same_rows(found.select("set_id", "item", "entropy"), wanted)
+
+
 def test_best_extensions_are_exact_even_beyond_the_leaders(spark, either_plan):
     sets = [*SETS, FEATURES, FEATURES[1:]]
     found = best_extensions(dataset_of(spark, BASKETS, FEATURES), set_table(spark, sets), top=2)

@@ -6,6 +6,7 @@ import pytest
 
 from telltale.mining.greedy import GreedySearch, greedy_passes, mine_per_group
 from telltale.operators.cleaning import clean_texts
+from telltale.operators.encoding import unknown_items
 from telltale.operators.extensions import score_extensions
 from telltale.operators.scores import joint_entropy
 from telltale.plans import limits
@@ -48,6 +49,11 @@ def test_all_candidates_are_scored_in_one_scan(inputs, plan_of):
     assert operators(plan).count("Scan parquet") == 1 and plan.count("crc32") == 1 and "partial_sum" in plan
 
 
+def test_known_items_are_dropped_before_unknown_ones_are_counted(inputs, plan_of):
+    plan = operators(plan_of(unknown_items(inputs.baskets(), inputs.features(), "txn_id")))
+    assert plan.rindex("HashAggregate") < plan.index("BroadcastHashJoin LeftAnti")
+
+
 def test_extensions_need_no_cross_join(inputs, plan_of):
     plan = plan_of(score_extensions(inputs.dataset("items"), inputs.start_sets()))
     assert "Cartesian" not in plan and "NestedLoop" not in plan
