@@ -11,7 +11,7 @@ A feature's gain only shrinks as the itemset grows, which lets one pass settle m
 3. Take steps on that table for as long as they beat the ceiling.
 
 The picks are exactly those of scoring every feature at every step, but ten of them usually take
-two to four scans. Groups small enough for one task are shuffled once and searched there instead.
+one or two passes. Groups small enough for one task are shuffled once and searched there instead.
 """
 
 import logging
