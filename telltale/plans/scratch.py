@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telltale.plans.files import FileStore
+
+# A stored table has no use for the shuffle files that made it, so they may go as soon as it is written.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path below ``spark.checkpoint.dir``. Only a one-machine session may leave that unset."""
@@ -13,14 +20,59 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if not root:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="telltale-"))
-        root = context.getCheckpointDir()
+        root = f"file:{tempfile.gettempdir()}"
     return f"{root.rstrip('/')}/telltale-{context.applicationId}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def written(table: DataFrame) -> DataFrame:
     """Compute a table once into shared storage, which cuts its lineage and outlives any executor."""
-    spark = table.sparkSession
-    path = scratch_path(spark, "table")
+    return _written_at(table, scratch_path(table.sparkSession, "table"))
+
+
+class Scratch:
+    """Intermediate tables of one job, held in shared storage until the ``with`` block ends.
+
+    ``settings`` are session settings that hold while each table is computed.
+    """
+
+    def __init__(self, spark: SparkSession, settings: Mapping[str, str] | None = None):
+        self.spark = spark
+        self._settings = {**RELEASE_SHUFFLES, **(settings or {})}
+        self._folder = scratch_path(spark, "work")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        FileStore(self.spark, self._folder).delete(self._folder)
+
+    def hold(self, table: DataFrame) -> DataFrame:
+        """Compute a table that is needed only inside the block."""
+        with session_settings(self.spark, self._settings):
+            return _written_at(table, f"{self._folder}/{uuid.uuid4().hex[:12]}")
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Compute a result that outlives the block."""
+        with session_settings(self.spark, self._settings):
+            return written(table)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _written_at(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
