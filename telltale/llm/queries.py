@@ -1,11 +1,29 @@
-"""Ready-made corpus queries. Each takes a session and a folder of ``NAME.parquet`` tables."""
+"""Ready-made corpus queries. Each takes a session and a folder of ``NAME.parquet`` tables.
 
-from pyspark.sql import DataFrame, SparkSession
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text) and ``pages`` (page_id, url, html).
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telltale.llm.bpe import BytePairCodec
+from telltale.llm.chat import format_conversations, read_spans, read_turns
+from telltale.llm.columns import with_fields
+from telltale.llm.decontamination import flag_contamination
+from telltale.llm.html_extraction import extract_main_text
 from telltale.llm.jaccard_join import jaccard_components
 from telltale.llm.line_dedup import dedup_lines
+from telltale.llm.pii import PiiDetector, background_examples
+from telltale.llm.pii_examples import starter_examples
+from telltale.llm.pii_patterns import PATTERN_KINDS
+from telltale.llm.quality_classifier import QualityClassifier
+from telltale.llm.quality_rules import apply_quality_rules
+from telltale.llm.toxicity import ToxicityClassifier
+from telltale.llm.training import held_out
+
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,7 +35,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, rank_file: str | None = Non
     codec = BytePairCodec.from_file(rank_file)
     return codec.decode(codec.encode(read_table(spark, folder, "documents"))).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
+        _count("token_ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
@@ -28,6 +46,84 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's learned quality score. Rows marked ``held_out`` took no part in the fit."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out()).selectExpr("doc_id", "quality AS label")
+    return _predictions(QualityClassifier.fit(docs, labels).score(docs), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's learned toxicity score. Labels of 0 serve only to estimate the share of toxic documents."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    (prior,) = labels.selectExpr("(count_if(toxic = 1) + 0.1D) / (count(toxic) + 1)").first()
+    classifier = ToxicityClassifier.fit(docs.where(~held_out()), labels.where("toxic = 1"), prior)
+    return _predictions(classifier.score(docs), TOXICITY_THRESHOLD)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations, then count and digest the turns and the trained text as read back from the output."""
+    text = F.col("text")
+    loss = F.array_join(read_spans(text, F.col("loss_spans")), "")
+    read_back = F.struct(read_turns(text).alias("turns"), loss.alias("loss"))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return with_fields(format_conversations(conversations), read_back).select(
+        "conv_id",
+        _count("turns").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(text).cast("long").alias("formatted_chars"),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the patterns' spans, and all spans as text."""
+    docs = read_table(spark, folder, "documents")
+    detector = PiiDetector.fit(starter_examples(spark).unionByName(background_examples(docs)))
+    fixed = F.filter("spans", lambda span: span["by_pattern"])
+
+    def listed(spans: Column) -> Column:
+        shown = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(shown, ",")
+
+    return detector.find(docs).select(
+        "doc_id",
+        *((_count(fixed) - _count(F.array_remove(fixed["kind"], kind))).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(fixed), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, verbatim or re-parameterised, and which."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return flag_contamination(docs, read_table(spark, folder, "benchmark")).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's repetition counts, whether the rules keep it, and its distances from its language."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = apply_quality_rules(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "class_distance", "word_distance")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article as one line of text, and its length."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"), separator=" ")
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, by five-word shingles and a similarity of 0.8, and its links."""
     return jaccard_components(read_table(spark, folder, "documents"))
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def _count(values: Column | str) -> Column:
+    return F.size(values).cast("long")
