@@ -30,12 +30,14 @@ SLOT_WORDS = {
         percent degree degrees watt watts volt volts joule joules calorie calories kb mb gb""".split(),
     "<pronoun>": "he him his himself she her hers herself".split(),
 }
+# English words that often open a sentence, and are no names for all their capital.
+OPENERS = "After An At Before Each Every For How If In It On So The Then There They This What When Which Who".split()
 # Slots of these types must be renamed one to one. Numbers are free, since equal ones may be unrelated.
 BOUND_SLOTS = ("<name>", "<unit>")
 LETTER = r"[\p{L}\p{M}]"
 # The JVM matches a spelled-out ASCII class several times faster than a Unicode one, so that goes first.
 MORE_LETTERS = f"[{string.ascii_letters}]*+{LETTER}*+"
-CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{MORE_LETTERS}"
+CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{MORE_LETTERS}(?<!\b(?:{'|'.join(OPENERS)}))"
 NUMBER = r"\p{N}++(?:[.,/]\p{N}++){0,6}"
 TEMPLATE_TOKEN = f"{CAPITALISED}(?: {CAPITALISED}){{0,3}}|{LETTER}{MORE_LETTERS}|{NUMBER}"
 VERBATIM_TOKEN = rf"{LETTER}{MORE_LETTERS}|\p{{N}}++"
@@ -87,7 +89,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
 def canonical_form(token: Column) -> Column:
     """A template token's placeholder, or else the token in lower case."""
     word = F.lower(token)
-    form = F.when(token.rlike(r"^(?:\p{N}|\p{Lu}\p{Ll})"), F.when(word == token, "<number>").otherwise("<name>"))
+    by_shape = token.rlike(r"^(?:\p{N}|\p{Lu}\p{Ll})") & ~token.isin(OPENERS)
+    form = F.when(by_shape, F.when(word == token, "<number>").otherwise("<name>"))
     listed = F.coalesce(*(F.when(word.isin(words), placeholder) for placeholder, words in SLOT_WORDS.items()))
     return form.when(word.isin(sum(SLOT_WORDS.values(), [])), listed).otherwise(word)
 
