@@ -1,6 +1,7 @@
 """A generalised additive classifier with pairwise interactions (Lou, Caruana, Gehrke and Hooker, 2013)."""
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,10 @@ from telltale.llm.training import sigmoid
 
 @dataclass(frozen=True)
 class Boosting:
-    """Each cycle adds one tree of ``depth`` levels to every term. ``ridge`` damps leaves with few rows."""
+    """Each cycle adds a tree to every term: of ``depth`` levels for one feature, and of four quadrants for a pair.
+
+    ``ridge`` damps leaves with few rows.
+    """
 
     cycles: int = 80
     pair_cycles: int = 30
@@ -55,7 +59,7 @@ class AdditiveModel:
 
         def gain(term: Term) -> float:
             residuals, weights = _histograms(term, term.cells(rows), targets, logits)
-            return float((_tree(residuals, weights, boosting.depth, boosting.ridge) * residuals).sum())
+            return float((_quadrants(residuals, weights, boosting.ridge) * residuals).sum())
 
         pairs = sorted(_blank_terms(rows, 2, boosting.pair_bins), key=gain, reverse=True)[: boosting.pairs]
         _boost(pairs, rows, targets, logits, boosting.pair_cycles, boosting)
@@ -85,7 +89,8 @@ def _boost(
     cells = [term.cells(rows) for term in terms]
     for _ in range(cycles):
         for term, own in zip(terms, cells):
-            step = boosting.rate * _tree(*_histograms(term, own, targets, logits), boosting.depth, boosting.ridge)
+            grow = _quadrants if len(term.features) == 2 else partial(_tree, depth=boosting.depth)
+            step = boosting.rate * grow(*_histograms(term, own, targets, logits), ridge=boosting.ridge)
             term.table += step
             logits += step.ravel()[own]
 
@@ -97,19 +102,29 @@ def _histograms(term: Term, cells: np.ndarray, targets: np.ndarray, logits: np.n
 
 
 def _tree(residuals: np.ndarray, weights: np.ndarray, depth: int, ridge: float) -> np.ndarray:
-    """The Newton step for each bin, by a greedy tree of axis-parallel cuts."""
-    best_gain, best_cut = residuals.sum() ** 2 / (weights.sum() + ridge), None
-    for axis in range(residuals.ndim if depth else 0):
-        others = tuple(other for other in range(residuals.ndim) if other != axis)
-        left, left_weight = (np.cumsum(one.sum(axis=others))[:-1] for one in (residuals, weights))
-        right, right_weight = residuals.sum() - left, weights.sum() - left_weight
-        gains = left**2 / (left_weight + ridge) + right**2 / (right_weight + ridge)
-        if len(gains) and gains.max() > best_gain:
-            # Cuts through empty bins tie, and the middle one leaves the widest margin.
-            tied = np.flatnonzero(gains == gains.max())
-            best_gain, best_cut = gains.max(), (axis, tied[len(tied) // 2] + 1)
-    if best_cut is None:
-        return np.full(residuals.shape, residuals.sum() / (weights.sum() + ridge))
-    axis, cut = best_cut
-    halves = zip(np.split(residuals, [cut], axis), np.split(weights, [cut], axis))
-    return np.concatenate([_tree(*half, depth - 1, ridge) for half in halves], axis)
+    """The Newton step for each bin of one feature, by a greedy tree."""
+    left, left_weight = np.cumsum(residuals)[:-1], np.cumsum(weights)[:-1]
+    right, right_weight = residuals.sum() - left, weights.sum() - left_weight
+    gains = left**2 / (left_weight + ridge) + right**2 / (right_weight + ridge)
+    uncut = residuals.sum() / (weights.sum() + ridge)
+    if not depth or gains.max(initial=0) <= uncut * residuals.sum():
+        return np.full(len(residuals), uncut)
+    # Cuts through empty bins tie, and the middle one leaves the widest margin.
+    tied = np.flatnonzero(gains == gains.max())
+    halves = zip(*(np.split(values, [tied[len(tied) // 2] + 1]) for values in (residuals, weights)))
+    return np.concatenate([_tree(*half, depth - 1, ridge) for half in halves])
+
+
+def _quadrants(residuals: np.ndarray, weights: np.ndarray, ridge: float) -> np.ndarray:
+    """The Newton step for each cell of a pair. Both cuts are chosen together, as neither need gain anything alone."""
+
+    def corner_sums(values: np.ndarray) -> np.ndarray:
+        below = values.cumsum(axis=0).cumsum(axis=1)
+        rows, columns = below[:, -1:], below[-1:, :]
+        return np.array([[below, rows - below], [columns - below, below[-1, -1] - rows - columns + below]])
+
+    sums = corner_sums(residuals)
+    steps = sums / (corner_sums(weights) + ridge)
+    row_cut, column_cut = np.unravel_index((sums * steps).sum(axis=(0, 1)).argmax(), residuals.shape)
+    row, column = np.indices(residuals.shape)
+    return steps[(row > row_cut).astype(int), (column > column_cut).astype(int), row_cut, column_cut]
