@@ -26,6 +26,7 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -62,7 +63,13 @@ class PageTree(HTMLParser):
         self._open_by_tag: dict[str, list[Element]] = defaultdict(list)
         self._at_boundary = True
         self.feed(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-        self.close()
+        # What the parser has left over is text, unless the page was cut off inside a tag or comment.
+        if not UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, where the standard parser rejects all but a few forms."""
+        return self.parse_bogus_comment(i, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
