@@ -43,8 +43,8 @@ class LineSimilarity:
         its smallest hash. Later passes over a short line rank behind the first, so they only fill gaps.
         """
         bins = self.bands * self.rows_per_band
-        n_shingles = f"greatest(length(line) - {self.shingle_chars - 1}, 1)"
-        passes = lines.withColumn("pass", F.expr(f"explode(sequence(0, int({HITS_PER_BIN * bins} div {n_shingles})))"))
+        last_pass = f"int({HITS_PER_BIN * bins} div greatest({self._rough_size()}, 1))"
+        passes = lines.withColumn("pass", F.expr(f"explode(sequence(0, {last_pass}))"))
         hashed = self._shingles(passes, *keys, "pass").select(*keys, "pass", F.xxhash64("shingle", "pass").alias("h"))
         hits = hashed.selectExpr(
             *keys,
@@ -88,6 +88,12 @@ class LineSimilarity:
         scale = F.lit(100 + self.percent).cast("long")
         return (F.abs(a["size"] - b["size"]) * scale <= allowed) & (differing * scale <= allowed)
 
+    def _rough_size(self) -> str:
+        """SQL for a line's number of shingles. Repeats are discounted only if its end also occurs in its first half."""
+        positions = f"(length(line) - {self.shingle_chars - 1})"
+        distinct = f"size(array_distinct(regexp_extract_all(line, '(?s)(?=(.{{{self.shingle_chars}}}))')))"
+        return f"if(2 * instr(line, right(line, {self.shingle_chars})) <= {positions}, {distinct}, {positions})"
+
     def _shingles(self, lines: DataFrame, *keys: str) -> DataFrame:
         # With two bytes per character, cutting out a shingle doesn't have to walk the line from its start.
         width = 2 * self.shingle_chars
