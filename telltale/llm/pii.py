@@ -62,7 +62,7 @@ class PiiDetector:
         return with_value(docs, "spans", map_texts(F.col("text"), FOUND, self._find))
 
     def mask(self, docs: DataFrame) -> DataFrame:
-        """Replace each span of ``text`` by its kind, as in ``[EMAIL]``. Overlapping spans merge, and null stays null."""
+        """Replace each span of ``text`` by its kind, as in ``[EMAIL]``. Overlaps merge, and null stays null."""
         masked = map_texts(F.col("text"), pa.string(), lambda texts: list(map(_masked, texts, self._find(texts))))
         return docs.withColumn("text", F.when(F.isnotnull("text"), masked))
 
