@@ -5,10 +5,13 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from telltale.jobs.cleaning import clean_dump_files, read_kept_words
-from telltale.jobs.requests import run_requests
+from telltale.jobs.reports import Report
+from telltale.jobs.requests import GREEDY, run_requests
+from telltale.mining.two_phase import SHORTLIST_RATIO
+from telltale.operators.dataset import Dataset
 from telltale.plans.pinned import local_table
 from telltale.session import submitted_session
 from telltale.sources.dumps import ROOT_TAG
@@ -23,10 +26,30 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("telltale").setLevel(logging.INFO)
-    return options.run(submitted_session(), options)
+    try:
+        options.command(submitted_session(), options)
+    except ValueError as error:
+        print(f"rejected: {error}", file=sys.stderr)
+        return REJECTED
+    return 0
+
+
+def run(spark: SparkSession, *arguments: object) -> None:
+    """Run one command in a given session. A rejected one raises ``ValueError``."""
+    options = _parser().parse_args(map(str, arguments))
+    options.command(spark, options)
 
 
-def _mine(spark: SparkSession, options: argparse.Namespace) -> int:
+def _mine(spark: SparkSession, options: argparse.Namespace) -> None:
+    def mine_and_report(dataset: Dataset, algorithm_no: int, sizes: list[int]) -> DataFrame:
+        (k,), ratio = sizes, None if options.full_recount else options.ratio
+        report = Report.of_greedy(dataset, k) if algorithm_no == GREEDY else Report.of_two_phase(dataset, k, ratio)
+        print(*report.lines(), sep="\n")
+        if options.output:
+            report.write(spark, options.output)
+        final = report.stages[-1]
+        return local_table(spark, [(k, final.members, final.entropy)], "k long, members array<string>, entropy double")
+
     request = (options.request_id, options.algorithm, options.data, options.features, options.k)
     outcome = run_requests(
         local_table(spark, [request], SCHEMAS["mining_requests"]),
@@ -35,42 +58,47 @@ def _mine(spark: SparkSession, options: argparse.Namespace) -> int:
         options.log,
         options.split_by,
         options.block_bytes,
+        mine_and_report,
     ).first()
     if outcome.reason:
-        print(f"rejected: {outcome.reason}", file=sys.stderr)
-        return REJECTED
-    print(f"{outcome.entropy:.9f}\t{outcome.itemset}")
-    return 0
+        raise ValueError(outcome.reason)
 
 
-def _clean(spark: SparkSession, options: argparse.Namespace) -> int:
+def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     kept = read_kept_words(spark, options.dictionary, options.stopwords)
-    clean_dump_files(spark, options.dumps, kept, options.output, options.min_items, options.root_tag)
+    clean_dump_files(
+        spark, options.dumps, kept, options.output, options.min_items, options.root_tag, options.append, options.label
+    )
     print(f"{options.output}/transactions\n{options.output}/features")
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="telltale", description="Find the features that best tell baskets apart.")
     commands = parser.add_subparsers(required=True)
 
-    mine = commands.add_parser("mine", help="search transaction files; prints the entropy and the itemset")
+    mine = commands.add_parser("mine", help="search transaction files; prints the counts and what each stage found")
     mine.add_argument("algorithm", help="1 for greedy search, 2 for two-phase search")
     mine.add_argument("data", help="a transaction file, or a folder of them")
     mine.add_argument("features", help="the feature list, one item per line")
     mine.add_argument("k", help="the size of the itemset")
+    mine.add_argument("--output", help="a folder for the printed report, as a text file")
+    recount = mine.add_mutually_exclusive_group()
+    recount.add_argument("--ratio", type=int, default=SHORTLIST_RATIO, help="recount this many times k candidates")
+    recount.add_argument("--full-recount", action="store_true", help="recount every candidate of the splits")
     mine.add_argument("--log", help="a table to which the outcome is appended")
     mine.add_argument("--request-id", type=int, help="the outcome's id in the log")
     mine.add_argument("--split-by", choices=["block", "file", "folder"], default="block", help="what makes a split")
     mine.add_argument("--block-bytes", type=int, default=BLOCK_BYTES, help="the size of a block")
-    mine.set_defaults(run=_mine)
+    mine.set_defaults(command=_mine)
 
     clean = commands.add_parser("clean", help="clean XML dump files; prints the two paths to mine")
     clean.add_argument("dumps", nargs="+", help="dump files or folders, taken in order of their names")
     clean.add_argument("--dictionary", required=True, help="the words to keep, one per line")
     clean.add_argument("--stopwords", required=True, help="the words to drop even so, one per line")
     clean.add_argument("--output", required=True, help="the folder for the transactions and the feature list")
+    clean.add_argument("--append", action="store_true", help="add to the corpus there, keeping all its lines in place")
+    clean.add_argument("--label", default="", help="a name for an appending run, so that repeating it adds nothing")
     clean.add_argument("--min-items", type=int, default=1, help="the fewest distinct words that a text must keep")
     clean.add_argument("--root-tag", default=ROOT_TAG, help="the name of the dump's root element")
-    clean.set_defaults(run=_clean)
+    clean.set_defaults(command=_clean)
     return parser

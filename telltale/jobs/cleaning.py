@@ -44,14 +44,30 @@ def clean_dump_pages(pages: DataFrame, kept: Pinned, output: str, min_items: int
 
 
 def clean_dump_files(
-    spark: SparkSession, paths: Sequence[str], kept: Pinned, output: str, min_items: int = 1, root_tag: str = ROOT_TAG
+    spark: SparkSession,
+    paths: Sequence[str],
+    kept: Pinned,
+    output: str,
+    min_items: int = 1,
+    root_tag: str = ROOT_TAG,
+    append: bool = False,
+    label: str = "",
 ) -> None:
-    """Clean XML shard files, in order of their names, into ``transactions`` and ``features`` below ``output``."""
+    """Clean XML shard files, in order of their names, into ``transactions`` and ``features`` below ``output``.
+
+    With ``append``, the lines already there stay as they are, whoever wrote them, and only unlisted words
+    are added to the features. A run that is repeated under the same ``label`` appends nothing twice.
+    """
     files = dump_file_names(spark, paths).withColumn("name", natural_order("file"))
     shards = number_rows(files, ["name", "file"], "shard").joinable.drop("name")
     texts = read_wiki_xml(spark, paths, root_tag).drop("shard").join(shards, "file")
     with cached(clean_texts(texts.select(*DUMP_ORDER, "text"), kept, min_items)) as baskets:
-        _write_miner_input(baskets, output)
+        if append:
+            # The features go first, so that no stored transaction ever holds an unlisted word.
+            extend_word_list(baskets, DUMP_ORDER, f"{output}/features")
+            write_transactions(baskets, f"{output}/transactions", DUMP_ORDER, append=True, label=label)
+        else:
+            _write_miner_input(baskets, output)
 
 
 def clean_corpus(docs: DataFrame, kept: Pinned, order: Sequence[str], output: str, min_items: int = 1) -> DataFrame:

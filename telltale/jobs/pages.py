@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from telltale.operators.cleaning import distinct_items, keep_dictionary_words, tokenize
 from telltale.plans.pinned import Pinned, pin
+from telltale.sources.deliveries import Label
 from telltale.sources.stored import MergedTable
 
 
@@ -29,10 +30,12 @@ class PageTable:
         self._table = MergedTable(kept.table.sparkSession, path, ["page_id"], [F.max("version").alias("version")])
 
     def newest(self, versions: DataFrame) -> DataFrame:
-        """Each page's newest ``version`` in a delivery. Only these texts are cleaned."""
-        winners = versions.groupBy("page_id").agg(F.expr("max(struct(at, is_edit, version_id, text)) AS version"))
-        cleaned = distinct_items(keep_dictionary_words(tokenize(winners.select("page_id", "version.*")), self._kept))
-        return cleaned.selectExpr("page_id", "struct(at, is_edit, version_id, items) AS version")
+        """Each page's newest ``version`` in a delivery. It is chosen without the texts, and only its own is cleaned."""
+        aged = versions.selectExpr("page_id", "struct(at, is_edit, version_id) AS age", "text")
+        winners = pin(aged.groupBy("page_id").agg(F.max("age").alias("age")))
+        texts = aged.join(winners.joinable, ["page_id", "age"], "left_semi")
+        cleaned = distinct_items(keep_dictionary_words(tokenize(texts), self._kept))
+        return cleaned.selectExpr("page_id", "struct(age.*, items) AS version").distinct()
 
     def changes(self, newest: DataFrame) -> DataFrame:
         """The ``old_items`` (null for a new page) and ``new_items`` of the pages that a merge would change."""
@@ -44,7 +47,7 @@ class PageTable:
             .selectExpr("page_id", "stored.items AS old_items", "version.items AS new_items")
         )
 
-    def merge(self, newest: DataFrame, delivery: str) -> None:
+    def merge(self, newest: DataFrame, delivery: Label) -> None:
         """Insert, update and delete pages. Older versions and repeated deliveries change nothing."""
         self._table.merge(newest, delivery)
 

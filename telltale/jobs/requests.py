@@ -1,6 +1,6 @@
 """Running mining requests as users typed them: an algorithm, a data file, a feature file and a size."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -18,6 +18,14 @@ from telltale.sources.transactions import BLOCK_BYTES
 
 GREEDY, TWO_PHASE = 1, 2
 RESULT = "algorithm_no int, size bigint, itemset string, entropy double"
+Miner = Callable[[Dataset, int, list[int]], DataFrame]
+
+
+def best_sets(dataset: Dataset, algorithm_no: int, sizes: list[int]) -> DataFrame:
+    """The ``members`` and ``entropy`` that an algorithm finds for each size ``k``, from one shared search."""
+    if algorithm_no == GREEDY:
+        return mine_greedy(dataset, max(sizes)).withColumnRenamed("step", "k")
+    return best_itemset(mine_two_phase(Proposals.search(dataset, sizes, "split")))
 
 
 def run_requests(
@@ -27,6 +35,7 @@ def run_requests(
     log_path: str | None = None,
     split_by: str = "block",
     block_bytes: int = BLOCK_BYTES,
+    miner: Miner = best_sets,
 ) -> DataFrame:
     """Add each request's ``status``, ``itemset``, ``entropy`` and ``reason``, and append the rows to the log.
 
@@ -52,12 +61,13 @@ def run_requests(
     for data_file, feature_file in accepted.select("data_file", "feature_file").distinct().collect():
         asked = accepted.where((F.col("data_file") == data_file) & (F.col("feature_file") == feature_file))
         paths = data_files[data_file], feature_files[feature_file]
+        needs_splits = not asked.where(F.col("algorithm_no") == TWO_PHASE).isEmpty()
         try:
-            with open_files(spark, *paths, split_by, block_bytes) as dataset:
+            with open_files(spark, *paths, split_by if needs_splits else None, block_bytes) as dataset:
                 n_features = dataset.vocabulary.size
                 too_large = F.when(F.col("size") >= n_features, f"k must be below the feature count, {n_features}")
                 asked = asked.withColumn("reason", too_large)
-                results = _mine(dataset, asked.where("reason IS NULL"))
+                results = _mine(dataset, asked.where("reason IS NULL"), miner)
         except (ValueError, AnalysisException) as error:
             asked, results = asked.withColumn("reason", F.lit(str(error))), no_results
         recorded.append(record(asked, results))
@@ -80,12 +90,9 @@ def _checked(requests: DataFrame, data_files: Mapping[str, str], feature_files:
     return parsed.withColumn("reason", first_broken)
 
 
-def _mine(dataset: Dataset, asked: DataFrame) -> DataFrame:
+def _mine(dataset: Dataset, asked: DataFrame, miner: Miner) -> DataFrame:
     results = local_table(dataset.spark, [], RESULT)
     for algorithm_no, sizes in asked.groupBy("algorithm_no").agg(F.collect_set("size")).collect():
-        if algorithm_no == GREEDY:
-            found = mine_greedy(dataset, max(sizes)).withColumnRenamed("step", "k")
-        else:
-            found = best_itemset(mine_two_phase(Proposals.search(dataset, sizes, "split")))
+        found = miner(dataset, algorithm_no, sizes)
         results = results.union(found.select(F.lit(algorithm_no), "k", shown("members"), "entropy"))
     return results

@@ -1,15 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any store that Spark can reach."""
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    name: str
-    is_folder: bool
-
-
 class FileStore:
     """The Hadoop file system that holds a path, opened with the session's settings."""
 
@@ -17,12 +10,29 @@ class FileStore:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What lies directly in a folder. A missing folder or a plain file has no entries."""
+    def names_in(self, folder: str) -> list[str]:
+        """What lies directly in a folder. A missing folder or a plain file holds nothing."""
         if not self._files.isDirectory(self._path(folder)):
             return []
-        found = self._files.listStatus(self._path(folder))
-        return [Entry(status.getPath().getName(), status.isDirectory()) for status in found]
+        return [status.getPath().getName() for status in self._files.listStatus(self._path(folder))]
 
     def delete(self, path: str) -> None:
         self._files.delete(self._path(path), True)
+
+    def is_file(self, path: str) -> bool:
+        return self._files.isFile(self._path(path))
+
+    def bytes_in(self, path: str) -> int:
+        return self._files.getContentSummary(self._path(path)).getLength()
+
+    def create_empty(self, path: str) -> None:
+        """Make a new empty file, and fail if there is one."""
+        self._files.create(self._path(path), False).close()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file, unless an earlier attempt has done so."""
+        old, new = self._path(source), self._path(target)
+        if not self._files.exists(new):
+            self._files.mkdirs(new.getParent())
+            if not self._files.rename(old, new) and not self._files.exists(new):
+                raise OSError(f"{source} could not be moved to {target}")

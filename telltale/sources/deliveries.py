@@ -1,8 +1,12 @@
 """Output folders that change by whole deliveries, so that a stopped or repeated write does no harm.
 
 Spark writes each delivery to a new numbered subfolder. It counts only once an empty marker of the
-same name is in ``_log``. A delivery either appends to what came before or replaces it, and readers
-keep seeing the old content until the marker is there. A folder has one writer at a time.
+same name is in ``_log``. A delivery appends to what came before, replaces all of it, or takes the
+place of the last few, and readers keep seeing the old content until the marker is there. A folder
+has one writer at a time.
+
+Outdated deliveries are removed only by the process that wrote them. What an earlier run left stays
+on disk, unread, for the owner's retention rules.
 """
 
 import re
@@ -12,26 +16,35 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-LABEL = re.compile(r"[A-Za-z0-9_-]*")
+from telltale.plans.files import FileStore
+
+# A name, or the number of a stream's batch. Batches ascend, so the latest vouches for all before it.
+Label = str | int
+LABEL_NAME = re.compile(r"[A-Za-z0-9_-]*")
+
+_written_in_this_run: set[str] = set()
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Delivery:
-    """One finished write. Its label, if any, lets a repeated write be recognized."""
+    """One finished write, which supersedes the deliveries numbered ``since`` and up, if there are any."""
 
     number: int
-    replaces: bool
-    label: str
+    since: int
+    label: Label
     attempt: str
 
     @classmethod
     def parse(cls, name: str) -> "Delivery":
         number, mode, label, attempt = name.split(".")
-        return cls(int(number), mode == "replace", label, attempt)
+        since = {"append": number, "replace": 0}.get(mode, mode.removeprefix("from"))
+        return cls(int(number), int(since), int(label[1:]) if label.startswith("@") else label, attempt)
 
     @property
     def name(self) -> str:
-        return f"{self.number:06d}.{'replace' if self.replaces else 'append'}.{self.label}.{self.attempt}"
+        mode = {0: "replace", self.number: "append"}.get(self.since, f"from{self.since}")
+        label = f"@{self.label}" if isinstance(self.label, int) else self.label
+        return f"{self.number:06d}.{mode}.{label}.{self.attempt}"
 
 
 class DeliveryFolder:
@@ -40,46 +53,60 @@ class DeliveryFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._log_path = self._hadoop_path(f"{self.path}/_log")
-        self._files = self._log_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        has_log = self._files.isDirectory(self._log_path.getParent()) and self._files.exists(self._log_path)
-        markers = self._files.listStatus(self._log_path) if has_log else []
-        self._log = sorted(Delivery.parse(marker.getPath().getName()) for marker in markers)
-        self._written_here: list[Delivery] = []
+        self._files = FileStore(spark, self.path)
+        markers = [] if self._files.is_file(self.path) else self._files.names_in(f"{self.path}/_log")
+        self._log = sorted(map(Delivery.parse, markers), key=lambda one: one.number)
 
     @property
     def current(self) -> list[Delivery]:
-        """The deliveries that make up the content: the last replacement and all after it."""
-        start = max((i for i, delivery in enumerate(self._log) if delivery.replaces), default=0)
-        return self._log[start:]
-
-    def has(self, label: str) -> bool:
+        """The deliveries that make up the content, oldest first."""
+        live: list[Delivery] = []
+        for delivery in reversed(self._log):
+            if not live or delivery.number < live[-1].since:
+                live.append(delivery)
+        return live[::-1]
+
+    def has(self, label: Label) -> bool:
         """Whether a delivery with this label was ever finished."""
+        if isinstance(label, int):
+            return any(isinstance(delivery.label, int) and delivery.label >= label for delivery in self._log)
         return bool(label) and any(delivery.label == label for delivery in self._log)
 
     def folder_of(self, delivery: Delivery) -> str:
         return f"{self.path}/{delivery.name}"
 
     def bytes_of(self, delivery: Delivery) -> int:
-        return self._files.getContentSummary(self._hadoop_path(self.folder_of(delivery))).getLength()
+        return self._files.bytes_in(self.folder_of(delivery))
+
+    def deliver(self, write: Callable[[str], None], since: int | None = None, label: Label = "") -> None:
+        """Call ``write`` with a new folder and make it count, unless the label was delivered before.
 
-    def deliver(self, write: Callable[[str], None], replace: bool, label: str = "") -> None:
-        """Call ``write`` with a new folder and make it count, unless the label was delivered before."""
-        if not LABEL.fullmatch(label):
+        It supersedes the deliveries numbered ``since`` and up: all of them for 0, and none for None.
+        """
+        if isinstance(label, str) and not LABEL_NAME.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         if self.has(label):
             return
         previous = self.current
-        delivery = Delivery(self._log[-1].number + 1 if self._log else 0, replace, label, uuid.uuid4().hex[:8])
+        number = self._log[-1].number + 1 if self._log else 0
+        delivery = Delivery(number, number if since is None else since, label, uuid.uuid4().hex[:8])
         write(self.folder_of(delivery))
-        self._files.create(self._hadoop_path(self._log_path, delivery.name), False).close()
+        self._files.create_empty(self._marker_of(delivery))
         self._log.append(delivery)
-        self._discard_own_except(previous)
-        self._written_here.append(delivery)
-
-    def _discard_own_except(self, needed: list[Delivery]) -> None:
-        # Only folders that this object wrote go, and the content just replaced stays for running readers.
-        for delivery in set(self._written_here).difference(needed):
-            self._files.delete(self._hadoop_path(self.folder_of(delivery)), True)
-            self._written_here.remove(delivery)
+        _written_in_this_run.add(self.folder_of(delivery))
+        # The content just replaced stays for running readers.
+        self._discard_own_except({*previous, delivery})
+
+    def _marker_of(self, delivery: Delivery) -> str:
+        return f"{self.path}/_log/{delivery.name}"
+
+    def _discard_own_except(self, needed: set[Delivery]) -> None:
+        for delivery in [one for one in self._log if one not in needed and self.folder_of(one) in _written_in_this_run]:
+            self._files.delete(self.folder_of(delivery))
+            _written_in_this_run.remove(self.folder_of(delivery))
+            if self._marker_is_spent(delivery):
+                self._files.delete(self._marker_of(delivery))
+                self._log.remove(delivery)
+
+    def _marker_is_spent(self, outdated: Delivery) -> bool:
+        return self.has(outdated.label + 1) if isinstance(outdated.label, int) else not outdated.label

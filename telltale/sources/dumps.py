@@ -1,17 +1,23 @@
 """Wiki XML dumps, as a table of page elements or as shard files."""
 
+import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telltale.plans.pinned import pin
+from telltale.plans.scratch import written
+
 PAGE_FIELDS = "id string, revision array<struct<text string>>"
 # A page is parsed inside a wrapper element, so that anything before or after it shows up as well.
 WRAPPER_FIELDS = (
     f"page array<struct<{PAGE_FIELDS}>>, _VALUE array<string>, xs_any array<string>, _corrupt_record string"
 )
 ROOT_TAG = "mediawiki"
+PAGE_END = "</page>"
+PAGE_COLUMNS = ["file", "page_no", "page_id", "texts"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -46,35 +52,78 @@ def faulty_pages(parsed: DataFrame) -> DataFrame:
 def read_wiki_xml(spark: SparkSession, paths: str | Sequence[str], root_tag: str = ROOT_TAG) -> DataFrame:
     """One row per revision with text: ``file``, ``page_id``, ``revision_pos`` and the trimmed ``text``.
 
-    ``page_no`` ascends within a file, and folders named like ``shard=3`` become columns. An
-    ill-formed file fails the job.
+    Subfolders are read too, and one named like ``shard=3`` gives the ``shard``. ``page_no`` ascends
+    within a file. An ill-formed or cut-off file fails the job.
+
+    Files are cut at their pages' end tags, so that many tasks parse a large one, and are read once. Only
+    a file in which that goes wrong, say because an end tag stands in a comment, is parsed again as a whole.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    _require_closed(spark, paths, root_tag)
-    pages = spark.read.format("xml").schema(PAGE_FIELDS).options(rowTag="page", mode="FAILFAST").load(paths)
-    folder_columns = [name for name in pages.columns if name not in ("id", "revision")]
-    placed = pages.select(
-        *folder_columns,
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("page_no"),
-        F.col("id").cast("bigint").alias("page_id"),
-        F.col("revision.text").alias("texts"),
+    pieces = written(_parsed_pieces(spark, paths, root_tag))
+    ranges = pin(
+        pieces.groupBy("file", "range_start").agg(
+            F.min("scan_row").alias("first_row"),
+            F.expr("max_by(closes_root, scan_row) AS closes_root"),
+            F.expr("every(is_regular) AS is_regular"),
+        )
+    )
+    files = ranges.table.groupBy("file").agg(
+        F.expr("max_by(closes_root, range_start) AS is_whole"), F.expr("every(is_regular) AS is_regular")
     )
-    return placed.select("*", F.posexplode("texts").alias("revision_pos", "text")).drop("texts").where("text != ''")
+    odd_files = files.where("NOT (is_whole AND is_regular)").collect()
+    for odd in odd_files:
+        if not odd.is_whole:
+            raise ValueError(f"{odd.file} doesn't end with </{root_tag}>")
+    placed = pieces.join(ranges.joinable.select("file", "range_start", "first_row"), ["file", "range_start"])
+    pages = placed.withColumn("page_no", F.expr("range_start + (scan_row - first_row)")).select(PAGE_COLUMNS)
+    if names := [odd.file for odd in odd_files]:
+        pages = pages.where(~F.col("file").isin(names)).union(_pages_of_whole_files(spark, paths, names))
+    return pages.select(
+        F.expr("try_cast(regexp_extract(file, '.*/shard=(-?[0-9]+)/') AS int) AS shard"),
+        *PAGE_COLUMNS[:-1],
+        F.posexplode("texts").alias("revision_pos", "text"),
+    ).where("text != ''")
 
 
 def dump_file_names(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each non-empty ``file`` at the paths, without reading any."""
-    return spark.read.format("binaryFile").load(list(paths)).selectExpr("_metadata.file_path AS file")
+    """Each non-empty ``file`` at the paths or below them, without reading any."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS file")
+
 
+def _parsed_pieces(spark: SparkSession, paths: list[str], root_tag: str) -> DataFrame:
+    """What lies between the end tags of pages. A regular piece holds one page, or the root's end tag alone."""
+    root_end = rf"</{re.escape(root_tag)}\s*>(\s|<!--([^-]++|-[^-])*+-->)*+\z"
+    pieces = spark.read.text(paths, lineSep=PAGE_END, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("range_start"),
+        F.monotonically_increasing_id().alias("scan_row"),
+        F.instr("value", "<page>").alias("opening"),
+        "value",
+    )
+    has_page = F.col("opening") > 0
+    page_xml = F.when(has_page, F.concat(F.substr("value", "opening"), F.lit(PAGE_END)))
+    plain_lead = ~F.left("value", F.col("opening") - 1).rlike(r"<!|<page\b|<\?(?!xml\s)")
+    is_regular = F.when(has_page, F.isnull("fault") & plain_lead).otherwise(F.col("value").rlike(rf"\A\s*{root_end}"))
+    return parse_pages(pieces.withColumn("page_xml", page_xml)).select(
+        "file",
+        "range_start",
+        "scan_row",
+        "page_id",
+        "texts",
+        is_regular.alias("is_regular"),
+        (F.isnotnull("fault") & F.col("value").rlike(root_end)).alias("closes_root"),
+    )
 
-def _require_closed(spark: SparkSession, paths: list[str], root_tag: str) -> None:
-    # Spark's XML source accepts a file that was cut off between two pages.
-    end_tags = spark.read.text(paths, lineSep="</")
-    closed = end_tags.where(F.col("value").startswith(root_tag)).select(F.col("_metadata.file_path").alias("file"))
-    cut_off = dump_file_names(spark, paths).join(closed, "file", "left_anti").first()
-    if cut_off:
-        raise ValueError(f"{cut_off.file} ends before </{root_tag}>")
+
+def _pages_of_whole_files(spark: SparkSession, paths: list[str], files: list[str]) -> DataFrame:
+    reader = spark.read.format("xml").schema(PAGE_FIELDS).options(rowTag="page", mode="FAILFAST")
+    return (
+        reader.load(paths, recursiveFileLookup=True)
+        .where(F.col("_metadata.file_path").isin(files))
+        .selectExpr("_metadata.file_path", "monotonically_increasing_id()", "bigint(id)", "revision.text")
+        .toDF(*PAGE_COLUMNS)
+    )
 
 
 def write_dump_files(pages: DataFrame, path: str) -> None:

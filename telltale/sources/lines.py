@@ -1,83 +1,145 @@
-"""Text files whose line order matters: transactions, word lists and digit matrices."""
+"""Plain text files whose line order matters: transactions, word lists, digit matrices and reports."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telltale.plans.numbering import number_rows
+from telltale.plans.pinned import pin
 from telltale.plans.running import in_session
-from telltale.sources.deliveries import DeliveryFolder
+from telltale.sources.deliveries import Delivery, DeliveryFolder
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+PUBLISHED_PART = re.compile(r".*part-\d+-\d+-(?P<attempt>[0-9a-f]{8})\.txt(\.\w+)?")
+SCAN_RANGE = ["file", "first_byte"]
+# The most blocks, and bytes, that one scanned range of a file may hold when lines are given their blocks.
+RANGE_BLOCKS, RANGE_BYTES = 16, 128 * 2**20
 
 
 class LineFiles(DeliveryFolder):
-    """The UTF-8 lines at a path: a file, a folder of files, or a folder written through this class.
+    """The UTF-8 lines at a path: a file, or all files in a folder and its subfolders.
 
-    Files are ordered by name, with numbers compared by value, and appended deliveries come last.
+    Files are ordered by path, with numbers compared by value. As for any Spark or Hadoop reader, names
+    that begin with ``_`` or ``.`` are hidden. Writing leaves exactly the current lines as visible files in
+    the folder itself, named so that they sort in line order, and any text reader can take them from there.
+    A delivery waits in ``_staging`` until it is complete, and replaced files are kept in ``_replaced``.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        # The last writer may have stopped between finishing a delivery and moving its files into view.
+        self._publish()
+
     def write(
         self, rows: DataFrame, line: Column | str, order: Sequence[str] = (), append: bool = False, label: str = ""
     ) -> "LineFiles":
         """Replace the content by one line per row, or append them, sorted by ``order`` if given.
 
-        A null line is written as a blank one. Writing under the same label again does nothing.
+        A null line is written as a blank one. Writing under the same label again does nothing. Files
+        that weren't written through this class can be appended to, but replacing them is refused.
         """
-        # Lines are built after the sort, which then moves compact rows rather than long strings.
-        lines = (rows.orderBy(*order) if order else rows).select(line).toDF("line")
-        self.deliver(lines.select(_safe_line("line")).write.text, replace=not append, label=label)
+        if self._files.is_file(self.path):
+            raise ValueError(f"{self.path} is a single file, but lines are written to a folder of files")
+        if not append and not self.has(label) and (foreign := self._foreign_names()):
+            raise ValueError(f"{self.path} holds other files, such as {foreign[0]}; remove them or use another folder")
+        self.deliver(as_lines(rows, line, order).write.text, None if append else 0, label)
+        self._publish()
         return self
 
     def read(self) -> DataFrame:
         """Each ``line`` with its ``folder`` and ``file``, in no order."""
-        return self.spark.read.text(self._paths()).selectExpr(
+        return self.spark.read.text(self.path, recursiveFileLookup=True).selectExpr(
             "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name) - 1) AS folder",
             "_metadata.file_path AS file",
             "value AS line",
         )
 
-    def read_blocks(self, block_bytes: int | None = None) -> DataFrame:
-        """Each ``line`` with its ``file``, its ``block_start`` and a ``scan_row`` that ascends in the block.
+    def read_numbered(self) -> DataFrame:
+        """``line_no``, from 0 across all files, and ``line``. Only the scanned ranges' line counts are shuffled."""
+        placed = _with_totals_before(self._scan(), F.lit(1))
+        return placed.selectExpr("before + (scan_row - first_row) AS line_no", "line")
+
+    def read_in_blocks(self, block_bytes: int) -> DataFrame:
+        """Each ``line`` and its ``block``: its byte offset in all files together, divided by ``block_bytes``.
+
+        Every line end counts as one byte, so blocks depend on the lines alone, and not on how files,
+        tasks or settings divide them. Only line lengths are shuffled, to find where blocks begin.
+        """
+        if block_bytes < 1:
+            raise ValueError(f"a block needs at least one byte, not {block_bytes}")
+        lines = self._scan(min(RANGE_BLOCKS * block_bytes, RANGE_BYTES))
+        lengths = lines.selectExpr(*SCAN_RANGE, "scan_row", "octet_length(line) + 1L AS n_bytes")
+        so_far = F.sum("n_bytes").over(Window.partitionBy(*SCAN_RANGE).orderBy("scan_row"))
+        openings = (
+            _with_totals_before(lengths, F.col("n_bytes"))
+            .withColumn("offset", F.col("before") + so_far - F.col("n_bytes"))
+            .groupBy(*SCAN_RANGE, F.expr(f"offset div {block_bytes} AS block"))
+            .agg(F.min("scan_row").alias("opening_row"))
+            .groupBy(*SCAN_RANGE)
+            .agg(F.expr("collect_list(struct(opening_row, block)) AS openings"))
+        )
+        return lines.join(pin(openings).joinable, SCAN_RANGE).selectExpr(
+            "array_max(filter(openings, one -> one.opening_row <= scan_row).block) AS block", "line"
+        )
+
+    def folder_of(self, delivery: Delivery) -> str:
+        return f"{self.path}/_staging/{delivery.name}"
+
+    def _scan(self, range_bytes: int | None = None) -> DataFrame:
+        """Each ``line`` with its ``file``, its ``first_byte`` and a ``scan_row`` that ascends in the range.
 
-        Spark sizes file blocks by the cores it has at the moment. The scan gets a session of its
-        own with fixed sizes, so that it divides the files alike whenever it runs.
+        Spark sizes ranges by the cores it has at the moment. The scan gets a session of its own with
+        fixed sizes, so that it divides the files alike whenever it runs.
         """
         scan_session = self.spark.newSession()
         for key, value in self.spark.conf.getAll.items():
             if key.startswith(("fs.", "spark.sql.files.")):
                 scan_session.conf.set(key, value)
-        cores = self.spark.sparkContext.defaultParallelism
-        scan_session.conf.set("spark.sql.files.minPartitionNum", 1 if block_bytes else cores)
-        if block_bytes:
-            scan_session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
-        scan = scan_session.read.text(self._paths()).selectExpr(
+        scan_session.conf.set("spark.sql.files.minPartitionNum", self.spark.sparkContext.defaultParallelism)
+        if range_bytes:
+            scan_session.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
+        scan = scan_session.read.text(self.path, recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS file",
-            "_metadata.file_block_start AS block_start",
+            "_metadata.file_block_start AS first_byte",
             "monotonically_increasing_id() AS scan_row",
             "value AS line",
         )
         return in_session(self.spark, scan)
 
-    def read_numbered(self) -> DataFrame:
-        """``line_no``, from 0 across all files, and ``line``. Only the blocks' line counts are shuffled."""
-        lines = self.read_blocks()
-        blocks = (
-            lines.groupBy("file", "block_start")
-            .agg(F.count("*").alias("n_lines"), F.min("scan_row").alias("first_row"))
-            .withColumns({"depth": F.regexp_count("file", F.lit("/")), "name": natural_order("file")})
-        )
-        # By depth, the files in the folder itself come before the deliveries appended below it.
-        offsets = number_rows(blocks, ["depth", "name", "file", "block_start"], "lines_before", span="n_lines")
-        return lines.join(offsets.joinable, ["file", "block_start"]).selectExpr(
-            "lines_before + (scan_row - first_row) AS line_no", "line"
-        )
-
-    def _paths(self) -> list[str]:
-        deliveries = self.current
-        own_files = [] if deliveries and deliveries[0].replaces else [self.path]
-        return own_files + [self.folder_of(delivery) for delivery in deliveries]
+    def _writers(self) -> dict[str, Delivery | None]:
+        """Each visible entry of the folder, with the delivery that published it if there is one."""
+        by_attempt = {delivery.attempt: delivery for delivery in self._log}
+        names = [name for name in self._files.names_in(self.path) if not name.startswith(("_", "."))]
+        return {name: (part := PUBLISHED_PART.fullmatch(name)) and by_attempt.get(part["attempt"]) for name in names}
+
+    def _foreign_names(self) -> list[str]:
+        return sorted((name for name, writer in self._writers().items() if not writer), key=_natural_key)
+
+    def _publish(self) -> None:
+        """Move the last delivery's files into view, after those that it replaces. Repeating this is harmless."""
+        if not self._log:
+            return
+        delivery = self._log[-1]
+        parts = [name for name in self._files.names_in(self.folder_of(delivery)) if name.startswith("part-")]
+        if not parts:
+            return
+        for name, writer in self._writers().items():
+            if writer and delivery.since <= writer.number < delivery.number:
+                self._files.move(f"{self.path}/{name}", f"{self.path}/_replaced/{name}")
+        after_foreign = "".join(f"{name}_" for name in self._foreign_names()[-1:])
+        for name in parts:
+            # Spark's names hold the task's number and then the number of the file within the task.
+            task, file, extension = re.fullmatch(r"part-(\d+)-.*c(\d+)(\..*)", name).groups()
+            published = f"part-{delivery.number:06d}-{int(task):07d}{int(file):04d}-{delivery.attempt}{extension}"
+            self._files.move(f"{self.folder_of(delivery)}/{name}", f"{self.path}/{after_foreign}{published}")
+
+
+def as_lines(rows: DataFrame, line: Column | str, order: Sequence[str] = ()) -> DataFrame:
+    """One column of lines for Spark's text writer, sorted by ``order`` if given. A line break inside one fails."""
+    # Lines are built after the sort, which then moves compact rows rather than long strings.
+    return (rows.orderBy(*order) if order else rows).select(line).toDF("line").select(_safe_line("line"))
 
 
 def natural_order(name: str) -> Column:
@@ -85,6 +147,20 @@ def natural_order(name: str) -> Column:
     return F.regexp_replace(F.regexp_replace(name, r"(\d+)", "0" * 20 + "$1"), r"0*(\d{20,})", "$1")
 
 
+def _natural_key(name: str) -> str:
+    return re.sub(r"[0-9]+", lambda number: number[0].zfill(20), name)
+
+
+def _with_totals_before(lines: DataFrame, measure: Column) -> DataFrame:
+    """Add each scanned range's ``first_row``, and the sum of a measure over the lines ``before`` the range."""
+    ranges = (
+        lines.groupBy(*SCAN_RANGE)
+        .agg(F.sum(measure).alias("total"), F.min("scan_row").alias("first_row"))
+        .withColumn("name", natural_order("file"))
+    )
+    return lines.join(number_rows(ranges, ["name", *SCAN_RANGE], "before", span="total").joinable, SCAN_RANGE)
+
+
 def _safe_line(name: str) -> Column:
     line = F.col(name)
     # Readers drop a byte order mark that opens a file, so one that belongs to the data is doubled.

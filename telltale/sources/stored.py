@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from telltale.plans.pinned import Pinned
-from telltale.sources.deliveries import DeliveryFolder
+from telltale.sources.deliveries import Delivery, DeliveryFolder, Label
 
 ALWAYS_REWRITE_BYTES = 64 * 2**20
 MAX_WAITING_DELIVERIES = 64
+# This many small deliveries are folded into one, until they reach a size that is worth a folder of its own.
+FOLD_DELIVERIES = 8
+SMALL_BYTES, SETTLED_BYTES = 2**20, 2**30
 
 
 class StoredTable(DeliveryFolder):
@@ -31,12 +34,37 @@ class StoredTable(DeliveryFolder):
         self._schema = table.schema
         return table
 
-    def write(self, rows: DataFrame, append: bool = False, label: str = "") -> "StoredTable":
+    def write(self, rows: DataFrame, append: bool = False, label: Label = "") -> "StoredTable":
         """Replace the table by ``rows``, or append them."""
         self._schema = rows.schema
-        self.deliver(rows.write.parquet, replace=not append, label=label)
+        self.deliver(rows.write.parquet, None if append else 0, label)
         return self
 
+    def append(self, rows: DataFrame, label: Label, order: Sequence[str] = ()) -> "StoredTable":
+        """Append one of very many deliveries, such as a stream's batches, keeping the number of folders low.
+
+        Now and then the latest deliveries are rewritten together with the new rows, in ranges of ``order``
+        if given. A large delivery joins in only once as much has come after it, so the number of
+        times that a row is rewritten grows with the logarithm of the table's size.
+        """
+        folded = self._foldable()
+        if len(folded) < FOLD_DELIVERIES:
+            return self.write(rows, append=True, label=label)
+        rows = self.spark.read.schema(rows.schema).parquet(*map(self.folder_of, folded)).union(rows)
+        self.deliver((rows.orderBy(*order) if order else rows.hint("rebalance")).write.parquet, folded[-1].since, label)
+        return self
+
+    def _foldable(self) -> list[Delivery]:
+        """The latest deliveries, newest first, as far back as none outweighs those after it."""
+        folded, total = [], 0
+        for delivery in reversed(self.current):
+            size = self.bytes_of(delivery)
+            if size > SETTLED_BYTES or len(folded) > 1 and size > max(total, SMALL_BYTES):
+                break
+            folded.append(delivery)
+            total += size
+        return folded
+
 
 class MergedTable:
     """A stored table with one row per key, into which deliveries are merged.
@@ -63,7 +91,7 @@ class MergedTable:
             rows = rows.join(only.joinable, only.table.columns, "left_semi")
         return rows if len(self._table.current) == 1 else self._combined(rows)
 
-    def merge(self, rows: DataFrame, label: str) -> "MergedTable":
+    def merge(self, rows: DataFrame, label: Label) -> "MergedTable":
         """Update known keys and insert new ones, unless this label was merged before."""
         if self._table.has(label):
             return self

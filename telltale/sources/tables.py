@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from telltale.plans.shapes import spread
 
 WORD_LIST = "line_no bigint, entry string"
+TRANSACTIONS = "txn_id bigint, split_id bigint, made_at timestamp, line string"
 SCHEMAS = {
-    "basket_lines": "txn_id bigint, split_id bigint, made_at timestamp, line string",
+    "basket_lines": TRANSACTIONS,
+    "basket_feed": TRANSACTIONS,
     "basket_labels": "txn_id bigint, topic string",
     "dump_pages": "page_no bigint, shard int, page_xml string",
     "articles": "doc_id bigint, shard int, page_id bigint, revised_at timestamp, text string",

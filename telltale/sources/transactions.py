@@ -31,10 +31,10 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_splits(spark: SparkSession, path: str, by: str = "block", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Each line's ``items`` and its ``split``: the ``"folder"``, ``"file"`` or file ``"block"`` that it is in."""
+    """Each line's ``items`` and its ``split``: the ``"folder"``, ``"file"`` or ``"block"`` of bytes that it is in."""
     files = LineFiles(spark, path)
     if by == "block":
-        lines = files.read_blocks(block_bytes).selectExpr("concat(file, '@', block_start) AS split", "line")
+        lines = files.read_in_blocks(block_bytes).withColumnRenamed("block", "split")
     elif by in ("file", "folder"):
         lines = files.read().select(F.col(by).alias("split"), "line")
     else:

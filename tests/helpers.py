@@ -2,8 +2,8 @@
 
 import math
 import random
-from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import Path
 from unittest import mock
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from telltale.operators.cleaning import word_set
 from telltale.operators.dataset import Dataset
 from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.pinned import local_table
+from telltale.plans.scratch import session_settings
 from telltale.sources.deliveries import DeliveryFolder
 
 
@@ -77,33 +78,27 @@ def dataset_of(spark, baskets, features, splits=None):
     return Dataset.from_items(basket_table(spark, baskets, splits), vocabulary, "txn_id", "split", "items")
 
 
-@contextmanager
 def settings(spark, values):
     """Change session settings, given by key or as a limit, for the length of a block."""
-    values = {getattr(key, "key", key): value for key, value in values.items()}
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return session_settings(spark, {getattr(key, "key", key): value for key, value in values.items()})
+
+
+def plain_lines(folder):
+    """The lines that a reader without Spark finds in a folder's visible files, taken in order of their names."""
+    files = sorted(path for path in Path(folder).iterdir() if not path.name.startswith(("_", ".")))
+    return [line for path in files for line in path.read_text().splitlines()]
 
 
 def stop_before(name):
     """Make every write to a folder of this name stop after its files are written, but before they count."""
     deliver = DeliveryFolder.deliver
 
-    def deliver_or_stop(folder, write, replace, label=""):
+    def deliver_or_stop(folder, write, since=None, label=""):
         def write_then_stop(path):
             write(path)
             raise Stop
 
-        deliver(folder, write_then_stop if folder.path.endswith(f"/{name}") else write, replace, label)
+        deliver(folder, write_then_stop if folder.path.endswith(f"/{name}") else write, since, label)
 
     return mock.patch.object(DeliveryFolder, "deliver", deliver_or_stop)
 

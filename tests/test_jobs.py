@@ -15,7 +15,18 @@ from telltale.sources.feature_tables import load_features
 from telltale.sources.lines import LineFiles
 from telltale.sources.stored import load
 from telltale.sources.tables import SCHEMAS
-from tests.helpers import Stop, assert_same_rows, basket_table, dataset_of, kept_set, page, set_table, stop_before, utc
+from tests.helpers import (
+    Stop,
+    assert_same_rows,
+    basket_table,
+    dataset_of,
+    kept_set,
+    page,
+    plain_lines,
+    set_table,
+    stop_before,
+    utc,
+)
 from tests.model import Baskets
 
 # A dump made up for the tests; page 3 is cut off on purpose.
@@ -36,6 +47,7 @@ EXAMPLE = ["SPEF", "DE", "PEF", "SPF", "PDEF"]
 def assert_cleaned(spark, output):
     assert_same_rows(LineFiles(spark, f"{output}/transactions").read_numbered(), enumerate(LINES))
     assert_same_rows(LineFiles(spark, f"{output}/features").read_numbered(), enumerate(FEATURES))
+    assert (plain_lines(f"{output}/transactions"), plain_lines(f"{output}/features")) == (LINES, FEATURES)
 
 
 @pytest.fixture
@@ -115,24 +127,46 @@ def test_failing_requests_do_not_stop_the_others(spark, tmp_path):
     assert_same_rows(load(spark, f"{tmp_path}/log").select("request_id", "status", "itemset"), wanted)
 
 
-def test_the_command_line_cleans_and_mines(spark, tmp_path, capsys):
+@pytest.fixture
+def word_lists(tmp_path):
+    """The options of ``clean`` for word lists that are written, with two dump files, to the test's folder."""
     for name, shard in [("dump-9.xml", 1), ("dump-10.xml", 2)]:
         body = "".join(xml for page_no, own, xml in DUMP if own == shard and page_no != 3)
         (tmp_path / name).write_text(f'<mediawiki xmlns="urn:test">{body}</mediawiki>')
     (tmp_path / "dictionary").write_text("\n".join([*FEATURES, "the"]))
     (tmp_path / "stopwords").write_text("the\n")
-    word_lists = ["--dictionary", f"{tmp_path}/dictionary", "--stopwords", f"{tmp_path}/stopwords"]
+    return ["--dictionary", f"{tmp_path}/dictionary", "--stopwords", f"{tmp_path}/stopwords"]
+
+
+def test_the_command_line_cleans_and_mines(spark, tmp_path, word_lists, capsys):
     assert cli.main(["clean", f"{tmp_path}/*.xml", *word_lists, "--output", f"{tmp_path}/out"]) == 0
     assert_cleaned(spark, tmp_path / "out")
 
     files = capsys.readouterr().out.split()
-    assert cli.main(["mine", "1", *files, "2", "--log", f"{tmp_path}/log"]) == 0
-    assert capsys.readouterr().out == "1.039720771\tbritish county\n"
+    assert cli.main(["mine", "1", *files, "2", "--log", f"{tmp_path}/log", "--output", f"{tmp_path}/report"]) == 0
+    report = [
+        "stage\tentropy\tn_candidates\tn_baskets\tn_features\titemset",
+        "step_1\t0.693147181\t\t4\t6\tcounty",
+        "step_2\t1.039720771\t\t4\t6\tbritish county",
+        "final\t1.039720771\t\t4\t6\tbritish county",
+    ]
+    assert capsys.readouterr().out.splitlines() == plain_lines(tmp_path / "report") == report
     assert cli.main(["mine", "2", *files, "6", "--log", f"{tmp_path}/log"]) == cli.REJECTED
     assert "below the feature count" in capsys.readouterr().err
     assert_same_rows(load(spark, f"{tmp_path}/log").select("k", "status"), [("2", "done"), ("6", "rejected")])
 
 
+def test_the_command_line_appends_to_a_plain_corpus_once_per_label(spark, tmp_path, word_lists):
+    for kind, text in {"transactions": "list old\n\n", "features": "old\n\nlist\nold"}.items():
+        (tmp_path / "out" / kind).mkdir(parents=True)
+        (tmp_path / "out" / kind / "zoo.txt").write_text(text)
+    options = [*word_lists, "--append", "--label", "june", "--output", tmp_path / "out"]
+    for _ in range(2):
+        cli.run(spark, "clean", tmp_path / "dump-10.xml", *options)
+    assert plain_lines(tmp_path / "out/transactions") == ["list old", "", "album list"]
+    assert plain_lines(tmp_path / "out/features") == ["old", "", "list", "old", "album"]
+
+
 def test_count_deliveries_merge_once_in_any_order(spark, tmp_path):
     baskets, sets = basket_table(spark, ["a", "a", "b", "a"], [0, 0, 1, 1]), set_table(spark, ["a", "a"])
     by_split = counts.store_split_counts(baskets, sets, "split", f"{tmp_path}/splits")

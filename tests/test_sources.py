@@ -5,13 +5,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from telltale.plans.files import FileStore
 from telltale.plans.pinned import local_table
-from telltale.sources import stored
+from telltale.sources import deliveries, dumps, stored
 from telltale.sources.dumps import parse_pages, read_wiki_xml, write_dump_files
 from telltale.sources.lines import LineFiles
 from telltale.sources.stored import MergedTable, StoredTable, load
 from telltale.sources.transactions import read_splits, read_transactions, write_binary_matrix, write_itemsets
-from tests.helpers import assert_same_rows, page, set_table, settings, word_list
+from tests.helpers import Stop, assert_same_rows, page, plain_lines, rows_of, set_table, settings, word_list
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -36,9 +37,48 @@ def test_written_lines_come_back_in_order_after_the_folders_own_files(spark, tmp
     shuffled = word_list(spark, lines).repartition(3)
     files = LineFiles(spark, str(tmp_path)).write(shuffled, "entry", ["line_no"], append=True)
     assert_same_rows(files.read_numbered(), enumerate(["own"] + [line or "" for line in lines]))
-    LineFiles(spark, str(tmp_path)).write(word_list(spark, ["new"]), "entry")
-    assert_same_rows(LineFiles(spark, str(tmp_path)).read_numbered(), [(0, "new")])
-    assert (tmp_path / "words.txt").exists()
+    assert plain_lines(tmp_path)[0] == "own"
+
+
+def test_files_of_others_are_never_replaced(spark, tmp_path):
+    (tmp_path / "words.txt").write_text("own\n")
+    for path in (tmp_path, tmp_path / "words.txt"):
+        with pytest.raises(ValueError, match="words.txt"):
+            LineFiles(spark, str(path)).write(word_list(spark, ["new"]), "entry")
+    assert plain_lines(tmp_path) == ["own"]
+
+
+def test_any_reader_finds_exactly_the_current_lines(spark, tmp_path):
+    for lines, append in [("ab", False), ("cde", False), ("fg", True)]:
+        LineFiles(spark, str(tmp_path)).write(word_list(spark, lines), "entry", ["line_no"], append)
+    assert plain_lines(tmp_path) == list("cdefg")
+    for recursive in (False, True):
+        assert_same_rows(spark.read.text(str(tmp_path), recursiveFileLookup=recursive), "cdefg")
+    assert plain_lines(tmp_path / "_replaced") == list("ab")
+
+
+def test_a_replacement_that_stops_between_two_moves_is_finished_on_opening(spark, tmp_path, monkeypatch):
+    def move_then_stop(*arguments):
+        monkeypatch.undo()
+        FileStore.move(*arguments)
+        raise Stop
+
+    LineFiles(spark, str(tmp_path)).write(word_list(spark, "abcd"), "entry")
+    monkeypatch.setattr(FileStore, "move", move_then_stop)
+    with pytest.raises(Stop):
+        LineFiles(spark, str(tmp_path)).write(word_list(spark, "wxyz"), "entry")
+    assert_same_rows(LineFiles(spark, str(tmp_path)).read_numbered(), enumerate("wxyz"))
+
+
+@pytest.mark.parametrize(
+    "files", [["top.txt", "north/a.txt", "south/a.txt"], ["north/a", "south/deep/b"], ["top.txt", "split_id=1/a.txt"]]
+)
+def test_subfolders_are_read_whatever_lies_beside_them(spark, tmp_path, files):
+    for name in files:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"{name}\n")
+    assert_same_rows(LineFiles(spark, str(tmp_path)).read_numbered(), enumerate(sorted(files)))
+    assert read_splits(spark, str(tmp_path), "folder").select("split").distinct().count() == len(files)
 
 
 def test_a_line_break_inside_a_line_fails_the_write_and_keeps_the_old_content(spark, tmp_path):
@@ -54,7 +94,7 @@ def test_matrix_lines_have_one_digit_per_feature(spark, tmp_path):
     assert_same_rows(matrix.read_numbered(), enumerate(["0000", "0110", "1001"]))
 
 
-@pytest.mark.parametrize(("by", "sizes"), [("folder", [200]), ("file", [100, 100]), ("block", [49, 49, 51, 51])])
+@pytest.mark.parametrize(("by", "sizes"), [("folder", [200]), ("file", [100, 100]), ("block", [50, 50, 50, 50])])
 def test_splits_follow_folders_files_or_blocks(spark, tmp_path, by, sizes):
     for name in "ab":
         (tmp_path / name).write_text("x y\n" * 100)
@@ -87,7 +127,28 @@ def test_dump_files_round_trip(spark, tmp_path):
     assert_same_rows(texts, [(1, 7, 1, "</page><page> é"), (1, 7, 1, "</page><page> é"), (2, 8, 0, "a\nb")])
 
 
-@pytest.mark.parametrize("ending", ["", "<pa", "<page><id>2", page(2, "<text>&</text>") + "</mediawiki>"])
+def test_a_large_dump_file_is_parsed_by_many_tasks_in_one_scan(spark, tmp_path, monkeypatch):
+    pages = "".join(f"\n  {page(i, f'<text>page {i}</text>')}" for i in range(300))
+    header = '<?xml version="1.0"?><mediawiki><siteinfo><sitename>x</sitename></siteinfo>'
+    (tmp_path / "dump.xml").write_text(f"{header}{pages}\n</mediawiki>\n")
+    monkeypatch.setattr(dumps, "_pages_of_whole_files", lambda *_: pytest.fail("read again"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        assert dumps._parsed_pieces(spark, [str(tmp_path)], "mediawiki").rdd.getNumPartitions() > 4
+        texts = read_wiki_xml(spark, str(tmp_path))
+    assert rows_of(texts.orderBy("page_no").select("page_id", "text")) == [(i, f"page {i}") for i in range(300)]
+
+
+@pytest.mark.parametrize(
+    "ending",
+    [
+        "",
+        "<pa",
+        "<page><id>2",
+        page(2, "<text>&</text>") + "</mediawiki>",
+        page(2, "<text><![CDATA[</mediawiki>]]></text>"),
+        "<page><id>2</id><revision><text><![CDATA[</mediawiki>",
+    ],
+)
 def test_an_ill_formed_dump_file_fails(spark, tmp_path, ending):
     # The file is cut off or broken on purpose.
     (tmp_path / "dump.xml").write_text("<mediawiki>" + page(1, "<text>a</text>") + ending)
@@ -102,21 +163,32 @@ def test_repeated_and_half_written_deliveries_do_not_count(spark, tmp_path):
 
     StoredTable(spark, str(tmp_path)).write(spark.range(2), label="first")
     with pytest.raises(InterruptedError):
-        StoredTable(spark, str(tmp_path)).deliver(write_then_stop, replace=True, label="second")
+        StoredTable(spark, str(tmp_path)).deliver(write_then_stop, since=0, label="second")
     for _ in range(2):
         StoredTable(spark, str(tmp_path)).write(spark.range(2, 3), append=True, label="second")
     assert_same_rows(load(spark, str(tmp_path)), [(0,), (1,), (2,)])
 
 
-def test_a_writer_discards_only_its_own_outdated_deliveries(spark, tmp_path):
+def test_a_run_discards_only_its_own_outdated_deliveries(spark, tmp_path, monkeypatch):
     StoredTable(spark, str(tmp_path)).write(spark.range(1))
-    table = StoredTable(spark, str(tmp_path))
+    monkeypatch.setattr(deliveries, "_written_in_this_run", set())
     for size in (2, 3, 4):
-        table.write(spark.range(size))
+        StoredTable(spark, str(tmp_path)).write(spark.range(size))
     assert sorted(int(path.name.split(".")[0]) for path in tmp_path.glob("0*")) == [0, 2, 3]
     assert load(spark, str(tmp_path)).count() == 4
 
 
+@pytest.mark.parametrize("small_bytes", [0, 2**20])
+def test_many_appended_batches_leave_few_folders_and_markers(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr(stored, "FOLD_DELIVERIES", 3)
+    monkeypatch.setattr(stored, "SMALL_BYTES", small_bytes)
+    for batch_no in [*range(20), 2, 19]:
+        rows = spark.range(5000 * batch_no, 5000 * (batch_no + 1), numPartitions=1)
+        StoredTable(spark, str(tmp_path)).append(rows, batch_no, ["id"])
+    assert_same_rows(load(spark, str(tmp_path)).selectExpr("count(*)", "count(DISTINCT id)"), [(100_000, 100_000)])
+    assert len(list(tmp_path.glob("0*"))) <= 10 and len(list(tmp_path.glob("_log/0*"))) <= 10
+
+
 def test_labels_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         StoredTable(spark, str(tmp_path)).write(spark.range(1), label="../up")
@@ -131,4 +203,4 @@ def test_merging_gives_the_same_table_whether_it_rewrites_or_defers(
         table = MergedTable(spark, str(tmp_path), ["id"], [F.sum("n").alias("n")])
         table.merge(spark.range(low, high).selectExpr("id", "1L AS n"), label)
     assert_same_rows(table.read().where("id > 4997"), [(4998, 1), (4999, 2), (5000, 2), (5001, 1)])
-    assert len(list(tmp_path.glob("*.replace.*"))) == n_rewrites
+    assert len(list(tmp_path.glob("*[1-9].replace.*"))) == n_rewrites
