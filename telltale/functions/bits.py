@@ -37,6 +37,14 @@ def presence_mask(held: str, members: str, width: int) -> dict[str, Column]:
     return mask
 
 
+def first_bits(mask: Sequence[str], count: str) -> dict[str, Column]:
+    """The ``mask`` columns with only as many low bits left as the SQL expression ``count`` says."""
+    return {
+        name: F.expr(f"{name} & ~shiftleft(-1L, least(greatest({count} - {word * WORD_BITS}, 0), {WORD_BITS}))")
+        for word, name in enumerate(mask)
+    }
+
+
 def masked(members: Column | str, mask: Sequence[str]) -> Column:
     """The elements of an array whose bits are set in the ``mask`` columns."""
 

@@ -9,7 +9,8 @@ from telltale.operators.encoding import with_signature
 from telltale.plans.pinned import Pinned, local_table
 
 MAX_FEATURES = 16
-MAX_ITERATIONS = 100
+# A point moves only to a mean that is nearer by more than rounding could explain, so the search always ends.
+LEAST_ADVANTAGE = 1e-12
 MEANS = "cluster_no int, n_baskets bigint, mean array<double>"
 
 
@@ -29,11 +30,12 @@ def cluster_signatures(baskets: DataFrame, features: Sequence[str], n_digits: in
     signatures, weights = table["signature"].to_pylist(), table["count"].to_numpy()
     points = np.array([list(signature) for signature in signatures], dtype=float)
     clusters = _renumbered([signature[:n_digits] for signature in signatures])
-    for _ in range(MAX_ITERATIONS):
-        distances = [((points - mean) ** 2).sum(axis=1) for mean in _means(points, weights, clusters)]
-        clusters, before = _renumbered(np.argmin(distances, axis=0)), clusters
-        if np.array_equal(clusters, before):
+    while True:
+        distances = np.array([((points - mean) ** 2).sum(axis=1) for mean in _means(points, weights, clusters)])
+        moving = distances.min(axis=0) < distances[clusters, np.arange(len(points))] - LEAST_ADVANTAGE
+        if not moving.any():
             break
+        clusters = _renumbered(np.where(moving, distances.argmin(axis=0), clusters))
     members = local_table(spark, zip(signatures, clusters.tolist()), "signature string, cluster_no int")
     means = [
         (number, int(weights[clusters == number].sum()), mean.tolist())

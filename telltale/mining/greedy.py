@@ -11,7 +11,8 @@ A feature's gain only shrinks as the itemset grows, which lets one pass settle m
 3. Take steps on that table for as long as they beat the ceiling.
 
 The picks are exactly those of scoring every feature at every step, but ten of them usually take
-one or two passes. Groups small enough for one task are shuffled once and searched there instead.
+one or two passes. Groups small enough for one task are shuffled once and searched there instead, and
+a lone search that outgrows the table goes on as ``dividing`` describes.
 """
 
 import logging
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from telltale.functions.entropy import TIE_MARGIN, rounded
 from telltale.functions.literals import array_literal, opaque
 from telltale.mining import in_task
+from telltale.mining.dividing import late_steps
 from telltale.operators.cells import assign_cells, cell_entropy, cell_sizes, extension_gains, in_pieces
 from telltale.operators.dataset import Dataset
 from telltale.plans.limits import TABLE_BITS, TASK_OCCURRENCES
@@ -81,8 +83,7 @@ class GreedySearch:
     def start_from(self, starts: Pinned) -> Pinned:
         """The first state of searches that continue from ``chosen`` feature ids, one per integer ``group``."""
         numbered = Pinned(starts.table.selectExpr("bigint(group) AS search", "group", "chosen"), starts.rows)
-        cells = self._cells(numbered, "chosen", starts.highest(F.size("chosen")))
-        scores = cell_entropy(cell_sizes(cells, ["search"]), ["search"])
+        scores = cell_entropy(self._sizes(numbered, "chosen", starts.highest(F.size("chosen"))), ["search"])
         return pin(self._opening(scores.join(numbered.joinable, "search")), starts.rows)
 
     def passes(self, state: Pinned) -> Iterator[Pinned]:
@@ -139,10 +140,15 @@ class GreedySearch:
     def _cells(self, searches: Pinned, members: str, width: int) -> DataFrame:
         return assign_cells(self._baskets_of(searches, members), "member_ids", width, ["search"])
 
-    def _best_features(self, searches: Pinned, width: int, top: int) -> DataFrame:
+    def _sizes(self, searches: Pinned, members: str, width: int) -> DataFrame:
+        return cell_sizes(self._cells(searches, members, width), ["search"])
+
+    def _gains(self, searches: Pinned, width: int) -> DataFrame:
         cells = self._cells(searches, "chosen", width)
-        gains = extension_gains(cells, ["search"], cell_sizes(cells, ["search"]), searches.total("n_cells"))
-        gains = gains.where(f"feature_id < {self.n_features}")
+        return extension_gains(cells, ["search"], cell_sizes(cells, ["search"]), searches.total("n_cells"))
+
+    def _best_features(self, searches: Pinned, width: int, top: int) -> DataFrame:
+        gains = self._gains(searches, width).where(f"feature_id < {self.n_features}")
         # Of all the features that gain nothing, only the earliest unused one can win.
         idle = searches.table.selectExpr(
             "search",
@@ -168,20 +174,23 @@ class GreedySearch:
         changes["remaining"] = F.when(taken, F.col("remaining") - 1).otherwise(0)
         return best.withColumns(changes).select(STATE)
 
+    def _pool_offers(self, searches: Pinned, width: int, pool_size: int) -> DataFrame:
+        """Each search's best ``pool_size + 1`` features, and its pool, marked as ``pooled``."""
+        return self._best_features(searches, width, pool_size + 1).withColumn("pooled", F.col("rank_no") <= pool_size)
+
     def _steps_in_pool(self, searches: Pinned, width: int, pool_size: int) -> DataFrame:
         pools = (
-            self._best_features(searches, width, pool_size + 1)
+            self._pool_offers(searches, width, pool_size)
             .groupBy("search")
             .agg(
-                F.expr(f"collect_set(IF(rank_no <= {pool_size}, feature_id, NULL)) AS leaders"),
-                F.expr(f"max(IF(rank_no > {pool_size}, gain + {2 * TIE_MARGIN}D, 0D)) AS ceiling"),
+                F.expr("collect_set(IF(pooled, feature_id, NULL)) AS leaders"),
+                F.expr(f"max(IF(pooled, 0D, gain + {2 * TIE_MARGIN}D)) AS ceiling"),
             )
             .join(searches.joinable, "search")
-            .select(*STATE, F.concat("chosen", "leaders").alias("pool"), "ceiling")
+            .select(*STATE, F.sort_array(F.concat("chosen", "leaders")).alias("pool"), "ceiling")
         )
         pools = pin(pools, searches.rows)
-        tables = cell_sizes(self._cells(pools, "pool", width + pool_size), ["search"])
-        return self._advance(tables, pools, in_task.advance_on_table)
+        return self._advance(self._sizes(pools, "pool", width + pool_size), pools, in_task.advance_on_table)
 
     def _finish_in_tasks(self, searches: Pinned) -> DataFrame:
         baskets = self._baskets_of(searches, "chosen")
@@ -214,7 +223,19 @@ def greedy_passes(
         first = search.start_from(pin(local_table(dataset.spark, [(0, start)], "group int, chosen array<bigint>"), 1))
     else:
         first = search.start_empty(dataset.n_baskets)
-    return (search.trace(state).drop("group") for state in search.passes(first))
+    return (search.trace(state).drop("group") for state in _lone_passes(search, first))
+
+
+def _lone_passes(search: GreedySearch, first: Pinned) -> Iterator[Pinned]:
+    spark = search.dataset.spark
+    outgrown = f"remaining > 2 AND size(chosen) + 1 >= {TABLE_BITS.of(spark)}"
+    for state in search.passes(first):
+        yield state
+        if state.where(outgrown).rows and not in_pieces(search.dataset.baskets):
+            last = state.table.select(STATE).toArrow()
+            for row in late_steps(search.dataset, last.to_pylist()[0], search.min_gain):
+                yield Pinned.of_arrow(spark, pa.Table.from_pylist([row], last.schema))
+            return
 
 
 def greedy_picks(dataset: Dataset, k: int) -> list[Row]:

@@ -1,9 +1,10 @@
 """Search steps taken inside one task, on data whose size was bounded before it was shuffled there.
 
-That is either a split of checked size or a contingency table over a few features.
+That is a split of checked size, a contingency table over a few features, or a batch of small cells.
 """
 
 import sys
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -49,6 +50,40 @@ def eliminate(table: pa.Table, width: int, n_steps: int) -> pa.Table:
     return pa.Table.from_pylist(steps)
 
 
+def score_packs(picks: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each feature's ``nats`` and ``n_new_cells`` in each batch of packs, once these are divided by ``picks``."""
+    for batch in batches:
+        baskets, cells, rows, features = _unpacked(batch["pack"], picks)
+        weights = baskets.field("weight").to_numpy().astype(float)
+        columns, ids = pd.factorize(features)
+        column, held, size = _holdings(cells[rows], columns, weights[rows], np.bincount(cells, weights), len(ids))
+        nats = np.bincount(column, _split_nats(held, size), len(ids)).astype(float)
+        n_new_cells = np.bincount(column[held < size], minlength=len(ids))
+        yield pa.record_batch({"feature_id": ids.astype(np.int64), "nats": nats, "n_new_cells": n_new_cells})
+
+
+def divide_packs(picks: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The packs with their cells divided by ``picks``, and without the baskets that this leaves alone."""
+    for batch in batches:
+        baskets, cells, _, _ = _unpacked(batch["pack"], picks)
+        staying = np.bincount(cells)[cells] > 1
+        lengths = np.bincount(pc.list_parent_indices(batch["pack"]).to_numpy()[staying])
+        offsets = np.r_[0, np.cumsum(lengths[lengths > 0])].astype(np.int32)
+        renumbered = pa.StructArray.from_arrays([pa.array(cells), *baskets.flatten()[1:]], fields=list(baskets.type))
+        yield pa.record_batch({"pack": pa.ListArray.from_arrays(offsets, renumbered.filter(staying))})
+
+
+def _unpacked(packs: pa.ListArray, picks: list[int]) -> tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The baskets of packs, their cells after ``picks``, and each feature occurrence's basket and id."""
+    baskets = packs.flatten()
+    held = baskets.field("features")
+    rows, features = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
+    cells = pd.factorize(baskets.field("cell").to_numpy() * len(packs) + pc.list_parent_indices(packs).to_numpy())[0]
+    for feature in picks:
+        cells = _divided(cells, rows[features == feature])
+    return baskets, cells, rows, features
+
+
 def _advance(search, rows, features, weights, n_features, min_gain, ceiling) -> dict:
     chosen, steps, entropy = list(search["chosen"]), list(search["steps"]), search["entropy"]
     n_cells, remaining = search["n_cells"], search["remaining"]
@@ -80,11 +115,20 @@ def _advance(search, rows, features, weights, n_features, min_gain, ceiling) ->
 
 
 def _nats(cells, columns, weights, cell_sizes, n_columns) -> np.ndarray:
+    column, held, size = _holdings(cells, columns, weights, cell_sizes, n_columns)
+    return np.bincount(column, _split_nats(held, size), n_columns)
+
+
+def _holdings(cells, columns, weights, cell_sizes, n_columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each cell and column that meet: the column, the weight that holds it there, and the cell's size."""
     pairs, held = _sums_by_key(cells * n_columns + columns, weights)
     cell, column = np.divmod(pairs, max(n_columns, 1))
-    size = cell_sizes[cell]
+    return column, held, cell_sizes[cell]
+
+
+def _split_nats(held: np.ndarray, size: np.ndarray) -> np.ndarray:
     lacking = size - held
-    return np.bincount(column, held * np.log(size / held) + lacking * np.log(size / lacking.clip(1)), n_columns)
+    return held * np.log(size / held) + lacking * np.log(size / lacking.clip(1))
 
 
 def _sums_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,19 @@
 """Searches over overlapping stretches of the data, to see how the informative features move."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telltale.functions.calendar import utc_period_start
-from telltale.mining.greedy import GreedySearch
+from telltale.mining.greedy import EMPTY_START, STATE, GreedySearch
+from telltale.operators.cells import assign_cells, cell_key, cell_sizes, counts_and_sizes, gains_from_counts, sizes_in
 from telltale.operators.dataset import Dataset
+from telltale.plans.limits import TASK_OCCURRENCES
 from telltale.plans.numbering import number_rows
-from telltale.plans.pinned import pin
+from telltale.plans.pinned import Pinned, broadcast_within, pin
+from telltale.plans.scratch import written
+from telltale.plans.shapes import top_per_group
 
 
 def mine_sliding_months(dataset: Dataset, k: int, time: str, n_months: int) -> DataFrame:
@@ -34,7 +40,75 @@ def mine_growing_corpus(dataset: Dataset, shards: DataFrame, k: int) -> DataFram
     counted = number_rows(per_shard, ["shard"], "n_before", span="n_new")
     stages = number_rows(counted.table.selectExpr("shard", "n_before + n_new AS n_features"), ["shard"], "stage")
     staged = dataset.baskets.join(stages.joinable.select("shard", "stage"), "shard")
-    later_stages = F.expr(f"explode(sequence(stage, {stages.rows - 1}))")
-    search = GreedySearch.by(Dataset(staged, dataset.vocabulary), later_stages, k)
-    steps = search.trace(search.run()).withColumnRenamed("group", "stage")
+    search = CumulativeSearch.by(Dataset(staged, dataset.vocabulary), "stage", k)
+    steps = search.trace(search.run_stages(stages.rows)).withColumnRenamed("group", "stage")
     return steps.join(stages.joinable, "stage").where(f"n_features > {k}").drop("stage")
+
+
+class CumulativeSearch(GreedySearch):
+    """Searches numbered from 0, each over the baskets whose ``group`` is at most its own number.
+
+    Searches that have chosen the same set share their counting: a basket is counted once per distinct
+    set, for the first search that needs it, and only the counts are summed into the later ones.
+    """
+
+    def run_stages(self, n_stages: int) -> Pinned:
+        """Search every stage that has baskets, from the empty set, and return the final state."""
+        baskets = self.dataset.baskets
+        sizes = (
+            baskets.selectExpr("group", "weight", "size(features) + 1 AS load")
+            .union(self.dataset.spark.range(n_stages).selectExpr("id", "0L", "0"))
+            .groupBy("group")
+            .agg(F.sum("weight").alias("n"), F.sum("load").alias("load"))
+        )
+        counted = number_rows(sizes, ["group"], "n_before", span="n")
+        stages = number_rows(counted.table, ["group"], "load_before", span="load").where("n_before + n > 0")
+        # Tiny stages have noisy gains and would take many passes. Those that fit one task's load
+        # all together are handed whole to a task each.
+        is_tiny = f"(load_before + load) * (group + 1) <= {TASK_OCCURRENCES.of(self.dataset.spark)}"
+        n_tiny = stages.highest(F.expr(f"IF({is_tiny}, group + 1, 0)"))
+        early = Dataset(baskets.where(f"group < {n_tiny}"), self.dataset.vocabulary)
+        tiny = GreedySearch.by(early, F.expr(f"explode(sequence(group, {n_tiny - 1}L))"), self.n_steps).run()
+        later = stages.table.where(f"group >= {n_tiny}")
+        first = self._opening(later.selectExpr("group AS search", "group", "n_before + n AS n_baskets", *EMPTY_START))
+        *_, final = self.passes(pin(first, n_stages))
+        return Pinned(final.table.select(STATE).union(tiny.table.select(STATE)), stages.rows)
+
+    def _sizes(self, searches: Pinned, members: str, width: int) -> DataFrame:
+        return self._running_sums(searches, members, width, cell_sizes)
+
+    def _gains(self, searches: Pinned, width: int) -> DataFrame:
+        counts = written(self._running_sums(searches, "chosen", width, counts_and_sizes))
+        sizes = broadcast_within(sizes_in(counts), searches.total("n_cells"))
+        return gains_from_counts(counts.join(sizes, ["search", *cell_key(counts)]), ["search"])
+
+    def _pool_offers(self, searches: Pinned, width: int, pool_size: int) -> DataFrame:
+        """Searches that agree in their set and in its best next feature all take the pool of the last of them."""
+        offers = super()._pool_offers(searches, width, pool_size)
+        offers = pin(offers, searches.rows * (pool_size + 1)).table
+        teams = (
+            offers.where("rank_no = 1")
+            .join(searches.joinable, "search")
+            .groupBy(F.sort_array("chosen"), "feature_id")
+            .agg(F.max("search").alias("search"), F.collect_list("search").alias("team"))
+        )
+        shared = teams.join(offers.where("pooled").selectExpr("search", "feature_id AS leader"), "search").selectExpr(
+            "explode(team) AS search", "leader AS feature_id", "true AS pooled"
+        )
+        return offers.drop("pooled").join(shared, ["search", "feature_id"], "full").fillna(False, "pooled")
+
+    def _running_sums(self, searches: Pinned, members: str, width: int, counter: Callable[..., DataFrame]) -> DataFrame:
+        ids = F.sort_array(members).cast(f"array<{self.dataset.vocabulary.id_type}>").alias("member_ids")
+        teams = pin(searches.table.groupBy(ids).agg(F.collect_list("search").alias("team")), searches.rows).table
+        n_pairs = searches.rows * (searches.highest("search") + 1)
+        routes = teams.selectExpr("*", "explode(sequence(0L, array_max(team))) AS group").selectExpr(
+            "group", "member_ids", "array_min(filter(team, search -> search >= group)) AS first_search"
+        )
+        onward = teams.selectExpr("team", "explode(team) AS first_search").selectExpr(
+            "first_search", "explode(filter(team, search -> search >= first_search)) AS search"
+        )
+        routed = self.dataset.baskets.join(broadcast_within(routes, n_pairs), "group")
+        counts = counter(assign_cells(routed, "member_ids", width), ["first_search"])
+        _, *key, n = counts.columns
+        spread = counts.join(broadcast_within(onward, n_pairs), "first_search")
+        return spread.groupBy("search", *key).agg(F.sum(n).alias(n))

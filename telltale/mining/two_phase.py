@@ -32,6 +32,8 @@ from telltale.operators.cells import (
 )
 from telltale.operators.dataset import Dataset
 from telltale.operators.extensions import best_extensions, extended
+from telltale.operators.panels import fit_one_panel
+from telltale.operators.patterns import Patterns
 from telltale.operators.scores import joint_entropy
 from telltale.plans.pinned import Pinned, broadcast_within, pin
 from telltale.plans.running import side_by_side
@@ -146,7 +148,11 @@ class Proposals:
 
         A set scores no less than a prefix of it, and no more than that plus the added feature's own entropy.
         """
-        prefixes = joint_entropy(self.dataset.baskets, self.prefixes).select("members", "entropy")
+        if fit_one_panel(self.prefixes):
+            scored = joint_entropy(self.dataset.baskets, self.prefixes)
+        else:
+            scored = Patterns.over(self.dataset, self.prefixes).entropies(self.prefixes, "prefix_no")
+        prefixes = scored.select("members", "entropy")
         own = self.dataset.feature_entropies.joinable.select("feature_id", F.col("entropy").alias("own_entropy"))
         return (
             self.dataset.vocabulary.extensions_of(pin(prefixes, self.prefixes.rows).table)
@@ -159,10 +165,18 @@ class Proposals:
     @cached_property
     def _shared(self) -> Pinned:
         """The (``prefix_no``, ``feature_id``) proposals whose candidate another prefix proposes too."""
-        # Two prefixes reach the same set only if each adds a member of the other.
-        used = self.prefixes.table.select("k", F.explode("member_ids").alias("feature_id"))
-        proposals = self.dataset.vocabulary.extensions_of(self.prefixes.table).join(
-            broadcast_within(used, self.prefixes.rows * self.max_k), ["k", "feature_id"], "left_semi"
+        # Two prefixes reach the same set only if they agree in all but one member, and each adds the other's.
+        cores = self.prefixes.table.selectExpr("prefix_no", "member_ids", "explode(member_ids) AS own").selectExpr(
+            "prefix_no", "array_remove(member_ids, own) AS core", "own"
+        )
+        others = broadcast_within(cores.selectExpr("core", "own AS feature_id"), self.prefixes.rows * self.max_k)
+        proposals = (
+            cores.join(others, "core")
+            .where("feature_id != own")
+            .select("prefix_no", "feature_id")
+            .distinct()
+            .join(self.prefixes.joinable, "prefix_no")
+            .join(self.dataset.vocabulary.joinable, "feature_id")
         )
         # A set of k members has at most k prefixes, which bounds the window.
         same_set = Window.partitionBy("member_ids")
@@ -240,8 +254,12 @@ def mine_two_phase_full(proposals: Proposals) -> DataFrame:
     complete = recount(dataset, leading_candidates(proposals, ratio=0))
     partial_prefixes = proposals.prefixes.where(f"covered < {dataset.n_baskets}")
     # Two different prefixes share at most one extension, so one of a prefix's best two is incomplete.
-    best = extended(best_extensions(dataset, partial_prefixes, top=2, ties_by_text=True))
-    incomplete = best.join(complete, "member_ids", "left_anti").withColumn("phase", F.lit(2))
+    if fit_one_panel(partial_prefixes):
+        best = best_extensions(dataset, partial_prefixes, top=2, ties_by_text=True)
+    else:
+        best = _contending_extensions(dataset, partial_prefixes, len(proposals.sizes))
+    best = best.select("k", with_member("members", "item").alias("members"), "entropy")
+    incomplete = best.join(complete, "members", "left_anti").withColumn("phase", F.lit(2))
     return _best_per_phase(complete.unionByName(incomplete, allowMissingColumns=True), proposals.max_k)
 
 
@@ -250,6 +268,25 @@ def best_itemset(phases: DataFrame) -> DataFrame:
     return top_per_group(phases, ["k"], [F.desc("entropy"), F.desc("phase"), shown("members")], 1).drop("rank_no")
 
 
+def _contending_extensions(dataset: Dataset, prefixes: Pinned, n_sizes: int) -> DataFrame:
+    """Scored extensions that include the best incomplete ones of each ``k``, in a fixed number of scans.
+
+    The second-best extension of the best prefix sets a floor. A feature adds no more than its own
+    entropy, so prefixes and features that can't reach the floor together are never counted.
+    """
+    scored = pin(Patterns.over(dataset, prefixes).entropies(prefixes, "prefix_no"), prefixes.rows)
+    leading = top_per_group(scored.table, ["k"], [F.desc("entropy"), "prefix_no"], 1)
+    tried = best_extensions(dataset, pin(leading.select("k", "members", "member_ids"), n_sizes), top=2)
+    floors = broadcast_within(tried.groupBy("k").agg(F.min("entropy").alias("floor")), n_sizes)
+    needs = scored.table.join(floors, "k").selectExpr(
+        "prefix_no", "k", "members", f"floor - entropy - {2 * TIE_MARGIN}D AS need"
+    )
+    own = dataset.feature_entropies
+    contenders = pin(needs.where(F.col("need") <= own.highest("entropy")), prefixes.rows)
+    strong = own.table.where(F.col("entropy") >= -contenders.highest(-F.col("need")))
+    return Patterns.over(dataset, contenders, strong).extensions(contenders, "prefix_no")
+
+
 def _best_per_phase(scored: DataFrame, max_k: int) -> DataFrame:
     best = top_per_group(scored, ["k", "phase"], [F.desc("entropy"), shown("members")], 1)
     return pin(best.select("k", "phase", "members", "entropy"), 2 * max_k).table

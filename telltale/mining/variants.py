@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telltale.functions.bits import WORD_BITS
+from telltale.functions.bits import first_bits
 from telltale.functions.entropy import TIE_MARGIN, rounded
 from telltale.mining.greedy import GreedySearch, greedy_passes, mine_greedy
 from telltale.operators.cells import assign_cells, cell_entropy, cell_key, cell_sizes
@@ -83,11 +83,8 @@ def cross_validate(dataset: Dataset, k: int, fold: Column, n_folds: int) -> Data
 
 def step_entropies(sizes: DataFrame, k: int, *keys: str) -> DataFrame:
     """From the cell sizes of ``k`` features in pick order, the ``entropy`` of the first ``step`` of them."""
-    first_bits = {
-        name: F.expr(f"{name} & ~shiftleft(-1L, least(greatest(step - {word * WORD_BITS}, 0), {WORD_BITS}))")
-        for word, name in enumerate(cell_key(sizes))
-    }
-    cut = sizes.withColumn("step", F.expr(f"explode(sequence(1, {k}))")).withColumns(first_bits)
+    per_step = sizes.withColumn("step", F.expr(f"explode(sequence(1, {k}))"))
+    cut = per_step.withColumns(first_bits(cell_key(sizes), "step"))
     merged = cell_sizes(cut.withColumnRenamed("n", "weight"), [*keys, "step"])
     return cell_entropy(merged, [*keys, "step"]).select(*keys, "step", rounded("entropy").alias("entropy"))
 

@@ -10,7 +10,7 @@ from telltale.functions.entropy import rounded, split_nats
 from telltale.functions.literals import array_literal, opaque
 from telltale.operators.cells import assign_cells, feature_counts, one_row_per_basket, weighted
 from telltale.operators.vocabulary import Vocabulary
-from telltale.plans.limits import PIECE_FEATURES
+from telltale.plans.limits import BROADCAST_ROWS, PIECE_FEATURES
 from telltale.plans.lookups import look_up
 from telltale.plans.pinned import Pinned, pin
 
@@ -44,7 +44,12 @@ class Dataset:
 
         With a long feature list a basket could outgrow a row, so it is kept in pieces by id range.
         """
-        known = pairs.join(vocabulary.joinable, "item", "left")
+        if vocabulary.size <= BROADCAST_ROWS.of(pairs.sparkSession):
+            known = pairs.join(vocabulary.joinable, "item", "left")
+        else:
+            # A shuffled join would send all rows without an item to one task.
+            known = pairs.where("item IS NOT NULL").join(vocabulary.table, "item", "left")
+            known = known.unionByName(pairs.where("item IS NULL"), allowMissingColumns=True)
         piece_features = PIECE_FEATURES.of(pairs.sparkSession)
         keys = ["basket_id", *carry]
         if vocabulary.size > piece_features:

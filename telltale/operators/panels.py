@@ -107,7 +107,7 @@ def over_panels(sets: DataFrame | Pinned, compute: Callable[[Panel], DataFrame])
     """
     sets = sets if isinstance(sets, Pinned) else pin(sets)
     spark = sets.table.sparkSession
-    if sets.local is not None and _fits(spark, sets.rows, set().union(*sets.local["members"].to_pylist())):
+    if fit_one_panel(sets):
         return compute(Panel(spark, sets.local))
     path = scratch_path(spark, "panels")
     for panel in _panels(sets.table):
@@ -116,6 +116,13 @@ def over_panels(sets: DataFrame | Pinned, compute: Callable[[Panel], DataFrame])
     return spark.read.schema(result.schema).parquet(path)
 
 
+def fit_one_panel(sets: Pinned) -> bool:
+    """Whether the itemsets are few and narrow enough to be counted together in one scan."""
+    if sets.local is None:
+        return False
+    return _fits(sets.table.sparkSession, sets.rows, set().union(*sets.local["members"].to_pylist()))
+
+
 def _fits(spark: SparkSession, n_sets: int, members: set) -> bool:
     return n_sets <= 1 or (n_sets <= PANEL_SETS.of(spark) and len(members) <= MAX_PANEL_MEMBERS)
 

@@ -1,0 +1,66 @@
+"""Scoring any number of itemsets with one scan of the baskets.
+
+The baskets are reduced to their distinct *patterns* over the features that matter, each weighted by
+the baskets that show it. Itemsets stay a distributed table and meet the patterns tile by tile.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from telltale.functions.entropy import rounded
+from telltale.operators.cells import assign_cells, cell_entropy, cell_key, cell_sizes, feature_counts, gains_from_counts
+from telltale.operators.dataset import Dataset
+from telltale.operators.extensions import scores_from_gains
+from telltale.plans.limits import PANEL_SETS
+from telltale.plans.pinned import Pinned, pin
+from telltale.plans.scratch import written
+from telltale.plans.shapes import fan_out
+
+# Pairs of an itemset and a pattern that one task takes on, and the most tasks to use.
+TILE_PAIRS = 2_000_000
+MAX_TASKS = 200_000
+
+
+@dataclass(frozen=True)
+class Patterns:
+    """``n_patterns`` stored, weighted baskets that stand for all baskets as far as their vocabulary goes."""
+
+    dataset: Dataset
+    n_patterns: int
+
+    @classmethod
+    def over(cls, dataset: Dataset, sets: Pinned, more_items: DataFrame | None = None) -> "Patterns":
+        """The patterns over the ``members`` of itemsets of features, and over any further ``item``."""
+        items = sets.table.select(F.explode("members").alias("item"))
+        items = items if more_items is None else items.union(more_items.select("item"))
+        narrow = dataset.narrowed(dataset.vocabulary.table.join(items.distinct(), "item"))
+        distinct = narrow.baskets.groupBy(F.sort_array("features").alias("features"))
+        patterns = written(distinct.agg(F.sum("weight").alias("weight")))
+        return cls(Dataset(patterns, narrow.vocabulary, dataset.n_baskets), patterns.count())
+
+    def entropies(self, sets: Pinned, key: str) -> DataFrame:
+        """The itemsets, told apart by the integer column ``key``, with their rounded ``entropy``."""
+        scores = cell_entropy(cell_sizes(self._cells(sets, key), [key]), [key])
+        return sets.table.join(scores.select(key, rounded("entropy").alias("entropy")), key)
+
+    def extensions(self, sets: Pinned, key: str) -> DataFrame:
+        """Each itemset with every ``item`` of the patterns that it lacks, and the extended set's ``entropy``."""
+        cells = self._cells(sets, key)
+        sizes = pin(written(cell_sizes(cells, [key])))
+        gains = gains_from_counts(feature_counts(cells, [key]).join(sizes.joinable, [key, *cell_key(cells)]), [key])
+        return scores_from_gains(self.dataset.vocabulary, sets, key, gains, sizes.table).drop("feature_id")
+
+    def _cells(self, sets: Pinned, key: str) -> DataFrame:
+        spark, vocabulary = self.dataset.spark, self.dataset.vocabulary
+        n_blocks = 1 + sets.rows // PANEL_SETS.of(spark)
+        n_slices = 1 + self.n_patterns * sets.rows // (n_blocks * TILE_PAIRS)
+        blocks = vocabulary.ids_of(sets.table.select(key, "members"), "members", "ids").selectExpr(
+            key, f"cast(ids AS array<{vocabulary.id_type}>) AS ids", f"pmod(xxhash64({key}), {n_blocks}) AS block"
+        )
+        slices = self.dataset.baskets.withColumn("slice", F.expr(f"pmod(xxhash64(features), {n_slices})"))
+        tile, tasks = ["block", "slice"], min(n_blocks * n_slices, MAX_TASKS)
+        patterns = fan_out(slices, n_blocks, "block").repartition(tasks, *tile)
+        itemsets = fan_out(blocks, n_slices, "slice").repartition(tasks, *tile)
+        return assign_cells(patterns.join(itemsets, tile), "ids", sets.highest(F.size("members")))
