@@ -26,8 +26,8 @@ class CleanEdits(StreamJob):
         self._kept = kept
         self._baskets = self.stored("baskets")
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        self._baskets.write(clean_texts(batch, self._kept), append=True, label=label)
+    def update(self, batch: DataFrame, batch_no: int) -> None:
+        self._baskets.append(clean_texts(batch, self._kept), batch_no)
 
     def result(self) -> DataFrame:
         return self._baskets.read()
@@ -49,7 +49,7 @@ class GrowingVocabulary(StreamJob):
             F.min("first_seen").alias("first_seen"),
         )
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, batch_no: int) -> None:
         words = unnest(clean_texts(batch, self._kept), "items", "item", "edited_at").groupBy("item")
         seen = pin(words.agg(F.count("*").alias("n_edits"), F.min("edited_at").alias("first_seen")), self._kept.rows)
         new, next_id = seen.table.select("item"), 0
@@ -57,7 +57,7 @@ class GrowingVocabulary(StreamJob):
             known = self._words.read()
             new, next_id = new.join(known, "item", "left_anti"), known.count()
         ids = number_rows(new, ["item"], "rank").joinable.selectExpr("item", f"rank + {next_id} AS feature_id")
-        self._words.merge(seen.table.join(ids, "item", "left"), label)
+        self._words.merge(seen.table.join(ids, "item", "left"), batch_no)
 
     def result(self) -> DataFrame:
         return self._words.read()
@@ -75,13 +75,13 @@ class LiveWordEntropy(StreamJob):
         self._counts = self.merged("counts", ["item"], F.sum("n_pages").alias("n_pages"))
         self._scores = self.stored("scores")
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, batch_no: int) -> None:
         with cached(self._pages.newest(edit_versions(batch))) as newest:
             # The counts go first: their changes can be worked out only until the pages are merged.
             signed = "explode(map(1L, new_items, -1L, old_items)) AS (n_pages, items)"
             live = self._pages.changes(newest).selectExpr(signed).where("size(items) > 0")
-            self._counts.merge(unnest(live, F.array_append("items", ANY_WORD), "item", "n_pages"), label)
-            self._pages.merge(newest, label)
+            self._counts.merge(unnest(live, F.array_append("items", ANY_WORD), "item", "n_pages"), batch_no)
+            self._pages.merge(newest, batch_no)
         counts = self._counts.read()
         n_live = sum(row.n_pages for row in counts.where(F.col("item") == ANY_WORD).collect())
         scores = (
@@ -89,7 +89,7 @@ class LiveWordEntropy(StreamJob):
             .withColumn("n_live", F.lit(n_live).cast("bigint"))
             .withColumn("entropy", rounded(split_nats("n_pages", "n_live") / max(n_live, 1)))
         )
-        self._scores.write(scores, label=label)
+        self._scores.write(scores, label=batch_no)
 
     def result(self) -> DataFrame:
         return self._scores.read()

@@ -1,22 +1,31 @@
 """Republishing the most informative words of a dump while its pages arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from telltale.functions.bits import first_bits
+from telltale.functions.literals import array_literal
 from telltale.jobs.cleaning import cleaned_pages
-from telltale.mining.greedy import mine_greedy
+from telltale.mining.greedy import greedy_passes
+from telltale.operators.cells import EVERY_BASKET, cell_key, counts_and_sizes, gains_from_counts, sizes_in
 from telltale.operators.dataset import Dataset
+from telltale.operators.extensions import scores_from_gains
 from telltale.operators.vocabulary import Vocabulary
-from telltale.plans.pinned import Pinned, local_table
+from telltale.plans.pinned import Pinned, broadcast_within, local_table
 from telltale.plans.running import side_by_side
-from telltale.plans.shapes import unnest
+from telltale.plans.scratch import Scratch
+from telltale.plans.shapes import fan_out, top_per_group, unnest
 from telltale.streaming.job import StreamJob
 
 PUBLICATION = "step int, item string, entropy double, n_baskets bigint"
 
 
 class RefreshedItemset(StreamJob):
-    """Cleans each page once, and after every batch mines ``k`` words from all the baskets stored so far.
+    """Cleans each page once, and after every batch publishes the ``k`` greedy steps over all baskets so far.
+
+    The job counts every word in every cell of the first k - 1 picks, which is all that the k steps depend
+    on. A batch is added to these counts, and the stored baskets are read again only if one of those picks
+    is overtaken, to search on from there.
 
     Features are ordered by code point, so the result doesn't depend on the order of arrival.
     Nothing is published until there are more than ``k`` features.
@@ -29,22 +38,64 @@ class RefreshedItemset(StreamJob):
         self._quarantine = self.stored("quarantine")
         self._baskets = self.stored("baskets")
         self._words = self.merged("words", ["item"], F.sum("n_baskets").alias("n_baskets"))
+        self._counts = self.stored("counts")
         self._published = self.stored("itemset")
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, batch_no: int) -> None:
         with cleaned_pages(batch, self._kept) as (baskets, faults):
             side_by_side(
                 self.spark,
-                lambda: self._baskets.write(baskets, append=True, label=label),
-                lambda: self._quarantine.write(faults, append=True, label=label),
-                lambda: self._words.merge(unnest(baskets, "items", "item", F.expr("1L AS n_baskets")), label),
+                lambda: self._baskets.append(baskets, batch_no),
+                lambda: self._quarantine.append(faults, batch_no),
+                lambda: self._words.merge(unnest(baskets, "items", "item", F.expr("1L AS n_baskets")), batch_no),
             )
-        vocabulary = Vocabulary.in_order(self._words.read(), ["item"])
-        if vocabulary.size > self._k and not self._published.has(label):
-            with Dataset.from_items(self._baskets.read(), vocabulary) as dataset:
-                steps = mine_greedy(dataset, self._k)
-            publication = steps.selectExpr("step", "item", "entropy", f"{dataset.n_baskets}L AS n_baskets")
-            self._published.write(publication.coalesce(1), label=label)
+            vocabulary = Vocabulary.in_order(self._words.read(), ["item"])
+            if vocabulary.size > self._k and not self._counts.has(batch_no):
+                with Scratch(self.spark) as scratch:
+                    self._republish(Dataset.from_items(baskets, vocabulary), batch_no, scratch)
 
     def result(self) -> DataFrame:
         return self._published.read() if self._published.exists else local_table(self.spark, [], PUBLICATION)
+
+    def _republish(self, arrivals: Dataset, batch_no: int, scratch: Scratch) -> None:
+        vocabulary, picks = arrivals.vocabulary, []
+        if self._counts.exists:
+            tracked = self._counts.read().select("tracked").first().tracked
+            counts = scratch.hold(self._counts_with(arrivals, tracked))
+            picks = _settled_picks(counts, vocabulary, tracked)
+        if len(picks) < self._k:
+            with Dataset.from_items(self._baskets.read(), vocabulary) as history:
+                *_, steps = greedy_passes(history, self._k - len(picks), [pick.feature_id for pick in picks])
+                picks += sorted(steps.collect(), key=lambda row: row.step)
+                counts = scratch.hold(counts_and_sizes(history.cells([pick.feature_id for pick in picks[:-1]])))
+        (n_baskets,) = sizes_in(counts).agg(F.sum("n")).first()
+        rows = [(step, pick.item, pick.entropy, n_baskets) for step, pick in enumerate(picks, 1)]
+        self._published.write(local_table(self.spark, rows, PUBLICATION).coalesce(1), label=batch_no)
+        # Ids shift as words arrive, so counts are stored by item. They go last, since they mark the batch as done.
+        by_item = counts.join(vocabulary.joinable, "feature_id", "left").drop("feature_id")
+        tracked = array_literal([pick.item for pick in picks[:-1]], "string")
+        self._counts.write(by_item.withColumn("tracked", tracked), label=batch_no)
+
+    def _counts_with(self, arrivals: Dataset, tracked: list[str]) -> DataFrame:
+        vocabulary = arrivals.vocabulary
+        id_of = {row.item: row.feature_id for row in vocabulary.table.where(F.col("item").isin(tracked)).collect()}
+        fresh = counts_and_sizes(arrivals.cells([id_of[item] for item in tracked]))
+        stored = self._counts.read().join(vocabulary.joinable, "item", "left").fillna(EVERY_BASKET, "feature_id")
+        both = fresh.union(stored.select(fresh.columns))
+        return both.groupBy(*cell_key(both), "feature_id").agg(F.sum("n_with").alias("n_with"))
+
+
+def _settled_picks(counts: DataFrame, vocabulary: Vocabulary, tracked: list[str]) -> list[Row]:
+    """The winner after each prefix of the ``tracked`` picks, up to the first winner that differs from them."""
+    k, cell = len(tracked) + 1, ["size", *cell_key(counts)]
+    rows = [(size, tracked[:size]) for size in range(k)]
+    prefixes = local_table(counts.sparkSession, rows, "size bigint, members array<string>")
+    cut = fan_out(counts, k, "size").withColumns(first_bits(cell_key(counts), "int(size)"))
+    folded = cut.groupBy(*cell, "feature_id").agg(F.sum("n_with").alias("n_with"))
+    sizes = sizes_in(folded)
+    gains = gains_from_counts(folded.join(broadcast_within(sizes, 2**k), cell), ["size"])
+    scores = scores_from_gains(vocabulary, Pinned(prefixes, k), "size", gains, sizes)
+    best = top_per_group(scores, ["size"], [F.desc("entropy"), "feature_id"], 1)
+    winners = sorted(best.collect(), key=lambda row: row.size)
+    n_confirmed = next((size for size, item in enumerate(tracked) if winners[size].item != item), len(tracked))
+    return winners[: n_confirmed + 1]

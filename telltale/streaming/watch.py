@@ -33,9 +33,9 @@ class RunningCounts(StreamJob):
             "counts", ["set_id", "projection"], F.sum("n").alias("n"), F.max("last_seen").alias("last_seen")
         )
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, batch_no: int) -> None:
         counts = projection_counts(parse_baskets(batch), self._sets, latest=["made_at"])
-        self._counts.merge(counts.selectExpr("set_id", "projection", "n", "made_at AS last_seen"), label)
+        self._counts.merge(counts.selectExpr("set_id", "projection", "n", "made_at AS last_seen"), batch_no)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -57,20 +57,20 @@ class WeeklyEntropy(StreamJob):
             F.max_by("entropy", "n_baskets").alias("entropy"),
         )
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, batch_no: int) -> None:
         baskets = parse_baskets(batch).withColumn("week_start", utc_period_start("made_at", "week"))
         weeks = pin(baskets.groupBy("week_start").agg(F.count("*").alias("n_rows")))
         counts = projection_counts(baskets.where("week_start IS NOT NULL"), self._sets, ["week_start"])
         side_by_side(
             self.spark,
-            lambda: self._arrivals.merge(weeks.table, label),
-            lambda: self._counts.merge(counts.select("week_start", "set_id", "projection", "n"), label),
+            lambda: self._arrivals.merge(weeks.table, batch_no),
+            lambda: self._counts.merge(counts.select("week_start", "set_id", "projection", "n"), batch_no),
         )
         touched = self._counts.read(only=Pinned(weeks.table.select("week_start"), weeks.rows))
         scores = cell_entropy(touched, ["week_start", "set_id"]).withColumn("entropy", rounded("entropy"))
-        self._scores.merge(scores.drop("n_cells"), label)
+        self._scores.merge(scores.drop("n_cells"), batch_no)
         for undated in weeks.table.where("week_start IS NULL").collect():
-            log.info("%s: %d rows have no time and belong to no week", label, undated.n_rows)
+            log.info("batch %d: %d rows have no time and belong to no week", batch_no, undated.n_rows)
 
     def result(self) -> DataFrame:
         return self._scores.read()
@@ -92,19 +92,19 @@ class LiveExtensions(StreamJob):
         self._counts = self.merged("counts", ["start_id", "projection", "feature_id"], F.sum("n_with").alias("n_with"))
         self._ranking = self.stored("ranking")
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, batch_no: int) -> None:
         baskets, cell = parse_baskets(batch), ["start_id", "projection"]
         new_sizes = projection_counts(baskets, self._sets).select(*cell, "n")
         new_counts = extension_counts(baskets, self._vocabulary, self._sets).select(*cell, "feature_id", "n_with")
         sizes, counts = side_by_side(
             self.spark,
-            lambda: self._sizes.merge(new_sizes, label).read(),
-            lambda: self._counts.merge(new_counts, label).read(),
+            lambda: self._sizes.merge(new_sizes, batch_no).read(),
+            lambda: self._counts.merge(new_counts, batch_no).read(),
         )
         gains = gains_from_counts(counts.join(sizes, cell), ["start_id"])
         scores = scores_from_gains(self._vocabulary, self._sets, "start_id", gains, sizes)
         best = top_per_group(scores, ["start_id"], [F.desc("entropy"), "feature_id"], self._top)
-        self._ranking.write(best.select("start_id", "rank_no", "item", "entropy"), label=label)
+        self._ranking.write(best.select("start_id", "rank_no", "item", "entropy"), label=batch_no)
 
     def result(self) -> DataFrame:
         return self._ranking.read()

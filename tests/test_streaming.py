@@ -3,19 +3,24 @@
 import math
 from datetime import date
 from functools import partial
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from telltale.mining.greedy import greedy_passes
 from telltale.plans.pinned import local_table, pin
+from telltale.plans.scratch import scratch_path
 from telltale.sources.stored import load
 from telltale.sources.tables import SCHEMAS
+from telltale.streaming import refresh
 from telltale.streaming.adaptive import AdaptiveItemset
 from telltale.streaming.edits import CleanEdits, GrowingVocabulary, LiveWordEntropy
 from telltale.streaming.refresh import RefreshedItemset
 from telltale.streaming.watch import LiveExtensions, RunningCounts, WeeklyEntropy
-from tests.helpers import Stop, assert_same_rows, kept_set, set_table, stop_before, utc, vocabulary_of
-from tests.model import Baskets
+from tests.helpers import Stop, assert_same_rows, kept_set, page, set_table, stop_before, utc, vocabulary_of
+from tests.model import Baskets, entropy_of, grouped
 
 SUNDAY, MONDAY, LONG_AGO = utc(2024, 3, 10, 23, 59, 59), utc(2024, 3, 11), utc(2020, 1, 1)
 EDITS = (
@@ -105,21 +110,49 @@ def test_the_ranking_covers_all_batches(spark, feed):
 
 
 def test_nothing_is_published_until_there_are_enough_features(spark, feed, tmp_path):
-    page = "<page><id>1</id><revision><text>{}</text></revision></page>".format
+    first, broken, later = (page(1, f"<text>{text}</text>") for text in ("c", "a & b", "b"))
     job = partial(RefreshedItemset, kept=kept_set(spark, "abc"), k=1)
     # The second page is ill-formed on purpose.
-    assert_same_rows(feed(job, "dump_pages", [(1, 1, page("c")), (2, 1, page("a & b"))]).result(), [])
-    assert_same_rows(feed(job, "dump_pages", [(3, 1, page("b"))]).result(), [(1, "b", math.log(2), 2)])
+    assert_same_rows(feed(job, "dump_pages", [(1, 1, first), (2, 1, broken)]).result(), [])
+    assert_same_rows(feed(job, "dump_pages", [(3, 1, later)]).result(), [(1, "b", math.log(2), 2)])
     assert_same_rows(load(spark, f"{tmp_path}/quarantine").select("page_no"), [(2,)])
 
 
-def test_the_adaptive_itemset_follows_drift_with_bounded_state(spark, feed, tmp_path):
-    def batch(first, second):
-        return [(i, 0, None, line) for i, line in enumerate(["", first, second, f"{first} {second}"] * 25)]
-
-    job = partial(AdaptiveItemset, vocabulary=vocabulary_of(spark, "abcd"), k=2, half_life=20, min_baskets=50)
-    for rows in (batch("a", "b"), [], batch("a", "b"), batch("c", "d")):
-        history = feed(job, "basket_lines", rows).result()
-    wanted = [(1, ["a", "b"], 0, math.log(4)), (2, ["a", "b"], 0, math.log(4)), (3, ["c", "d"], 2, math.log(4))]
-    assert_same_rows(history.selectExpr("update_no", "sort_array(members)", "n_swaps", "entropy"), wanted)
+def test_old_baskets_are_read_only_from_the_step_whose_winner_changes(spark, feed, monkeypatch):
+    starts, texts = [], []
+
+    def search_on(history, n_steps, start):
+        starts.append(len(start))
+        return greedy_passes(history, n_steps, start)
+
+    monkeypatch.setattr(refresh, "greedy_passes", search_on)
+    job = partial(RefreshedItemset, kept=kept_set(spark, "abcde"), k=3)
+    first = ["b c", "b", "c e", "e", "b d", "e"]
+    for batch in (first, [*first, "a b"], ["b d", "b", "d", "e"] * 9):
+        texts += batch
+        rows = [(0, 1, page(1, f"<text>{text}</text>")) for text in batch]
+        wanted = Baskets(map(str.split, texts), "abcde").greedy(3)
+        assert_same_rows(feed(job, "dump_pages", rows).result(), [(*step, len(texts)) for step in wanted])
+    assert starts == [0, 2]
+
+
+def drifting(*pairs):
+    lines = [line for first, second in pairs for line in ["", first, second, f"{first} {second}"] * 25]
+    return [(i, 0, None, line) for i, line in enumerate(lines)]
+
+
+@pytest.mark.parametrize("cuts", [[0, 300], [0, 100, 100, 170, 240, 300]], ids=["one batch", "many batches"])
+def test_the_adaptive_itemset_follows_drift_whatever_the_batches(spark, feed, tmp_path, cuts):
+    rows = drifting("ab", "ab", "cd")
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
+    job = partial(AdaptiveItemset, vocabulary=vocabulary_of(spark, "abcd"), k=2, half_life=15)
+    for low, high in pairwise(cuts):
+        history = feed(job, "basket_lines", rows[low:high]).result()
+    last = max(history.collect())
+    assert sorted(last.members) == ["c", "d"]
+    weights = grouped(rows, lambda row: frozenset(row[3]) & set("cd"), lambda row: 0.5 ** ((299 - row[0]) / 15))
+    assert last.weight == pytest.approx(sum(map(sum, weights.values())))
+    assert last.entropy == pytest.approx(entropy_of(map(sum, weights.values())), abs=0.002)
     assert load(spark, f"{tmp_path}/state").count() <= 2**2 * 5
+    assert len(list(tmp_path.glob("state/0*"))) <= 2 and set(scratch.glob("*")) == before
