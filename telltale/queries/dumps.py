@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telltale import cli
 from telltale.jobs.cleaning import clean_dump_pages, read_kept_words
 from telltale.jobs.mining import open_files, run_greedy
 from telltale.jobs.shards import ShardLoader
+from telltale.plans.files import FileStore
 from telltale.plans.running import cached, side_by_side
 from telltale.plans.scratch import scratch_path
 from telltale.queries.inputs import Inputs
 from telltale.sources import dumps
-from telltale.sources.lines import LineFiles
+from telltale.sources.lines import LineFiles, as_lines
 from telltale.sources.stored import store
 
 
@@ -38,6 +40,31 @@ def append_dump_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return resumed.ledger()
 
 
+def append_dump_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append the dump's XML files to a plain text corpus in two command-line runs, and return the corpus's lines."""
+    inputs, corpus = Inputs(spark, sf_dir), scratch_path(spark, "corpus")
+    sources = {"transactions": ("basket_lines", "line", "txn_id"), "features": ("feature_lines", "entry", "line_no")}
+    for kind, (table, line, order) in sources.items():
+        as_lines(inputs.read(table), line, [order]).write.text(f"{corpus}/{kind}")
+    dump, dictionary, stopwords = side_by_side(
+        spark,
+        lambda: _dump_files(inputs, in_order=True),
+        lambda: inputs.word_list_file("dictionary_lines"),
+        lambda: inputs.word_list_file("stopword_lines"),
+    )
+    shards = sorted(int(name.removeprefix("shard=")) for name in FileStore(spark, dump).names_in(dump) if "=" in name)
+    options = ["--append", f"--dictionary={dictionary}", f"--stopwords={stopwords}", f"--output={corpus}"]
+    for run in filter(None, (shards[: len(shards) // 2], shards[len(shards) // 2 :])):
+        cli.run(spark, "clean", *(f"{dump}/shard={shard}" for shard in run), *options)
+    transactions, features = (
+        LineFiles(spark, f"{corpus}/{kind}")
+        .read_numbered()
+        .select(F.lit(kind).alias("file_kind"), "*", (F.col("line_no") >= inputs.read(table).count()).alias("is_new"))
+        for kind, (table, *_) in sources.items()
+    )
+    return transactions.unionByName(features)
+
+
 def read_dump_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the well-formed pages as XML shard files, and read those into one row per revision text."""
     texts = dumps.read_wiki_xml(spark, _dump_files(Inputs(spark, sf_dir)))
@@ -62,11 +89,12 @@ def mine_dump_end_to_end(spark: SparkSession, sf_dir: str, k: int = 10) -> DataF
         return run_greedy(dataset, k, output).select("step", "item", "entropy", "n_baskets", "n_features")
 
 
-def _dump_files(inputs: Inputs) -> str:
+def _dump_files(inputs: Inputs, in_order: bool = False) -> str:
     """Quarantine the faulty pages, export the others as XML files, and return the files' folder."""
     output = scratch_path(inputs.spark, "dump-files")
     pages = inputs.read_spread("dump_pages").withColumn("xml", F.col("page_xml"))
     with cached(dumps.parse_pages(pages).drop("page_id", "texts")) as checked:
         store(dumps.faulty_pages(checked), f"{output}/quarantine")
-        dumps.write_dump_files(checked.where("fault IS NULL").withColumnRenamed("xml", "page_xml"), f"{output}/shards")
+        sound = checked.where("fault IS NULL").withColumnRenamed("xml", "page_xml")
+        dumps.write_dump_files(sound.repartitionByRange("shard", "page_no") if in_order else sound, f"{output}/shards")
     return f"{output}/shards"

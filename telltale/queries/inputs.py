@@ -19,8 +19,8 @@ ARTICLE_ORDER = ("shard", "doc_id")
 class Inputs(Tables):
     """Baskets, word lists and itemsets from a folder of tables, and their export as text files."""
 
-    def baskets(self) -> DataFrame:
-        return parse_baskets(self.read_spread("basket_lines"))
+    def baskets(self, table: str = "basket_lines") -> DataFrame:
+        return parse_baskets(self.read_spread(table))
 
     def features(self) -> Vocabulary:
         return Vocabulary.from_lines(self.read("feature_lines"))

@@ -1,15 +1,20 @@
 """Queries that search all of ``basket_lines`` for informative features."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telltale import cli
 from telltale.functions.sets import shown
 from telltale.jobs.mining import open_files, resume_greedy, run_greedy
-from telltale.jobs.requests import run_requests
+from telltale.jobs.reports import read_report
+from telltale.jobs.requests import GREEDY, TWO_PHASE, run_requests
 from telltale.mining import local_search, optimal, periods, variants
+from telltale.mining.two_phase import SHORTLIST_RATIO
 from telltale.plans.scratch import scratch_path
 from telltale.queries.inputs import Inputs
-from telltale.sources.stored import load
+from telltale.sources.stored import load, store
 
 
 def mine_greedy(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
@@ -22,9 +27,22 @@ def mine_greedy(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
 def mine_greedy_resume(spark: SparkSession, sf_dir: str, k: int = 12, first_run_steps: int = 5) -> DataFrame:
     """A greedy search in two runs, of which the second continues from what the first stored."""
     output = scratch_path(spark, "greedy")
-    with Inputs(spark, sf_dir).dataset() as dataset:
-        resume_greedy(dataset, first_run_steps, output)
-        return resume_greedy(dataset, k, output).select("step", "item", "entropy", "run_no")
+    for n_steps in (first_run_steps, k):
+        with Inputs(spark, sf_dir).dataset() as dataset:
+            steps = resume_greedy(dataset, n_steps, output)
+    return steps.select("step", "item", "entropy", "run_no")
+
+
+def report_mining_runs(spark: SparkSession, sf_dir: str, k: int = 10, ratio: int = SHORTLIST_RATIO) -> DataFrame:
+    """Run the three miners through the command line, and return their reports as read back from text."""
+    files, output = Inputs(spark, sf_dir).miner_files("split_id"), scratch_path(spark, "reports")
+    runs = {"greedy": [GREEDY], "shortlist": [TWO_PHASE, f"--ratio={ratio}"], "full": [TWO_PHASE, "--full-recount"]}
+    for name, (algorithm, *options) in runs.items():
+        cli.run(spark, "mine", algorithm, *files, k, *options, "--split-by=folder", f"--output={output}/{name}")
+    reports = [read_report(spark, f"{output}/{name}").withColumn("run_name", F.lit(name)) for name in runs]
+    return reduce(DataFrame.union, reports).select(
+        "run_name", "stage", "itemset", "entropy", "n_candidates", "n_baskets", "n_features"
+    )
 
 
 def run_mining_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,10 +54,10 @@ def run_mining_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mine_greedy_sampled(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
-    """Pick features on a sample, and confirm their entropies on all baskets."""
+    """Pick features on a sample, and confirm them on all baskets. The stored steps report the sample's size."""
     inputs = Inputs(spark, sf_dir)
     steps = variants.mine_greedy_sampled(inputs.baskets(), inputs.features(), k, "txn_id")
-    return steps.select("step", "item", "entropy")
+    return store(steps, f"{scratch_path(spark, 'sampled')}/steps").select("step", "item", "entropy")
 
 
 def mine_from_start_sets(spark: SparkSession, sf_dir: str, n_steps: int = 5) -> DataFrame:

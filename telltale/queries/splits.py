@@ -8,14 +8,13 @@ from telltale.jobs.mining import open_files, run_two_phase
 from telltale.mining import two_phase
 from telltale.mining.greedy import mine_greedy, mine_per_group
 from telltale.mining.two_phase import SHORTLIST_RATIO, Proposals
+from telltale.operators.dataset import Dataset
 from telltale.plans.running import side_by_side
 from telltale.plans.scratch import scratch_path, written
 from telltale.queries.inputs import Inputs
 from telltale.sources.lines import LineFiles
 from telltale.sources.transactions import BLOCK_BYTES
 
-MIN_BLOCK_BYTES = 16 * 2**10
-
 
 def mine_two_phase(spark: SparkSession, sf_dir: str, k: int = 10, ratio: int = SHORTLIST_RATIO) -> DataFrame:
     """Two-phase mining from one folder of text files per split to a stored winner."""
@@ -31,14 +30,15 @@ def mine_two_phase_full(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFr
     return _with_itemset(winner).selectExpr("itemset", "entropy", "phase", "n_incomplete AS n_recounted")
 
 
-def mine_two_phase_file_blocks(spark: SparkSession, sf_dir: str, k: int = 10, min_blocks: int = 8) -> DataFrame:
-    """Two-phase mining of one transaction file in arrival order, whose blocks are the splits.
+def mine_two_phase_file_blocks(
+    spark: SparkSession, sf_dir: str, k: int = 10, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Two-phase mining of one transaction text in arrival order, whose blocks of ``block_bytes`` are the splits.
 
-    Blocks shrink for a small file, so that it still has several. A large file is written in parts.
+    A line belongs to the block in which it starts. The text is written in parts, which changes no block.
     """
     inputs = Inputs(spark, sf_dir)
     file = LineFiles(spark, scratch_path(spark, "transactions")).write(inputs.read("basket_lines"), "line", ["txn_id"])
-    block_bytes = max(MIN_BLOCK_BYTES, min(BLOCK_BYTES, file.bytes_of(*file.current) // min_blocks))
     with open_files(spark, file.path, inputs.word_list_file("feature_lines"), "block", block_bytes) as dataset:
         winner = run_two_phase(dataset, k, scratch_path(spark, "two-phase"))
     return _with_itemset(winner).select("itemset", "entropy", "phase", "n_candidates", "n_splits", "n_baskets")
@@ -51,6 +51,14 @@ def mine_two_phase_halves(spark: SparkSession, sf_dir: str, k: int = 5) -> DataF
     return _with_itemset(two_phase.best_itemset(phases)).select("itemset", "entropy", "phase")
 
 
+def mine_two_phase_by_sender(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """Two-phase mining of the live feed with its senders as splits, of which one sends a third of the rows."""
+    inputs = Inputs(spark, sf_dir)
+    with Dataset.from_items(inputs.baskets("basket_feed"), inputs.features(), F.expr("split_id AS split")) as dataset:
+        winner = run_two_phase(dataset, k, scratch_path(spark, "two-phase"))
+    return _with_itemset(winner).select("itemset", "entropy", "phase", "n_candidates")
+
+
 def mine_per_split(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """An independent greedy search in every split."""
     with Inputs(spark, sf_dir).dataset("split_id") as dataset:

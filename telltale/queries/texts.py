@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from telltale.jobs import cleaning as cleaning_jobs
 from telltale.jobs.pages import PageTable, article_versions, edit_versions
 from telltale.operators import cleaning, word_statistics
+from telltale.operators.dataset import Dataset
 from telltale.operators.encoding import encode_feature_ids
 from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.pinned import Pinned
@@ -89,18 +90,22 @@ def write_word_list(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def read_word_list(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export each article's kept words, one per line, and read that file as a list in which repeats collapse."""
-    with cached(Inputs(spark, sf_dir).article_baskets()) as baskets:
-        words = baskets.select(*ARTICLE_ORDER, F.posexplode("items").alias("position", "item"))
-        file = LineFiles(spark, scratch_path(spark, "words")).write(words, "item", [*ARTICLE_ORDER, "position"])
-    return Vocabulary.from_lines(transactions.read_word_list(spark, file.path)).table
+    """Read the feature list as text: each feature's id, its first line, and the baskets that hold it.
+
+    Blank lines and repeats get no id, and an entry with stray spaces shows up by matching no basket.
+    """
+    inputs = Inputs(spark, sf_dir)
+    vocabulary = Vocabulary.from_lines(transactions.read_word_list(spark, inputs.word_list_file("feature_lines")))
+    uses = Dataset.from_items(inputs.baskets(), vocabulary).feature_entropies.joinable
+    listed = vocabulary.entries.table.join(uses, ["feature_id", "item"])
+    return listed.select("feature_id", "item", "line_no", "n_baskets")
 
 
-def write_binary_matrix(spark: SparkSession, sf_dir: str, n_words: int = 64) -> DataFrame:
-    """Write the articles as a 0/1 matrix over their commonest words, and return its numbered lines."""
-    articles = Inputs(spark, sf_dir).articles()
-    columns = Vocabulary.in_order(word_statistics.commonest_words(articles, n_words).table, ["rank_no"])
-    with cached(encode_feature_ids(cleaning.tokenize(articles), columns)) as encoded:
+def write_binary_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the cleaned articles as a 0/1 matrix with a digit for every feature, and return its numbered lines."""
+    with cached(Inputs(spark, sf_dir).article_baskets()) as baskets:
+        columns = Vocabulary.first_seen(baskets, ARTICLE_ORDER)
+        encoded = encode_feature_ids(baskets, columns)
         matrix = transactions.write_binary_matrix(encoded, columns.size, scratch_path(spark, "matrix"), ARTICLE_ORDER)
     return matrix.read_numbered()
 

@@ -6,7 +6,7 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 from functools import cached_property
-from itertools import combinations, islice
+from itertools import accumulate, combinations, islice
 from types import SimpleNamespace
 
 import numpy as np
@@ -136,6 +136,14 @@ class Expected(Data):
         yield from (("transactions", i, " ".join(items)) for i, (_, items) in enumerate(self.dump_baskets))
         yield from (("features", i, item) for i, item in enumerate(self.dump_features))
 
+    def append_dump_files(self):
+        listed = self.entries("feature_lines")
+        for kind, old, new in [
+            ("transactions", [row.line or "" for row in self.lines], [" ".join(row[1]) for row in self.dump_baskets]),
+            ("features", listed, [item for item in self.dump_features if item not in listed]),
+        ]:
+            yield from ((kind, i, line, i >= len(old)) for i, line in enumerate(old + new))
+
     def append_dump_shards(self):
         for shard, pages in grouped(self.pages, lambda page: page[0], lambda page: page[1]).items():
             before = [items for other, items in self.dump_baskets if other < shard]
@@ -191,11 +199,13 @@ class Expected(Data):
         return list(enumerate(once(item for row in self.articles for item in self.kept(row.text))))
 
     def read_word_list(self):
-        return self.write_word_list()
+        lines = self.entries("feature_lines")
+        return [(i, item, lines.index(item), self.baskets.frequency[item]) for i, item in enumerate(self.features)]
 
     def write_binary_matrix(self):
-        columns = [row[1] for row in self.build_dictionary()[:64]]
-        return [(i, "".join("01"[word in items] for word in columns)) for i, (_, items) in enumerate(self.tokenize())]
+        columns = [item for _, item in self.write_word_list()]
+        baskets = [set(items) for _, items, _ in self.clean_corpus()]
+        return [(i, "".join("01"[word in basket] for word in columns)) for i, basket in enumerate(baskets)]
 
     def clean_corpus(self):
         ids = {item: i for i, item in self.write_word_list()}
@@ -438,6 +448,30 @@ class Expected(Data):
         search = TwoPhase(self.baskets, self.split_ids, 10)
         return [(*_shown_winner(search, None), sum(search.phase(candidate) == 2 for candidate in search.proposers))]
 
+    def mine_two_phase_file_blocks(self, k=10, block_bytes=32 * 2**20):
+        offsets = accumulate((len((row.line or "").encode()) + 1 for row in self.lines[:-1]), initial=0)
+        search = TwoPhase(self.baskets, [offset // block_bytes for offset in offsets], k)
+        return [(*_shown_winner(search), len(search.proposers), len(search.splits), len(self.baskets))]
+
+    def mine_two_phase_by_sender(self):
+        feed = self.rows("basket_feed", "txn_id")
+        baskets = Baskets([items_of(row.line) for row in feed], self.features)
+        search = TwoPhase(baskets, [row.split_id for row in feed], 10)
+        return [(*_shown_winner(search), len(search.proposers))]
+
+    def report_mining_runs(self):
+        totals, search = (len(self.baskets), len(self.features)), TwoPhase(self.baskets, self.split_ids, 10)
+        for stage, size in [(f"step_{size}", size) for size in range(1, 11)] + [("final", 10)]:
+            yield "greedy", stage, shown(self.mined[:size]), self.steps[size - 1][2], None, *totals
+        prefixes = set(search.prefixes.values())
+        scores = {prefix | {f}: score for prefix in prefixes for f, score in self.baskets.extensions(prefix).items()}
+        phases = grouped(search.proposers, search.phase)
+        for run, ratio, recounted in [("shortlist", 2, search.shortlist()), ("full", None, phases.get(2, []))]:
+            for stage, sets in [("phase_1", phases.get(1, [])), ("phase_2", recounted)]:
+                best = min(sets, key=lambda members: (-scores[members], shown(members)), default=None)
+                yield run, stage, best and shown(best), scores.get(best), len(sets), *totals
+            yield run, "final", *_shown_winner(search, ratio)[:2], None, *totals
+
     def mine_two_phase_halves(self):
         return [_shown_winner(TwoPhase(self.baskets, [txn_id % 2 for txn_id in self.numbered], 5))]
 

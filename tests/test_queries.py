@@ -14,8 +14,8 @@ import telltale.queries
 from telltale.queries.definitions import sql_definitions
 from telltale.sources.tables import SCHEMAS
 from tests.expected import Expected
-from tests.helpers import assert_same_rows, rows_of
-from tests.model import grouped
+from tests.helpers import assert_same_rows, rows_of, settings
+from tests.model import Baskets, grouped, items_of
 
 QUERIES = {
     name: function
@@ -71,12 +71,13 @@ def test_run_mining_requests(result, expected):
     assert all((reason is None) == (status == "done") for _, status, _, _, reason in outcomes)
 
 
-def test_mine_two_phase_file_blocks(result, expected):
-    (winner,) = result("mine_two_phase_file_blocks").collect()
-    assert winner.n_splits > 1 and winner.n_baskets == len(expected.baskets)
-    assert len(winner.itemset.split()) == 10
-    assert winner.entropy == pytest.approx(expected.baskets.entropy(winner.itemset.split()), abs=1e-9)
-    assert winner.entropy > 0.9 * expected.steps[9][2]
+@pytest.mark.parametrize("partitions", [1, 4, 13])
+def test_file_blocks_depend_on_the_lines_alone(spark, folder, expected, partitions):
+    wanted = expected.mine_two_phase_file_blocks(k=3, block_bytes=9000)
+    dealing = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, dealing):
+        assert_same_rows(QUERIES["mine_two_phase_file_blocks"](spark, folder, k=3, block_bytes=9000), wanted)
+    assert wanted[0][4] > 5
 
 
 def test_mine_greedy_sampled(result, expected):
@@ -149,3 +150,14 @@ def test_stream_adaptive_itemset(result, expected):
     updates = sorted(result("stream_adaptive_itemset").collect())
     assert sum(update.n_baskets for update in updates) == len(expected.baskets)
     assert expected.baskets.entropy(updates[-1].itemset.split()) > 0.95 * expected.steps[4][2]
+
+
+def test_stream_trending_itemset(result, expected):
+    dated = [row for row in expected.rows("basket_feed") if row.made_at]
+    now = max(row.made_at for row in dated)
+    weights = [0.5 ** ((now - row.made_at).total_seconds() / 86400 / 14) for row in dated]
+    first, *_, last = sorted(result("stream_trending_itemset").collect())
+    assert last.weight == pytest.approx(sum(weights), rel=1e-4)
+    recent = Baskets([items_of(row.line) for row, weight in zip(dated, weights) if weight > 0.2], expected.features)
+    assert recent.entropy(last.itemset.split()) > 0.85 * recent.greedy(5)[-1][2]
+    assert recent.entropy(last.itemset.split()) > recent.entropy(first.itemset.split())
