@@ -1,12 +1,14 @@
 """Models built on mined features."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from telltale.jobs.models import cluster_baskets, train_and_test
 from telltale.learning.classifiers import compare_selections
+from telltale.learning.clusters import cluster_signatures
 from telltale.learning.dependency_tree import dependency_tree
 from telltale.sources.stored import load
-from tests.helpers import assert_same_rows, basket_table, dataset_of
+from tests.helpers import assert_same_rows, basket_table, dataset_of, random_baskets
 
 
 def test_an_unseen_signature_follows_its_longest_known_beginning(spark, tmp_path):
@@ -33,3 +35,12 @@ def test_clusters_improve_on_the_leading_digit(spark, tmp_path):
 def test_the_tree_skips_the_edge_that_closes_a_cycle(spark, either_plan):
     tree = dependency_tree(dataset_of(spark, ["abc", "abcd", "d", ""], "cbadn"), 4)
     assert_same_rows(tree.select("item_a", "item_b", "n_both"), [("c", "b", 2), ("c", "a", 2), ("c", "d", 1)])
+
+
+def test_clustering_ends_only_when_every_signature_is_with_its_nearest_mean(spark):
+    features = list("abcdefghijkl")
+    members, means = cluster_signatures(basket_table(spark, random_baskets(1, 3000, features)), features[::-1], 3)
+    centres = np.array([row.mean for row in sorted(means.collect())])
+    for signature, cluster_no in members.table.collect():
+        distances = ((centres - np.array(list(signature), float)) ** 2).sum(axis=1)
+        assert distances[cluster_no] <= distances.min() + 1e-9

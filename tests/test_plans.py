@@ -1,6 +1,8 @@
 """The shape of plans: what is shuffled, what is broadcast, and where intermediate results go."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -13,7 +15,7 @@ from telltale.plans import limits
 from telltale.plans.lookups import look_up
 from telltale.plans.numbering import number_rows
 from telltale.plans.pinned import local_table, pin
-from telltale.plans.scratch import scratch_path
+from telltale.plans.scratch import Scratch, scratch_path
 from telltale.plans.shapes import fan_out
 from telltale.queries.inputs import Inputs
 from tests.helpers import assert_same_rows, dataset_of, settings
@@ -118,3 +120,11 @@ def test_scratch_lies_in_the_checkpoint_folder_which_a_cluster_must_name():
     assert scratch_path(named, "counts").startswith("hdfs:///shared/telltale-app/counts-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "counts")
+
+
+def test_held_tables_go_with_their_block_and_kept_ones_stay(spark):
+    with Scratch(spark, {"spark.sql.shuffle.partitions": "3"}) as scratch:
+        held = scratch.hold(spark.range(5))
+        kept = scratch.keep(held.where("id < 2"))
+    assert not any(Path(urlparse(file).path).exists() for file in held.inputFiles())
+    assert kept.count() == 2 and spark.conf.get("spark.sql.shuffle.partitions") == "4"
