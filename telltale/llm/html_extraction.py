@@ -80,10 +80,9 @@ def main_blocks(html: str) -> list[str]:
     best = _best_container(tallies)
     if best is None:
         return []
-    kept = set()
+    kept = _with_siblings(best, tallies)
     for element, tally in tallies.items():
-        chosen = element is best or element.parent is best.parent and _continues(element, best, tallies)
-        if chosen or element.parent in kept and not _is_menu(element, tally):
+        if element.parent in kept and not _is_menu(element, tally):
             kept.add(element)
     return [text for owner, text in paragraphs if owner in kept]
 
@@ -105,8 +104,8 @@ def _without_furniture(tree: PageTree) -> dict[Element, Tally]:
     page_chars = tallies[tree.elements[0]].all_chars
     for element in tree.elements[1:]:
         own = tallies[element]
-        may_wrap = element.tag in ("div", "form") and own.has_title and 2 * own.all_chars > page_chars
-        wraps_article = may_wrap or own.has_main and 3 * own.all_chars > page_chars
+        may_wrap = element.tag in ("div", "form") and (own.has_title or own.is_content)
+        wraps_article = may_wrap and 2 * own.all_chars > page_chars or own.has_main and 3 * own.all_chars > page_chars
         own.dropped = tallies[element.parent].dropped or own.marked and not wraps_article
     return tallies
 
@@ -175,6 +174,17 @@ def _best_container(tallies: dict[Element, Tally]) -> Element | None:
     return best
 
 
+def _with_siblings(best: Element, tallies: dict[Element, Tally]) -> set[Element]:
+    """The container, the siblings that continue it, and the headings that stand right before any of these."""
+    kept, following = {best}, None
+    for sibling in reversed([one for one, tally in tallies.items() if one.parent is best.parent and tally.chars]):
+        introduces = sibling.tag in HEADING_TAGS and following in kept and not tallies[following].has_title
+        if introduces or _continues(sibling, best, tallies):
+            kept.add(sibling)
+        following = sibling
+    return kept
+
+
 def _continues(sibling: Element, best: Element, tallies: dict[Element, Tally]) -> bool:
     own = tallies[sibling]
     if own.link_density >= 0.25:
@@ -183,7 +193,7 @@ def _continues(sibling: Element, best: Element, tallies: dict[Element, Tally]) -
     if best.tag in CONTENT_TAGS:
         return strong and sibling.tag == best.tag
     alike = sibling.tag == best.tag and sibling.attributes.get("class", "") == best.attributes.get("class")
-    return strong or alike or sibling.tag in HEADING_TAGS or sibling.tag == "p" and own.chars > 80
+    return strong or alike or sibling.tag == "p" and own.chars > 80
 
 
 def _is_menu(element: Element, tally: Tally) -> bool:

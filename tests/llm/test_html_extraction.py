@@ -24,11 +24,12 @@ NOISE = f"<p>{prose(9, 200)}, and, more,</p>"
         f"<header><h1>Site</h1></header><article>{FIRST}<aside>{NOISE}</aside>{SECOND}{MENU}</article><p>Bye</p>",
         f'<main>{FIRST}<div class="adSlot">{NOISE}</div>{SECOND}<div id="comments"><article>{NOISE * 5}</div>',
         f'<div class="part">{FIRST}</div><div class="cookie-notice">{NOISE}</div><div class="part">{SECOND}</div>',
+        f'<div class="content-sidebar-wrap"><div>{FIRST}{SECOND}</div><h2>More</h2>{MENU}</div>',
         f'<body class="has-sidebar"><form><nav>{MENU}</nav><main>{FIRST}{SECOND}</main></form><footer>{NOISE}',
         f"<table><tr><td>{MENU}<td>{FIRST}<form>{NOISE}</form><div hidden>{NOISE}</div>{SECOND}</table>",
         f'<article><section>{FIRST}</section><script>"</p><p>no"</script><section>{SECOND}</section></arti',
     ],
-    ids=["unmarked", "semantic", "comments", "siblings", "page-wide form", "table", "sections"],
+    ids=["unmarked", "semantic", "comments", "siblings", "wrapper", "page-wide form", "table", "sections"],
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_blocks(page) == STORY
