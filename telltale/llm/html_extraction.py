@@ -107,6 +107,7 @@ def _without_furniture(tree: PageTree) -> dict[Element, Tally]:
         may_wrap = element.tag in ("div", "form") and (own.has_title or own.is_content)
         wraps_article = may_wrap and 2 * own.all_chars > page_chars or own.has_main and 3 * own.all_chars > page_chars
         own.dropped = tallies[element.parent].dropped or own.marked and not wraps_article
+        own.is_content &= not own.marked
     return tallies
 
 
