@@ -92,7 +92,7 @@ def _screen(texts: DataFrame, similarity: NgramSimilarity, scratch: Scratch) ->
             .agg(F.min("set_id").alias("set_id"), F.min("document").alias("document"), F.count("*").alias("copies"))
         )
         rows = scratch.hold(summaries.select("document", "size", "fingerprint"))
-        prefixes = screening.hold(summaries.select("set_id", "prefix").join(classes, "set_id", "left_semi"))
+        prefixes = screening.hold(summaries.select("set_id", "prefix").join(_corpus_wide(classes), "set_id", "semi"))
         postings = prefixes.select("set_id", F.explode("prefix").alias("token"))
         shared = postings.join(screening.hold(_repeated_tokens(postings)), "token", "left_semi")
         evidence = classes.join(shared.groupBy("set_id").agg(F.count("*").alias("n_shared")), "set_id")
@@ -107,7 +107,7 @@ def _ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: NgramSimila
     of one set only would come first and can match nothing, so they live on in ``size`` alone.
     """
     with Scratch(scratch.spark, SETTINGS) as ordering:
-        chosen = texts.join(suspects, "document").groupBy("set_id").agg(F.first("text").alias("text"))
+        chosen = texts.join(_corpus_wide(suspects), "document").groupBy("set_id").agg(F.first("text").alias("text"))
         whole = ordering.hold(chosen.select("set_id", similarity.tokens(F.col("text")).alias("tokens")))
         postings = whole.select("set_id", F.explode("tokens").alias("token"))
         ranked = postings.join(ordering.hold(_repeated_tokens(postings)), "token").selectExpr(
@@ -118,6 +118,11 @@ def _ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: NgramSimila
         return scratch.hold(sized.where(F.size("ranks") >= similarity.least_overlap(F.col("size"))))
 
 
+def _corpus_wide(table: DataFrame) -> DataFrame:
+    # Ids compress so well that Spark would judge such a table small and broadcast it, though it grows with the corpus.
+    return table.hint("merge")
+
+
 def _repeated_tokens(postings: DataFrame) -> DataFrame:
     return postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
 
@@ -148,7 +153,8 @@ def _tiles(routes: DataFrame, scratch: Scratch) -> DataFrame:
     return (
         routes.join(scratch.hold(routes.groupBy("group").agg(F.expr(n_slices))), "group")
         .selectExpr("*", "pmod(xxhash64(set_id), n_slices) AS slice", "explode(sequence(0L, n_slices - 1)) AS other")
-        .selectExpr("group", "least(slice, other) AS low", "greatest(slice, other) AS high", "slice", "set_id", "openers")
+        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+        .select("group", "low", "high", "slice", "set_id", "openers")
     )
 
 
