@@ -13,7 +13,6 @@ from telltale.plans.limits import TASK_OCCURRENCES
 from telltale.plans.numbering import number_rows
 from telltale.plans.pinned import Pinned, broadcast_within, pin
 from telltale.plans.scratch import written
-from telltale.plans.shapes import top_per_group
 
 
 def mine_sliding_months(dataset: Dataset, k: int, time: str, n_months: int) -> DataFrame:

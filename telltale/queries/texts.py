@@ -14,7 +14,6 @@ from telltale.plans.running import cached
 from telltale.plans.scratch import scratch_path
 from telltale.queries.inputs import ARTICLE_ORDER, Inputs
 from telltale.sources import transactions
-from telltale.sources.lines import LineFiles
 
 
 def normalize_text(spark: SparkSession, sf_dir: str) -> DataFrame:

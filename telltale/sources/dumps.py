@@ -93,7 +93,7 @@ def dump_file_names(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _parsed_pieces(spark: SparkSession, paths: list[str], root_tag: str) -> DataFrame:
     """What lies between the end tags of pages. A regular piece holds one page, or the root's end tag alone."""
-    root_end = rf"</{re.escape(root_tag)}\s*>(\s|<!--([^-]++|-[^-])*+-->)*+\z"
+    root_end = rf"</{re.escape(root_tag)}\s*>(\s++|<!--([^-]++|-[^-])*+-->)*+\z"
     pieces = spark.read.text(paths, lineSep=PAGE_END, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("range_start"),

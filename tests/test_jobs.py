@@ -156,6 +156,18 @@ def test_the_command_line_cleans_and_mines(spark, tmp_path, word_lists, capsys):
     assert_same_rows(load(spark, f"{tmp_path}/log").select("k", "status"), [("2", "done"), ("6", "rejected")])
 
 
+def test_the_command_line_takes_every_subfolder_as_a_split(spark, tmp_path, capsys):
+    for name, baskets in {"data/top.txt": EXAMPLE[:3], "data/north/a.txt": EXAMPLE[3:], "features": "PSDEF"}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("".join(f"{' '.join(basket)}\n" for basket in baskets))
+    cli.run(spark, "mine", 2, tmp_path / "data", tmp_path / "features", 2, "--split-by=folder", "--full-recount")
+    assert [line.split("\t") for line in capsys.readouterr().out.splitlines()[1:]] == [
+        ["phase_1", "1.054920168", "1", "5", "5", "P S"],
+        ["phase_2", "1.054920168", "6", "5", "5", "D S"],
+        ["final", "1.054920168", "", "5", "5", "D S"],
+    ]
+
+
 def test_the_command_line_appends_to_a_plain_corpus_once_per_label(spark, tmp_path, word_lists):
     for kind, text in {"transactions": "list old\n\n", "features": "old\n\nlist\nold"}.items():
         (tmp_path / "out" / kind).mkdir(parents=True)

@@ -145,6 +145,7 @@ def test_a_large_dump_file_is_parsed_by_many_tasks_in_one_scan(spark, tmp_path,
         "<pa",
         "<page><id>2",
         page(2, "<text>&</text>") + "</mediawiki>",
+        f"<page><id>2</id>{page(3, '<text>b</text>')}</mediawiki>",
         page(2, "<text><![CDATA[</mediawiki>]]></text>"),
         "<page><id>2</id><revision><text><![CDATA[</mediawiki>",
     ],

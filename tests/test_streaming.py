@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from telltale.mining.greedy import greedy_passes
 from telltale.plans.pinned import local_table, pin
 from telltale.plans.scratch import scratch_path
+from telltale.sources import stored
 from telltale.sources.stored import load
 from telltale.sources.tables import SCHEMAS
 from telltale.streaming import refresh
@@ -71,9 +72,18 @@ def test_each_edit_is_stored_once(spark, feed):
     job = partial(CleanEdits, kept=kept_set(spark, "abc"))
     with pytest.raises(StreamingQueryException, match="Stop"):
         feed(stopping_after_update(job), "page_edits", EDITS[0])
-    stored = feed(job, "page_edits", EDITS[1]).result()
+    baskets = feed(job, "page_edits", EDITS[1]).result()
     wanted = [(1, ["c", "b"]), (2, ["b"]), (3, ["c"]), (4, ["a", "b"]), (6, ["b"])]
-    assert_same_rows(stored.select("edit_id", "items"), wanted)
+    assert_same_rows(baskets.select("edit_id", "items"), wanted)
+
+
+def test_seen_keys_are_compacted_across_restarts_and_still_catch_old_repeats(spark, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "FOLD_DELIVERIES", 2)
+    job = partial(CleanEdits, kept=kept_set(spark, "a"))
+    for edit_id in range(1, 8):
+        baskets = feed(job, "page_edits", [(edit_id, 10, MONDAY, "a"), (0, 10, SUNDAY, "a")]).result()
+    assert_same_rows(baskets.select("edit_id"), [(edit_id,) for edit_id in range(8)])
+    assert all(len(list(tmp_path.glob(f"{folder}/0*"))) <= 3 for folder in ("seen", "seen/_log", "baskets"))
 
 
 def test_ids_never_change_while_counts_do(spark, feed):
