@@ -11,10 +11,11 @@ from telltale.plans.scratch import Scratch
 # Lines per side of the tiles into which a crowded bucket is cut.
 TILE_LINES = 256
 # Shingle aggregates probe their hash table once per character, so its fast level should hold a whole task.
-# Joins whose smaller side is measured to fit skip the sort.
+# Joins whose smaller side is measured to fit skip the sort, and a hot key is split even if that takes a shuffle.
 SETTINGS = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -33,9 +34,11 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     with Scratch(docs.sparkSession, SETTINGS) as scratch:
         occurrences = _occurrences(docs)
         members = _bucket_members(occurrences, similarity, scratch)
-        roots = _link_buckets(members, occurrences, similarity, scratch)
-        places = with_root(occurrences.select("line_id", "place"), "line_id", roots)
-        winners = places.groupBy("root").agg(F.min("place").alias("place")).select("place.*")
+        lines = scratch.hold(_first_places(occurrences, members))
+        suspects = lines.where("line IS NOT NULL")
+        roots = _link_buckets(members, suspects, similarity, scratch)
+        leading = with_root(suspects, "line_id", roots).groupBy("root").agg(F.min("place").alias("place"))
+        winners = leading.select("place.*").union(lines.where("line IS NULL").select("place.*"))
         kept = scratch.keep(winners.groupBy("document").agg(F.collect_list("line_no").alias("line_nos")))
     return _rewritten(docs, kept)
 
@@ -51,35 +54,41 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 
 def _bucket_members(occurrences: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
-    """``bucket``, ``line_id`` and ``leader`` for the buckets that hold several distinct lines.
-
-    The leader is the line with most copies, which is usually the one that the others are edits of.
-    """
-    lines = occurrences.groupBy("line_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
+    """``bucket`` and ``line_id`` for the buckets that hold several distinct lines."""
+    lines = occurrences.groupBy("line_id").agg(F.first("line").alias("line"))
     with Scratch(scratch.spark, SETTINGS) as banding:
-        buckets = banding.hold(similarity.buckets(lines, "line_id", "copies"))
-        tallies = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.max_by("line_id", "copies").alias("leader"))
-        shared = banding.hold(tallies.where("n > 1"))
-        return scratch.hold(buckets.join(shared, "bucket").select("bucket", "line_id", "leader"))
+        buckets = banding.hold(similarity.buckets(lines, "line_id"))
+        shared = banding.hold(buckets.groupBy("bucket").count().where("count > 1"))
+        return scratch.hold(buckets.join(shared, "bucket", "left_semi"))
+
+
+def _first_places(occurrences: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``line_id`` with its first ``place`` and its ``copies``, and its ``line`` too if that shares a bucket."""
+    marked = occurrences.unionByName(members.select("line_id"), allowMissingColumns=True)
+    first = F.min(F.when(F.isnotnull("line"), F.struct("place", "line"))).alias("first")
+    return (
+        marked.groupBy("line_id")
+        .agg(first, F.count("line").alias("copies"), F.expr("any(line IS NULL) AS is_member"))
+        .selectExpr("line_id", "first.place", "copies", "if(is_member, first.line, NULL) AS line")
+    )
 
 
-def _link_buckets(
-    members: DataFrame, occurrences: DataFrame, similarity: LineSimilarity, scratch: Scratch
-) -> DataFrame:
+def _link_buckets(members: DataFrame, suspects: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
     """The roots that verifying every pair of every bucket would give, without forming those pairs.
 
-    Each line is verified against its leader, which settles a bucket of near copies in linear time.
-    After that, only lines that are still in different components can change the result.
+    Each line is verified against its bucket's leader: the line with most copies, which is usually the one
+    that the others are edits of. That settles a bucket of near copies in linear time. Afterwards, only
+    lines that are still in different components can change the result.
     """
-    wanted = occurrences.join(members, "line_id", "left_semi")
-    lines = scratch.hold(wanted.groupBy("line_id").agg(F.first("line").alias("line")))
+    lines = suspects.select("line_id", "line")
 
     def verified(pairs: DataFrame) -> DataFrame:
         distinct = scratch.hold(pairs.distinct())
         with_lines = distinct.join(lines.toDF("b", "line_b"), "b").join(lines.toDF("a", "line_a"), "a")
         return similarity.verified(scratch.hold(with_lines))
 
-    followers = members.where("line_id != leader")
+    leaders = members.join(suspects, "line_id").groupBy("bucket").agg(F.max_by("line_id", "copies").alias("leader"))
+    followers = scratch.hold(members.join(scratch.hold(leaders), "bucket").where("line_id != leader"))
     roots = find_roots(verified(_pair(followers, "leader", "line_id")), scratch)
     unsettled = _unsettled(scratch.hold(with_root(followers.drop("leader"), "line_id", roots)), scratch)
     sketches = scratch.hold(similarity.sketches(scratch.hold(lines.join(unsettled, "line_id", "left_semi"))))
