@@ -21,13 +21,19 @@ from telltale.llm.quality_classifier import QualityClassifier
 from telltale.llm.quality_rules import apply_quality_rules
 from telltale.llm.toxicity import ToxicityClassifier
 from telltale.llm.training import held_out
+from telltale.plans.files import FileStore
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
+LONE_FILE_BYTES = range(4 * 2**20, 128 * 2**20)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """Read a table. A lone file of modest size is mostly one row group, so it is dealt over the cores first."""
+    path = f"{folder}/{name}.parquet"
+    table, files = spark.read.parquet(path), FileStore(spark, path)
+    is_lone = files.is_file(path) and files.bytes_in(path) in LONE_FILE_BYTES
+    return table.repartition(spark.sparkContext.defaultParallelism) if is_lone else table
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
