@@ -61,25 +61,27 @@ def fit_references(
     """
     text = or_empty("text")
     counted = with_value(docs.select("lang", "text"), "classes", let(_uncommon(text), partial(_class_counts, text)))
-    prose = counted.where("classes[0] + classes[1] >= 0.9 * length(text)")
-    varied = with_value(prose, "words", words_of(text)).where("size(array_distinct(words)) >= pow(size(words), 0.7)")
-    occurrences = varied.select("lang", F.explode("words").alias("word"))
+    plain = counted.where("classes[0] + classes[1] >= 0.9 * length(text)")
+    prose = with_value(plain, "words", words_of(text)).where("size(array_distinct(words)) >= pow(size(words), 0.7)")
+    # One scan counts both histograms: a class is counted like a word, under a name that no word can have.
+    class_keys = [f"class {number}" for number in range(N_CLASSES)]
+    entries = prose.select("lang", "classes", F.posexplode(F.concat(F.lit(class_keys), "words")).alias("place", "key"))
+    tallies = entries.groupBy("lang", "key").agg(F.expr("sum(coalesce(get(classes, place), 1)) AS n"))
     with Scratch(docs.sparkSession) as scratch:
-        counts = scratch.hold(occurrences.groupBy("lang", "word").agg(F.count("*").alias("n")))
-        totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).where(F.col("total") >= min_words)
+        tallies = scratch.hold(tallies)
+        words, classes = tallies.where(~F.col("key").isin(class_keys)), tallies.where(F.col("key").isin(class_keys))
+        totals = words.groupBy("lang").agg(F.sum("n").alias("total")).where(F.col("total") >= min_words)
         sizes = dict(totals.orderBy(F.desc("total"), "lang").limit(max_languages).collect())
-        ranked = top_per_group(counts.where(_is_among(sizes)), ["lang"], [F.desc("n"), "word"], common_words)
-        commonest = sorted(ranked.collect(), key=lambda row: row.rank_no)
-    sums = F.array(*(F.sum(F.col("classes")[number]) for number in range(N_CLASSES)))
-    classes = dict(prose.where(_is_among(sizes)).groupBy("lang").agg(sums).collect())
-    return [
-        LanguageReference(
-            language,
-            tuple(count / sum(classes[language]) for count in classes[language]),
-            {row.word: row.n / total for row in commonest if row.lang == language},
-        )
-        for language, total in sizes.items()
-    ]
+        commonest = top_per_group(words, ["lang"], [F.desc("n"), "key"], common_words).drop("rank_no")
+        rows = sorted(commonest.union(classes).where(_is_among(sizes)).collect(), key=lambda row: row.key)
+
+    def reference(language: str | None) -> LanguageReference:
+        counts = {row.key: row.n for row in rows if row.lang == language}
+        chars = [counts.pop(key) for key in class_keys]
+        word_shares = {word: n / sizes[language] for word, n in counts.items()}
+        return LanguageReference(language, tuple(n / sum(chars) for n in chars), word_shares)
+
+    return list(map(reference, sizes))
 
 
 def apply_quality_rules(
