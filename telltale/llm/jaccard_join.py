@@ -46,9 +46,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: NgramSimilarity = NgramSim
     """
     document, rank = free_name(docs, "document"), free_name(docs, "rank")
     firsts = _linked(docs, similarity).where("document = first").select(F.col("document").alias(document))
-    staying = docs.withColumn(document, document_key()).join(firsts, document, "left_semi")
     repeats = Window.partitionBy(document).orderBy(F.struct("*").dropFields("text").cast("string"))
-    return staying.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1).drop(document, rank)
+    # Ranking comes before the join, so that every task thins out a much-repeated row ahead of the shuffle.
+    # The optimizer would move a semi join back below the ranking.
+    ranked = docs.withColumn(document, document_key()).withColumn(rank, F.row_number().over(repeats))
+    return ranked.where(F.col(rank) == 1).join(firsts.distinct(), document).drop(document, rank)
 
 
 def _linked(docs: DataFrame, similarity: NgramSimilarity) -> DataFrame:

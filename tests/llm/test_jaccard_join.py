@@ -12,6 +12,7 @@ from telltale.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from telltale.llm.prefix_tree import PrefixTree
 from telltale.llm.queries import ngram_jaccard_join
 from telltale.llm.shingles import NgramSimilarity
+from telltale.plans.scratch import session_settings
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import components, documents, edited, prose, with_columns_named
 
@@ -70,3 +71,14 @@ def test_the_query_matches_its_sql(spark, data_dir):
         database.read_parquet(f"{data_dir}/sf0.01/documents.parquet").create_view("documents")
         wanted = database.execute(JACCARD_COMPONENTS_SQL).fetchall()
     assert_same_rows(ngram_jaccard_join(spark, f"{data_dir}/sf0.01"), wanted)
+
+
+def test_a_much_repeated_row_is_thinned_out_before_the_shuffle(spark):
+    docs = spark.range(0, 3000, numPartitions=4).selectExpr(
+        "if(id < 2, id, NULL) AS doc_id", "if(id < 2, 'a b c', 'x y z') AS text", "string(id) AS source"
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = drop_near_duplicates(docs)
+        before_shuffle = kept._jdf.queryExecution().executedPlan().toString().split("Range (")[0].split("Exchange")[-1]
+        assert "WindowGroupLimit" in before_shuffle
+        assert_same_rows(kept, [(0, "a b c", "0"), (None, "x y z", "10")])
