@@ -1,4 +1,7 @@
-"""Removing exact and fuzzy repeats of lines across a corpus, in DataFrame operations only."""
+"""Removing exact and fuzzy repeats of lines across a corpus, by default in DataFrame operations only."""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,4 +153,6 @@ def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters walks the whole line, so only lines that need it are trimmed.
+    padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in WHITE_SPACE))
+    return F.when(padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
