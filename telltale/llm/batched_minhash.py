@@ -1,0 +1,116 @@
+"""The per-shingle steps of fuzzy line dedup in NumPy, for executors that may run Python."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from telltale.llm.batches import map_texts
+from telltale.llm.minhash import BITMAP_WORDS, LineSimilarity
+from telltale.llm.shingles import MULTIPLIER
+
+BUCKETS = pa.list_(pa.int64())
+SKETCH = pa.struct({"size": pa.int64(), "bits": pa.list_(pa.int64())})
+EMPTY_BIN = np.uint64(2**64 - 1)
+# No line holds a line feed, so a short line that is padded with them can't equal another line's shingle.
+PADDING = "\n".encode("utf-16-le")
+
+
+@dataclass(frozen=True)
+class BatchedLineSimilarity(LineSimilarity):
+    """The same shingles, threshold and bands as ``LineSimilarity``, hashed a batch of lines at a time.
+
+    The hash functions differ, so buckets and sketches of the two classes can't be mixed.
+    """
+
+    def buckets(self, lines: DataFrame, *keys: str) -> DataFrame:
+        return lines.select(*keys, F.explode(map_texts(F.col("line"), BUCKETS, self._band_hashes)).alias("bucket"))
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        both = F.concat_ws("\n", "line_a", "line_b")
+        return pairs.where(map_texts(both, pa.bool_(), self._are_similar)).select("a", "b")
+
+    def sketches(self, lines: DataFrame) -> DataFrame:
+        return lines.select("line_id", map_texts(F.col("line"), SKETCH, self._parities).alias("sketch"))
+
+    def _band_hashes(self, lines: list[str]) -> list[np.ndarray]:
+        signatures = self._signatures(lines).reshape(len(lines), self.bands, self.rows_per_band)
+        buckets = np.arange(self.bands, dtype=np.uint64)
+        for row in range(self.rows_per_band):
+            buckets = _mixed(buckets, signatures[:, :, row])
+        return list(buckets.view(np.int64))
+
+    def _signatures(self, lines: list[str]) -> np.ndarray:
+        """One-permutation MinHash, with further passes over the lines that still have an empty bin.
+
+        The second half of the passes aims at one bin each, so none stays empty (Dahlgaard, Knudsen and Thorup, 2017).
+        """
+        bins = self.bands * self.rows_per_band
+        hashes, counts = self._shingle_hashes(lines)
+        signatures, unfinished = np.full((len(lines), bins), EMPTY_BIN), np.arange(len(lines))
+        for number in range(2 * bins):
+            ranks = _mixed(hashes, np.uint64(number))
+            cells = np.repeat(np.arange(len(unfinished)) * bins, counts)
+            cells += (ranks.view(np.int64) & 0xFFFF) * bins >> 16 if number < bins else number - bins
+            minima = np.full(len(unfinished) * bins, EMPTY_BIN)
+            np.minimum.at(minima, cells, ranks)
+            earlier = signatures[unfinished]
+            signatures[unfinished] = filled = np.where(earlier == EMPTY_BIN, minima.reshape(-1, bins), earlier)
+            has_gap = (filled == EMPTY_BIN).any(axis=1)
+            if not has_gap.any():
+                break
+            unfinished, hashes, counts = unfinished[has_gap], hashes[np.repeat(has_gap, counts)], counts[has_gap]
+        return signatures
+
+    def _are_similar(self, pairs: list[str]) -> list[bool]:
+        sets = self._shingle_sets([line for pair in pairs for line in pair.split("\n")])
+
+        def similar(a: np.ndarray, b: np.ndarray) -> bool:
+            union = len(_distinct(np.concatenate((a, b))))
+            return 100 * (len(a) + len(b) - union) >= self.percent * union
+
+        return list(map(similar, sets[::2], sets[1::2]))
+
+    def _parities(self, lines: list[str]) -> list[tuple[int, np.ndarray]]:
+        width = 64 * BITMAP_WORDS
+
+        def bitmap(hashes: np.ndarray) -> np.ndarray:
+            return np.packbits(np.bincount(hashes.view(np.int64) % width, minlength=width) & 1).view(np.int64)
+
+        return [(len(hashes), bitmap(hashes)) for hashes in self._shingle_sets(lines)]
+
+    def _shingle_sets(self, lines: list[str]) -> list[np.ndarray]:
+        hashes, counts = self._shingle_hashes(lines)
+        return [_distinct(hashes[end - count : end]) for end, count in zip(np.cumsum(counts), counts)]
+
+    def _shingle_hashes(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all shingles, line after line and with repeats, and how many each line has."""
+        width = 2 * self.shingle_chars
+        encoded = (line.encode("utf-16-le") for line in lines)
+        padded = [units + PADDING * ((width - len(units)) // 2) for units in encoded]
+        lengths = np.fromiter(map(len, padded), np.int64, len(lines)) // 2
+        joined, total = b"".join([*padded, bytes(width + 8)]), lengths.sum()
+        hashes = MULTIPLIER
+        for offset in range(0, width, 8):
+            # An overlapping view reads the eight bytes at every character without copying them.
+            words = np.ndarray(total, "<u8", joined, offset, strides=2)
+            hashes = _mixed(hashes, words if width - offset >= 8 else words & np.uint64(256 ** (width - offset) - 1))
+        inside_line = np.ones(total, bool)
+        inside_line[np.cumsum(lengths)[:, None] - np.arange(1, self.shingle_chars)] = False
+        return hashes[inside_line], lengths - (self.shingle_chars - 1)
+
+
+def _mixed(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    mixed = hashes ^ values
+    mixed *= MULTIPLIER
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= MULTIPLIER
+    mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))]

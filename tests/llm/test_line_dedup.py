@@ -1,10 +1,13 @@
 """Fuzzy line removal and union-find against brute force."""
 
 import random
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from telltale.llm import line_dedup
+from telltale.llm.batched_minhash import BatchedLineSimilarity
 from telltale.llm.components import find_roots
 from telltale.llm.line_dedup import dedup_lines
 from telltale.llm.minhash import LineSimilarity
@@ -14,8 +17,14 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpus import components, documents, edited, prose, runs_python, with_columns_named
 
 
-def shingles(line):
-    return {line[start : start + 8] for start in range(max(len(line) - 7, 1))}
+@pytest.fixture(params=[LineSimilarity, BatchedLineSimilarity])
+def similarity(request):
+    return request.param
+
+
+def shingles(line, width=8):
+    units = line.encode("utf-16-be")
+    return {units[start : start + 2 * width] for start in range(0, max(len(units) - 2 * width + 1, 1), 2)}
 
 
 def test_union_find_joins_long_chains_and_hot_stars(spark):
@@ -26,7 +35,7 @@ def test_union_find_joins_long_chains_and_hot_stars(spark):
         assert_same_rows(find_roots(local_table(spark, [*links, *links, (70, 70)], "a long, b long"), scratch), wanted)
 
 
-def test_one_line_of_each_component_stays(spark, monkeypatch):
+def test_one_line_of_each_component_stays(spark, monkeypatch, similarity):
     monkeypatch.setattr(line_dedup, "TILE_LINES", 8)
     base, passage, chain = prose(1, 60), prose(2, 50), [prose(3, 50)]
     for step in range(12):
@@ -38,22 +47,39 @@ def test_one_line_of_each_component_stays(spark, monkeypatch):
     labels, _ = components([shingles(line) for line in lines])
     places = [range(start, min(start + 4, len(lines))) for start in range(0, len(lines), 4)]
     staying = [[lines[place] for place in own if labels[place] == place] for own in places]
-    result = dedup_lines(documents(spark, ["\n".join(lines[place] for place in own) for own in places]))
+    result = dedup_lines(documents(spark, ["\n".join(lines[place] for place in own) for own in places]), similarity())
     wanted = [(i, "\n".join(kept), len(places[i]), len(places[i]) - len(kept)) for i, kept in enumerate(staying)]
     assert_same_rows(result, wanted)
 
 
-def test_bands_find_pairs_at_the_threshold(spark):
+def test_bands_find_pairs_at_the_threshold(spark, similarity):
     lines = [prose(seed, 19 + seed % 4 * 19) for seed in range(900)]
     pairs = [(line, edited(line, seed, 1 + seed % 4)) for seed, line in enumerate(lines)]
     close = [(a, b) for a, b in pairs if 0.8 <= len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) < 0.83]
     rows = [(i, side, line) for i, pair in enumerate(close) for side, line in enumerate(pair)]
-    buckets = LineSimilarity().buckets(local_table(spark, rows, "pair int, side int, line string"), "pair", "side")
+    buckets = similarity().buckets(local_table(spark, rows, "pair int, side int, line string"), "pair", "side")
     found = buckets.groupBy("pair", "bucket").count().where("count = 2").select(F.count_distinct("pair")).first()[0]
-    assert len(rows) > 400 and found >= 0.98 * len(rows) / 2 and not runs_python(buckets)
+    assert len(rows) > 400 and found >= 0.98 * len(rows) / 2
+    assert runs_python(buckets) == (similarity is BatchedLineSimilarity)
+
+
+@pytest.mark.parametrize("width", [1, 5, 8])
+def test_verification_is_exact_and_sketches_lose_no_pair(spark, similarity, width):
+    stems = ["abcdefghijklmnopqr", "ab" * 9, "\0" * 9, "é日本語\U0001f600\U0001f601xyz\U0001f600ßñ"]
+    lines = sorted({stem[:end] for stem in stems for end in range(1, len(stem) + 1)})
+    sets = [shingles(line, width) for line in lines]
+    pairs = list(combinations(range(len(lines)), 2))
+    wanted = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    measure = similarity(shingle_chars=width)
+    rows = [(a, b, lines[a], lines[b]) for a, b in pairs]
+    assert_same_rows(measure.verified(local_table(spark, rows, "a long, b long, line_a string, line_b string")), wanted)
+    sketches = measure.sketches(local_table(spark, enumerate(lines), "line_id long, line string"))
+    both = local_table(spark, wanted, "a long, b long").join(sketches.toDF("a", "one"), "a")
+    both = both.join(sketches.toDF("b", "other"), "b")
+    assert_same_rows(both.where(measure.may_be_similar(F.col("one"), F.col("other"))).select("a", "b"), wanted)
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_odd_rows_and_clashing_columns(spark, similarity):
     long = prose(5, 60_000)
     rows = [
         (None, "b\nnew", "new", 2, 1),
@@ -65,9 +91,9 @@ def test_odd_rows_and_clashing_columns(spark):
     ]
     extra = ("document", "line_nos", "fields", "line", "root")
     docs = with_columns_named(documents(spark, [row[1] for row in rows], [row[0] for row in rows]), "n_lines", *extra)
-    result = dedup_lines(docs).select("doc_id", "text", "n_lines", "n_removed_lines", *extra)
+    result = dedup_lines(docs, similarity()).select("doc_id", "text", "n_lines", "n_removed_lines", *extra)
     assert_same_rows(result, [(doc_id, *after, *extra) for doc_id, _, *after in rows])
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert_same_rows(dedup_lines(documents(spark, [])), [])
+def test_an_empty_table_stays_empty(spark, similarity):
+    assert_same_rows(dedup_lines(documents(spark, []), similarity()), [])
