@@ -1,6 +1,6 @@
 """Gap-free numbering in a global order, without sending a large table through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,7 @@ def number_rows(table: DataFrame, order: Sequence[str], name: str, span: str | N
     """
     pinned = pin(table.withColumn(name, (F.col(span) if span else F.lit(1)).cast("bigint")))
     if pinned.local is None:
-        return Pinned(written(_offsets_by_range(pinned.table, _sort_columns(order), name)), pinned.rows)
+        return Pinned(written(offsets_by_range(pinned.table, order, name)), pinned.rows)
     directions = [(key.removeprefix("-"), "descending" if key.startswith("-") else "ascending") for key in order]
     rows = pinned.local.sort_by(directions)
     offsets = pc.subtract(pc.cumulative_sum(rows[name]), rows[name])
@@ -31,21 +31,25 @@ def top_rows(table: DataFrame, order: Sequence[str], top: int) -> Pinned:
     return pin(ranked.table.withColumn("rank_no", F.expr("int(rank_no + 1)")), ranked.rows)
 
 
-def _sort_columns(order: Sequence[str]) -> list[Column]:
-    return [F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc_nulls_last(key) for key in order]
-
-
-def _offsets_by_range(table: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+def offsets_by_range(
+    table: DataFrame, order: Sequence[str], name: str, store: Callable[[DataFrame], DataFrame] = written
+) -> DataFrame:
+    """Replace the column ``name`` by its sum over all earlier rows. The result reads a table made by ``store``."""
+    keys = _sort_columns(order)
     # Range bounds come from a sample, so the ranges are stored before anything relies on them.
-    ranged = written(table.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    ranged = store(table.repartitionByRange(*keys).withColumn("range_no", F.spark_partition_id()))
     # One row per shuffle partition.
     totals = ranged.groupBy("range_no").agg(F.sum(name).alias("total"))
     starts = totals.select(
         "range_no", (F.sum("total").over(Window.orderBy("range_no")) - F.col("total")).alias("range_start")
     )
-    so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("range_no").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranged.join(F.broadcast(starts), "range_no")
         .withColumn(name, F.col("range_start") + F.sum(name).over(so_far) - F.col(name))
         .select(*table.columns)
     )
+
+
+def _sort_columns(order: Sequence[str]) -> list[Column]:
+    return [F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc_nulls_last(key) for key in order]

@@ -37,7 +37,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, settings: Mapping[str, str] | None = None):
         self.spark = spark
-        self._settings = {**RELEASE_SHUFFLES, **(settings or {})}
+        self.settings = {**RELEASE_SHUFFLES, **(settings or {})}
         self._folder = scratch_path(spark, "work")
 
     def __enter__(self) -> "Scratch":
@@ -48,12 +48,12 @@ class Scratch:
 
     def hold(self, table: DataFrame) -> DataFrame:
         """Compute a table that is needed only inside the block."""
-        with session_settings(self.spark, self._settings):
+        with session_settings(self.spark, self.settings):
             return _written_at(table, f"{self._folder}/{uuid.uuid4().hex[:12]}")
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Compute a result that outlives the block."""
-        with session_settings(self.spark, self._settings):
+        with session_settings(self.spark, self.settings):
             return written(table)
 
 
