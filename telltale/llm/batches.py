@@ -20,7 +20,7 @@ def map_pieces(
 
     @F.arrow_udf(from_arrow_type(result_type))
     def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from work(piece for batch in batches for piece in _pieces(batch))
+        yield from work(piece for batch in batches for piece in pieces_of(batch))
 
     return in_pieces(values)
 
@@ -34,7 +34,8 @@ def map_texts(texts: Column, result_type: pa.DataType, work: Callable[[list[str]
     )
 
 
-def _pieces(batch: pa.Array) -> Iterator[pa.Array]:
+def pieces_of(batch: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``PIECE_SIZE``."""
     measure = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
     totals = np.r_[0, np.cumsum(measure(batch).fill_null(0).to_numpy(), dtype=np.int64)]
     start = 0

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from telltale.llm.bpe import BytePairCodec
 from telltale.llm.chat import format_conversations, read_spans, read_turns
-from telltale.llm.columns import with_fields
+from telltale.llm.columns import or_empty, with_fields, words_of
 from telltale.llm.decontamination import flag_contamination
+from telltale.llm.filter_audit import audit_filters, text_faults
 from telltale.llm.html_extraction import extract_main_text
+from telltale.llm.importance import Draw, ImportanceModel
 from telltale.llm.jaccard_join import jaccard_components
 from telltale.llm.line_dedup import dedup_lines
 from telltale.llm.pii import PiiDetector, background_examples
@@ -19,12 +21,16 @@ from telltale.llm.pii_examples import starter_examples
 from telltale.llm.pii_patterns import PATTERN_KINDS
 from telltale.llm.quality_classifier import QualityClassifier
 from telltale.llm.quality_rules import apply_quality_rules
+from telltale.llm.skew import corpus_wide
+from telltale.llm.substring_dedup import remove_repeated_spans
 from telltale.llm.toxicity import ToxicityClassifier
 from telltale.llm.training import held_out
+from telltale.llm.word_automaton import HashedNgrams
 from telltale.plans.files import FileStore
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
+AUDITED_FILTERS = {"A": "is_short", "B": "is_repetitive", "C": "is_shouting", "D": "has_symbols", "E": "is_copy"}
 LONE_FILE_BYTES = range(4 * 2**20, 128 * 2**20)
 
 
@@ -126,6 +132,34 @@ def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_components(read_table(spark, folder, "documents"))
 
 
+def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's words, and its rank if it is among the tenth that is drawn."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = ImportanceModel.fit(docs, read_table(spark, folder, "benchmark"), HashedNgrams(max_words=1))
+    return Draw().rank(model.weigh(docs).drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses to repeated passages of 35 words or more, and a digest of the rest."""
+    cut = remove_repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.array_join(words_of(or_empty("text")), " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what five filters remove in each of their orders, and how much of that is good or toxic."""
+    faults = text_faults(read_table(spark, folder, "documents").select("doc_id", "text", "lang"))
+    labels = read_table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("any(quality = 1) AS is_good"), F.expr("any(toxic = 1) AS is_toxic"))
+    return audit_filters(
+        faults.join(corpus_wide(labels), "doc_id", "left"),
+        {letter: F.col(fault) for letter, fault in AUDITED_FILTERS.items()},
+        F.col("lang"),
+        {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+        separator="",
+    )
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))

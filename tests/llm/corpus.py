@@ -1,6 +1,9 @@
 """Made-up prose and small tables for the corpus tests."""
 
 import random
+from pathlib import Path
+
+import duckdb
 
 from telltale.plans.pinned import local_table
 
@@ -42,6 +45,14 @@ def by_id(table, column):
     return [row[column] for row in sorted(table.collect(), key=lambda row: row.doc_id)]
 
 
+def sql_rows(sql, folder):
+    """What DuckDB returns for SQL over the tables of a folder."""
+    with duckdb.connect() as database:
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return database.execute(sql).fetchall()
+
+
 def runs_python(table):
     plan = table._jdf.queryExecution().executedPlan().toString()
     return any(node in plan for node in PYTHON_NODES)
