@@ -1,4 +1,4 @@
-"""Removing exact and fuzzy repeats of lines across a corpus, by default in DataFrame operations only."""
+"""Removing exact and fuzzy repeats of lines across a corpus, in DataFrame operations only."""
 
 from functools import reduce
 from operator import or_
@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from telltale.llm.columns import WHITE_SPACE, document_key, free_name, indexes, let, or_empty, with_fields, with_value
 from telltale.llm.components import find_roots, with_root
+from telltale.llm.key_filter import KeyFilter
 from telltale.llm.minhash import LineSimilarity
+from telltale.llm.skew import join_salted
 from telltale.plans.scratch import Scratch
 
 # Lines per side of the tiles into which a crowded bucket is cut.
 TILE_LINES = 256
+# A line is cut into shingles once for about this many partners.
+BATCH_PARTNERS = 32
 # Shingle aggregates probe their hash table once per character, so its fast level should hold a whole task.
 # Joins whose smaller side is measured to fit skip the sort, and a hot key is split even if that takes a shuffle.
 SETTINGS = {
@@ -37,7 +41,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     with Scratch(docs.sparkSession, SETTINGS) as scratch:
         occurrences = _occurrences(docs)
         members = _bucket_members(occurrences, similarity, scratch)
-        lines = scratch.hold(_first_places(occurrences, members))
+        lines = scratch.hold(_first_places(occurrences, members, scratch))
         suspects = lines.where("line IS NOT NULL")
         roots = _link_buckets(members, suspects, similarity, scratch)
         leading = with_root(suspects, "line_id", roots).groupBy("root").agg(F.min("place").alias("place"))
@@ -62,17 +66,20 @@ def _bucket_members(occurrences: DataFrame, similarity: LineSimilarity, scratch:
     with Scratch(scratch.spark, SETTINGS) as banding:
         buckets = banding.hold(similarity.buckets(lines, "line_id"))
         shared = banding.hold(buckets.groupBy("bucket").count().where("count > 1"))
-        return scratch.hold(buckets.join(shared, "bucket", "left_semi"))
+        likely = KeyFilter(shared, "bucket", banding).passing(buckets)
+        return scratch.hold(join_salted(likely, shared, "bucket", "count", F.col("line_id")).drop("count"))
 
 
-def _first_places(occurrences: DataFrame, members: DataFrame) -> DataFrame:
+def _first_places(occurrences: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``line_id`` with its first ``place`` and its ``copies``, and its ``line`` too if that shares a bucket."""
-    marked = occurrences.unionByName(members.select("line_id"), allowMissingColumns=True)
-    first = F.min(F.when(F.isnotnull("line"), F.struct("place", "line"))).alias("first")
+    member_ids = scratch.hold(members.select("line_id").distinct())
+    marked = KeyFilter(member_ids, "line_id", scratch).marked(occurrences)
+    narrow = marked.selectExpr("line_id", "struct(place, IF(may_match, line, NULL) AS line) AS occurrence")
     return (
-        marked.groupBy("line_id")
-        .agg(first, F.count("line").alias("copies"), F.expr("any(line IS NULL) AS is_member"))
-        .selectExpr("line_id", "first.place", "copies", "if(is_member, first.line, NULL) AS line")
+        narrow.unionByName(member_ids, allowMissingColumns=True)
+        .groupBy("line_id")
+        .agg(F.min("occurrence").alias("first"), F.count("occurrence").alias("copies"), F.count("*").alias("n"))
+        .selectExpr("line_id", "first.place", "copies", "IF(n > copies, first.line, NULL) AS line")
     )
 
 
@@ -87,14 +94,21 @@ def _link_buckets(members: DataFrame, suspects: DataFrame, similarity: LineSimil
 
     def verified(pairs: DataFrame) -> DataFrame:
         distinct = scratch.hold(pairs.distinct())
-        with_lines = distinct.join(lines.toDF("b", "line_b"), "b").join(lines.toDF("a", "line_a"), "a")
-        return similarity.verified(scratch.hold(with_lines))
+        counted = join_salted(distinct, scratch.hold(distinct.groupBy("a").count()), "a", "count", F.col("b"))
+        batches = (
+            counted.join(lines.toDF("b", "line_b"), "b")
+            .groupBy("a", F.expr(f"pmod(b, 1 + count div {BATCH_PARTNERS}) AS batch"))
+            .agg(F.collect_list(F.struct("b", "line_b")).alias("partners"))
+        )
+        return similarity.verified(batches.join(lines.toDF("a", "line"), "a").repartition("batch", "a"))
 
-    leaders = members.join(suspects, "line_id").groupBy("bucket").agg(F.max_by("line_id", "copies").alias("leader"))
-    followers = scratch.hold(members.join(scratch.hold(leaders), "bucket").where("line_id != leader"))
-    roots = find_roots(verified(_pair(followers, "leader", "line_id")), scratch)
+    ranked = members.join(suspects, "line_id").groupBy("bucket")
+    leaders = ranked.agg(F.expr("max(struct(copies, line_id)).line_id AS leader"), F.expr("count(*) AS n"))
+    led = join_salted(members, scratch.hold(leaders), "bucket", "n", F.col("line_id"))
+    followers = scratch.hold(led.where("line_id != leader").drop("n"))
+    roots = find_roots(verified(followers.selectExpr("leader AS a", "line_id AS b")), scratch)
     unsettled = _unsettled(scratch.hold(with_root(followers.drop("leader"), "line_id", roots)), scratch)
-    sketches = scratch.hold(similarity.sketches(scratch.hold(lines.join(unsettled, "line_id", "left_semi"))))
+    sketches = scratch.hold(similarity.sketches(lines.join(unsettled, "line_id", "left_semi").repartition("line_id")))
     further = verified(_cross_component_pairs(unsettled.join(sketches, "line_id"), similarity))
     return find_roots(further.union(roots), scratch)
 
@@ -107,7 +121,8 @@ def _unsettled(followers: DataFrame, scratch: Scratch) -> DataFrame:
         .groupBy("bucket")
         .agg(F.expr("max_by(root, n) AS main_root"), F.expr("sum(n) AS n_all"), F.expr("sum(n) - max(n) AS n_outside"))
     )
-    return scratch.hold(followers.join(scratch.hold(spans.where("n_outside > 0")), "bucket"))
+    divided = scratch.hold(spans.where("n_outside > 0"))
+    return scratch.hold(join_salted(followers, divided, "bucket", "n_all", F.col("line_id")))
 
 
 def _cross_component_pairs(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -124,11 +139,8 @@ def _cross_component_pairs(lines: DataFrame, similarity: LineSimilarity) -> Data
     )
     apart = F.expr("partner_root = main_root OR root < partner_root")
     close = similarity.may_be_similar(F.col("sketch"), F.col("partner_sketch"))
-    return _pair(outsiders.join(partners, tile).where(apart & close), "line_id", "partner_id")
-
-
-def _pair(table: DataFrame, one: str, other: str) -> DataFrame:
-    return table.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    pairs = outsiders.join(partners, tile).where(apart & close)
+    return pairs.selectExpr("least(line_id, partner_id) AS a", "greatest(line_id, partner_id) AS b")
 
 
 def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Character shingles of lines: MinHash bands, parity bitmaps and exact Jaccard similarity.
 
-Shingles are generated as rows and aggregated in the task that made them. That keeps the work in
-generated code, where array lambdas would be interpreted, and no shingle is ever shuffled.
+For the signatures, which every line needs, shingles are generated as rows and aggregated in the task that
+made them. That keeps the work in generated code, and no shingle is ever shuffled.
 """
 
 from dataclasses import dataclass
@@ -9,22 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telltale.llm.columns import with_value
+from telltale.llm.columns import let, with_value
 
-# A short line hashes its shingles several times over, so that a signature bin is hit this often on average.
-HITS_PER_BIN = 3
 BITMAP_WORDS = 16
-# Characters whose distinct shingles one task gathers, and the most tasks to use. Beyond that, tasks spill.
-CHARS_PER_TASK = 1_000_000
-MAX_TASKS = 200_000
+EMPTY_BIN = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Two lines are similar if the Jaccard similarity of their shingle sets is ``percent`` / 100 or more.
 
-    A shingle is ``shingle_chars`` consecutive UTF-16 characters, and a shorter line is one shingle.
-    The default bands find 99.5% of the pairs at 0.8 and 99.998% of those at 0.9.
+    A shingle is ``shingle_chars`` consecutive UTF-16 characters, and a shorter line is one shingle. The
+    default bands find about 99% of the pairs at 0.8, nearly all at 0.9, and always those with equal sets.
     """
 
     percent: int = 80
@@ -37,46 +33,50 @@ class LineSimilarity:
             raise ValueError(f"percent must lie in 1..100 and the other settings must be positive: {self}")
 
     def buckets(self, lines: DataFrame, *keys: str) -> DataFrame:
-        """The ``keys`` of each ``line`` with one ``bucket`` per band. Similar lines likely share a bucket.
+        """The ``keys`` of each ``line`` with one ``bucket`` per band. They depend on its set of shingles alone.
 
-        This is one-permutation MinHash: a shingle's hash picks one bin of the signature, and a bin keeps
-        its smallest hash. Later passes over a short line rank behind the first, so they only fill gaps.
+        This is one-permutation MinHash: a shingle's hash picks one bin of the signature, and a bin keeps its
+        smallest hash. A bin that stays empty takes one of the filled ones, the first in an order of its own.
         """
-        bins = self.bands * self.rows_per_band
-        last_pass = f"int({HITS_PER_BIN * bins} div greatest({self._rough_size()}, 1))"
-        passes = lines.withColumn("pass", F.expr(f"explode(sequence(0, {last_pass}))"))
-        hashed = self._shingles(passes, *keys, "pass").select(*keys, "pass", F.xxhash64("shingle", "pass").alias("h"))
-        hits = hashed.selectExpr(
+        encoded = with_value(lines, "units", _code_units("line")).withColumn("start", F.explode(self._starts("units")))
+        hits = encoded.select(*keys, self._shingle_hash("units", "start").alias("h")).selectExpr(
             *keys,
+            "h",
             f"((h & 4095) * {self.bands}) >> 12 AS band",
-            f"(((h >> 12) & 1023) * {self.rows_per_band}) >> 10 AS bin",
-            "(bigint(pass) << 42) | (h >>> 22) AS rank",
-        )
-        names = [f"bin_{number}" for number in range(self.rows_per_band)]
-        minima = [F.expr(f"min(if(bin = {number}, rank, {2**63 - 1}L)) AS {name}") for number, name in enumerate(names)]
-        return hits.groupBy(*keys, "band").agg(*minima).select(*keys, F.xxhash64("band", *names).alias("bucket"))
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """Of stored pairs ``a``, ``b``, ``line_a``, ``line_b``, the ids of those that are similar."""
-        dealt = _dealt_by_size(pairs, F.length("line_a") + F.length("line_b"), "a", "b")
-        sides = dealt.selectExpr("a", "b", "posexplode(array(line_a, line_b)) AS (side, line)")
-        return (
-            self._shingles(sides, "a", "b", "side")
-            .groupBy("a", "b", F.xxhash64("shingle"))
-            .agg(F.expr("bit_or(side + 1) AS sides"))
-            .groupBy("a", "b")
-            .agg(F.expr(f"100 * count_if(sides = 3) >= {self.percent} * count(*) AS similar"))
-            .where("similar")
-            .select("a", "b")
+            f"(((h >> 12) & 1023) * {self.rows_per_band}) >> 10 AS band_row",
         )
+        rows = range(self.rows_per_band)
+        minima = [F.expr(f"min(IF(band_row = {row}, h, {EMPTY_BIN}L)) AS row_{row}") for row in rows]
+        bins = [
+            F.expr(f"min(IF(band = {band} AND row_{row} < {EMPTY_BIN}L, row_{row}, NULL))")
+            for band in range(self.bands)
+            for row in rows
+        ]
+        signatures = hits.groupBy(*keys, "band").agg(*minima).groupBy(*keys).agg(F.array(*bins).alias("bins"))
+
+        def value(number: int) -> Column:
+            borrowed = F.array_min(F.transform("filled", lambda winner: F.xxhash64(winner + number)))
+            return F.coalesce(F.col("bins")[number], borrowed)
+
+        bands = [[value(band * self.rows_per_band + row) for row in rows] for band in range(self.bands)]
+        buckets = F.array(*(F.xxhash64(F.lit(band), *values) for band, values in enumerate(bands)))
+        banded = signatures.withColumn("filled", F.array_compact("bins")).withColumn("buckets", buckets)
+        return banded.select(*keys, F.explode_outer("buckets").alias("bucket"))
+
+    def verified(self, lines: DataFrame) -> DataFrame:
+        """The similar pairs ``a``, ``b`` of each ``line`` named ``a`` and its ``partners`` (``b``, ``line_b``)."""
+        own = lines.withColumn("own", self._shingle_set("line")).select("a", "own", F.inline_outer("partners"))
+        both = own.select("a", "b", "own", self._shingle_set("line_b").alias("other"))
+        sizes = with_value(both, "n_either", F.size(F.array_union("own", "other")).cast("long"))
+        return sizes.where(f"100L * (size(own) + size(other)) >= {100 + self.percent} * n_either").select("a", "b")
 
     def sketches(self, lines: DataFrame) -> DataFrame:
-        """Per ``line_id`` of stored lines, a ``sketch``: its number of shingles and their parity by hash bin."""
-        shingles = self._shingles(_dealt_by_size(lines, F.length("line"), "line_id"), "line_id")
-        hashes = shingles.select("line_id", F.xxhash64("shingle").alias("h")).distinct()
+        """Per ``line_id``, a ``sketch`` of the ``line``: its number of shingles and their parity by hash bin."""
+        hashes = lines.withColumn("own", self._shingle_set("line")).select("line_id", F.explode_outer("own").alias("h"))
         placed = hashes.selectExpr("line_id", f"pmod(h >> 6, {BITMAP_WORDS}) AS word", "1L << int(h & 63) AS bit")
-        bitmap = F.array(*(F.expr(f"bit_xor(if(word = {word}, bit, 0L))") for word in range(BITMAP_WORDS)))
-        return placed.groupBy("line_id").agg(F.struct(F.count("*").alias("size"), bitmap.alias("bits")).alias("sketch"))
+        words = placed.groupBy("line_id", "word").agg(F.count("*").alias("n"), F.bit_xor("bit").alias("bits"))
+        bitmap = F.array(*(F.expr(f"bit_or(IF(word = {word}, bits, 0L))") for word in range(BITMAP_WORDS)))
+        return words.groupBy("line_id").agg(F.struct(F.sum("n").alias("size"), bitmap.alias("bits")).alias("sketch"))
 
     def may_be_similar(self, a: Column, b: Column) -> Column:
         """False only if two sketches prove that their lines aren't similar.
@@ -88,20 +88,20 @@ class LineSimilarity:
         scale = F.lit(100 + self.percent).cast("long")
         return (F.abs(a["size"] - b["size"]) * scale <= allowed) & (differing * scale <= allowed)
 
-    def _rough_size(self) -> str:
-        """SQL for a line's number of shingles. Repeats are discounted only if its end also occurs in its first half."""
-        positions = f"(length(line) - {self.shingle_chars - 1})"
-        distinct = f"size(array_distinct(regexp_extract_all(line, '(?s)(?=(.{{{self.shingle_chars}}}))')))"
-        return f"if(2 * instr(line, right(line, {self.shingle_chars})) <= {positions}, {distinct}, {positions})"
+    def _shingle_set(self, line: str) -> Column:
+        def hashes(units: Column) -> Column:
+            return F.transform(self._starts(units), lambda start: self._shingle_hash(units, start))
+
+        return F.array_distinct(let(_code_units(line), hashes))
+
+    def _starts(self, units: Column | str) -> Column:
+        return F.sequence(F.lit(1), F.greatest(F.length(units) - (2 * self.shingle_chars - 1), F.lit(1)), F.lit(2))
 
-    def _shingles(self, lines: DataFrame, *keys: str) -> DataFrame:
-        # With two bytes per character, cutting out a shingle doesn't have to walk the line from its start.
-        width = 2 * self.shingle_chars
-        encoded = with_value(lines, "units", F.encode("line", "UTF-16BE"))
-        starts = F.expr(f"explode(sequence(1, greatest(length(units) - {width - 1}, 1), 2)) AS start")
-        return encoded.select(*keys, "units", starts).selectExpr(*keys, f"substring(units, start, {width}) AS shingle")
+    def _shingle_hash(self, units: Column | str, start: Column | str) -> Column:
+        # Halving keeps every hash well below the mark of an empty bin.
+        return F.shiftright(F.xxhash64(F.substr(units, start, F.lit(2 * self.shingle_chars))), 1)
 
 
-def _dealt_by_size(table: DataFrame, chars: Column, *keys: str) -> DataFrame:
-    total = table.agg(F.sum(chars)).first()[0] or 0
-    return table.repartition(min(1 + total // CHARS_PER_TASK, MAX_TASKS), *keys)
+def _code_units(line: str) -> Column:
+    # With two bytes per character, cutting out a shingle doesn't have to walk the line from its start.
+    return F.encode(line, "UTF-16BE")

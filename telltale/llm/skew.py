@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telltale.llm.columns import free_name
+
 # A key is hot if it holds more than one in this many rows, so fewer keys than this can be hot.
 SHARES = 4096
 # Smaller slices of a hot key aren't worth a copy of its partner.
@@ -19,11 +21,12 @@ def join_salted(
     """
     slice_rows = max(MIN_SLICE_ROWS, -(-(keyed.agg(F.sum(count)).first()[0] or 0) // SHARES))
     last_slice = F.expr(f"greatest({count} - 1, 0) div {slice_rows}")
-    hot = F.broadcast(keyed.select(key, last_slice.alias("last_slice")).where("last_slice > 0"))
-    own_slice = F.coalesce(F.pmod(F.xxhash64(spread), F.col("last_slice") + 1), F.lit(0))
-    sliced = rows.join(hot, key, "left").withColumn("hot_slice", own_slice).drop("last_slice")
-    copied = keyed.withColumn("hot_slice", F.explode(F.sequence(F.lit(0), last_slice)))
-    return sliced.join(corpus_wide(copied), [key, "hot_slice"], how).drop("hot_slice")
+    last, own = free_name(rows, "last_slice"), free_name(rows, "hot_slice")
+    hot = F.broadcast(keyed.select(key, last_slice.alias(last)).where(F.col(last) > 0))
+    own_slice = F.coalesce(F.pmod(F.xxhash64(spread), F.col(last) + 1), F.lit(0))
+    sliced = rows.join(hot, key, "left").withColumn(own, own_slice).drop(last)
+    copied = keyed.withColumn(own, F.explode(F.sequence(F.lit(0), last_slice)))
+    return sliced.join(corpus_wide(copied), [key, own], how).drop(own)
 
 
 def corpus_wide(table: DataFrame) -> DataFrame:

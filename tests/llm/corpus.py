@@ -1,6 +1,7 @@
 """Made-up prose and small tables for the corpus tests."""
 
 import random
+from itertools import combinations
 from pathlib import Path
 
 import duckdb
@@ -60,10 +61,12 @@ def runs_python(table):
 
 def components(sets, percent=80):
     """By brute force: each set's smallest reachable index, and its number of links. Empty sets link with nothing."""
-    links = [
-        [j for j, other in enumerate(sets) if i != j and own and 100 * len(own & other) >= percent * len(own | other)]
-        for i, own in enumerate(sets)
-    ]
+    links = [[] for _ in sets]
+    for (i, a), (j, b) in combinations(enumerate(sets), 2):
+        close_in_size = 100 * min(len(a), len(b)) >= percent * max(len(a), len(b), 1)
+        if close_in_size and 100 * len(a & b) >= percent * len(a | b):
+            links[i].append(j)
+            links[j].append(i)
     labels, before = list(range(len(sets))), None
     while labels != before:
         before, labels = labels, [min(labels[j] for j in [i, *linked]) for i, linked in enumerate(links)]

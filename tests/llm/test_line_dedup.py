@@ -6,22 +6,18 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from telltale.llm import line_dedup
-from telltale.llm.batched_minhash import BatchedLineSimilarity
+from telltale.llm import line_dedup, queries
 from telltale.llm.components import find_roots
+from telltale.llm.key_filter import KeyFilter
 from telltale.llm.line_dedup import dedup_lines
 from telltale.llm.minhash import LineSimilarity
+from telltale.llm.queries import read_table
 from telltale.plans.pinned import local_table
 from telltale.plans.scratch import Scratch
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import components, documents, edited, prose, runs_python, with_columns_named
 
 
-@pytest.fixture(params=[LineSimilarity, BatchedLineSimilarity])
-def similarity(request):
-    return request.param
-
-
 def shingles(line, width=8):
     units = line.encode("utf-16-be")
     return {units[start : start + 2 * width] for start in range(0, max(len(units) - 2 * width + 1, 1), 2)}
@@ -35,7 +31,7 @@ def test_union_find_joins_long_chains_and_hot_stars(spark):
         assert_same_rows(find_roots(local_table(spark, [*links, *links, (70, 70)], "a long, b long"), scratch), wanted)
 
 
-def test_one_line_of_each_component_stays(spark, monkeypatch, similarity):
+def test_one_line_of_each_component_stays(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "TILE_LINES", 8)
     base, passage, chain = prose(1, 60), prose(2, 50), [prose(3, 50)]
     for step in range(12):
@@ -47,39 +43,60 @@ def test_one_line_of_each_component_stays(spark, monkeypatch, similarity):
     labels, _ = components([shingles(line) for line in lines])
     places = [range(start, min(start + 4, len(lines))) for start in range(0, len(lines), 4)]
     staying = [[lines[place] for place in own if labels[place] == place] for own in places]
-    result = dedup_lines(documents(spark, ["\n".join(lines[place] for place in own) for own in places]), similarity())
+    result = dedup_lines(documents(spark, ["\n".join(lines[place] for place in own) for own in places]))
     wanted = [(i, "\n".join(kept), len(places[i]), len(places[i]) - len(kept)) for i, kept in enumerate(staying)]
     assert_same_rows(result, wanted)
 
 
-def test_bands_find_pairs_at_the_threshold(spark, similarity):
-    lines = [prose(seed, 19 + seed % 4 * 19) for seed in range(900)]
-    pairs = [(line, edited(line, seed, 1 + seed % 4)) for seed, line in enumerate(lines)]
-    close = [(a, b) for a, b in pairs if 0.8 <= len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) < 0.83]
-    rows = [(i, side, line) for i, pair in enumerate(close) for side, line in enumerate(pair)]
-    buckets = similarity().buckets(local_table(spark, rows, "pair int, side int, line string"), "pair", "side")
-    found = buckets.groupBy("pair", "bucket").count().where("count = 2").select(F.count_distinct("pair")).first()[0]
-    assert len(rows) > 400 and found >= 0.98 * len(rows) / 2
-    assert runs_python(buckets) == (similarity is BatchedLineSimilarity)
+def test_bands_find_pairs_at_the_threshold_whatever_their_length(spark):
+    def pairs_of(n_words):
+        for seed in range(500):
+            line = prose(seed, n_words)
+            for other in (edited(line, seed, n_words // 19), line[: -(len(line) - 7) // 5 + 1]):
+                if 0.8 <= len(shingles(line) & shingles(other)) / len(shingles(line) | shingles(other)) < 0.83:
+                    yield line, other
+
+    close = [(n_words, pair) for n_words in (4, 8, 19, 38, 76, 200) for pair in pairs_of(n_words)]
+    rows = [(n_words, i, side, line) for i, (n_words, pair) in enumerate(close) for side, line in enumerate(pair)]
+    lines = local_table(spark, rows, "n_words int, pair int, side int, line string")
+    buckets = LineSimilarity().buckets(lines, "n_words", "pair", "side")
+    shared = buckets.groupBy("n_words", "pair", "bucket").count().groupBy("n_words")
+    found = shared.agg(F.expr("count(DISTINCT pair) FILTER (WHERE count = 2)"), F.count_distinct("pair")).collect()
+    assert len(found) == 6 and all(n_pairs > 100 and n_found >= 0.98 * n_pairs for _, n_found, n_pairs in found), found
+    assert not runs_python(buckets)
+
+
+def test_equal_shingle_sets_share_all_their_buckets(spark):
+    rows = [(i, dots, f"{prose(i, i % 6)} {'.' * dots} page {i}") for i in range(100) for dots in (20, 120, 3000)]
+    buckets = LineSimilarity().buckets(local_table(spark, rows, "pair int, dots int, line string"), "pair", "dots")
+    assert_same_rows(buckets.groupBy("pair", "bucket").count().groupBy("count").count(), [(3, 1000)])
+
+
+def test_the_key_filter_passes_every_listed_key_and_few_others(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
+    with Scratch(spark) as scratch:
+        passing = KeyFilter(rows.where("id < 5000"), "key", scratch).passing(rows)
+        assert passing.where("id < 5000").count() == 5000 and passing.count() < 5500
 
 
 @pytest.mark.parametrize("width", [1, 5, 8])
-def test_verification_is_exact_and_sketches_lose_no_pair(spark, similarity, width):
+def test_verification_is_exact_and_sketches_lose_no_pair(spark, width):
     stems = ["abcdefghijklmnopqr", "ab" * 9, "\0" * 9, "é日本語\U0001f600\U0001f601xyz\U0001f600ßñ"]
     lines = sorted({stem[:end] for stem in stems for end in range(1, len(stem) + 1)})
     sets = [shingles(line, width) for line in lines]
     pairs = list(combinations(range(len(lines)), 2))
     wanted = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
-    measure = similarity(shingle_chars=width)
-    rows = [(a, b, lines[a], lines[b]) for a, b in pairs]
-    assert_same_rows(measure.verified(local_table(spark, rows, "a long, b long, line_a string, line_b string")), wanted)
+    measure = LineSimilarity(shingle_chars=width)
+    rows = [(a, line, list(enumerate(lines))[a + 1 :]) for a, line in enumerate(lines[:-1])]
+    batches = local_table(spark, rows, "a long, line string, partners array<struct<b long, line_b string>>")
+    assert_same_rows(measure.verified(batches), wanted)
     sketches = measure.sketches(local_table(spark, enumerate(lines), "line_id long, line string"))
     both = local_table(spark, wanted, "a long, b long").join(sketches.toDF("a", "one"), "a")
     both = both.join(sketches.toDF("b", "other"), "b")
     assert_same_rows(both.where(measure.may_be_similar(F.col("one"), F.col("other"))).select("a", "b"), wanted)
 
 
-def test_odd_rows_and_clashing_columns(spark, similarity):
+def test_odd_rows_and_clashing_columns(spark):
     long = prose(5, 60_000)
     rows = [
         (None, "b\nnew", "new", 2, 1),
@@ -89,11 +106,21 @@ def test_odd_rows_and_clashing_columns(spark, similarity):
         (4, long, long, 1, 0),
         (5, edited(long, 0, 50) + "\n", "", 1, 1),
     ]
+    first, second = (row.text for row in documents(spark, ["tie\none", "tie\ntwo"]).sort(F.xxhash64("text")).collect())
+    rows += [(6, second, second[4:], 2, 1), (6, first, first, 2, 0)]
     extra = ("document", "line_nos", "fields", "line", "root")
     docs = with_columns_named(documents(spark, [row[1] for row in rows], [row[0] for row in rows]), "n_lines", *extra)
-    result = dedup_lines(docs, similarity()).select("doc_id", "text", "n_lines", "n_removed_lines", *extra)
+    result = dedup_lines(docs).select("doc_id", "text", "n_lines", "n_removed_lines", *extra)
     assert_same_rows(result, [(doc_id, *after, *extra) for doc_id, _, *after in rows])
 
 
-def test_an_empty_table_stays_empty(spark, similarity):
-    assert_same_rows(dedup_lines(documents(spark, []), similarity()), [])
+def test_an_empty_table_stays_empty(spark):
+    assert_same_rows(dedup_lines(documents(spark, [])), [])
+
+
+def test_the_query_matches_brute_force(spark, data_dir):
+    docs = sorted(rows_of(read_table(spark, f"{data_dir}/sf0.001", "documents").select("doc_id", "text")))
+    lines = [(doc_id, line) for doc_id, text in docs for line in text.split("\n") if line.strip()]
+    labels, _ = components([shingles(line.strip()) for _, line in lines])
+    kept = queries.line_dedup(spark, f"{data_dir}/sf0.001").selectExpr("doc_id", "explode(split(text, '\\n')) AS line")
+    assert_same_rows(kept.where("trim(line) != ''"), [lines[label] for label in set(labels)])
