@@ -38,8 +38,7 @@ WITH RECURSIVE worded AS (
 ), reach AS (
     SELECT doc_id, doc_id AS reached FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON a = reached
 )
-SELECT doc_id, size AS n_shingles, min(reached) AS component_id,
-    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, size AS n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, size
 """
 
@@ -64,7 +63,7 @@ WITH crc_table AS (
     SELECT doc_id, in_target, bucket FROM words JOIN hashed USING (word)
 ), gains AS (
     SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
-    FROM (SELECT bucket, count_if(in_target)::DOUBLE AS t, count_if(NOT in_target)::DOUBLE AS s FROM features GROUP BY 1)
+    FROM (SELECT bucket, count_if(in_target)::DOUBLE AS t, count(*) - t AS s FROM features GROUP BY bucket)
 ), scored AS (
     SELECT doc_id, count(gain) AS n_features, coalesce(floor(sum(gain) / count(gain)), 0)::BIGINT AS weight,
         weight + floor(-1000 * ln(-ln(

@@ -3,46 +3,58 @@
 Spark narrows the corpus in steps that lose no link. Equal sets collapse into one. Sets that share
 too little with the whole corpus drop out. The rest are ordered rarest n-gram first, grouped by the
 n-grams that could open a link, and cut into tiles of bounded size. Each tile is joined through a
-trie and returns a spanning forest with link counts, never its pairs.
+trie and returns a spanning forest, never its pairs.
+
+A crowded group is first joined slice by slice, each with the group's most central sets. That connects a
+group of near copies in linear work. Only sets that this leaves in different components meet afterwards.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telltale.llm.columns import document_key, free_name, with_fields
 from telltale.llm.components import find_roots, with_root
 from telltale.llm.prefix_tree import PrefixTree
 from telltale.llm.shingles import NgramSimilarity
+from telltale.llm.skew import corpus_wide, join_salted
 from telltale.plans.scratch import Scratch
+from telltale.plans.shapes import top_per_group
 
 # Sets and n-grams on each side of a tile, on average.
 TILE_SETS = 400
 TILE_NGRAMS = 2_000_000
+# The central sets that visit every slice of their group.
+LEADERS = 16
+TILE = ["group", "low", "high"]
 # Joins whose smaller side is measured to fit skip the sort.
 SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
-def jaccard_components(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity()) -> DataFrame:
-    """For each row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_components(
+    docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity(), count_links: bool = False
+) -> DataFrame:
+    """For each row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    ``component_id`` is the smallest id reachable by links. ``count_links`` adds ``n_links``, the other rows
+    linked directly; that visits every link, so its work grows with the square of a group of near copies.
 
-    ``component_id`` is the smallest id reachable by links, and ``n_links`` counts the other rows
-    linked directly. Texts of any length are taken whole, and n-grams are compared by their hashes.
-    A null, empty or wordless text links with nothing. Repeated rows are copies and link with each
-    other. A row with a null id links like any other, and its component id is null only if it reaches
-    no id. Other columns are ignored, and an empty table gives an empty one.
+    Texts of any length are taken whole, and n-grams are compared by their hashes. A null, empty or
+    wordless text links with nothing. Repeated rows are copies and link with each other. A row with a
+    null id links like any other, and its component id is null only if it reaches no id. Other columns
+    are ignored, and an empty table gives an empty one.
     """
-    return _linked(docs, similarity).selectExpr(
-        "document.doc_id AS doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links"
-    )
+    columns = ["document.doc_id AS doc_id", "size AS n_shingles", "first.doc_id AS component_id"]
+    return _linked(docs, similarity, count_links).selectExpr(*columns, *["n_links"] * count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity()) -> DataFrame:
     """Keep the row with the smallest ``doc_id`` of each component, with all its columns.
 
     Null ids come last, and ties go by a hash of the text and then by the other columns, so of repeated
-    rows one stays. Wordless and null texts are components of their own.
+    rows one stays. Wordless and null texts are components of their own, and very long ones are taken whole.
+    Columns may have any names, and an empty table stays empty.
     """
     document, rank = free_name(docs, "document"), free_name(docs, "rank")
     firsts = _linked(docs, similarity).where("document = first").select(F.col("document").alias(document))
@@ -53,33 +65,45 @@ def drop_near_duplicates(docs: DataFrame, similarity: NgramSimilarity = NgramSim
     return ranked.where(F.col(rank) == 1).join(firsts.distinct(), document).drop(document, rank)
 
 
-def _linked(docs: DataFrame, similarity: NgramSimilarity) -> DataFrame:
-    """Each row's ``document`` key, set ``size``, ``n_links``, and the ``first`` key of its component."""
+def _linked(docs: DataFrame, similarity: NgramSimilarity, count_links: bool = False) -> DataFrame:
+    """Each row's ``document`` key, set ``size``, the ``n_links`` seen, and the ``first`` key of its component."""
     texts = docs.select(document_key().alias("document"), "text")
     with Scratch(docs.sparkSession, SETTINGS) as scratch:
         rows, classes, suspects = _screen(texts, similarity, scratch)
-        sets = _ordered_sets(texts, suspects, similarity, scratch)
-        tiles = _tiles(_routes(sets, similarity, scratch), scratch).join(sets, "set_id")
-        forest = scratch.hold(
-            tiles.groupBy("group", "low", "high").applyInArrow(
-                lambda tile: _join_tile(tile, similarity.percent), "a long, b long, n_links long"
-            )
-        )
+        forest = _forest(_ordered_sets(texts, suspects, similarity, scratch), similarity, count_links, scratch)
         rooted = scratch.hold(with_root(classes, "set_id", find_roots(forest, scratch)))
-        firsts = scratch.hold(rooted.groupBy("root").agg(F.min("document").alias("first")))
+        firsts = scratch.hold(rooted.groupBy("root").agg(F.min("document").alias("first"), F.count("*").alias("n")))
         degrees = forest.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("outer_links"))
-        outcomes = (
-            rooted.join(degrees, "set_id", "left")
-            .join(firsts, "root")
-            .selectExpr("fingerprint", "first", "copies - 1 + coalesce(outer_links, 0) AS n_links")
+        outcomes = scratch.hold(
+            join_salted(rooted.join(degrees, "set_id", "left"), firsts, "root", "n", F.col("set_id")).selectExpr(
+                "fingerprint", "copies", "first", "copies - 1 + coalesce(outer_links, 0) AS n_links"
+            )
         )
         return scratch.keep(
-            rows.join(outcomes, "fingerprint", "left").selectExpr(
+            join_salted(rows, outcomes, "fingerprint", "copies", F.col("document"), "left").selectExpr(
                 "document", "size", "coalesce(first, document) AS first", "coalesce(n_links, 0) AS n_links"
             )
         )
 
 
+def _forest(sets: DataFrame, similarity: NgramSimilarity, count_links: bool, scratch: Scratch) -> DataFrame:
+    """Links ``a``, ``b`` that span the components, and the ``n_links`` that each ``a`` was seen to have."""
+
+    def joined(tiles: DataFrame) -> DataFrame:
+        by_tile = tiles.select(*TILE, "slice", "set_id", "openers").join(sets, "set_id").groupBy(*TILE)
+        links = by_tile.applyInArrow(lambda tile: _join_tile(tile, similarity.percent), "a long, b long, n_links long")
+        return scratch.hold(links)
+
+    routes = _routes(sets, similarity, scratch)
+    if count_links:
+        return joined(_crossing_tiles(routes.withColumn("is_settled", F.lit(False)), scratch))
+    sliced = scratch.hold(_with_group_totals(routes, scratch, _n_slices(F.lit(True)).alias("n_slices")))
+    crowded = sliced.where("n_slices > 1")
+    roots = find_roots(joined(_own_slice_tiles(sliced, crowded.join(sets, "set_id"))), scratch)
+    far = joined(_crossing_tiles(_with_settled(crowded.drop("n_slices"), roots, scratch), scratch))
+    return far.unionByName(roots.toDF("a", "b"), allowMissingColumns=True)
+
+
 def _screen(texts: DataFrame, similarity: NgramSimilarity, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's fingerprint; the classes of equal non-empty sets; and the classes that may link with another.
 
@@ -94,7 +118,7 @@ def _screen(texts: DataFrame, similarity: NgramSimilarity, scratch: Scratch) ->
             .agg(F.min("set_id").alias("set_id"), F.min("document").alias("document"), F.count("*").alias("copies"))
         )
         rows = scratch.hold(summaries.select("document", "size", "fingerprint"))
-        prefixes = screening.hold(summaries.select("set_id", "prefix").join(_corpus_wide(classes), "set_id", "semi"))
+        prefixes = screening.hold(summaries.select("set_id", "prefix").join(corpus_wide(classes), "set_id", "semi"))
         postings = prefixes.select("set_id", F.explode("prefix").alias("token"))
         shared = postings.join(screening.hold(_repeated_tokens(postings)), "token", "left_semi")
         evidence = classes.join(shared.groupBy("set_id").agg(F.count("*").alias("n_shared")), "set_id")
@@ -109,7 +133,7 @@ def _ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: NgramSimila
     of one set only would come first and can match nothing, so they live on in ``size`` alone.
     """
     with Scratch(scratch.spark, SETTINGS) as ordering:
-        chosen = texts.join(_corpus_wide(suspects), "document").groupBy("set_id").agg(F.first("text").alias("text"))
+        chosen = texts.join(corpus_wide(suspects), "document").groupBy("set_id").agg(F.first("text").alias("text"))
         whole = ordering.hold(chosen.select("set_id", similarity.tokens(F.col("text")).alias("tokens")))
         postings = whole.select("set_id", F.explode("tokens").alias("token"))
         ranked = postings.join(ordering.hold(_repeated_tokens(postings)), "token").selectExpr(
@@ -120,11 +144,6 @@ def _ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: NgramSimila
         return scratch.hold(sized.where(F.size("ranks") >= similarity.least_overlap(F.col("size"))))
 
 
-def _corpus_wide(table: DataFrame) -> DataFrame:
-    # Ids compress so well that Spark would judge such a table small and broadcast it, though it grows with the corpus.
-    return table.hint("merge")
-
-
 def _repeated_tokens(postings: DataFrame) -> DataFrame:
     return postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
 
@@ -149,17 +168,50 @@ def _routes(sets: DataFrame, similarity: NgramSimilarity, scratch: Scratch) -> D
     return scratch.hold(visits.agg(F.collect_list("opener").alias("openers")))
 
 
-def _tiles(routes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Deal each group into slices, and send a set to the tile ``low``, ``high`` of its slice with every slice."""
-    n_slices = f"least(count(*), 1 + greatest(count(*) div {TILE_SETS}, sum(weight) div {TILE_NGRAMS})) AS n_slices"
+def _own_slice_tiles(sliced: DataFrame, crowded_sets: DataFrame) -> DataFrame:
+    """A tile for each slice of a group. The leaders, whose n-grams are commonest, are in all of them."""
+    central = [F.expr("size - weight"), F.col("ranks")[0].desc(), F.xxhash64("set_id")]
+    leaders = top_per_group(crowded_sets, ["group"], central, LEADERS).select("group", "set_id", "rank_no")
+    visited = "IF(rank_no IS NULL, array(pmod(xxhash64(set_id), n_slices)), sequence(0L, n_slices - 1))"
+    placed = sliced.join(leaders, ["group", "set_id"], "left").withColumn("slice", F.explode(F.expr(visited)))
+    return placed.withColumns({"low": F.col("slice"), "high": F.col("slice")})
+
+
+def _with_settled(routes: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``is_settled``: whether a set is in the largest component of its group."""
+    rooted = scratch.hold(with_root(routes, "set_id", roots))
+    sizes = rooted.groupBy("group", "root").count().groupBy("group")
+    mains = scratch.hold(sizes.agg(F.max_by("root", "count").alias("main_root"), F.sum("count").alias("n")))
+    joined = join_salted(rooted, mains, "group", "n", F.col("set_id"))
+    return scratch.hold(joined.select(*routes.columns, F.expr("root = main_root AS is_settled")))
+
+
+def _crossing_tiles(routes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The tiles ``low``, ``high`` in which each slice of unsettled sets meets every slice of its group once."""
+    settled = F.col("is_settled")
+    counts = _n_slices(~settled).alias("n_open"), _n_slices(settled).alias("n_settled")
     return (
-        routes.join(scratch.hold(routes.groupBy("group").agg(F.expr(n_slices))), "group")
-        .selectExpr("*", "pmod(xxhash64(set_id), n_slices) AS slice", "explode(sequence(0L, n_slices - 1)) AS other")
+        _with_group_totals(routes, scratch, *counts)
+        .where("n_open > 0")
+        .selectExpr(
+            "*",
+            "IF(is_settled, n_open + pmod(xxhash64(set_id), n_settled), pmod(xxhash64(set_id), n_open)) AS slice",
+            "explode(sequence(0L, n_open + IF(is_settled, 0, n_settled) - 1)) AS other",
+        )
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .select("group", "low", "high", "slice", "set_id", "openers")
     )
 
 
+def _with_group_totals(routes: DataFrame, scratch: Scratch, *totals: Column) -> DataFrame:
+    groups = scratch.hold(routes.groupBy("group").agg(F.count("*").alias("n"), *totals))
+    return join_salted(routes, groups, "group", "n", F.col("set_id")).drop("n")
+
+
+def _n_slices(counted: Column) -> Column:
+    n_sets, n_ngrams = F.count_if(counted), F.sum(F.when(counted, F.col("weight")).otherwise(0))
+    return F.least(n_sets, F.ceil(F.greatest(n_sets / TILE_SETS, n_ngrams / TILE_NGRAMS)))
+
+
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Each linked set ``a`` with one set ``b`` of its component in the tile, and the rows that it links with here."""
     ids, sizes, copies, slices = (tile[name].to_numpy() for name in ("set_id", "size", "copies", "slice"))

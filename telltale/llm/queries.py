@@ -128,7 +128,7 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's group of near copies, by five-word shingles and a similarity of 0.8, and its links."""
+    """Every document's group of near copies, by five-word shingles and a similarity of 0.8."""
     return jaccard_components(read_table(spark, folder, "documents"))
 
 

@@ -1,6 +1,5 @@
 """The prefix-tree join against brute force and SQL."""
 
-import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -14,7 +13,7 @@ from telltale.llm.queries import ngram_jaccard_join
 from telltale.llm.shingles import NgramSimilarity
 from telltale.plans.scratch import session_settings
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import components, documents, edited, prose, with_columns_named
+from tests.llm.corpus import components, documents, edited, prose, sql_rows, with_columns_named
 
 SETS = some.lists(some.frozensets(some.integers(0, 9), min_size=1), min_size=1, max_size=12)
 
@@ -40,9 +39,10 @@ def test_the_trie_finds_exactly_the_pairs_that_it_may_open(stored, probes, perce
     assert sorted((i, j) for i, partners in found for j in partners) == wanted
 
 
-@pytest.mark.parametrize(("n", "percent"), [(5, 80), (2, 50)])
-def test_components_and_link_counts_match_brute_force(spark, monkeypatch, n, percent):
+@pytest.mark.parametrize(("n", "percent", "count_links"), [(5, 80, False), (5, 80, True), (2, 50, True)])
+def test_components_and_link_counts_match_brute_force(spark, monkeypatch, n, percent, count_links):
     monkeypatch.setattr(jaccard_join, "TILE_SETS", 15)
+    monkeypatch.setattr(jaccard_join, "LEADERS", 1)
     base, passage, long, chain = prose(1, 150), prose(2, 100), prose(3, 40_000), [prose(4, 80)]
     for step in range(15):
         chain.append(edited(chain[-1], step, 1))
@@ -51,7 +51,18 @@ def test_components_and_link_counts_match_brute_force(spark, monkeypatch, n, per
     texts += [f"{passage} {prose(seed, seed % 40 + 1)}" for seed in range(100, 160)] + [long, edited(long, 0, 99)]
     sets = [ngrams(text, n) for text in texts]
     wanted = zip(range(len(texts)), map(len, sets), *components(sets, percent))
-    assert_same_rows(jaccard_components(documents(spark, texts), NgramSimilarity(n, percent)), wanted)
+    found = jaccard_components(documents(spark, texts), NgramSimilarity(n, percent), count_links)
+    assert_same_rows(found, [row[: 3 + count_links] for row in wanted])
+
+
+@pytest.mark.parametrize("count", [1500, 6000])
+def test_a_connected_group_of_near_copies_is_shuffled_about_once(spark, monkeypatch, count):
+    sent, join_tile = spark.sparkContext.accumulator(0), jaccard_join._join_tile
+    monkeypatch.setattr(jaccard_join, "_join_tile", lambda tile, *more: sent.add(len(tile)) or join_tile(tile, *more))
+    base = prose(1, 120)
+    found = jaccard_components(documents(spark, [edited(base, seed, 1) for seed in range(count)]))
+    assert_same_rows(found.groupBy("component_id").count(), [(0, count)])
+    assert 0.9 * count < sent.value < 1.2 * count
 
 
 def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(spark):
@@ -67,10 +78,8 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{data_dir}/sf0.01/documents.parquet").create_view("documents")
-        wanted = database.execute(JACCARD_COMPONENTS_SQL).fetchall()
-    assert_same_rows(ngram_jaccard_join(spark, f"{data_dir}/sf0.01"), wanted)
+    folder = f"{data_dir}/sf0.01"
+    assert_same_rows(ngram_jaccard_join(spark, folder), sql_rows(JACCARD_COMPONENTS_SQL, folder))
 
 
 def test_a_much_repeated_row_is_thinned_out_before_the_shuffle(spark):
