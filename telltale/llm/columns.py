@@ -45,6 +45,10 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def with_value(table: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. The optimizer copies a plain one into each filter that reads it, but not a generated one."""
     return table.withColumn(name, F.explode(F.array(value)))

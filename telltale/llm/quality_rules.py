@@ -1,36 +1,29 @@
 """Rule-based quality filtering by repetition and by distance from language references, in Spark expressions only."""
 
-import string
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telltale.llm.columns import WORD, indexes, let, or_empty, with_fields, with_value, words_of
-from telltale.plans.scratch import Scratch
-from telltale.plans.shapes import top_per_group
+from telltale.functions.literals import array_literal
+from telltale.llm.columns import WORD, free_name, indexes, let, or_empty, total, with_fields, words_of
+from telltale.llm.language_references import (
+    class_counts,
+    class_distance,
+    count_matching,
+    fit_references,
+    uncommon,
+    word_distance,
+)
+from telltale.llm.skew import join_salted
+from telltale.plans.limits import BROADCAST_ROWS
 
 SYMBOLS = r"[#*$%&|<>]+"
 REPEAT_WINDOW = 5
-# Most of a text is these characters, which the JVM strips fastest when spelled out. Only the rest is classified.
-COMMON_CHARACTERS = f"[{string.ascii_lowercase} ]+"
-# The character classes besides white space and plain (lower-case or caseless) letters:
-# capitals, digits, sentence punctuation, and all other signs.
-PUNCTUATION = r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}"""
-MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", f"[{PUNCTUATION}]+", rf"[^\p{{L}}{PUNCTUATION}\p{{M}}\p{{N}}\s]+")
-N_CLASSES = 2 + len(MARKED_CLASSES)
 POSITION_BITS = 30
-
-
-@dataclass(frozen=True)
-class LanguageReference:
-    """What ordinary prose of a language is made of: shares of the character classes and of its commonest words."""
-
-    language: str | None
-    class_shares: tuple[float, ...]
-    word_shares: dict[str, float]
+HISTOGRAMS = ("class_shares", "words", "word_shares")
 
 
 @dataclass(frozen=True)
@@ -39,6 +32,10 @@ class QualityRules:
 
     A short text strays from its language by chance, or by a single serial number. So a histogram is
     compared only from a minimum length on, and its squared limit is widened by slack / length.
+
+    A text that doesn't fit its own language may be mislabelled. It is tried against each language that has
+    ``min_fallback_share`` of the corpus's prose, and whose common words make up ``min_common_share`` of it.
+    In a script without spaces no word is that common, and any list of keywords would fit.
     """
 
     min_words: int = 10
@@ -49,104 +46,96 @@ class QualityRules:
     max_word_distance: float = 0.24
     word_slack: float = 5.0
     min_histogram_words: int = 40
-
-
-def fit_references(
-    docs: DataFrame, common_words: int = 20, min_words: int = 1000, max_languages: int = 256
-) -> list[LanguageReference]:
-    """A reference for each ``lang``, null included, pooled over all its documents that look like prose.
-
-    Those are mostly plain letters and spaces, and have a varied vocabulary, so that mass-copied spam
-    can't become the norm. A language needs ``min_words`` such words, and the largest languages are taken.
-    """
-    text = or_empty("text")
-    counted = with_value(docs.select("lang", "text"), "classes", let(_uncommon(text), partial(_class_counts, text)))
-    plain = counted.where("classes[0] + classes[1] >= 0.9 * length(text)")
-    prose = with_value(plain, "words", words_of(text)).where("size(array_distinct(words)) >= pow(size(words), 0.7)")
-    # One scan counts both histograms: a class is counted like a word, under a name that no word can have.
-    class_keys = [f"class {number}" for number in range(N_CLASSES)]
-    entries = prose.select("lang", "classes", F.posexplode(F.concat(F.lit(class_keys), "words")).alias("place", "key"))
-    tallies = entries.groupBy("lang", "key").agg(F.expr("sum(coalesce(get(classes, place), 1)) AS n"))
-    with Scratch(docs.sparkSession) as scratch:
-        tallies = scratch.hold(tallies)
-        words, classes = tallies.where(~F.col("key").isin(class_keys)), tallies.where(F.col("key").isin(class_keys))
-        totals = words.groupBy("lang").agg(F.sum("n").alias("total")).where(F.col("total") >= min_words)
-        sizes = dict(totals.orderBy(F.desc("total"), "lang").limit(max_languages).collect())
-        commonest = top_per_group(words, ["lang"], [F.desc("n"), "key"], common_words).drop("rank_no")
-        rows = sorted(commonest.union(classes).where(_is_among(sizes)).collect(), key=lambda row: row.key)
-
-    def reference(language: str | None) -> LanguageReference:
-        counts = {row.key: row.n for row in rows if row.lang == language}
-        chars = [counts.pop(key) for key in class_keys]
-        word_shares = {word: n / sizes[language] for word, n in counts.items()}
-        return LanguageReference(language, tuple(n / sum(chars) for n in chars), word_shares)
-
-    return list(map(reference, sizes))
+    min_fallback_share: float = 0.01
+    min_common_share: float = 0.15
 
 
 def apply_quality_rules(
-    docs: DataFrame, references: Sequence[LanguageReference] | None = None, rules: QualityRules = QualityRules()
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Judge each whole ``text``, without a shuffle. The references default to those fitted on ``docs``.
+    """Judge each whole ``text`` by the reference of its ``lang``. They default to ``fit_references(docs)``.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier one), ``n_repeat_words`` (words in five-word windows that occur twice), ``base_failed``
-    (too short or too repetitive), ``class_distance`` and ``word_distance`` to the nearest reference,
-    and the verdict ``kept``. Taking the nearest one keeps documents whose ``lang`` is wrong.
+    (too short or too repetitive), ``class_distance``, ``word_distance`` and the verdict ``kept``. The
+    distances are to the text's own language, unless it fits only another; of those the largest is taken.
 
-    A distance is null, and rejects nothing, if the text is too short for it or there is no reference;
-    words are also not compared if the document's own ``lang`` has none. A null text is empty and fails.
-    Rows are judged alone, so repeated ones agree and an empty table stays empty. Other columns pass
-    through, and those named like the results are replaced.
+    A distance is null, and rejects nothing, if the text is too short for it or its language has no
+    reference. A null text is empty and fails. Rows are judged alone, so repeated ones agree and an empty
+    table stays empty. Other columns pass through, and those named like the results are replaced.
     """
     references = fit_references(docs) if references is None else references
-    text = or_empty("text")
+    text, own = or_empty("text"), free_name(docs, "reference")
+    judge = partial(_measures, F.col(own), _fallbacks(references, rules), rules, text)
 
-    def measures(words: Column, uncommon: Column) -> Column:
-        return let(_class_counts(text, uncommon), partial(_measures, references, rules, text, words, uncommon))
+    def measures(words: Column, rest: Column) -> Column:
+        return let(class_counts(text, rest), partial(judge, words, rest))
 
-    measured = with_fields(docs, let(words_of(text), lambda words: let(_uncommon(text), partial(measures, words))))
+    measured = with_fields(
+        _with_reference(docs, references, own),
+        let(words_of(text), lambda words: let(uncommon(text), partial(measures, words))),
+    )
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    odd_classes = _beyond("class_distance", rules.max_class_distance, rules.class_slack, F.col("word_chars") + n_words)
-    odd_words = _beyond("word_distance", rules.max_word_distance, rules.word_slack, n_words)
-    return measured.withColumns({"base_failed": failed, "kept": ~(failed | odd_classes | odd_words)})
+    return measured.withColumns({"base_failed": failed, "kept": F.col("kept") & ~failed}).drop(own)
 
 
-def jensen_shannon_distance(shares: Column, reference: Sequence[float]) -> Column:
-    """The distance between an array of shares and a reference of the same length."""
+def _with_reference(docs: DataFrame, references: DataFrame, name: str) -> DataFrame:
+    # A struct is never null, so the null language joins like any other.
+    key, size = free_name(docs, "language"), free_name(docs, "language_size")
+    keyed = references.select(F.struct("lang"), "n_words", F.struct(*HISTOGRAMS)).toDF(key, size, name)
+    rows = docs.withColumn(key, F.struct("lang"))
+    (n_entries,) = references.selectExpr("sum(size(class_shares) + size(words))").first()
+    if (n_entries or 0) <= BROADCAST_ROWS.of(docs.sparkSession):
+        return rows.join(F.broadcast(keyed), key, "left").drop(key, size)
+    return join_salted(rows, keyed, key, size, F.struct(*docs.columns), "left").drop(key, size)
 
-    def weighted_log(share: Column) -> Column:
-        return F.when(share > 0, share * F.log2(share)).otherwise(0.0)
 
-    terms = F.zip_with(
-        shares, F.lit(list(reference)), lambda p, q: (weighted_log(p) + weighted_log(q)) / 2 - weighted_log((p + q) / 2)
-    )
-    return F.sqrt(F.greatest(_total(terms), F.lit(0.0)))
+def _fallbacks(references: DataFrame, rules: QualityRules) -> Column:
+    """The histograms of the languages to fall back on, largest first. Their least share bounds their number."""
+    (n_words,) = references.agg(F.sum("n_words")).first()
+    is_major = F.col("n_words") >= rules.min_fallback_share * (n_words or 0)
+    chosen = references.where(is_major & (total(F.col("word_shares")) >= rules.min_common_share))
+    histograms = chosen.orderBy(F.desc("n_words"), "lang").select(*HISTOGRAMS)
+    return array_literal(histograms.toArrow().to_pylist(), histograms.schema.simpleString())
 
 
 def _measures(
-    references: Sequence[LanguageReference],
-    rules: QualityRules,
-    text: Column,
-    words: Column,
-    uncommon: Column,
-    classes: Column,
+    own: Column, fallbacks: Column, rules: QualityRules, text: Column, words: Column, rest: Column, classes: Column
 ) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    n_words, n_chars = F.size(words), total(classes)
     counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(text) - classes[1],
-        "n_symbols": _count_matching(uncommon, SYMBOLS),
+        "n_words": n_words,
+        "word_chars": n_chars - classes[1],
+        "n_symbols": count_matching(rest, SYMBOLS),
         "n_dup_lines": let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound))),
         "n_repeat_words": let(_repeated_windows(words), _covered_words),
     }
-    comparable = (F.size(words) >= rules.min_histogram_words) & _is_among([one.language for one in references])
-    return F.struct(
-        *(count.cast("long").alias(name) for name, count in counts.items()),
-        F.when(F.length(text) >= rules.min_class_chars, _class_distance(classes, references)).alias("class_distance"),
-        F.when(comparable, _word_distance(words, references)).alias("word_distance"),
-    )
+
+    def distances(reference: Column) -> Column:
+        return F.struct(
+            F.when(n_chars >= rules.min_class_chars, class_distance(classes, reference)).alias("classes"),
+            F.when(n_words >= rules.min_histogram_words, word_distance(words, reference)).alias("words"),
+        )
+
+    def fits(apart: Column) -> Column:
+        odd_classes = _beyond(apart["classes"], rules.max_class_distance, rules.class_slack, n_chars)
+        return ~(odd_classes | _beyond(apart["words"], rules.max_word_distance, rules.word_slack, n_words))
+
+    def or_fallback(apart: Column, reference: Column) -> Column:
+        other = let(distances(reference), lambda tried: F.when(fits(tried), tried).otherwise(apart))
+        return F.when(fits(apart), apart).otherwise(other)
+
+    def result(apart: Column) -> Column:
+        return F.struct(
+            *(count.cast("long").alias(name) for name, count in counts.items()),
+            apart["classes"].alias("class_distance"),
+            apart["words"].alias("word_distance"),
+            fits(apart).alias("kept"),
+        )
+
+    return F.aggregate(fallbacks, F.when(own.isNotNull(), distances(own)), or_fallback, result)
 
 
 def _repeated_windows(words: Column) -> Column:
@@ -178,58 +167,8 @@ def _sharing_a_key(values: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def _covered_words(starts: Column) -> Column:
-    return _total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
-
+    return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
 
-def _uncommon(text: Column) -> Column:
-    return F.regexp_replace(text, COMMON_CHARACTERS, "")
 
-
-def _class_counts(text: Column, uncommon: Column) -> Column:
-    """Plain letters, white space, and then the marked classes."""
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + _count_matching(uncommon, r"\s+")
-    others = F.array(spaces, *(_count_matching(uncommon, pattern) for pattern in MARKED_CLASSES))
-    return let(others, lambda counts: F.concat(F.array(F.length(text) - _total(counts).cast("int")), counts))
-
-
-def _class_distance(classes: Column, references: Sequence[LanguageReference]) -> Column:
-    shares = F.transform(classes, lambda count: F.try_divide(count, _total(classes)))
-    return let(shares, lambda own: _nearest([jensen_shannon_distance(own, one.class_shares) for one in references]))
-
-
-def _word_distance(words: Column, references: Sequence[LanguageReference]) -> Column:
-    def tally(found: Column) -> Column:
-        def entry(word: Column) -> Column:
-            return F.struct(word, (F.size(found) - F.size(F.array_remove(found, word))) / F.size(words))
-
-        return F.map_from_entries(F.transform(F.array_distinct(found), entry))
-
-    def distance(shares: Column, reference: LanguageReference) -> Column:
-        listed = F.transform(F.lit(list(reference.word_shares)), lambda word: F.coalesce(shares[word], F.lit(0.0)))
-        expected = [*reference.word_shares.values(), 1.0 - sum(reference.word_shares.values())]
-        return jensen_shannon_distance(let(listed, lambda bound: F.array_append(bound, 1 - _total(bound))), expected)
-
-    vocabulary = sorted({word for reference in references for word in reference.word_shares})
-    common = F.filter(words, lambda word: word.isin(vocabulary))
-    return let(let(common, tally), lambda shares: _nearest([distance(shares, one) for one in references]))
-
-
-def _nearest(distances: list[Column]) -> Column:
-    return F.array_min(F.array(*distances).cast("array<double>"))
-
-
-def _beyond(distance: str, limit: float, slack: float, length: Column) -> Column:
+def _beyond(distance: Column, limit: float, slack: float, length: Column) -> Column:
     return F.coalesce(F.pow(distance, 2) > limit**2 + F.try_divide(F.lit(slack), length), F.lit(False))
-
-
-def _is_among(languages: Collection[str | None]) -> Column:
-    named = [language for language in languages if language is not None]
-    return F.when(F.isnull("lang"), None in languages).otherwise(F.col("lang").isin(named))
-
-
-def _count_matching(text: Column, pattern: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -1,16 +1,20 @@
 """Quality rules against a plain Python model, and their verdicts on made-up junk."""
 
 import math
+import random
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from telltale.llm.quality_rules import apply_quality_rules, fit_references, jensen_shannon_distance
+from telltale.llm.language_references import fit_references, jensen_shannon_distance
+from telltale.llm.quality_rules import QualityRules, apply_quality_rules
 from telltale.llm.queries import quality_verdicts, read_table
+from telltale.plans import limits
 from telltale.plans.pinned import local_table
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings
 from tests.llm.corpus import by_id, prose, runs_python, with_columns_named, words
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -27,6 +31,70 @@ def counts(text):
     return len(own), sum(map(len, own)), n_symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def class_of(char):
+    category = unicodedata.category(char)
+    if not WORD.match(char):
+        return 1
+    if category in ("Lu", "Lt"):
+        return 2
+    return 5 if char in "!#%&*/@[\\]_{}" else {"L": 0, "M": 0, "N": 3, "P": 4}.get(category[0], 5)
+
+
+def shares(tally, keys):
+    return [tally[key] / tally.total() for key in keys]
+
+
+def distance(a, b):
+    nats = sum(p * math.log2(2 * p / sum(pair)) for pair in zip(a, b) for p in pair if p > 0)
+    return math.sqrt(max(nats / 2, 0))
+
+
+def plain_references(rows):
+    found = {}
+    for lang in {lang for lang, _ in rows}:
+        classes, used = Counter(), Counter()
+        for text in (text for own, text in rows if own == lang):
+            tally, own = Counter(map(class_of, text)), WORD.findall(text)
+            is_plain = 10 * (tally[0] + tally[1] + tally[4]) >= 9 * len(text) and 10 * tally[0] >= 6 * len(text)
+            if is_plain and len(set(own)) >= len(own) ** 0.7:
+                classes.update(tally)
+                used.update(own)
+        if used.total() >= 1000:
+            common = sorted((word for word in used if len(word) <= 7), key=lambda word: (-used[word], word))[:20]
+            found[lang] = used.total(), shares(classes, range(6)), common, shares(used, common)
+    return found
+
+
+def plain_verdicts(rows, rules=QualityRules()):
+    """Per row: kept, and both distances."""
+
+    def tried(text, reference):
+        _, class_shares, common, word_shares = reference
+        own, by_class, by_word, fits = WORD.findall(text), None, None, True
+        if len(text) >= rules.min_class_chars:
+            by_class = distance(shares(Counter(map(class_of, text)), range(6)), class_shares)
+            fits &= by_class**2 <= rules.max_class_distance**2 + rules.class_slack / len(text)
+        if len(own) >= rules.min_histogram_words:
+            by_word = distance(*([*listed, 1 - sum(listed)] for listed in (shares(Counter(own), common), word_shares)))
+            fits &= by_word**2 <= rules.max_word_distance**2 + rules.word_slack / len(own)
+        return fits, by_class, by_word
+
+    references = plain_references(rows)
+    least = rules.min_fallback_share * sum(one[0] for one in references.values())
+    others = sorted((one for one in references.values() if one[0] >= least and sum(one[3]) >= 0.15), reverse=True)
+    for lang, text in rows:
+        own = tried(text, references[lang]) if lang in references else (True, None, None)
+        fits, *apart = own if own[0] else next((found for one in others if (found := tried(text, one))[0]), own)
+        yield fits and not counts(text)[-1], *apart
+
+
+def unspaced(seed):
+    """Invented Chinese-style text with short clauses."""
+    chance = random.Random(seed)
+    clauses = ("".join(chr(0x4E00 + chance.randrange(900)) for _ in range(chance.randint(3, 7))) for _ in range(120))
+    return " ".join(f"{one}，{other}。" for one, other in zip(clauses, clauses))
+
+
 def table(spark, rows):
     return local_table(spark, [(i, *row) for i, row in enumerate(rows)], "doc_id bigint, lang string, text string")
 
@@ -58,8 +126,28 @@ def test_junk_is_far_from_every_language_and_prose_is_near_one(spark, references
     assert by_id(judged, "kept") == [True] * len(clean) + [False] * len(junk)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_every_language_is_judged_by_its_own_prose_and_none_lets_spam_through(spark, broadcast_rows):
+    keywords = " ".join(word for word in words(50, 300) if len(word) > 4)
+    clean = [(lang, prose(seed, 300, lang or "de")) for seed in range(10) for lang in ("en", None)]
+    clean += [("zh", unspaced(seed)) for seed in range(40)] + [("small", unspaced(99)), ("en", prose(9, 400, "de"))]
+    rows = [*clean, ("en", keywords), (None, keywords), ("zh", unspaced(98).replace("，", "###")), ("zh", "")]
+    with settings(spark, {limits.BROADCAST_ROWS: broadcast_rows}):
+        judged = apply_quality_rules(with_columns_named(table(spark, rows), "reference", "language", "hot_slice"))
+    verdicts = list(plain_verdicts(rows))
+    wanted = [(i, *verdict, "language") for i, verdict in enumerate(verdicts)]
+    assert_same_rows(judged.select("doc_id", "kept", "class_distance", "word_distance", "language"), wanted)
+    assert [verdict[0] for verdict in verdicts] == [True] * len(clean) + [False] * 4
+
+
+def test_any_number_of_languages_get_references_and_ties_go_to_the_smaller_word(spark):
+    rows = [(f"lang{i}", "to be and be or and lengthier lengthier lengthier") for i in range(300)] + [("none", None)]
+    references = fit_references(table(spark, rows), common_words=3, min_words=9)
+    assert_same_rows(references.groupBy("words").count(), [(["and", "be", "or"], 300)])
+
+
 def test_the_distance_is_that_of_jensen_and_shannon(spark):
-    distances = [jensen_shannon_distance(F.lit([1.0, 0.0]), other) for other in ([1.0, 0.0], [0.0, 1.0], [0.5, 0.5])]
+    distances = [jensen_shannon_distance(F.lit([1.0, 0.0]), F.lit([p, 1 - p])) for p in (1.0, 0.0, 0.5)]
     assert_same_rows(spark.range(1).select(distances), [(0.0, 1.0, math.sqrt(1.5 - 0.75 * math.log2(3)))])
 
 
@@ -69,11 +157,12 @@ def test_without_enough_text_for_a_reference_only_the_base_rules_apply(spark, te
     assert_same_rows(judged.select("kept", "class_distance", "word_distance"), [(True, None, None)] * len(texts))
 
 
-def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, data_dir):
+def test_the_query_matches_brute_force_and_agrees_with_the_labels(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     verdicts = quality_verdicts(spark, folder).collect()
-    wanted = [(row[0], *counts(row[1])) for row in rows_of(read_table(spark, folder, "documents"))]
-    assert_same_rows([tuple(row[:7]) for row in verdicts], wanted)
+    docs = rows_of(read_table(spark, folder, "documents").select("doc_id", "lang", "text"))
+    judged = zip(docs, plain_verdicts([row[1:] for row in docs]))
+    assert_same_rows(list(map(tuple, verdicts)), [(row[0], *counts(row[2]), *verdict) for row, verdict in judged])
     quality = {row.doc_id: row.quality for row in read_table(spark, folder, "labels").collect()}
     outcomes = Counter((quality.get(row.doc_id), row.kept) for row in verdicts if not row.base_failed)
     assert outcomes[1, False] == 0 and outcomes[0, False] > 3 * outcomes[0, True]
