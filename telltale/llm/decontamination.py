@@ -6,13 +6,13 @@ in different capitals has different names. Windows of both views are hash-joined
 """
 
 import string
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telltale.llm.columns import document_key, free_name, indexes, let, or_empty, with_fields, with_value
+from telltale.llm.key_filter import KeyFilter
 from telltale.plans.pinned import broadcast_within
 from telltale.plans.scratch import Scratch
 
@@ -34,33 +34,41 @@ SLOT_WORDS = {
 OPENERS = "After An At Before Each Every For How If In It On So The Then There They This What When Which Who".split()
 # Slots of these types must be renamed one to one. Numbers are free, since equal ones may be unrelated.
 BOUND_SLOTS = ("<name>", "<unit>")
-LETTER = r"[\p{L}\p{M}]"
+# Scripts that are written without spaces, and whose every letter is a token: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF\x{20000}-\x{3FFFF}"
+UNSPACED_LETTERS_PER_WORD = 3
+LETTER = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]"
 # The JVM matches a spelled-out ASCII class several times faster than a Unicode one, so that goes first.
 MORE_LETTERS = f"[{string.ascii_letters}]*+{LETTER}*+"
 CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{MORE_LETTERS}(?<!\b(?:{'|'.join(OPENERS)}))"
 NUMBER = r"\p{N}++(?:[.,/]\p{N}++){0,6}"
-TEMPLATE_TOKEN = f"{CAPITALISED}(?: {CAPITALISED}){{0,3}}|{LETTER}{MORE_LETTERS}|{NUMBER}"
-VERBATIM_TOKEN = rf"{LETTER}{MORE_LETTERS}|\p{{N}}++"
+WORD = rf"{LETTER}{MORE_LETTERS}|[\p{{L}}\p{{M}}]"
+TEMPLATE_TOKEN = f"{CAPITALISED}(?: {CAPITALISED}){{0,3}}|{WORD}|{NUMBER}"
+VERBATIM_TOKEN = rf"{WORD}|\p{{N}}++"
+ITEM_VIEW = ["item", "is_template"]
 
 
 @dataclass(frozen=True)
 class MatchRules:
-    """An item is found if matching windows cover ``min_tokens`` of its tokens, or ``min_share`` of them.
+    """An item is found if matching windows cover ``min_words`` of its own tokens, or ``min_share`` of them.
 
-    An item shorter than ``window`` is one window. One below ``min_item_tokens`` would match by chance,
-    and so would a window made mostly of placeholders; neither is searched for.
+    An item shorter than ``window`` is matched whole. Tokens in a window that more than ``max_sharing``
+    different items have, such as a common instruction, are nobody's own; an item that has only such
+    tokens must be found whole. Placeholders alone prove nothing, so an occurrence with new parameters
+    needs a window with ``min_fixed`` other tokens as its anchor.
     """
 
     window: int = 8
-    min_tokens: int = 13
+    min_words: int = 13
     min_share: float = 0.7
-    min_item_tokens: int = 5
+    max_sharing: int = 8
+    min_fixed: int = 3
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """Search each whole ``text`` for the items (``item_id``, ``text``) of a benchmark.
 
-    Adds ``contaminated``, the sorted ``item_ids`` found, the highest ``coverage`` of one of them, and
+    Adds ``contaminated``, the sorted ``item_ids`` found, the highest ``coverage`` of one's own tokens, and
     ``reparameterised``: whether one was found with changed slots and none whole and unchanged.
     Punctuation and spacing don't count.
 
@@ -70,10 +78,12 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     through, and those named like the results are replaced.
     """
     with Scratch(docs.sparkSession) as scratch:
-        wanted = scratch.hold(_item_windows(benchmark, rules))
-        n_windows, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
-        matches = _document_windows(docs, sorted(widths)).join(broadcast_within(wanted, n_windows), "window")
-        findings = scratch.keep(_findings(matches, rules))
+        wanted = scratch.hold(_telling_windows(scratch.hold(_item_windows(benchmark, rules)), rules))
+        # At most twice ``rules.window`` rows.
+        widths = wanted.select("is_template", "width").distinct().collect()
+        likely = KeyFilter(wanted, "window", scratch).passing(_document_windows(docs, widths))
+        windows = likely.selectExpr("document", "start", "window", "slice(tokens, start + 1, width) AS tokens")
+        findings = scratch.keep(_findings(windows.join(broadcast_within(wanted, wanted.count()), "window")))
     document, finding = free_name(docs, "document"), free_name(docs, "finding")
     found = F.col(finding)
     result = F.struct(
@@ -115,73 +125,119 @@ def _windows(views: DataFrame) -> DataFrame:
     return placed.withColumn("window", F.expr("xxhash64(is_template, slice(forms, start + 1, width))"))
 
 
-def _slot_value(token: Column) -> Column:
+def _slot_parts(token: Column) -> Column:
     # Plurals follow the number before them, so "hour" and "hours" are one unit.
-    return F.xxhash64(F.rtrim(F.lower(token), F.lit("s")))
+    return F.transform(F.split(F.lower(token), " "), lambda part: F.xxhash64(F.rtrim(part, F.lit("s"))))
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """Rows of bounded width: each ``window`` with its place in its ``item`` and its ``slots``."""
+    """Rows of bounded width: each ``window`` with its ``places`` in its ``item`` and its ``slots``."""
     items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"), "text")
-    views = _views(items.distinct(), "item").where(F.size("forms") >= rules.min_item_tokens)
-    windows = _windows(views.withColumn("width", F.least(F.size("forms"), F.lit(rules.window))))
+    views = _views(items.distinct(), "item").where("size(forms) > 0")
+    n_unspaced = F.size(F.filter("forms", lambda form: form.rlike(f"^[{UNSPACED}]")))
+    n_words = F.size("forms") - n_unspaced + n_unspaced / UNSPACED_LETTERS_PER_WORD
+    facts = F.struct(
+        F.least(F.size("forms"), F.lit(rules.window)).alias("width"),
+        F.xxhash64("forms").alias("wording"),
+        (F.size("forms") / n_words).alias("tokens_per_word"),
+    )
 
     def slot(offset: Column) -> Column:
         place = F.col("start") + offset
-        value = _slot_value(F.col("tokens")[place])
-        return F.struct(offset.alias("offset"), F.col("forms")[place].alias("type"), value.alias("value"))
+        parts = _slot_parts(F.col("tokens")[place])
+        return F.struct(offset.alias("offset"), F.col("forms")[place].alias("type"), parts.alias("parts"))
 
     slots = F.filter(F.transform(indexes(F.col("width")), slot), lambda one: one["type"].startswith("<"))
+    return with_value(_windows(with_fields(views, facts)), "slots", slots).selectExpr(
+        *ITEM_VIEW,
+        "window",
+        "width",
+        "wording",
+        "tokens_per_word",
+        "slots",
+        "sequence(start, start + width - 1) AS places",
+        f"NOT is_template OR width - size(slots) >= {rules.min_fixed} AS is_anchor",
+    )
+
+
+def _telling_windows(windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """The windows that hold some ``own`` places of their item, of which it has ``n_own`` and ``n_needed`` prove it."""
+    sharing = windows.groupBy("window").agg((F.count_distinct("wording") > rules.max_sharing).alias("is_shared"))
+    places = windows.join(sharing, "window").select(*ITEM_VIEW, "is_shared", F.explode("places").alias("place"))
+    tokens = places.groupBy(*ITEM_VIEW, "place").agg(F.expr("any(is_shared) AS is_shared"))
+    item = Window.partitionBy(*ITEM_VIEW)
+    own = F.when(F.expr("all_shared OR NOT is_shared"), F.col("place"))
+    ahead = item.orderBy("place").rowsBetween(0, rules.window - 1)
+    starts = tokens.withColumn("all_shared", F.every("is_shared").over(item)).withColumns(
+        {"own": F.collect_list(own).over(ahead), "n_own": F.count(own).over(item)}
+    )
+    n_needed = f"IF(all_shared, n_own, least({rules.min_words} * tokens_per_word, {rules.min_share}D * n_own))"
     return (
-        with_value(windows, "slots", slots)
-        .where("8 * size(slots) <= 5 * width")
-        .selectExpr("window", "item", "start AS item_start", "width", "size(forms) AS item_tokens", "slots")
+        windows.withColumn("place", F.col("places")[0])
+        .join(starts.where("size(own) > 0"), [*ITEM_VIEW, "place"])
+        .withColumn("n_needed", F.expr(n_needed))
+        .select(*ITEM_VIEW, "window", "width", "place", "slots", "is_anchor", "own", "n_own", "n_needed")
     )
 
 
-def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    views = _views(docs.select(document_key().alias("document"), "text"), "document")
-    sized = views.withColumn("width", F.explode(F.lit(list(widths)).cast("array<int>")))
-    return _windows(sized).selectExpr(
-        "document", "is_template", "start", "window", "slice(tokens, start + 1, width) AS tokens"
+def _document_windows(docs: DataFrame, widths: list[tuple[bool, int]]) -> DataFrame:
+    template, verbatim = (
+        F.lit(sorted(width for is_template, width in widths if is_template == view)).cast("array<int>")
+        for view in (True, False)
     )
+    views = _views(docs.select(document_key().alias("document"), "text"), "document")
+    return _windows(views.withColumn("width", F.explode(F.when(F.col("is_template"), template).otherwise(verbatim))))
 
 
-def _findings(matches: DataFrame, rules: MatchRules) -> DataFrame:
+def _findings(matches: DataFrame) -> DataFrame:
     """Per ``document`` that holds an item, its ``finding``. No list here outgrows the benchmark."""
 
     def binding(slot: Column) -> Column:
-        filled = _slot_value(F.col("tokens")[slot["offset"]])
-        return F.struct(slot["type"].alias("type"), slot["value"].alias("original"), filled.alias("filled"))
+        filled = _slot_parts(F.col("tokens")[slot["offset"]])
+        return F.struct(slot["type"].alias("type"), slot["parts"].alias("original"), filled.alias("filled"))
 
     # Windows at the same shift between document and item belong to one occurrence.
+    found = ["document", *ITEM_VIEW, "n_own", "n_needed"]
     occurrences = (
         matches.withColumn("bindings", F.transform("slots", binding))
-        .groupBy("document", "item", "is_template", "item_tokens", F.expr("start - item_start"))
+        .groupBy(*found, F.expr("start - place"))
         .agg(
-            F.expr("array_distinct(flatten(collect_set(sequence(item_start, item_start + width - 1)))) AS covered"),
+            F.expr("array_distinct(flatten(collect_set(own))) AS covered"),
             F.expr("array_distinct(flatten(collect_set(bindings))) AS bindings"),
+            F.expr("any(is_anchor) AS is_anchored"),
         )
     )
+    bound = F.filter("bindings", lambda one: one["type"].isin(*BOUND_SLOTS))
     return (
-        occurrences.where(let(F.filter("bindings", lambda one: one["type"].isin(*BOUND_SLOTS)), _one_to_one))
-        .groupBy("document", "item", "is_template", "item_tokens")
+        occurrences.where(F.col("is_anchored") & let(bound, _renamed_one_to_one))
+        .groupBy(*found)
         .agg(
             F.expr("size(array_distinct(flatten(collect_set(covered)))) AS n_covered"),
             F.expr("any(exists(bindings, one -> one.original != one.filled)) AS changed"),
         )
-        .where(F.col("n_covered") >= F.least(F.lit(rules.min_tokens), rules.min_share * F.col("item_tokens")))
+        .where("n_covered >= n_needed")
         .groupBy("document")
         .agg(
             F.struct(
                 F.sort_array(F.collect_set("item.item_id")).alias("item_ids"),
-                F.expr("max(n_covered / item_tokens) AS coverage"),
-                F.expr("any(changed) AND NOT any(n_covered = item_tokens AND NOT changed) AS reparameterised"),
+                F.expr("max(n_covered / n_own) AS coverage"),
+                F.expr("any(changed) AND NOT any(n_covered = n_own AND NOT changed) AS reparameterised"),
             ).alias("finding")
         )
     )
 
 
-def _one_to_one(bindings: Column) -> Column:
-    originals, fillers = (F.size(F.array_distinct(bindings[side])) for side in ("original", "filled"))
-    return (originals == F.size(bindings)) & (fillers == F.size(bindings))
+def _renamed_one_to_one(bindings: Column) -> Column:
+    """Whether no two slots that are one thing on either side have nothing in common on the other.
+
+    Names are compared by their parts. "Eve" and "Eve Adams" are one, and a capitalised word before a name is harmless.
+    """
+
+    def torn(a: Column, b: Column, joined: str, apart: str) -> Column:
+        n_common = F.size(F.array_intersect(a[joined], b[joined]))
+        return (n_common == F.least(F.size(a[joined]), F.size(b[joined]))) & ~F.arrays_overlap(a[apart], b[apart])
+
+    def agree(a: Column, b: Column) -> Column:
+        return ~(torn(a, b, "original", "filled") | torn(a, b, "filled", "original"))
+
+    return F.forall(bindings, lambda a: F.forall(bindings, lambda b: agree(a, b)))

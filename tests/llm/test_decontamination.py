@@ -1,11 +1,17 @@
 """Finding benchmark items. All questions and names here are made up."""
 
+import random
+from collections import defaultdict
+from itertools import product
+
 import pytest
+import regex
 
-from telltale.llm.decontamination import flag_contamination
+from telltale.llm.decontamination import OPENERS, SLOT_WORDS, flag_contamination
 from telltale.llm.queries import benchmark_contamination, read_table
-from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpus import documents, prose, with_columns_named
+from telltale.plans import limits
+from tests.helpers import assert_same_rows, rows_of, settings
+from tests.llm.corpus import documents, edited, prose, with_columns_named
 
 TEMPLATE = (
     "{0} walks {1} every morning and meets {2} on the way. If {3} keeps {4} pace for {5} days, how far does {6} walk?"
@@ -18,6 +24,98 @@ def benchmark(spark, texts, ids=None):
     return documents(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
 
+def views(text):
+    """The forms and tokens of the verbatim view and of the template view."""
+    upper = regex.findall(r"\p{L}+|\d+", text.upper())
+    name = rf"(?!(?:{'|'.join(OPENERS)})\b)\p{{Lu}}\p{{Ll}}\p{{L}}*"
+    tokens = regex.findall(rf"{name}(?: {name}){{0,3}}|\p{{L}}+|\d+(?:[.,/]\d+)*", text)
+    listed = {word: form for form, words in SLOT_WORDS.items() for word in words}
+    forms = [
+        "<name>" if regex.match(name, token) else "<number>" if token[0].isdigit() else listed.get(word, word)
+        for token, word in zip(tokens, map(str.lower, tokens))
+    ]
+    return [(upper, upper), (forms, tokens)]
+
+
+def windows(forms, width):
+    return [tuple(forms[start : start + width]) for start in range(len(forms) - width + 1)]
+
+
+def is_consistent(pairs):
+    parts = [[{part.rstrip("s") for part in token.lower().split()} for token in pair] for pair in pairs]
+    return all(a[1 - i] & b[1 - i] for a, b in product(parts, parts) for i in (0, 1) if a[i] <= b[i])
+
+
+def holds(document, item, sharing, is_template):
+    """Slide the item along the document."""
+    (forms, tokens), width = item, min(len(item[0]), 8)
+    wanted, seen, covered = windows(forms, width), dict(enumerate(windows(document[0], width))), set()
+    for shift in range(-len(forms), len(seen)):
+        starts = [start for start, window in enumerate(wanted) if seen.get(start + shift) == window]
+        places = {start + i for start in starts for i in range(width)}
+        anchored = any(not is_template or sum(form[0] != "<" for form in wanted[start]) >= 3 for start in starts)
+        slots = [(tokens[at], document[1][at + shift]) for at in places if forms[at] in ("<name>", "<unit>")]
+        if anchored and is_consistent(slots):
+            covered |= places
+    shared = {start + i for start, window in enumerate(wanted) if len(sharing[window]) > 8 for i in range(width)}
+    own = set(range(len(forms))) - shared
+    return len(covered & own) >= min(13, 0.7 * len(own)) if own else covered == shared
+
+
+def brute_force(texts, items):
+    viewed, sharing = list(map(views, items)), [defaultdict(set), defaultdict(set)]
+    for item, view in product(viewed, (0, 1)):
+        for window in windows(item[view][0], min(len(item[view][0]), 8)):
+            sharing[view][window].add(tuple(item[view][0]))
+    for document in map(views, texts):
+        yield [i for i, item in enumerate(viewed) if any(holds(document[v], item[v], sharing[v], v) for v in (0, 1))]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_the_whole_method_matches_brute_force(spark, broadcast_rows):
+    chance, stem = random.Random(0), prose(7, 15)
+    items = [QUESTION, SHORT, "Who wrote Paradise Lost?", stem, *(f"{stem} {prose(i, 2 + i)}" for i in range(12))]
+
+    def reworded():
+        names = chance.choices(["Eve", "Eve Adams", "Raj", "Raj Adams"], k=3)
+        return TEMPLATE.format(names[0], chance.choice(["7 km", "2 days"]), *names[1:], "her", "12", "she")
+
+    def cut(text):
+        return " ".join(text.split()[chance.randrange(8) :])
+
+    texts = [reworded() for _ in range(40)] + [*items, *map(cut, items * 3), "Who wrote Bleak House?"]
+    texts += [edited(text, seed, 1) for seed, text in enumerate(texts)]
+    wanted = list(brute_force(texts, items))
+    with settings(spark, {limits.BROADCAST_ROWS: broadcast_rows}):
+        flagged = flag_contamination(documents(spark, texts), benchmark(spark, items))
+    assert_same_rows(flagged.select("doc_id", "item_ids"), enumerate(wanted))
+    assert 50 < wanted.count([]) < len(texts) - 50
+
+
+def test_short_unspaced_and_slot_heavy_items_are_found_but_a_shared_stem_proves_nothing(spark):
+    race = "{} ran {} km in {} minutes, {} 5 km in 30 minutes. Who was faster?"
+    apples = "{} has {} apples and gives two of them away. How many apples does {} have left?"
+    unspaced = "小明有{}个苹果，他给了小红三个苹果，又从商店买了一些梨，请问小明现在还剩下多少个苹果？"
+    stem = "Read the following question with care and choose the single best answer from those given:"
+    items = ["Who wrote Paradise Lost?", unspaced.format(12), race.format("Tom", 3, 20, "Ann")]
+    items += [apples.format("Tom", 5, "Tom"), *(f"{stem} {prose(seed, 6)}" for seed in range(300))]
+    cases = [
+        ("we asked who wrote Paradise Lost and why", [0]),
+        ("Who wrote Bleak House?", []),
+        (f"这是今天的题目{unspaced.format(12)}答案在后面", [1]),
+        (unspaced.format(40), [1]),
+        ("昨天他给了小红三个苹果，又从商店买了很多别的东西", []),
+        (race.format("Eve", 7, 41, "Raj"), [2]),
+        (apples.format("Exercise Eve", 9, "Eve"), [3]),
+        (apples.format("Eve Adams", 9, "Eve"), [3]),
+        (apples.format("Eve Adams", 9, "Raj"), []),
+        (f"{stem} which of these rivers is longest?", []),
+        (items[77], [77]),
+    ]
+    flagged = flag_contamination(documents(spark, [text for text, _ in cases]), benchmark(spark, items))
+    assert_same_rows(flagged.select("doc_id", "item_ids"), enumerate(ids for _, ids in cases))
+
+
 def test_copies_and_new_parameters_are_found_but_crossed_slots_are_not(spark):
     cases = [
         (f"{prose(1, 80_000)} {QUESTION} {prose(2, 50)}", [0], False),
@@ -27,7 +125,8 @@ def test_copies_and_new_parameters_are_found_but_crossed_slots_are_not(spark):
         (TEMPLATE.format("Eve", "7 km", "Eve", "Eve", "her", "12", "she"), [], False),
         (f"{QUESTION} So, {SHORT}? {QUESTION}", [0, 1], False),
         ("Eve walks 7 km to school, and the green plants on the way absorb some gas.", [], False),
-        (prose(3, 500) + " yes or no", [], False),
+        (prose(3, 500) + " yes or no", [2], False),
+        (prose(3, 500) + " yes or not", [], False),
         ("", [], False),
         (None, [], False),
     ]
