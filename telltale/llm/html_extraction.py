@@ -1,6 +1,9 @@
-"""Extracting the main text of web pages by scoring their element trees."""
+"""Extracting the main text of web pages by scoring their element trees.
+
+Paragraphs earn points for length and commas and pass them to their ancestors. Tags and names only weigh
+these points. They never remove anything by themselves, and say nothing about inline elements or headings.
+"""
 
-import re
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -9,46 +12,46 @@ from pyspark.sql import functions as F
 
 from telltale.llm.batches import map_texts
 from telltale.llm.columns import with_value
+from telltale.llm.html_hints import COMMENTS_HEADING, CONTENT_TAGS, FURNITURE, NEUTRAL, hinted_weight, may_wrap_article
 from telltale.llm.html_tree import HEADING_TAGS, Element, PageTree
 
-# Elements, and words in class, id and role attributes, that mark what surrounds an article or the article itself.
-FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget
-    """.split()
-)
-CONTENT_TAGS = {"article", "main"}
-CONTENT_WORDS = set("article body content entry main post story text".split())
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Names such as "has-sidebar" or "tag-social" describe an element's surroundings or subject, not its own part.
-ASIDE_REMARK = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
-
-CONTENT_BONUS = 25
 FULL_PARAGRAPH_CHARS = 25
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.4
 MENU_LINK_DENSITY = 0.75
+# What the paragraphs of a suspect element must earn on average, after its weight and its links, to stay in an article.
+SOLID_POINTS = 0.5
+# What furniture must score to pass for the article of a page that has nothing better.
+LEAST_SCORE = 0.1
+
+
+@dataclass
+class Paragraph:
+    owner: Element
+    text: str
+    points: float
 
 
 @dataclass
 class Tally:
-    """What is known of an element. Counts and ``has_`` flags cover its whole subtree."""
+    """What is known of an element. Counts, ``prose_points`` and ``has_`` flags cover its whole subtree.
+
+    ``context`` is the lowest weight among its ancestors.
+    """
 
-    marked: bool
-    is_content: bool
     in_link: bool
-    in_code: bool
     has_main: bool
     has_title: bool
     has_blocks: bool = False
-    dropped: bool = False
-    all_chars: int = 0
+    opens_comments: bool = False
+    in_article: bool = False
+    weight: float = NEUTRAL
+    context: float = NEUTRAL
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    n_prose: int = 0
+    prose_points: float = 0.0
     points: float = 0.0
 
     @property
@@ -57,7 +60,7 @@ class Tally:
 
     @property
     def score(self) -> float:
-        return self.points * (1 - self.link_density)
+        return self.points * self.weight * self.context * (1 - self.link_density)
 
 
 def extract_main_text(pages: DataFrame, separator: str = "\n") -> DataFrame:
@@ -74,103 +77,112 @@ def extract_main_text(pages: DataFrame, separator: str = "\n") -> DataFrame:
 
 def main_blocks(html: str) -> list[str]:
     """The text blocks of the best-scoring container and of those of its siblings that continue it."""
-    tree = PageTree(html)
-    tallies = _without_furniture(tree)
-    paragraphs = _score_paragraphs(tree, tallies)
+    tallies, paragraphs = score_tree(PageTree(html))
     best = _best_container(tallies)
     if best is None:
         return []
     kept = _with_siblings(best, tallies)
     for element, tally in tallies.items():
-        if element.parent in kept and not _is_menu(element, tally):
+        if element.parent in kept and not _is_menu(element, tally) and not _is_furniture(tally):
             kept.add(element)
-    return [text for owner, text in paragraphs if owner in kept]
+    return [paragraph.text for paragraph in paragraphs if paragraph.owner in kept]
 
 
-def _without_furniture(tree: PageTree) -> dict[Element, Tally]:
-    """Drop marked subtrees, except one that wraps the article, as a page-wide form or an unclosed menu does."""
+def score_tree(tree: PageTree) -> tuple[dict[Element, Tally], list[Paragraph]]:
+    """Every element's tally and the paragraphs, both in page order."""
     tallies: dict[Element, Tally] = {}
     for element in tree.elements:
-        tallies[element] = _first_tally(element, tallies.get(element.parent))
-    for block in tree.blocks:
-        tallies[block.owner].all_chars += sum(len(text) for _, text in block.pieces)
-    for element in reversed(tree.elements[1:]):
-        own, above = tallies[element], tallies[element.parent]
-        own.has_main |= element.tag == "article" and own.has_title
-        above.all_chars += own.all_chars
-        above.has_main |= own.has_main
-        above.has_title |= own.has_title
-        above.has_blocks |= own.has_blocks or element.block is element
-    page_chars = tallies[tree.elements[0]].all_chars
-    for element in tree.elements[1:]:
-        own = tallies[element]
-        may_wrap = element.tag in ("div", "form") and (own.has_title or own.is_content)
-        wraps_article = may_wrap and 2 * own.all_chars > page_chars or own.has_main and 3 * own.all_chars > page_chars
-        own.dropped = tallies[element.parent].dropped or own.marked and not wraps_article
-        own.is_content &= not own.marked
-    return tallies
-
-
-def _first_tally(element: Element, above: Tally | None) -> Tally:
-    names = " ".join(value for name, value in element.attributes.items() if name in ("class", "id", "role"))
-    words = {word.lower() for word in NAME_WORD.findall(ASIDE_REMARK.sub("", names))} if names else set()
-    in_code = element.tag in ("code", "pre") or bool(above and above.in_code)
-    exempt = in_code or element.tag in ("body", "html", "main")
-    return Tally(
-        marked=not exempt and (element.tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)),
-        is_content=element.tag in CONTENT_TAGS or element.tag != "body" and not words.isdisjoint(CONTENT_WORDS),
-        in_link=element.tag == "a" and "href" in element.attributes or bool(above and above.in_link),
-        in_code=in_code,
-        has_main=element.tag == "main" or element.attributes.get("role") == "main",
-        has_title=element.tag == "h1",
-    )
-
-
-def _score_paragraphs(tree: PageTree, tallies: dict[Element, Tally]) -> list[tuple[Element, str]]:
-    """Each remaining block's owner and text. Its points, for length and commas, go to the elements above it."""
+        is_link = element.tag == "a" and "href" in element.attributes
+        is_main = element.tag == "main" or element.attributes.get("role") == "main"
+        in_link = is_link or bool(element.parent and tallies[element.parent].in_link)
+        tallies[element] = Tally(in_link, has_main=is_main, has_title=element.tag == "h1")
+    paragraphs = _paragraphs(tree, tallies)
+    _sum_subtrees(tree, tallies)
+    _weigh(tree, tallies)
+    for paragraph in paragraphs:
+        _pass_points(paragraph, tallies)
+    return tallies, paragraphs
+
+
+def _paragraphs(tree: PageTree, tallies: dict[Element, Tally]) -> list[Paragraph]:
     paragraphs = []
     for block in tree.blocks:
-        pieces = [(tallies[holder].in_link, text) for holder, text in block.pieces if not tallies[holder].dropped]
-        text = " ".join("".join(piece for _, piece in pieces).split())
+        text = " ".join("".join(piece for _, piece in block.pieces).split())
         if not text:
             continue
-        paragraphs.append((block.owner, text))
-        links = [len(piece.strip()) for in_link, piece in pieces if in_link]
+        points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + text.count(",") + min(len(text) // 100, 3)
+        paragraphs.append(Paragraph(block.owner, text, points))
+        links = [len(piece.strip()) for holder, piece in block.pieces if tallies[holder].in_link]
         own = tallies[block.owner]
         own.chars += len(text)
         own.link_chars += min(sum(links), len(text))
         own.links += len(links)
-        points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + text.count(",") + min(len(text) // 100, 3)
-        is_container = own.has_blocks or own.is_content or block.owner.tag in ("body", "html", "td")
-        ancestor = block.owner if is_container else block.owner.parent.block
-        for share in ANCESTOR_SHARES:
-            if ancestor:
-                tallies[ancestor].points += share * points
-                ancestor = ancestor.parent
+        if block.owner.tag in HEADING_TAGS:
+            own.opens_comments = not own.has_title and bool(COMMENTS_HEADING.fullmatch(text))
+        else:
+            own.n_prose += 1
+            own.prose_points += points
+    return paragraphs
+
+
+def _sum_subtrees(tree: PageTree, tallies: dict[Element, Tally]) -> None:
     for element in reversed(tree.elements[1:]):
         own, above = tallies[element], tallies[element.parent]
+        own.has_main |= element.tag == "article" and own.has_title
+        above.has_main |= own.has_main
+        above.has_title |= own.has_title
+        above.has_blocks |= own.has_blocks or element.block is element
         above.chars += own.chars
         above.link_chars += own.link_chars
         above.links += own.links
-    return paragraphs
+        above.n_prose += own.n_prose
+        above.prose_points += own.prose_points
+
+
+def _weigh(tree: PageTree, tallies: dict[Element, Tally]) -> None:
+    """A heading such as "3 Comments" marks all its later siblings. A hint is void on what wraps most of the prose."""
+    page_points, with_comments = tallies[tree.elements[0]].prose_points, set()
+    for element in tree.elements[1:]:
+        own, above = tallies[element], tallies[element.parent]
+        own.context = min(above.context, above.weight)
+        own.in_article = above.in_article or element.parent.tag in CONTENT_TAGS
+        if own.opens_comments:
+            with_comments.add(element.parent)
+        if element.parent in with_comments:
+            own.weight = FURNITURE
+        elif (own.has_blocks or element.block is element) and element.tag not in HEADING_TAGS:
+            own.weight = hinted_weight(element, own.in_article)
+        if own.weight < NEUTRAL and 3 * own.prose_points > page_points:
+            if own.has_main or 2 * own.prose_points > page_points and may_wrap_article(element, own.has_title):
+                own.weight = NEUTRAL
+
+
+def _pass_points(paragraph: Paragraph, tallies: dict[Element, Tally]) -> None:
+    ancestor, own = paragraph.owner, tallies[paragraph.owner]
+    passed = NEUTRAL
+    if not (own.has_blocks or own.weight > NEUTRAL or ancestor.tag in ("body", "html", "td")):
+        ancestor, passed = ancestor.parent.block, own.weight
+    for share in ANCESTOR_SHARES:
+        if ancestor:
+            tallies[ancestor].points += share * passed * paragraph.points
+            ancestor, passed = ancestor.parent, min(passed, tallies[ancestor].weight)
 
 
 def _best_container(tallies: dict[Element, Tally]) -> Element | None:
-    def merit(element: Element) -> float:
-        tally = tallies[element]
-        return (tally.points + CONTENT_BONUS * tally.is_content) * (1 - tally.link_density)
+    def qualifies(element: Element, tally: Tally) -> bool:
+        least = LEAST_SCORE if FURNITURE in (tally.weight, tally.context) else 0
+        return tally.score > least and not _is_menu(element, tally)
 
-    candidates = [element for element, tally in tallies.items() if tally.score > 0 and not _is_menu(element, tally)]
+    candidates = [element for element, tally in tallies.items() if qualifies(element, tally)]
     if not candidates:
         return None
-    best = ancestor = max(candidates, key=merit)
-    while ancestor and ancestor.tag != "article":
+    best = ancestor = max(candidates, key=lambda element: tallies[element].score)
+    while ancestor.parent and ancestor.tag != "article" and not _is_furniture(tallies[ancestor]):
         ancestor = ancestor.parent
-    if ancestor:
+    if ancestor.tag == "article":
         return ancestor
     # An only child has no siblings to look at, but the wrapper around it may.
-    while best.parent and tallies[best.parent].chars == tallies[best].chars:
-        tallies[best.parent].is_content |= tallies[best].is_content
+    while best.parent and tallies[best.parent].chars == tallies[best].chars and tallies[best].weight >= NEUTRAL:
         best = best.parent
     return best
 
@@ -188,9 +200,9 @@ def _with_siblings(best: Element, tallies: dict[Element, Tally]) -> set[Element]
 
 def _continues(sibling: Element, best: Element, tallies: dict[Element, Tally]) -> bool:
     own = tallies[sibling]
-    if own.link_density >= 0.25:
+    if own.link_density >= 0.25 or _is_furniture(own):
         return False
-    strong = own.score >= SIBLING_SHARE * (tallies[best].score + CONTENT_BONUS * tallies[best].is_content)
+    strong = own.score >= SIBLING_SHARE * tallies[best].score
     if best.tag in CONTENT_TAGS:
         return strong and sibling.tag == best.tag
     alike = sibling.tag == best.tag and sibling.attributes.get("class", "") == best.attributes.get("class")
@@ -199,3 +211,10 @@ def _continues(sibling: Element, best: Element, tallies: dict[Element, Tally]) -
 
 def _is_menu(element: Element, tally: Tally) -> bool:
     return element.tag != "p" and tally.links > 1 and tally.link_density >= MENU_LINK_DENSITY
+
+
+def _is_furniture(tally: Tally) -> bool:
+    """Whether an element is suspect, and its own points and links agree. A doubtful wrapper of headings stays."""
+    if tally.weight >= NEUTRAL or tally.weight > FURNITURE and (tally.has_title or not tally.n_prose):
+        return False
+    return tally.prose_points * tally.weight * (1 - tally.link_density) < SOLID_POINTS * max(tally.n_prose, 1)

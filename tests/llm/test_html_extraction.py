@@ -1,11 +1,13 @@
 """Main-text extraction from made-up pages, some of them broken on purpose."""
 
 import html
+import random
 import re
 
 import pytest
 
-from telltale.llm.html_extraction import extract_main_text, main_blocks
+from telltale.llm.html_extraction import extract_main_text, main_blocks, score_tree
+from telltale.llm.html_tree import PageTree
 from telltale.llm.queries import main_texts, read_table
 from telltale.plans.pinned import local_table
 from tests.helpers import assert_same_rows, rows_of
@@ -35,6 +37,54 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_blocks(page) == STORY
 
 
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        (f'<div>{FIRST}{SECOND}</div><div class="text-muted">Photo credit</div>', STORY),
+        (f'<h1>Title</h1><article class="post comments-open">{FIRST}{SECOND}</article>', ["Title", *STORY]),
+        (f'<article><section id="related-work">{FIRST}</section><section id="discussion">{SECOND}</section>', STORY),
+        (f'<article>{FIRST}<section id="advertising">{SECOND}</section><p class="share">Share this</p>', STORY),
+        (f'<article><h2 class="section-header">Part</h2>{FIRST}{SECOND}</article>', ["Part", *STORY]),
+        (f"<article><header><h1>Title</h1><p>Lead</p></header>{FIRST}{SECOND}</article>", ["Title", "Lead", *STORY]),
+        (f'{FIRST}<p>The <a class="related ad" href=x>Treaty</a> was signed', [*STORY[:2], "The Treaty was signed"]),
+        (f"<div>{FIRST}{SECOND}</div><div><h3>3 Comments</h3>{NOISE * 9}</div>", STORY),
+        (f"<article>{FIRST}{SECOND}<h2>Leave a Reply</h2>{NOISE}</article>", STORY),
+        (f"<article>{FIRST}<h2>Comments</h2>{SECOND}</article>", [*STORY[:2], "Comments", *STORY[2:]]),
+        (f'<div class="sponsored">{FIRST}{SECOND}</div><nav>{MENU}</nav>', STORY),
+    ],
+    ids=range(11),
+)
+def test_misleading_or_missing_names_do_not_decide(page, blocks):
+    assert main_blocks(page) == blocks
+
+
+@pytest.mark.parametrize("seed", range(25))
+def test_scores_equal_those_of_a_plain_recursion(seed):
+    chance, weights, scores = random.Random(seed), {"": 1, "plain": 1, "story": 2, "related": 0.5, "advert": 0.02}, []
+
+    def grown(depth, context):
+        """An element's markup, characters, link characters, and the points that it hands up at each distance."""
+        name = chance.choice(list(weights))
+        damping = min(weights[name], 1)
+        if depth and chance.random() < 0.2 * depth:
+            text, link = "x" * chance.randint(1, 500) + "," * chance.randrange(4), "y" * chance.choice([0, 0, 40])
+            size = len(text + link)
+            points = min(size / 25, 1) + text.count(",") + min(size // 100, 3)
+            return f"<p>{text}<a href=z>{link}</a></p>", size, len(link), [(0, points, 1)]
+        place = len(scores)
+        scores.append(None)
+        children = [grown(depth + 1, min(context, damping)) for _ in range(chance.randint(1, 3))]
+        inner, sizes, links, handed = zip(*children)
+        received = [entry for own in handed for entry in own if entry[0] < 5]
+        points = sum(own * factor / (1, 2, 6, 9, 12)[distance] for distance, own, factor in received)
+        scores[place] = points * weights[name] * context * (1 - sum(links) / sum(sizes))
+        onward = [(distance + 1, own, min(factor, damping)) for distance, own, factor in received]
+        return f'<div class="{name}">{"".join(inner)}</div>', sum(sizes), sum(links), onward
+
+    tallies, _ = score_tree(PageTree(grown(0, 1)[0]))
+    assert [tally.score for element, tally in tallies.items() if element.tag == "div"] == pytest.approx(scores)
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
