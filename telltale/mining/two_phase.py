@@ -21,6 +21,7 @@ from telltale.functions.entropy import TIE_MARGIN, entropy_share, rounded
 from telltale.functions.literals import array_literal
 from telltale.functions.sets import shown, with_member
 from telltale.mining.greedy import GreedySearch
+from telltale.operators.blocks import score_hopeful_extensions, score_sets
 from telltale.operators.cells import (
     assign_cells,
     cell_key,
@@ -32,8 +33,6 @@ from telltale.operators.cells import (
 )
 from telltale.operators.dataset import Dataset
 from telltale.operators.extensions import best_extensions, extended
-from telltale.operators.panels import fit_one_panel
-from telltale.operators.patterns import Patterns
 from telltale.operators.scores import joint_entropy
 from telltale.plans.pinned import Pinned, broadcast_within, pin
 from telltale.plans.running import side_by_side
@@ -41,6 +40,8 @@ from telltale.plans.scratch import written
 from telltale.plans.shapes import top_per_group
 
 SHORTLIST_RATIO = 2
+# Prefixes of each size that a full recount extends first, to learn what the others must reach.
+LEADING_PREFIXES = 4
 
 
 @dataclass(frozen=True)
@@ -148,11 +149,7 @@ class Proposals:
 
         A set scores no less than a prefix of it, and no more than that plus the added feature's own entropy.
         """
-        if fit_one_panel(self.prefixes):
-            scored = joint_entropy(self.dataset.baskets, self.prefixes)
-        else:
-            scored = Patterns.over(self.dataset, self.prefixes).entropies(self.prefixes, "prefix_no")
-        prefixes = scored.select("members", "entropy")
+        prefixes = score_sets(self.dataset, self.prefixes, "prefix_no").select("members", "entropy")
         own = self.dataset.feature_entropies.joinable.select("feature_id", F.col("entropy").alias("own_entropy"))
         return (
             self.dataset.vocabulary.extensions_of(pin(prefixes, self.prefixes.rows).table)
@@ -253,11 +250,9 @@ def mine_two_phase_full(proposals: Proposals) -> DataFrame:
     dataset = proposals.dataset
     complete = recount(dataset, leading_candidates(proposals, ratio=0))
     partial_prefixes = proposals.prefixes.where(f"covered < {dataset.n_baskets}")
-    # Two different prefixes share at most one extension, so one of a prefix's best two is incomplete.
-    if fit_one_panel(partial_prefixes):
-        best = best_extensions(dataset, partial_prefixes, top=2, ties_by_text=True)
-    else:
-        best = _contending_extensions(dataset, partial_prefixes, len(proposals.sizes))
+    if not partial_prefixes.rows:
+        return _best_per_phase(complete, proposals.max_k)
+    best = _contending_extensions(dataset, partial_prefixes, len(proposals.sizes))
     best = best.select("k", with_member("members", "item").alias("members"), "entropy")
     incomplete = best.join(complete, "members", "left_anti").withColumn("phase", F.lit(2))
     return _best_per_phase(complete.unionByName(incomplete, allowMissingColumns=True), proposals.max_k)
@@ -269,22 +264,36 @@ def best_itemset(phases: DataFrame) -> DataFrame:
 
 
 def _contending_extensions(dataset: Dataset, prefixes: Pinned, n_sizes: int) -> DataFrame:
-    """Scored extensions that include the best incomplete ones of each ``k``, in a fixed number of scans.
+    """Scored extensions that include the best incomplete ones of each ``k``, by branch and bound.
 
-    The second-best extension of the best prefix sets a floor. A feature adds no more than its own
-    entropy, so prefixes and features that can't reach the floor together are never counted.
+    A set scores no more than its parts together. The few prefixes whose members promise most are extended
+    first, and set a floor. Of the others, only those whose promise reaches it are counted at all, and
+    they are then tried only with the features that are strong enough to close the gap.
     """
-    scored = pin(Patterns.over(dataset, prefixes).entropies(prefixes, "prefix_no"), prefixes.rows)
-    leading = top_per_group(scored.table, ["k"], [F.desc("entropy"), "prefix_no"], 1)
-    tried = best_extensions(dataset, pin(leading.select("k", "members", "member_ids"), n_sizes), top=2)
-    floors = broadcast_within(tried.groupBy("k").agg(F.min("entropy").alias("floor")), n_sizes)
-    needs = scored.table.join(floors, "k").selectExpr(
-        "prefix_no", "k", "members", f"floor - entropy - {2 * TIE_MARGIN}D AS need"
-    )
     own = dataset.feature_entropies
-    contenders = pin(needs.where(F.col("need") <= own.highest("entropy")), prefixes.rows)
-    strong = own.table.where(F.col("entropy") >= -contenders.highest(-F.col("need")))
-    return Patterns.over(dataset, contenders, strong).extensions(contenders, "prefix_no")
+    members = prefixes.table.select("prefix_no", F.explode("members").alias("item")).join(own.joinable, "item")
+    promises = members.groupBy("prefix_no").agg(F.sum(F.col("entropy") + TIE_MARGIN).alias("entropy"))
+    promised = pin(prefixes.table.select("prefix_no", "k", "members").join(promises, "prefix_no"), prefixes.rows)
+    leading = top_per_group(promised.table, ["k"], [F.desc("entropy"), "prefix_no"], LEADING_PREFIXES)
+    leaders = pin(prefixes.table.join(leading, "prefix_no", "left_semi"), n_sizes * LEADING_PREFIXES)
+    # Two different prefixes share at most one extension, so one of a prefix's best two is incomplete.
+    tried = best_extensions(dataset, leaders, top=2, ties_by_text=True)
+    if leaders.rows == prefixes.rows:
+        return tried
+    floors = tried.where("rank_no = 2").groupBy("k").agg(F.max("entropy").alias("floor"))
+
+    def within_reach(scored: DataFrame) -> Pinned:
+        needs = scored.join(broadcast_within(floors, n_sizes), "k").selectExpr(
+            "prefix_no", "k", "members", f"floor - entropy - {2 * TIE_MARGIN}D AS need"
+        )
+        return pin(needs.where(F.col("need") <= own.highest("entropy")), prefixes.rows)
+
+    hopeful = within_reach(promised.table.join(leaders.joinable, "prefix_no", "left_anti"))
+    if hopeful.rows:
+        hopeful = within_reach(score_sets(dataset, hopeful, "prefix_no"))
+    if not hopeful.rows:
+        return tried
+    return tried.unionByName(score_hopeful_extensions(dataset, hopeful, "prefix_no"), allowMissingColumns=True)
 
 
 def _best_per_phase(scored: DataFrame, max_k: int) -> DataFrame:

@@ -22,6 +22,8 @@ LOCAL_ROWS = Limit("spark.telltale.localRows", 100_000)
 BROADCAST_ROWS = Limit("spark.telltale.broadcastRows", 1_000_000)
 # Itemsets counted in one scan of the baskets. More itemsets take more scans.
 PANEL_SETS = Limit("spark.telltale.panelSets", 512)
+# Bytes of a block of itemsets that is broadcast to recount them. More itemsets take more blocks, and a scan for each.
+BLOCK_SET_BYTES = Limit("spark.telltale.blockSetBytes", 2**20)
 # Feature occurrences of a split that one task may search alone. Larger splits use the whole cluster.
 TASK_OCCURRENCES = Limit("spark.telltale.taskOccurrences", 4_000_000)
 # Features of a contingency table that one task may hold; the table has at most 2 ** bits rows.

@@ -11,6 +11,7 @@ LARGE_DATA_PLANS = {
     limits.LOCAL_ROWS: 3,
     limits.BROADCAST_ROWS: 0,
     limits.PANEL_SETS: 4,
+    limits.BLOCK_SET_BYTES: 150,
     limits.TASK_OCCURRENCES: 0,
     limits.TABLE_BITS: 3,
     limits.FEW_CELLS: 2,
