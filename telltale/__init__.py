@@ -14,7 +14,7 @@ from telltale.operators.scores import joint_entropy
 from telltale.operators.vocabulary import Vocabulary
 from telltale.sources.stored import load
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 __all__ = [
     "Dataset",
     "Proposals",

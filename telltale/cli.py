@@ -1,4 +1,4 @@
-"""The command line: ``clean`` turns XML dumps into the miners' input files, and ``mine`` searches them."""
+"""The command line: ``salvage`` mends XML dumps, ``clean`` turns them into a corpus, and ``mine`` searches that."""
 
 import argparse
 import logging
@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telltale.jobs.cleaning import clean_dump_files, read_kept_words
+from telltale.jobs.cleaning import adopt_corpus, clean_dump_files, read_kept_words
 from telltale.jobs.reports import Report
 from telltale.jobs.requests import GREEDY, run_requests
+from telltale.jobs.salvage import read_quarantine, salvage_dump_files
 from telltale.mining.two_phase import SHORTLIST_RATIO
 from telltale.operators.dataset import Dataset
 from telltale.plans.pinned import local_table
@@ -66,12 +67,22 @@ def _mine(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     kept = read_kept_words(spark, options.dictionary, options.stopwords)
+    if options.adopt:
+        adopt_corpus(spark, *options.adopt, options.output)
+    append = options.append or bool(options.adopt)
     clean_dump_files(
-        spark, options.dumps, kept, options.output, options.min_items, options.root_tag, options.append, options.label
+        spark, options.dumps, kept, options.output, options.min_items, options.root_tag, append, options.label
     )
     print(f"{options.output}/transactions\n{options.output}/features")
 
 
+def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
+    salvage_dump_files(spark, options.dumps, options.output, options.root_tag)
+    n_damaged = read_quarantine(spark, options.output).where("part_no = 0").count()
+    logging.getLogger(__name__).info("%d damaged pieces are in %s/quarantine", n_damaged, options.output)
+    print(f"{options.output}/pages")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="telltale", description="Find the features that best tell baskets apart.")
     commands = parser.add_subparsers(required=True)
@@ -97,8 +108,20 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--stopwords", required=True, help="the words to drop even so, one per line")
     clean.add_argument("--output", required=True, help="the folder for the transactions and the feature list")
     clean.add_argument("--append", action="store_true", help="add to the corpus there, keeping all its lines in place")
+    clean.add_argument(
+        "--adopt",
+        nargs=2,
+        metavar=("TRANSACTIONS", "FEATURES"),
+        help="append to a corpus kept as these two files, whose lines are copied to the output once",
+    )
     clean.add_argument("--label", default="", help="a name for an appending run, so that repeating it adds nothing")
     clean.add_argument("--min-items", type=int, default=1, help="the fewest distinct words that a text must keep")
     clean.add_argument("--root-tag", default=ROOT_TAG, help="the name of the dump's root element")
     clean.set_defaults(command=_clean)
+
+    salvage = commands.add_parser("salvage", help="rescue the intact pages of damaged dumps; prints the path to clean")
+    salvage.add_argument("dumps", nargs="+", help="dump files or folders")
+    salvage.add_argument("--output", required=True, help="a new folder for the sound files and the quarantine")
+    salvage.add_argument("--root-tag", default=ROOT_TAG, help="the name of the dump's root element")
+    salvage.set_defaults(command=_salvage)
     return parser

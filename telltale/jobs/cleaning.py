@@ -1,5 +1,6 @@
 """Cleaning jobs: from dump pages or texts to stored baskets and their feature list."""
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -8,15 +9,16 @@ from pyspark.sql import functions as F
 
 from telltale.operators.cleaning import clean_texts, distinct_items, keep_dictionary_words, kept_words, tokenize
 from telltale.operators.vocabulary import Vocabulary
-from telltale.plans.numbering import number_rows
+from telltale.plans.files import FileStore
 from telltale.plans.pinned import Pinned
 from telltale.plans.running import cached, side_by_side
-from telltale.sources.dumps import ROOT_TAG, dump_file_names, faulty_pages, parse_pages, read_wiki_xml
-from telltale.sources.lines import LineFiles, natural_order
+from telltale.sources.dumps import ROOT_TAG, faulty_pages, numbered_files, parse_pages, read_wiki_xml
+from telltale.sources.lines import LineFiles
 from telltale.sources.stored import store
 from telltale.sources.transactions import read_word_list, write_transactions, write_word_list
 
 DUMP_ORDER = ("shard", "page_no", "revision_pos")
+CORPUS_KINDS = ("transactions", "features")
 
 
 def read_kept_words(spark: SparkSession, dictionary_path: str, stopword_path: str) -> Pinned:
@@ -58,8 +60,9 @@ def clean_dump_files(
     With ``append``, the lines already there stay as they are, whoever wrote them, and only unlisted words
     are added to the features. A run that is repeated under the same ``label`` appends nothing twice.
     """
-    files = dump_file_names(spark, paths).withColumn("name", natural_order("file"))
-    shards = number_rows(files, ["name", "file"], "shard").joinable.drop("name")
+    if any(FileStore(spark, output).is_file(f"{output}/{kind}") for kind in CORPUS_KINDS):
+        raise ValueError(f"{output} holds a corpus of single files; adopt them into another folder to extend them")
+    shards = numbered_files(spark, paths).withColumnRenamed("file_no", "shard")
     texts = read_wiki_xml(spark, paths, root_tag).drop("shard").join(shards, "file")
     with cached(clean_texts(texts.select(*DUMP_ORDER, "text"), kept, min_items)) as baskets:
         if append:
@@ -70,6 +73,28 @@ def clean_dump_files(
             _write_miner_input(baskets, output)
 
 
+def adopt_corpus(spark: SparkSession, transaction_file: str, feature_file: str, output: str) -> None:
+    """Begin the corpus below ``output`` with all lines of two files, so that it can be appended to.
+
+    Blank and repeated lines keep their text and position, a last line without a line feed gets one, and
+    the files stay untouched. They are taken over once, however often this is run or stopped. A corpus
+    that began in any other way is refused.
+    """
+    steps = []
+    for kind, source in zip(CORPUS_KINDS, (transaction_file, feature_file)):
+        files, target = FileStore(spark, source), LineFiles(spark, f"{output}/{kind}")
+        label = f"adopted-{hashlib.sha256(files.full_name(source).encode()).hexdigest()[:12]}"
+        if target.has(label):
+            continue
+        if not files.is_file(source):
+            raise ValueError(f"{source} is not a file")
+        if not target.is_unused:
+            raise ValueError(f"{target.path} already holds lines, so those of {source} can't come first")
+        steps.append((source, target, label))
+    for source, target, label in steps:
+        target.write(LineFiles(spark, source).read_numbered(), "line", ["line_no"], label=label)
+
+
 def clean_corpus(docs: DataFrame, kept: Pinned, order: Sequence[str], output: str, min_items: int = 1) -> DataFrame:
     """Replace the tables ``baskets`` and ``vocabulary`` below ``output``, and return the stored baskets.
 
@@ -87,6 +112,7 @@ def extend_word_list(baskets: DataFrame, order: Sequence[str], path: str) -> Dat
 
     Returns every feature's ``feature_id``, ``item`` and whether it ``is_new``.
     """
+    LineFiles(baskets.sparkSession, path).publish()
     known = Vocabulary.from_lines(read_word_list(baskets.sparkSession, path))
     grown = known.extended(baskets, order)
     if grown.size > known.size:

@@ -1,5 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any store that Spark can reach."""
 
+from collections.abc import Sequence
+from contextlib import closing
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +12,10 @@ class FileStore:
     """The Hadoop file system that holds a path, opened with the session's settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(path).getFileSystem(self._settings)
 
     def names_in(self, folder: str) -> list[str]:
         """What lies directly in a folder. A missing folder or a plain file holds nothing."""
@@ -25,6 +32,30 @@ class FileStore:
     def bytes_in(self, path: str) -> int:
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def full_name(self, path: str) -> str:
+        """The path with its scheme and from the root, however it was spelled."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def head(self, path: str, size: int) -> bytes:
+        """The first bytes of a file, unpacked if its name says that it is compressed."""
+        file = self._path(path)
+        codec = self._codecs.getCodec(file)
+        with closing(self._files.open(file)) as raw, closing(codec.createInputStream(raw) if codec else raw) as stream:
+            return bytes(stream.readNBytes(size))
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return self._apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+
+    def concatenate(self, parts: Sequence[str], target: str, size: int) -> None:
+        """Stream the first ``size`` bytes of the parts into one new file."""
+        with closing(self._files.create(self._path(target), False)) as output:
+            for part in parts:
+                count = min(size, self.bytes_in(part))
+                with closing(self._files.open(self._path(part))) as stream:
+                    self._apache.commons.io.IOUtils.copyLarge(stream, output, 0, count)
+                size -= count
+
     def create_empty(self, path: str) -> None:
         """Make a new empty file, and fail if there is one."""
         self._files.create(self._path(path), False).close()

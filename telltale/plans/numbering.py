@@ -51,5 +51,18 @@ def offsets_by_range(
     )
 
 
+def sums_before(
+    table: DataFrame, group: str, block: Sequence[str], order: Sequence[str], measure: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the sum of a measure over the earlier rows of each ``group``, by ``block`` and then ``order``.
+
+    A group may have any size, as only a block's rows, or a row for each block, come together in a task.
+    """
+    totals = table.groupBy(group, *block).agg(F.sum(measure).alias(name))
+    starts = totals.withColumn(name, F.sum(name).over(Window.partitionBy(group).orderBy(*block)) - F.col(name))
+    so_far = Window.partitionBy(group, *block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return table.join(starts, [group, *block]).withColumn(name, F.col(name) + F.sum(measure).over(so_far) - measure)
+
+
 def _sort_columns(order: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc_nulls_last(key) for key in order]

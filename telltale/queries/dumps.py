@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from telltale import cli
 from telltale.jobs.cleaning import clean_dump_pages, read_kept_words
 from telltale.jobs.mining import open_files, run_greedy
+from telltale.jobs.reports import read_report
+from telltale.jobs.salvage import describe_pieces
 from telltale.jobs.shards import ShardLoader
+from telltale.operators.vocabulary import Vocabulary
 from telltale.plans.files import FileStore
 from telltale.plans.running import cached, side_by_side
 from telltale.plans.scratch import scratch_path
 from telltale.queries.inputs import Inputs
 from telltale.sources import dumps
-from telltale.sources.lines import LineFiles, as_lines
+from telltale.sources.lines import LineFiles, as_lines, write_single_file
 from telltale.sources.stored import store
+from telltale.sources.transactions import read_word_list
+
+# The table, line column and order of each half of a corpus.
+CORPUS_TABLES = {"transactions": ("basket_lines", "line", "txn_id"), "features": ("feature_lines", "entry", "line_no")}
 
 
 def clean_dump_to_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,28 +50,57 @@ def append_dump_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def append_dump_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the dump's XML files to a plain text corpus in two command-line runs, and return the corpus's lines."""
     inputs, corpus = Inputs(spark, sf_dir), scratch_path(spark, "corpus")
-    sources = {"transactions": ("basket_lines", "line", "txn_id"), "features": ("feature_lines", "entry", "line_no")}
-    for kind, (table, line, order) in sources.items():
+    for kind, (table, line, order) in CORPUS_TABLES.items():
         as_lines(inputs.read(table), line, [order]).write.text(f"{corpus}/{kind}")
-    dump, dictionary, stopwords = side_by_side(
-        spark,
-        lambda: _dump_files(inputs, in_order=True),
-        lambda: inputs.word_list_file("dictionary_lines"),
-        lambda: inputs.word_list_file("stopword_lines"),
-    )
-    shards = sorted(int(name.removeprefix("shard=")) for name in FileStore(spark, dump).names_in(dump) if "=" in name)
-    options = ["--append", f"--dictionary={dictionary}", f"--stopwords={stopwords}", f"--output={corpus}"]
-    for run in filter(None, (shards[: len(shards) // 2], shards[len(shards) // 2 :])):
-        cli.run(spark, "clean", *(f"{dump}/shard={shard}" for shard in run), *options)
+    _clean_in_two_runs(inputs, "--append", f"--output={corpus}")
     transactions, features = (
         LineFiles(spark, f"{corpus}/{kind}")
         .read_numbered()
         .select(F.lit(kind).alias("file_kind"), "*", (F.col("line_no") >= inputs.read(table).count()).alias("is_new"))
-        for kind, (table, *_) in sources.items()
+        for kind, (table, *_) in CORPUS_TABLES.items()
     )
     return transactions.unionByName(features)
 
 
+def adopt_corpus_files(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """From the command line, take over a corpus of two single files, append the dump to it, and mine the whole.
+
+    Each greedy step comes with the numbers of baskets and features that were taken over and appended.
+    """
+    inputs, work = Inputs(spark, sf_dir), scratch_path(spark, "adoption")
+    old = [f"{work}/{kind}.txt" for kind in CORPUS_TABLES]
+    for path, (table, line, order) in zip(old, CORPUS_TABLES.values()):
+        write_single_file(inputs.read(table), line, [order], path)
+    _clean_in_two_runs(inputs, "--adopt", *old, f"--output={work}/corpus")
+    cli.run(spark, "mine", 1, f"{work}/corpus/transactions", f"{work}/corpus/features", k, f"--output={work}/report")
+    n_baskets = LineFiles(spark, old[0]).read().count()
+    n_features = Vocabulary.from_lines(read_word_list(spark, old[1])).size
+    report = read_report(spark, f"{work}/report").where("stage != 'final'")
+    steps = report.selectExpr("*", "int(substring_index(stage, '_', -1)) AS step", "split(itemset, ' ') AS members")
+    return steps.join(steps.selectExpr("step + 1 AS step", "members AS earlier"), "step", "left").selectExpr(
+        "step",
+        "array_except(members, coalesce(earlier, array()))[0] AS item",
+        "entropy",
+        f"{n_baskets}L AS n_old_baskets",
+        f"n_baskets - {n_baskets} AS n_new_baskets",
+        f"{n_features}L AS n_old_features",
+        f"n_features - {n_features} AS n_new_features",
+    )
+
+
+def salvage_dump_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rescue the intact pages of the dump's files, broken pages and all, and describe every piece as read back.
+
+    Each shard is exported as one file, in UTF-16 if its number is even and otherwise in UTF-8.
+    """
+    pages, work = Inputs(spark, sf_dir).read("dump_pages").where("page_xml IS NOT NULL"), scratch_path(spark, "salvage")
+    for parity, encoding in enumerate(["UTF-16", "UTF-8"]):
+        shards = pages.where(f"pmod(shard, 2) = {parity}").repartition("shard")
+        dumps.write_dump_files(shards, f"{work}/damaged/{encoding}", encoding=encoding)
+    cli.run(spark, "salvage", f"{work}/damaged", f"--output={work}/rescued")
+    return describe_pieces(spark, f"{work}/rescued")
+
+
 def read_dump_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the well-formed pages as XML shard files, and read those into one row per revision text."""
     texts = dumps.read_wiki_xml(spark, _dump_files(Inputs(spark, sf_dir)))
@@ -89,6 +125,21 @@ def mine_dump_end_to_end(spark: SparkSession, sf_dir: str, k: int = 10) -> DataF
         return run_greedy(dataset, k, output).select("step", "item", "entropy", "n_baskets", "n_features")
 
 
+def _clean_in_two_runs(inputs: Inputs, *options: str) -> None:
+    """Export the dump and the word lists, and run the ``clean`` command on each half of the shards."""
+    spark = inputs.spark
+    dump, dictionary, stopwords = side_by_side(
+        spark,
+        lambda: _dump_files(inputs, in_order=True),
+        lambda: inputs.word_list_file("dictionary_lines"),
+        lambda: inputs.word_list_file("stopword_lines"),
+    )
+    shards = sorted(int(name.removeprefix("shard=")) for name in FileStore(spark, dump).names_in(dump) if "=" in name)
+    folders = [f"{dump}/shard={shard}" for shard in shards] or [dump]
+    for run in filter(None, (folders[: len(folders) // 2], folders[len(folders) // 2 :])):
+        cli.run(spark, "clean", *run, f"--dictionary={dictionary}", f"--stopwords={stopwords}", *options)
+
+
 def _dump_files(inputs: Inputs, in_order: bool = False) -> str:
     """Quarantine the faulty pages, export the others as XML files, and return the files' folder."""
     output = scratch_path(inputs.spark, "dump-files")

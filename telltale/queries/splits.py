@@ -35,10 +35,13 @@ def mine_two_phase_file_blocks(
 ) -> DataFrame:
     """Two-phase mining of one transaction text in arrival order, whose blocks of ``block_bytes`` are the splits.
 
-    A line belongs to the block in which it starts. The text is written in parts, which changes no block.
+    A line belongs to the block in which it starts, and a text of less than two blocks is halved. It is
+    written in parts, which changes no block.
     """
     inputs = Inputs(spark, sf_dir)
     file = LineFiles(spark, scratch_path(spark, "transactions")).write(inputs.read("basket_lines"), "line", ["txn_id"])
+    (n_bytes,) = inputs.read("basket_lines").selectExpr("sum(coalesce(octet_length(line), 0) + 1)").first()
+    block_bytes = min(block_bytes, (n_bytes or 0) // 2 + 1)
     with open_files(spark, file.path, inputs.word_list_file("feature_lines"), "block", block_bytes) as dataset:
         winner = run_two_phase(dataset, k, scratch_path(spark, "two-phase"))
     return _with_itemset(winner).select("itemset", "entropy", "phase", "n_candidates", "n_splits", "n_baskets")

@@ -1,14 +1,17 @@
 """Wiki XML dumps, as a table of page elements or as shard files."""
 
-import re
+import codecs
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telltale.plans.pinned import pin
-from telltale.plans.scratch import written
+from telltale.functions.literals import opaque
+from telltale.plans.numbering import number_rows
+from telltale.sources.lines import BYTE_ORDER_MARK, natural_order
+from telltale.sources.xml_outline import EXCERPT_CHARS, outline_faults
+from telltale.sources.xml_units import UNDECODABLE, leading_page, read_units
 
 PAGE_FIELDS = "id string, revision array<struct<text string>>"
 # A page is parsed inside a wrapper element, so that anything before or after it shows up as well.
@@ -16,8 +19,6 @@ WRAPPER_FIELDS = (
     f"page array<struct<{PAGE_FIELDS}>>, _VALUE array<string>, xs_any array<string>, _corrupt_record string"
 )
 ROOT_TAG = "mediawiki"
-PAGE_END = "</page>"
-PAGE_COLUMNS = ["file", "page_no", "page_id", "texts"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -26,9 +27,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A null or ill-formed page has no texts, and its fault holds a reason and the XML as it came.
     """
     wrapped = F.concat(F.lit("<wrapper>"), "page_xml", F.lit("</wrapper>"))
+    # XML forbids the last two characters, but Spark's parser lets them pass.
     well_formed = F.expr(
-        "parsed._corrupt_record IS NULL AND size(parsed.page) = 1 "
-        "AND parsed._VALUE IS NULL AND parsed.xs_any IS NULL"
+        "parsed._corrupt_record IS NULL AND size(parsed.page) = 1 AND parsed._VALUE IS NULL AND parsed.xs_any IS NULL "
+        r"AND NOT contains(page_xml, '\ufffe') AND NOT contains(page_xml, '\uffff')"
     )
     reason = F.when(F.isnull("page_xml"), "null page").otherwise("ill-formed XML")
     return (
@@ -53,85 +55,47 @@ def read_wiki_xml(spark: SparkSession, paths: str | Sequence[str], root_tag: str
     """One row per revision with text: ``file``, ``page_id``, ``revision_pos`` and the trimmed ``text``.
 
     Subfolders are read too, and one named like ``shard=3`` gives the ``shard``. ``page_no`` ascends
-    within a file. An ill-formed or cut-off file fails the job.
+    within a file. Each file is read in the encoding that it declares, and may be compressed.
 
-    Files are cut at their pages' end tags, so that many tasks parse a large one, and are read once. Only
-    a file in which that goes wrong, say because an end tag stands in a comment, is parsed again as a whole.
+    Many tasks parse a large file, whatever attributes, comments or CDATA sections it holds. All of it is
+    checked, also between the pages: a file that is ill-formed, cut off or not in its declared encoding
+    raises ``ValueError``, as does a page inside a page. ``salvage_dump_files`` rescues such files.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    pieces = written(_parsed_pieces(spark, paths, root_tag))
-    ranges = pin(
-        pieces.groupBy("file", "range_start").agg(
-            F.min("scan_row").alias("first_row"),
-            F.expr("max_by(closes_root, scan_row) AS closes_root"),
-            F.expr("every(is_regular) AS is_regular"),
-        )
-    )
-    files = ranges.table.groupBy("file").agg(
-        F.expr("max_by(closes_root, range_start) AS is_whole"), F.expr("every(is_regular) AS is_regular")
-    )
-    odd_files = files.where("NOT (is_whole AND is_regular)").collect()
-    for odd in odd_files:
-        if not odd.is_whole:
-            raise ValueError(f"{odd.file} doesn't end with </{root_tag}>")
-    placed = pieces.join(ranges.joinable.select("file", "range_start", "first_row"), ["file", "range_start"])
-    pages = placed.withColumn("page_no", F.expr("range_start + (scan_row - first_row)")).select(PAGE_COLUMNS)
-    if names := [odd.file for odd in odd_files]:
-        pages = pages.where(~F.col("file").isin(names)).union(_pages_of_whole_files(spark, paths, names))
-    return pages.select(
-        F.expr("try_cast(regexp_extract(file, '.*/shard=(-?[0-9]+)/') AS int) AS shard"),
-        *PAGE_COLUMNS[:-1],
+    units = read_units(spark, [paths] if isinstance(paths, str) else paths, _parsed_units)
+    faults = units.where("reason IS NOT NULL").select("file", "reason").union(outline_faults(units, root_tag))
+    if fault := faults.orderBy("file", "reason").first():
+        raise ValueError(f"{fault.file} is ill-formed: {fault.reason}")
+    return units.select(
+        shard_of("file").alias("shard"),
+        "file",
+        F.col("unit_no").alias("page_no"),
+        "page_id",
         F.posexplode("texts").alias("revision_pos", "text"),
     ).where("text != ''")
 
 
-def dump_file_names(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each non-empty ``file`` at the paths or below them, without reading any."""
-    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file")
-
-
-def _parsed_pieces(spark: SparkSession, paths: list[str], root_tag: str) -> DataFrame:
-    """What lies between the end tags of pages. A regular piece holds one page, or the root's end tag alone."""
-    root_end = rf"</{re.escape(root_tag)}\s*>(\s++|<!--([^-]++|-[^-])*+-->)*+\z"
-    pieces = spark.read.text(paths, lineSep=PAGE_END, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("range_start"),
-        F.monotonically_increasing_id().alias("scan_row"),
-        F.instr("value", "<page>").alias("opening"),
-        "value",
-    )
-    has_page = F.col("opening") > 0
-    page_xml = F.when(has_page, F.concat(F.substr("value", "opening"), F.lit(PAGE_END)))
-    plain_lead = ~F.left("value", F.col("opening") - 1).rlike(r"<!|<page\b|<\?(?!xml\s)")
-    is_regular = F.when(has_page, F.isnull("fault") & plain_lead).otherwise(F.col("value").rlike(rf"\A\s*{root_end}"))
-    return parse_pages(pieces.withColumn("page_xml", page_xml)).select(
-        "file",
-        "range_start",
-        "scan_row",
-        "page_id",
-        "texts",
-        is_regular.alias("is_regular"),
-        (F.isnotnull("fault") & F.col("value").rlike(root_end)).alias("closes_root"),
-    )
+def shard_of(file: str) -> Column:
+    """The number of the innermost folder named like ``shard=3`` in a path, or null."""
+    return F.regexp_extract(file, ".*/shard=(-?[0-9]+)/", 1).try_cast("int")
 
 
-def _pages_of_whole_files(spark: SparkSession, paths: list[str], files: list[str]) -> DataFrame:
-    reader = spark.read.format("xml").schema(PAGE_FIELDS).options(rowTag="page", mode="FAILFAST")
-    return (
-        reader.load(paths, recursiveFileLookup=True)
-        .where(F.col("_metadata.file_path").isin(files))
-        .selectExpr("_metadata.file_path", "monotonically_increasing_id()", "bigint(id)", "revision.text")
-        .toDF(*PAGE_COLUMNS)
-    )
+def numbered_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each non-empty ``file`` at the paths or below them with its ``file_no`` by name, without reading any."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    named = files.selectExpr("_metadata.file_path AS file").withColumn("name", natural_order("file"))
+    return number_rows(named, ["name", "file"], "file_no").joinable.drop("name")
 
 
-def write_dump_files(pages: DataFrame, path: str) -> None:
-    """Lay ``shard``, ``page_no`` and well-formed ``page_xml`` out as dump files in new ``shard=N`` folders.
+def write_dump_files(pages: DataFrame, path: str, root_tag: str = ROOT_TAG, encoding: str = "UTF-8") -> None:
+    """Lay ``shard``, ``page_no`` and ``page_xml`` out as dump files in new ``shard=N`` folders.
 
-    Every task writes one file per shard that it holds, so a large shard gives many files.
+    Every task writes one file per shard that it holds, so a large shard gives many files. They declare
+    their ``encoding``, which may be any that Spark's ``encode`` knows.
     """
-    opening, closing = f'<{ROOT_TAG} xmlns="urn:telltale:dump">', f"</{ROOT_TAG}>"
+    is_wide = codecs.lookup(encoding).name == "utf-16"
+    mark, charset = (BYTE_ORDER_MARK, "UTF-16LE") if is_wide else ("", encoding)
+    opening = f'{mark}<?xml version="1.0" encoding="{encoding}"?>\n<{root_tag} xmlns="urn:telltale:dump">'
+    closing = f"</{root_tag}>"
 
     def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = set()
@@ -139,15 +103,25 @@ def write_dump_files(pages: DataFrame, path: str) -> None:
             shards.update(batch["shard"].unique().to_pylist())
             yield batch
         for shard in shards:
-            frame = {"shard": [shard] * 2, "section": [0, 2], "page_no": [0] * 2, "page_xml": [opening, closing]}
-            yield pa.RecordBatch.from_pydict(frame, batch.schema)
+            (example,) = batch.slice(0, 1).to_pylist()
+            frame = [{"section": 0, "page_xml": opening}, {"section": 2, "page_xml": closing}]
+            yield pa.RecordBatch.from_pylist([example | row | {"shard": shard} for row in frame], batch.schema)
 
     body = pages.select("shard", F.lit(1).alias("section"), "page_no", "page_xml")
     (
         body.mapInArrow(framed, body.schema)
         .sortWithinPartitions("shard", "section", "page_no")
-        .select("shard", "page_xml")
+        .select("shard", F.encode("page_xml", charset).cast("string"))
         .write.partitionBy("shard")
-        .option("maxRecordsPerFile", 0)
+        .options(maxRecordsPerFile=0, encoding=charset, lineSep="\n")
         .text(path)
     )
+
+
+def _parsed_units(units: DataFrame) -> DataFrame:
+    """Replace a unit's ``xml`` by its page's fields, the ``gap`` after the page, and the ``reason`` if it is faulty."""
+    cut = units.withColumn("page_xml", opaque(leading_page("xml")))
+    parsed = parse_pages(cut.withColumn("gap", F.expr("substr(xml, length(page_xml) + 1)")))
+    what = F.when(F.col("xml").contains(UNDECODABLE), "a page with bytes that don't decode").otherwise("a broken page")
+    reason = F.concat_ws(" at ", what, F.left("xml", F.lit(EXCERPT_CHARS)))
+    return parsed.withColumn("reason", F.when(F.expr("starts_page AND fault IS NOT NULL"), reason)).drop("xml", "fault")

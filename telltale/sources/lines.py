@@ -1,19 +1,21 @@
 """Plain text files whose line order matters: transactions, word lists, digit matrices and reports."""
 
 import re
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telltale.plans.files import FileStore
 from telltale.plans.numbering import number_rows
 from telltale.plans.pinned import pin
-from telltale.plans.running import in_session
 from telltale.sources.deliveries import Delivery, DeliveryFolder
+from telltale.sources.ranges import SCAN_RANGE, literal_path, scan_ranges
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 PUBLISHED_PART = re.compile(r".*part-\d+-\d+-(?P<attempt>[0-9a-f]{8})\.txt(\.\w+)?")
-SCAN_RANGE = ["file", "first_byte"]
+STAGING_FOLDER = r"/_staging/[^/]+"
 # The most blocks, and bytes, that one scanned range of a file may hold when lines are given their blocks.
 RANGE_BLOCKS, RANGE_BYTES = 16, 128 * 2**20
 
@@ -25,12 +27,15 @@ class LineFiles(DeliveryFolder):
     that begin with ``_`` or ``.`` are hidden. Writing leaves exactly the current lines as visible files in
     the folder itself, named so that they sort in line order, and any text reader can take them from there.
     A delivery waits in ``_staging`` until it is complete, and replaced files are kept in ``_replaced``.
+
+    Reading changes nothing. If a writer stopped while moving a complete delivery into view, its files
+    are read where they are, and the next writer finishes the moves.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        # The last writer may have stopped between finishing a delivery and moving its files into view.
-        self._publish()
+    @property
+    def is_unused(self) -> bool:
+        """Whether nothing was ever written here."""
+        return not (self._files.is_file(self.path) or self._log or self._writers())
 
     def write(
         self, rows: DataFrame, line: Column | str, order: Sequence[str] = (), append: bool = False, label: str = ""
@@ -44,21 +49,38 @@ class LineFiles(DeliveryFolder):
             raise ValueError(f"{self.path} is a single file, but lines are written to a folder of files")
         if not append and not self.has(label) and (foreign := self._foreign_names()):
             raise ValueError(f"{self.path} holds other files, such as {foreign[0]}; remove them or use another folder")
+        self.publish()
         self.deliver(as_lines(rows, line, order).write.text, None if append else 0, label)
-        self._publish()
+        self.publish()
         return self
 
+    def publish(self) -> None:
+        """Move the last delivery's files into view, after those that it replaces. Repeating this is harmless."""
+        parts = self._staged_parts()
+        if not parts:
+            return
+        delivery = self._log[-1]
+        for name in self._outdated_names():
+            self._files.move(f"{self.path}/{name}", f"{self.path}/_replaced/{name}")
+        after_foreign = "".join(f"{name}_" for name in self._foreign_names()[-1:])
+        for name in parts:
+            # Spark's names hold the task's number and then the number of the file within the task.
+            task, file, extension = re.fullmatch(r"part-(\d+)-.*c(\d+)(\..*)", name).groups()
+            published = f"part-{delivery.number:06d}-{int(task):07d}{int(file):04d}-{delivery.attempt}{extension}"
+            self._files.move(f"{self.folder_of(delivery)}/{name}", f"{self.path}/{after_foreign}{published}")
+
     def read(self) -> DataFrame:
         """Each ``line`` with its ``folder`` and ``file``, in no order."""
-        return self.spark.read.text(self.path, recursiveFileLookup=True).selectExpr(
-            "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name) - 1) AS folder",
-            "_metadata.file_path AS file",
-            "value AS line",
-        )
+        file = F.col("_metadata.file_path")
+        folder = F.left(file, F.length(file) - F.length("_metadata.file_name") - 1)
+        if self._staged_parts():
+            folder = F.regexp_replace(folder, f"{STAGING_FOLDER}$", "")
+        lines = self.spark.read.text(self._current_paths(), recursiveFileLookup=True)
+        return lines.select(folder.alias("folder"), file.alias("file"), F.col("value").alias("line"))
 
     def read_numbered(self) -> DataFrame:
         """``line_no``, from 0 across all files, and ``line``. Only the scanned ranges' line counts are shuffled."""
-        placed = _with_totals_before(self._scan(), F.lit(1))
+        placed = _with_totals_before(scan_ranges(self.spark, self._current_paths()), F.lit(1))
         return placed.selectExpr("before + (scan_row - first_row) AS line_no", "line")
 
     def read_in_blocks(self, block_bytes: int) -> DataFrame:
@@ -69,7 +91,7 @@ class LineFiles(DeliveryFolder):
         """
         if block_bytes < 1:
             raise ValueError(f"a block needs at least one byte, not {block_bytes}")
-        lines = self._scan(min(RANGE_BLOCKS * block_bytes, RANGE_BYTES))
+        lines = scan_ranges(self.spark, self._current_paths(), min(RANGE_BLOCKS * block_bytes, RANGE_BYTES))
         lengths = lines.selectExpr(*SCAN_RANGE, "scan_row", "octet_length(line) + 1L AS n_bytes")
         so_far = F.sum("n_bytes").over(Window.partitionBy(*SCAN_RANGE).orderBy("scan_row"))
         openings = (
@@ -87,26 +109,23 @@ class LineFiles(DeliveryFolder):
     def folder_of(self, delivery: Delivery) -> str:
         return f"{self.path}/_staging/{delivery.name}"
 
-    def _scan(self, range_bytes: int | None = None) -> DataFrame:
-        """Each ``line`` with its ``file``, its ``first_byte`` and a ``scan_row`` that ascends in the range.
+    def _current_paths(self) -> list[str]:
+        staged = self._staged_parts()
+        if not staged:
+            return [self.path]
+        staying = self._writers().keys() - self._outdated_names()
+        waiting = [f"{self.folder_of(self._log[-1])}/{name}" for name in staged]
+        return [literal_path(path) for path in [*(f"{self.path}/{name}" for name in staying), *waiting]]
 
-        Spark sizes ranges by the cores it has at the moment. The scan gets a session of its own with
-        fixed sizes, so that it divides the files alike whenever it runs.
-        """
-        scan_session = self.spark.newSession()
-        for key, value in self.spark.conf.getAll.items():
-            if key.startswith(("fs.", "spark.sql.files.")):
-                scan_session.conf.set(key, value)
-        scan_session.conf.set("spark.sql.files.minPartitionNum", self.spark.sparkContext.defaultParallelism)
-        if range_bytes:
-            scan_session.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
-        scan = scan_session.read.text(self.path, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS first_byte",
-            "monotonically_increasing_id() AS scan_row",
-            "value AS line",
-        )
-        return in_session(self.spark, scan)
+    def _staged_parts(self) -> list[str]:
+        """The files of the last delivery that aren't in view yet, in line order."""
+        names = self._files.names_in(self.folder_of(self._log[-1])) if self._log else []
+        return sorted((name for name in names if name.startswith("part-")), key=_natural_key)
+
+    def _outdated_names(self) -> set[str]:
+        last = self._log[-1]
+        replaced = range(last.since, last.number)
+        return {name for name, writer in self._writers().items() if writer and writer.number in replaced}
 
     def _writers(self) -> dict[str, Delivery | None]:
         """Each visible entry of the folder, with the delivery that published it if there is one."""
@@ -117,24 +136,6 @@ class LineFiles(DeliveryFolder):
     def _foreign_names(self) -> list[str]:
         return sorted((name for name, writer in self._writers().items() if not writer), key=_natural_key)
 
-    def _publish(self) -> None:
-        """Move the last delivery's files into view, after those that it replaces. Repeating this is harmless."""
-        if not self._log:
-            return
-        delivery = self._log[-1]
-        parts = [name for name in self._files.names_in(self.folder_of(delivery)) if name.startswith("part-")]
-        if not parts:
-            return
-        for name, writer in self._writers().items():
-            if writer and delivery.since <= writer.number < delivery.number:
-                self._files.move(f"{self.path}/{name}", f"{self.path}/_replaced/{name}")
-        after_foreign = "".join(f"{name}_" for name in self._foreign_names()[-1:])
-        for name in parts:
-            # Spark's names hold the task's number and then the number of the file within the task.
-            task, file, extension = re.fullmatch(r"part-(\d+)-.*c(\d+)(\..*)", name).groups()
-            published = f"part-{delivery.number:06d}-{int(task):07d}{int(file):04d}-{delivery.attempt}{extension}"
-            self._files.move(f"{self.folder_of(delivery)}/{name}", f"{self.path}/{after_foreign}{published}")
-
 
 def as_lines(rows: DataFrame, line: Column | str, order: Sequence[str] = ()) -> DataFrame:
     """One column of lines for Spark's text writer, sorted by ``order`` if given. A line break inside one fails."""
@@ -142,6 +143,22 @@ def as_lines(rows: DataFrame, line: Column | str, order: Sequence[str] = ()) ->
     return (rows.orderBy(*order) if order else rows).select(line).toDF("line").select(_safe_line("line"))
 
 
+def write_single_file(rows: DataFrame, line: Column | str, order: Sequence[str], path: str) -> None:
+    """Write one new file, for tools that can't take a folder. Its last line has a line feed only if it is blank.
+
+    The cluster sorts and writes the parts, but a file is one stream, so joining them doesn't scale.
+    """
+    files, folder = FileStore(rows.sparkSession, path), f"{path}.parts-{uuid.uuid4().hex[:8]}"
+    try:
+        as_lines(rows, line, order).write.text(folder, compression="none")
+        names = sorted((name for name in files.names_in(folder) if name.startswith("part-")), key=_natural_key)
+        parts = [f"{folder}/{name}" for name in names]
+        last = rows.orderBy(*map(F.desc, order)).select(line).first()
+        files.concatenate(parts, path, sum(map(files.bytes_in, parts)) - bool(last and last[0]))
+    finally:
+        files.delete(folder)
+
+
 def natural_order(name: str) -> Column:
     """A sort key for file names that compares numbers by value, so that part-10 follows part-9."""
     return F.regexp_replace(F.regexp_replace(name, r"(\d+)", "0" * 20 + "$1"), r"0*(\d{20,})", "$1")
@@ -156,9 +173,10 @@ def _with_totals_before(lines: DataFrame, measure: Column) -> DataFrame:
     ranges = (
         lines.groupBy(*SCAN_RANGE)
         .agg(F.sum(measure).alias("total"), F.min("scan_row").alias("first_row"))
-        .withColumn("name", natural_order("file"))
+        .withColumns({"is_staged": F.col("file").rlike(f"{STAGING_FOLDER}/[^/]+$"), "name": natural_order("file")})
     )
-    return lines.join(number_rows(ranges, ["name", *SCAN_RANGE], "before", span="total").joinable, SCAN_RANGE)
+    placed = number_rows(ranges, ["is_staged", "name", *SCAN_RANGE], "before", span="total")
+    return lines.join(placed.joinable, SCAN_RANGE)
 
 
 def _safe_line(name: str) -> Column:

@@ -144,6 +144,18 @@ class Expected(Data):
         ]:
             yield from ((kind, i, line, i >= len(old)) for i, line in enumerate(old + new))
 
+    def adopt_corpus_files(self):
+        features = once([*self.features, *self.dump_features])
+        whole = Baskets([*self.baskets.sets, *(items for _, items in self.dump_baskets)], features)
+        counts = len(self.baskets), len(self.dump_baskets), len(self.features), len(features) - len(self.features)
+        return [(*step, *counts) for step in whole.greedy(10)]
+
+    def salvage_dump_files(self):
+        rows = [row for row in self.rows("dump_pages", "page_no") if row.page_xml is not None]
+        for shard, pages in grouped(rows, lambda row: row.shard, lambda row: row.page_xml + "\n").items():
+            for piece_no, (is_intact, text) in enumerate(model.dump_pieces("".join(pages))):
+                yield shard, piece_no, is_intact, len(text), hashlib.md5(text.encode()).hexdigest()
+
     def append_dump_shards(self):
         for shard, pages in grouped(self.pages, lambda page: page[0], lambda page: page[1]).items():
             before = [items for other, items in self.dump_baskets if other < shard]
@@ -449,7 +461,8 @@ class Expected(Data):
         return [(*_shown_winner(search, None), sum(search.phase(candidate) == 2 for candidate in search.proposers))]
 
     def mine_two_phase_file_blocks(self, k=10, block_bytes=32 * 2**20):
-        offsets = accumulate((len((row.line or "").encode()) + 1 for row in self.lines[:-1]), initial=0)
+        *offsets, total = accumulate((len((row.line or "").encode()) + 1 for row in self.lines), initial=0)
+        block_bytes = min(block_bytes, total // 2 + 1)
         search = TwoPhase(self.baskets, [offset // block_bytes for offset in offsets], k)
         return [(*_shown_winner(search), len(search.proposers), len(search.splits), len(self.baskets))]
 

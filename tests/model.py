@@ -1,6 +1,7 @@
 """A brute-force model of cleaning and mining that shares no code or shortcut with the library."""
 
 import math
+import re
 import string
 import xml.etree.ElementTree as ElementTree
 from collections import Counter, defaultdict
@@ -38,6 +39,26 @@ def parse_page(xml):
     return int(page.findtext("id")), [revision.findtext("text") for revision in page.findall("revision")]
 
 
+def dump_pieces(body):
+    """What a dump's root holds, as pairs of whether a piece is an intact page and its text."""
+    starts = [tag.start() for tag in re.finditer(r"<page(\s+\w+=('[^'<]*'|\"[^\"<]*\"))*\s*/?>", body)]
+    pieces, done = [], 0
+    for start, limit in zip(starts, [*starts[1:], len(body)]):
+        ends = (start + tag.end() for tag in re.finditer(r"</page\s*>|/>", body[start:limit]))
+        if end := next((end for end in ends if is_well_formed(body[start:end])), None):
+            pieces += [(False, body[done:start].strip(" \t\r\n")), (True, body[start:end])]
+            done = end
+    return [piece for piece in [*pieces, (False, body[done:].strip(" \t\r\n"))] if piece[1]]
+
+
+def is_well_formed(xml):
+    try:
+        ElementTree.fromstring(xml)
+    except ElementTree.ParseError:
+        return False
+    return True
+
+
 def grouped(rows, key, value=lambda row: row):
     groups = defaultdict(list)
     for row in rows:

@@ -179,6 +179,40 @@ def test_the_command_line_appends_to_a_plain_corpus_once_per_label(spark, tmp_pa
     assert plain_lines(tmp_path / "out/features") == ["old", "", "list", "old", "album"]
 
 
+@pytest.fixture
+def single_files(tmp_path):
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old/transactions").write_text("list  old\n\nlist  old")
+    (tmp_path / "old/features").write_text("old\n\nlist\nold\n")
+    return [tmp_path / "old/transactions", tmp_path / "old/features"]
+
+
+def test_a_corpus_of_single_files_is_taken_over_once(spark, tmp_path, word_lists, single_files):
+    before = [path.read_bytes() for path in single_files]
+    options = [*word_lists, "--output", tmp_path / "out", "--adopt", *single_files]
+    with stop_before("features"), pytest.raises(Stop):
+        cli.run(spark, "clean", tmp_path / "dump-9.xml", *options)
+    for dump in ("dump-9.xml", "dump-10.xml"):
+        cli.run(spark, "clean", tmp_path / dump, *options)
+    assert plain_lines(tmp_path / "out/transactions") == ["list  old", "", "list  old", *LINES]
+    assert plain_lines(tmp_path / "out/features") == ["old", "", "list", "old", *FEATURES[:2], *FEATURES[3:]]
+    assert [path.read_bytes() for path in single_files] == before
+
+
+def test_single_files_are_neither_written_to_nor_put_behind_other_lines(spark, tmp_path, word_lists, single_files):
+    (tmp_path / "used/features").mkdir(parents=True)
+    (tmp_path / "used/features/words.txt").write_text("other\n")
+    before = sorted(tmp_path.rglob("*"))
+    for reason, output, options in [
+        ("adopt them", "old", ["--append"]),
+        ("already holds lines", "used", ["--adopt", *single_files]),
+        ("not a file", "new", ["--adopt", single_files[0], tmp_path / "missing"]),
+    ]:
+        with pytest.raises(ValueError, match=reason):
+            cli.run(spark, "clean", tmp_path / "dump-9.xml", *word_lists, "--output", tmp_path / output, *options)
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_count_deliveries_merge_once_in_any_order(spark, tmp_path):
     baskets, sets = basket_table(spark, ["a", "a", "b", "a"], [0, 0, 1, 1]), set_table(spark, ["a", "a"])
     by_split = counts.store_split_counts(baskets, sets, "split", f"{tmp_path}/splits")

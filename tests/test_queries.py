@@ -80,6 +80,10 @@ def test_file_blocks_depend_on_the_lines_alone(spark, folder, expected, partitio
     assert wanted[0][4] > 5
 
 
+def test_a_small_file_is_mined_in_two_blocks(result):
+    assert result("mine_two_phase_file_blocks").first().n_splits == 2
+
+
 def test_mine_greedy_sampled(result, expected):
     picked = []
     for _, item, entropy in sorted(rows_of(result("mine_greedy_sampled"))):

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from telltale.plans.files import FileStore
 from telltale.plans.pinned import local_table
-from telltale.sources import deliveries, dumps, stored
+from telltale.sources import deliveries, stored
 from telltale.sources.dumps import parse_pages, read_wiki_xml, write_dump_files
-from telltale.sources.lines import LineFiles
+from telltale.sources.lines import LineFiles, write_single_file
 from telltale.sources.stored import MergedTable, StoredTable, load
 from telltale.sources.transactions import read_splits, read_transactions, write_binary_matrix, write_itemsets
-from tests.helpers import Stop, assert_same_rows, page, plain_lines, rows_of, set_table, settings, word_list
+from tests.helpers import Stop, assert_same_rows, page, plain_lines, set_table, settings, word_list
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -57,17 +57,36 @@ def test_any_reader_finds_exactly_the_current_lines(spark, tmp_path):
     assert plain_lines(tmp_path / "_replaced") == list("ab")
 
 
-def test_a_replacement_that_stops_between_two_moves_is_finished_on_opening(spark, tmp_path, monkeypatch):
-    def move_then_stop(*arguments):
-        monkeypatch.undo()
-        FileStore.move(*arguments)
-        raise Stop
+@pytest.mark.parametrize(("append", "n_moves"), [(False, 1), (False, 6), (True, 2)])
+def test_a_write_that_stops_between_two_moves_is_read_in_place_and_finished_by_the_next(
+    spark, tmp_path, monkeypatch, append, n_moves
+):
+    move, moved = FileStore.move, []
 
-    LineFiles(spark, str(tmp_path)).write(word_list(spark, "abcd"), "entry")
-    monkeypatch.setattr(FileStore, "move", move_then_stop)
-    with pytest.raises(Stop):
-        LineFiles(spark, str(tmp_path)).write(word_list(spark, "wxyz"), "entry")
-    assert_same_rows(LineFiles(spark, str(tmp_path)).read_numbered(), enumerate("wxyz"))
+    def move_then_stop(*arguments):
+        moved.append(move(*arguments))
+        if len(moved) == n_moves:
+            raise Stop
+
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        LineFiles(spark, str(tmp_path)).write(word_list(spark, "abcd"), "entry")
+        monkeypatch.setattr(FileStore, "move", move_then_stop)
+        with pytest.raises(Stop):
+            LineFiles(spark, str(tmp_path)).write(word_list(spark, "wxyz"), "entry", append=append)
+    before, wanted = sorted(tmp_path.rglob("*")), "abcd" * append + "wxyz"
+    files = LineFiles(spark, str(tmp_path))
+    assert_same_rows(files.read_numbered(), enumerate(wanted))
+    assert_same_rows(files.read().groupBy("folder").count().select("count"), [(len(wanted),)])
+    assert sorted(tmp_path.rglob("*")) == before
+    files.write(word_list(spark, "!"), "entry", append=True)
+    assert plain_lines(tmp_path) == [*wanted, "!"]
+
+
+@pytest.mark.parametrize(("lines", "text"), [(["a", None, "é"], "a\n\né"), (["a", ""], "a\n\n"), ([], "")])
+def test_a_single_file_ends_with_a_line_feed_only_after_a_blank_line(spark, tmp_path, lines, text):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        write_single_file(word_list(spark, lines).repartition(2), "entry", ["line_no"], f"{tmp_path}/all.txt")
+    assert (tmp_path / "all.txt").read_text() == text and not list(tmp_path.glob("*parts*"))
 
 
 @pytest.mark.parametrize(
@@ -127,17 +146,6 @@ def test_dump_files_round_trip(spark, tmp_path):
     assert_same_rows(texts, [(1, 7, 1, "</page><page> é"), (1, 7, 1, "</page><page> é"), (2, 8, 0, "a\nb")])
 
 
-def test_a_large_dump_file_is_parsed_by_many_tasks_in_one_scan(spark, tmp_path, monkeypatch):
-    pages = "".join(f"\n  {page(i, f'<text>page {i}</text>')}" for i in range(300))
-    header = '<?xml version="1.0"?><mediawiki><siteinfo><sitename>x</sitename></siteinfo>'
-    (tmp_path / "dump.xml").write_text(f"{header}{pages}\n</mediawiki>\n")
-    monkeypatch.setattr(dumps, "_pages_of_whole_files", lambda *_: pytest.fail("read again"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
-        assert dumps._parsed_pieces(spark, [str(tmp_path)], "mediawiki").rdd.getNumPartitions() > 4
-        texts = read_wiki_xml(spark, str(tmp_path))
-    assert rows_of(texts.orderBy("page_no").select("page_id", "text")) == [(i, f"page {i}") for i in range(300)]
-
-
 @pytest.mark.parametrize(
     "ending",
     [
