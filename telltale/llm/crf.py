@@ -17,10 +17,12 @@ from telltale.llm.word_shapes import Tokens
 TEMPLATES = (
     *(("shape", offset) for offset in (-1, 0, 1)),
     *(("shape_pair", offset) for offset in (0, 1, 2)),
+    *(("run", offset) for offset in (-1, 0, 1)),
     *(("word", offset) for offset in (-3, -2, -1, 0, 1, 2)),
 )
 IMPOSSIBLE = -1e4
 MIN_OCCURRENCES = 3
+NO_KEY = np.uint64(2**64 - 1)
 
 
 class Chains:
@@ -83,14 +85,9 @@ def expectations(emissions: np.ndarray, transitions: np.ndarray, chains: Chains)
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """``known`` holds each attribute's sorted keys. Each template has a table with a row of state weights per key.
-
-    A first-order chain can't count, so it may run on through a whole line of capitalised words. A span
-    is therefore reported only if it has at most twice the tokens of the ``longest`` one that was taught.
-    """
+    """``known`` holds each attribute's sorted keys. Each template has a table of state weights per key."""
 
     kinds: tuple[str, ...]
-    longest: int
     known: dict[str, np.ndarray]
     tables: list[np.ndarray]
     transitions: np.ndarray
@@ -106,9 +103,8 @@ class SpanTagger:
         known = {name: _frequent(keys) for name, keys in tokens.attributes().items()}
         tables = [np.zeros((len(known[name]) + 2, n_states), np.float32) for name, _ in TEMPLATES]
         states = _labelled_states(tokens, spans, kinds)
-        longest = max((last - first + 1 for first, last in _runs(states)), default=0)
-        tagger = cls(kinds, longest, known, tables, np.where(_allowed(n_states), 0, IMPOSSIBLE).astype(np.float32))
-        if longest:
+        tagger = cls(kinds, known, tables, np.where(_allowed(n_states), 0, IMPOSSIBLE).astype(np.float32))
+        if states.any():
             tagger._train(tokens, states, steps, ridge)
         return tagger
 
@@ -120,9 +116,8 @@ class SpanTagger:
         states = viterbi(emissions, self.transitions, Chains(tokens.line_no))
         found: list[list[Span]] = [[] for _ in texts]
         for first, last in _runs(states):
-            if last - first < 2 * self.longest:
-                span = Span(self.kinds[states[first] // 2], int(tokens.start[first]), int(tokens.end[last]))
-                found[tokens.text_no[first]].append(span)
+            span = Span(self.kinds[states[first] // 2], int(tokens.start[first]), int(tokens.end[last]))
+            found[tokens.text_no[first]].append(span)
         return found
 
     def _features(self, tokens: Tokens) -> list[np.ndarray]:
@@ -130,7 +125,7 @@ class SpanTagger:
         rows = {}
         for name, keys in tokens.attributes().items():
             place = np.searchsorted(self.known[name], keys)
-            rows[name] = np.where(np.append(self.known[name], np.uint64(0))[place] == keys, place + 2, 1)
+            rows[name] = np.where(np.append(self.known[name], NO_KEY)[place] == keys, place + 2, 1)
         return [tokens.shifted(rows[name], offset) for name, offset in TEMPLATES]
 
     def _emissions(self, features: list[np.ndarray]) -> np.ndarray:
@@ -156,6 +151,8 @@ class SpanTagger:
             gradients.append(allowed * (expected - observed + ridge * self.transitions))
             for values, optimizer, gradient in zip(parameters, optimizers, gradients):
                 values += optimizer.change(gradient)
+            # Going on never pays in itself, so a span lasts only while its tokens speak for it, however long the line.
+            np.fill_diagonal(self.transitions, np.minimum(self.transitions.diagonal(), self.transitions[0, 0]))
 
 
 def _runs(states: np.ndarray) -> list[tuple[int, int]]:

@@ -19,13 +19,14 @@ FOUND = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.
 
 
 def background_examples(docs: DataFrame, max_lines: int = 400, max_chars: int = 400) -> DataFrame:
-    """Sampled short lines without digits or ``@``, labelled as free of personal data.
+    """Sampled short lines that can hold no personal data: no digit, no ``@``, and no capital inside a sentence.
 
     Added to a labelled table, they show the tagger what this corpus's ordinary capitals and punctuation look like.
+    Null ids, null and empty texts and an empty table give no line, and a repeated line is given once.
     """
     sample = sample_texts(docs, docs.select("doc_id").distinct(), max_lines)
     lines = sample.select(F.explode(F.split("text", "\n")).alias("text")).distinct()
-    plain = lines.where((F.length("text") <= max_chars) & ~F.col("text").rlike("[0-9@]"))
+    plain = lines.where(F.length("text").between(1, max_chars) & ~F.col("text").rlike(r"[0-9@]|[^.!?] \p{Lu}"))
     return plain.orderBy(F.xxhash64("text")).limit(max_lines).withColumn("spans", F.array().cast(SPANS))
 
 

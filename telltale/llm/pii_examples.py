@@ -1,6 +1,6 @@
 """A small labelled table to start a personal-data tagger from, until a team has annotated its own.
 
-Every name, number and secret in it is made up from random letters and digits.
+It joins hand-labelled sentences with generated ones. Every name, number and secret in it is made up.
 """
 
 import random
@@ -10,11 +10,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from telltale.llm.pii_patterns import Span
+from telltale.llm.pii_sentences import GIVEN_NAMES, SENTENCES, labelled
 from telltale.plans.pinned import local_table
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 # Per kind, the phrases that a value stands in, and the formats of the value. In a format, 9 is a digit, X a
-# capital, Z a capital or digit, H a hexadecimal digit, W a capitalised word and w a lower-case one.
+# capital, Z a capital or digit, H a hexadecimal digit, S a rare sign, W a capitalised word and w a lower-case one.
 KINDS = {
     "name": (
         "Mr. {}|Mrs. {}|Ms. {}|Dr. {}|Prof. {}|Mr {}|Herr {}|Frau {}|Monsieur {}|Madame {}|Señor {}|Señora {}|"
@@ -51,15 +52,34 @@ ALPHABETS = {
     "X": string.ascii_uppercase,
     "Z": string.ascii_uppercase + string.digits,
     "H": "0123456789abcdef",
+    # So many different pictographs that the tagger takes each for an unknown sign.
+    "S": "".join(map(chr, range(0x1F300, 0x1F650))),
 }
 
 
 def starter_examples(spark: SparkSession, count: int = 2400, seed: int = 0) -> DataFrame:
-    """Made-up sentences as ``text`` with their personal data as ``spans``. Two thirds hold only a decoy."""
-    rows = [(text, [span._asdict() for span in spans]) for text, spans in invent_examples(count, seed)]
+    """Made-up sentences as ``text`` with their personal data as ``spans``.
+
+    ``count`` are generated, of which two thirds hold only a decoy, and half as many are hand-labelled ones.
+    """
+    examples = [*invent_examples(count, seed), *vary_sentences(count // 2, seed)]
+    rows = [(text, [span._asdict() for span in spans]) for text, spans in examples]
     return local_table(spark, rows, f"text string, spans {SPANS}")
 
 
+def vary_sentences(count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
+    """The hand-labelled sentences in turn, mostly with other names, so that their contexts are learned."""
+    chance = random.Random(seed)
+
+    def renamed(kind: str, value: str) -> str:
+        if kind != "name" or chance.random() < 0.15:
+            return value
+        made_up = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))).title() for _ in range(2)]
+        return f"{chance.choice(GIVEN_NAMES) if chance.random() < 0.8 else made_up[0]} {made_up[1]}"
+
+    return (labelled(SENTENCES[number % len(SENTENCES)], renamed) for number in range(count))
+
+
 def invent_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
     chance = random.Random(seed)
 
@@ -75,14 +95,16 @@ def invent_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
         return "".join(map(spelled, chance.choice(formats.split("|"))))
 
     def filler() -> list[str]:
-        kinds = (lambda: chance.choice(FUNCTION_WORDS), lambda: one_of("w|w|w|w,|w. W w"))
+        kinds = (lambda: chance.choice(FUNCTION_WORDS), lambda: one_of("w|w|w|w|w,|w. W w|S"))
         return [chance.choice(kinds)() for _ in range(chance.randint(0, 3))]
 
     def decoy() -> str:
         if chance.random() < 0.9:
             return one_of(DECOYS)
-        stutter = chance.choice([word(), chance.choice(FUNCTION_WORDS)]).title() + chance.choice(["", "", ".", ","])
-        return " ".join([stutter] * chance.randint(3, 20))
+        stutter = chance.choice([word(), word() * 3, chance.choice(FUNCTION_WORDS)]) + chance.choice(["", "", ".", ","])
+        # Only a long run shows the tagger that a faint likeness to a span, token after token, adds up to nothing.
+        length = 250 if chance.random() < 0.25 else chance.randint(3, 20)
+        return " ".join([stutter.title() if chance.random() < 0.7 else stutter] * length)
 
     for _ in range(count // 3):
         kind = chance.choice(list(KINDS))

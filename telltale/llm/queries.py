@@ -91,7 +91,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's personal data: counts and a digest of the patterns' spans, and all spans as text."""
+    """Every document's personal data: counts and a digest of the patterns' spans, then all spans and their number."""
     docs = read_table(spark, folder, "documents")
     detector = PiiDetector.fit(starter_examples(spark).unionByName(background_examples(docs)))
     fixed = F.filter("spans", lambda span: span["by_pattern"])
@@ -105,6 +105,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *((_count(fixed) - _count(F.array_remove(fixed["kind"], kind))).alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(fixed), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        _count("spans").alias("n_spans"),
     )
 
 

@@ -5,10 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from telltale.llm.pii_sentences import GIVEN_NAMES
+
 # Character classes. The first three are bits, so that a token's classes can be joined.
 LOWER, UPPER, DIGIT, MARK, SPACE = 1, 2, 4, 8, 16
 LENGTH_STEPS = np.array([1, 2, 3, 4, 5, 6, 8, 12, 15, 19, 24, 32])
 WORD_LENGTH_STEPS = np.array([1, 3, 15])
+LONG_RUN = 6
 # The odd 64-bit constant of Fibonacci hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,9 +70,23 @@ class Tokens:
         return {
             "shape": self.shape,
             "shape_pair": _scrambled(self.shifted(self.shape, -1)) ^ self.shape,
+            "run": self._runs(),
             "word": self.word,
         }
 
+    def _runs(self) -> np.ndarray:
+        """For a capitalised word: the length of its run of such words, and whether it is or follows a given name.
+
+        A first-order chain can't count, so this is how it tells a name from a headline.
+        """
+        capitalised = (self.shape & UPPER << 1 > 0) & (self.shape >> 5 & LOWER > 0)
+        continues = capitalised & self.shifted(capitalised, -1)
+        run_no = np.cumsum(~continues)
+        given = np.zeros(len(self), np.int64)
+        given[capitalised] = np.isin(self.word[capitalised], Tokens.of(GIVEN_NAMES).word)
+        length = np.minimum(np.bincount(run_no)[run_no], LONG_RUN)
+        return (capitalised * (4 * length + 2 * given + continues * self.shifted(given, -1))).astype(np.uint64)
+
 
 def _classify(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each character's class and lower case, looked up once per distinct character."""

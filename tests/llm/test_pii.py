@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as some
 
-from telltale.llm.crf import Chains, expectations, viterbi
-from telltale.llm.pii import PiiDetector
+from telltale.llm.crf import Chains, SpanTagger, expectations, viterbi
+from telltale.llm.pii import PiiDetector, background_examples
 from telltale.llm.pii_examples import invent_examples, starter_examples
 from telltale.llm.pii_patterns import pattern_spans
+from telltale.llm.pii_sentences import labelled
 from telltale.llm.queries import personal_data, read_table
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import by_id, documents, prose, with_columns_named
@@ -33,6 +34,32 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda text: 13 <= len(digits(text)) <= 19 and luhn(text)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
+UNSEEN = """\
+Patient: [name Alice Wong]
+[name John Smith], 42, was admitted on Monday.
+The flat was rented by [name Olivia Grant] until June.
+After lunch, [name Victor Almeida] showed us the archive.
+Nobody had told [name Ruth Kaplan] about the delay.
+Tenant: [name Zofia Wieczorek]
+[name Henry Adeyemi] scored twice in the second half.
+The letter is addressed to [name Claire Dubois] at [address 31 Orchard Road].
+"It was worth it," said [name Tamsin Okoro].
+Interview with [name Martin Feld], head of the library
+[name Bronwen Achterberg], 68, retired last year.
+Both [name Simon Park] and [name Julia Novak] voted against.
+My landlord, [name Frank Russo], never answers.
+A parcel for [name Emma Lund] is waiting downstairs.
+We hired [name Dagny Voss] in April.
+The Pacific Ocean is wider than the Atlantic.
+Flights to Hong Kong leave twice a day.
+Topic: Climate Change
+South Africa won the final.
+He joined Royal Mail after school.
+Install Python Launcher before you begin.
+The Annual General Meeting Has Been Moved To Next Week
+Black Friday falls in November.
+They sailed past Cape Horn in a storm.
+""".splitlines()
 
 
 def plain_spans(text):
@@ -72,6 +99,26 @@ def test_the_tagger_is_accurate_on_unseen_sentences(detector):
     assert outcomes.count((True, True)) >= 0.88 * 300 and outcomes.count((False, False)) <= 6
 
 
+def test_names_are_found_in_hand_written_sentences_that_were_not_taught(detector):
+    texts, spans = zip(*map(labelled, UNSEEN))
+    found = {(i, span) for i, own in enumerate(detector.tagger.tag(texts, detector.span_cost)) for span in own}
+    wanted = {(i, span) for i, own in enumerate(spans) for span in own}
+    assert len(found & wanted) >= 0.8 * len(wanted) and len(found - wanted) <= 1
+
+
+def test_a_span_far_longer_than_any_taught_one_is_returned():
+    texts, spans = zip(*map(labelled, ["the code is [secret 12 34 56] today", "nothing here at all"] * 20))
+    text, wanted = labelled(f"the code is [secret {' '.join(['78'] * 40)}] today")
+    assert SpanTagger.fit(texts, spans).tag([text]) == [wanted]
+
+
+@pytest.mark.parametrize("count", [0, 6])
+def test_background_lines_hold_nothing_that_could_be_personal(spark, count):
+    texts = ["No id", None, "", "It rains. We stay.\nAsk Ada Quill", "It rains. We stay.", "call 555"][:count]
+    lines = background_examples(documents(spark, texts, [None, *range(5)]))
+    assert_same_rows(lines, [("It rains. We stay.", [])][:count])
+
+
 def test_masking_covers_patterns_and_tagged_spans_in_odd_texts(spark, detector):
     long = prose(1, 30_000) + " " + "a" * 300_000 + " " + "7" * 9000
     cases = {
