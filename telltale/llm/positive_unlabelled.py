@@ -38,7 +38,7 @@ def corrected_risk(logits: np.ndarray, examples: Examples, prior: float) -> tupl
 def fit_linear(examples: Examples, prior: float, penalty: float, steps: int = 500) -> tuple[np.ndarray, float]:
     """Weights and a bias that minimise the corrected risk plus ``penalty`` times the weights' sum.
 
-    Weights stay at zero or above, so adding harmless text to an example can't lower its score.
+    Weights stay at zero or above, so no term can outweigh the evidence of another.
     """
     parameters = np.append(np.zeros(examples.n_columns), np.log(prior / (1 - prior)))
     optimizer, best, lowest = Adam(rate=0.1), parameters, np.inf

@@ -1,5 +1,7 @@
 """The learned quality and toxicity scores. The rude words here are made up."""
 
+import math
+import re
 import zlib
 
 import numpy as np
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from telltale.llm.additive_model import AdditiveModel, Boosting
 from telltale.llm.positive_unlabelled import Examples, corrected_risk
-from telltale.llm.quality_classifier import QualityClassifier
+from telltale.llm.quality_classifier import QualityClassifier, TextMeasures
 from telltale.llm.queries import quality_scores, read_table, toxicity_scores
 from telltale.llm.toxicity import ToxicityClassifier
 from telltale.llm.training import held_out, sample_texts
@@ -51,6 +53,47 @@ def test_quality_scores_of_odd_rows(spark):
     assert max(classifier.influences(), key=classifier.influences().get) == ("capitals",)
 
 
+def test_quality_scores_equal_a_plain_walk_through_the_tables(spark):
+    texts = [prose(i, 5 + i).upper() if i % 3 else prose(i, 5 + i) * (1 + i % 2) for i in range(90)] + [""]
+    rows = np.array([TextMeasures.of(text) for text in texts])
+    model = AdditiveModel.fit(rows[:60], np.arange(60) % 6 % 4 / 3, Boosting(cycles=10, pair_cycles=10))
+    wanted = []
+    for row in rows:
+        logit = model.intercept
+        for term in model.terms:
+            bins = (sum(edge < row[feature] for edge in edges) for feature, edges in zip(term.features, term.edges))
+            logit += term.table[tuple(bins)]
+        wanted.append(1 / (1 + math.exp(-logit)))
+    assert by_id(QualityClassifier(model).score(documents(spark, texts)), "score") == pytest.approx(wanted)
+    assert len(set(wanted)) > 50
+
+
+def test_text_measures_by_hand():
+    logs, shares = [math.log(6), math.log(1 + 13 / 5), math.log(1 + 5 / 3)], [n / 18 for n in (2, 2, 1, 1, 1)]
+    assert TextMeasures.of("Go go\nGo go\n\n#12,!") == pytest.approx([*logs, *shares, 0.8, 0.6, 0.6, 0.6, 0.2, 1 / 3])
+
+
+def test_toxicity_scores_equal_plain_loops_over_passages_and_terms(spark):
+    weights, bias = {"snorfle": 3.0, "grum*": 2.0, "grumbla*": 1.5}, -4.0
+
+    def chance(words):
+        logit = bias
+        for term, weight in weights.items():
+            count = sum(bool(re.fullmatch(term.replace("*", ".+"), word)) for word in words)
+            logit += weight * min(1, 100 * count / (len(words) + 100))
+        return 1 / (1 + math.exp(-logit))
+
+    def worst(text):
+        words = re.findall(r"\w+", text.lower())
+        passages = [words[start : start + 500] for start in range(0, len(words), 250)]
+        return max(map(chance, [words, words[-500:], *(own for own in passages if len(own) == 500)]))
+
+    rude = ["Snorfle", "grum grumpy", "Grumblats, snorfle! " * 4, "snorfles"]
+    texts = [f"{prose(1, before)} {words} {prose(2, 300)}" for before in (0, 190, 499, 1300) for words in rude] + rude
+    scores = by_id(ToxicityClassifier(weights, bias).score(documents(spark, texts)), "score")
+    assert scores == pytest.approx(list(map(worst, texts)))
+
+
 def test_toxicity_is_learned_although_most_toxic_texts_are_unlabelled(spark):
     def rude(seed):
         return f"{prose(seed, 40)} Grumblat{seed % 7} you snorfle {prose(-seed, 40)}"
