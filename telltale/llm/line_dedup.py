@@ -26,7 +26,9 @@ SETTINGS = {
 }
 
 
-def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), drop_remnants: bool = False
+) -> DataFrame:
     """Keep one line of each group of equal or similar lines, and cut the others out of ``text``.
 
     Groups are the connected components of the verified MinHash candidates. The line that stays is the
@@ -37,6 +39,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     64-bit hashes of them and of their shingles. Blank lines always stay, so a null or empty text is
     unchanged. Rows equal in id and text are one document and get the same result. Every row is
     returned, other columns pass through, and columns named like the results are replaced.
+
+    Of a near copy, only the few lines that were edited most are left. ``drop_remnants`` drops such rows: those
+    whose lines in common with one earlier document outweigh, in characters, what either keeps besides.
     """
     with Scratch(docs.sparkSession, SETTINGS) as scratch:
         occurrences = _occurrences(docs)
@@ -44,10 +49,17 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         lines = scratch.hold(_first_places(occurrences, members, scratch))
         suspects = lines.where("line IS NOT NULL")
         roots = _link_buckets(members, suspects, similarity, scratch)
-        leading = with_root(suspects, "line_id", roots).groupBy("root").agg(F.min("place").alias("place"))
-        winners = leading.select("place.*").union(lines.where("line IS NULL").select("place.*"))
-        kept = scratch.keep(winners.groupBy("document").agg(F.collect_list("line_no").alias("line_nos")))
-    return _rewritten(docs, kept)
+        rooted = with_root(suspects.drop("line"), "line_id", roots)
+        leading = scratch.hold(rooted.groupBy("root").agg(F.min("place").alias("place"), F.count("*").alias("n")))
+        alone = lines.where("line IS NULL")
+        winners = leading.select("place.*").union(alone.select("place.*"))
+        kept = winners.groupBy("document").agg(F.collect_list("line_no").alias("line_nos"))
+        if drop_remnants:
+            led = join_salted(rooted.drop("place"), leading, "root", "n", F.col("line_id"))
+            keepers = alone.unionByName(led, allowMissingColumns=True)
+            kept = kept.join(_remnants(occurrences, keepers, scratch), "document", "left_anti")
+        rewritten = _rewritten(docs, scratch.keep(kept))
+    return rewritten.where("n_lines = 0 OR n_removed_lines < n_lines") if drop_remnants else rewritten
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -143,6 +155,21 @@ def _cross_component_pairs(lines: DataFrame, similarity: LineSimilarity) -> Data
     return pairs.selectExpr("least(line_id, partner_id) AS a", "greatest(line_id, partner_id) AS b")
 
 
+def _remnants(occurrences: DataFrame, keepers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``document`` that is mostly a copy of another. ``keepers`` has the ``place`` of each line's winner."""
+    sized = occurrences.selectExpr("line_id", "place.document", "length(line) AS n_chars")
+    sources = scratch.hold(keepers.selectExpr("line_id", "copies", "place.document AS source"))
+    traced = join_salted(sized, sources, "line_id", "copies", F.col("document"))
+    shares = scratch.hold(traced.groupBy("document", "source").agg(F.sum("n_chars").alias("n_chars")))
+    own = shares.where("document = source").select("document", "n_chars")
+    return (
+        shares.join(own.toDF("document", "n_own"), "document")
+        .where("n_chars > n_own")
+        .join(own.toDF("source", "n_source"), "source")
+        .where("2 * n_chars > n_source")
+    )
+
+
 def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
     document, line_nos = free_name(docs, "document"), free_name(docs, "line_nos")
     winners = F.coalesce(line_nos, F.array().cast("array<int>"))

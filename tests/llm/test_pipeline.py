@@ -21,12 +21,22 @@ FAULTY = [
     (24, CLEAN[2].replace(". ", ".\n")),
     (25, f"{prose(25, 150)} {QUESTION}"),
     (26, f"{prose(26, 150)}\n{FOOTER}"),
+    (27, f"{CLEAN[4]}\n{prose(27, 15)}"),
+    (28, f"{FOOTER}\n{prose(28, 8)}"),
+    (29, f"{FOOTER}\n{prose(29, 10)}"),
     (3, CLEAN[3]),
 ]
+ODD = [(1, None), (2, ""), (None, CLEAN[None]), (3, CLEAN[10]), (4, CLEAN[4]), (4, CLEAN[4])]
+
+
+def odd_documents(spark):
+    return with_columns_named(local_table(spark, [(*row, None, None, None) for row in ODD], SCHEMA), *CLASHING)
 
 
 @pytest.mark.parametrize(
-    ("texts", "staying"), [([*CLEAN.items(), *FAULTY], CLEAN | {26: prose(26, 150)}), ([], {})], ids=["faults", "empty"]
+    ("texts", "staying"),
+    [([*CLEAN.items(), *FAULTY], CLEAN | {26: prose(26, 150), 29: prose(29, 10)}), ([], {})],
+    ids=["faults", "empty"],
 )
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, texts, staying):
     docs = local_table(spark, [(doc_id, text, None, None, len(text or "")) for doc_id, text in texts], SCHEMA)
@@ -35,3 +45,26 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, text
     decoded = BytePairCodec.from_file().decode(corpus_pipeline.run(spark, str(tmp_path)))
     wanted = [(doc_id, text.encode(), len(text), *CLASHING) for doc_id, text in staying.items()]
     assert_same_rows(decoded.select("doc_id", "decoded", "n_chars", *CLASHING), wanted)
+
+
+@pytest.mark.parametrize(
+    ("stage", "staying"),
+    [
+        (corpus_pipeline.keep_good_documents, ODD[2:]),
+        (corpus_pipeline.remove_repeated_lines, ODD),
+        (corpus_pipeline.keep_one_of_each_copy, ODD[:-1]),
+        (corpus_pipeline.drop_benchmark_leaks, ODD),
+    ],
+)
+def test_each_filtering_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, staying):
+    documents(spark, [QUESTION]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    result = stage(spark, odd_documents(spark), str(tmp_path))
+    assert result.columns == odd_documents(spark).columns
+    assert_same_rows(result.select("doc_id", "text", *CLASHING), [(*row, *CLASHING) for row in staying])
+
+
+def test_the_encoding_stage_takes_odd_rows_and_replaces_its_own_columns(spark):
+    docs = with_columns_named(odd_documents(spark), "token_ids", "n_tokens")
+    encoded = corpus_pipeline.encode_documents(spark, docs, "")
+    decoded = BytePairCodec.from_file().decode(encoded).selectExpr("doc_id", "decoded", "n_tokens > 0")
+    assert_same_rows(decoded, [(doc_id, (text or "").encode(), bool(text)) for doc_id, text in ODD])
