@@ -13,26 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telltale.llm.bpe import BytePairCodec
+from telltale.llm.columns import words_of
 from telltale.llm.decontamination import flag_contamination
 from telltale.llm.jaccard_join import drop_near_duplicates
 from telltale.llm.line_dedup import dedup_lines
-from telltale.llm.quality_rules import apply_quality_rules
+from telltale.llm.quality_rules import QualityRules, apply_quality_rules
 from telltale.llm.queries import read_table
 from telltale.plans.scratch import Scratch
 from telltale.session import submitted_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts among it. Repeated rows stay or go together."""
+    """Drop what the quality rules reject, null and empty texts among it.
+
+    Very long texts are judged whole, and repeated rows stay or go together.
+    """
     return apply_quality_rules(_beside_row(docs, "text", "lang")).where("kept").select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out lines that repeat an earlier one, correct ``n_chars``, and drop documents that lose every line.
+    """Cut out lines that repeat an earlier one, correct ``n_chars``, and drop the documents that this leaves as stubs.
+
+    A stub is the remnant of a near copy, which the next stage could no longer match with its original, or
+    any document that the cut leaves with fewer words than the quality rules demand.
 
-    A null or blank text has no line to lose and stays, and so do rows that repeat both id and text.
+    Very long texts are searched whole. A null or blank text has no line to lose and stays, and so do rows
+    that repeat both id and text.
     """
-    cut = dedup_lines(_beside_row(docs, "doc_id", "text")).where("n_lines = 0 OR n_removed_lines < n_lines")
+    long_enough = F.size(words_of(F.col("text"))) >= QualityRules().min_words
+    cut = dedup_lines(_beside_row(docs, "doc_id", "text"), drop_remnants=True)
+    cut = cut.where((F.col("n_removed_lines") == 0) | long_enough)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.expr("IF(n_removed_lines > 0, length(text), row.n_chars)"))
@@ -40,18 +50,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and one of repeated rows. Wordless texts form no groups."""
+    """Keep the smallest id of each group of near copies, and one of repeated rows.
+
+    Very long texts are compared whole. Null, empty and wordless ones form no groups.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item. Null and empty texts hold none, and repeated rows agree."""
+    """Drop documents that hold a benchmark item anywhere in their text, however long it is.
+
+    Null and empty texts hold none, and repeated rows agree.
+    """
     flagged = flag_contamination(_beside_row(docs, "doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
     return flagged.where("NOT contaminated").select("row.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every ``text`` by its ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
+    """Replace every ``text`` by its ``token_ids`` and ``n_tokens``, which also replace columns of those names.
+
+    Very long texts are encoded whole, a null or empty one has no tokens, and repeated rows all stay.
+    """
     encoded = BytePairCodec.from_file().encode(docs)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
