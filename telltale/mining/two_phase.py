@@ -34,7 +34,7 @@ from telltale.operators.cells import (
 from telltale.operators.dataset import Dataset
 from telltale.operators.extensions import best_extensions, extended
 from telltale.operators.scores import joint_entropy
-from telltale.plans.pinned import Pinned, broadcast_within, pin
+from telltale.plans.pinned import Pinned, broadcast_within, local_table, pin
 from telltale.plans.running import side_by_side
 from telltale.plans.scratch import written
 from telltale.plans.shapes import top_per_group
@@ -131,8 +131,9 @@ class Proposals:
         )
         columns = ["k", "member_ids", "members", "n_splits", "covered"]
         scored = extended(scored).select(*columns, "share")
+        shared = shared.where(f"covered = {total}") if ratio == 0 else shared
         if shared.rows:
-            scored = scored.unionByName(self._score_shared().select(*columns, "share"))
+            scored = scored.unionByName(self._score_shared(shared).select(*columns, "share"))
         verdict = {"complete": F.col("covered") == total, "partial_entropy": rounded("share")}
         return scored.withColumns(verdict).drop("share")
 
@@ -205,10 +206,10 @@ class Proposals:
         floor = F.map_from_arrays(array_literal(self.sizes, "int"), array_literal(floors, "double"))[F.col("k")]
         return F.expr(f"share + ln(2) * covered / {self.dataset.n_baskets}") >= floor
 
-    def _score_shared(self) -> DataFrame:
-        proposed = self._shared.joinable.select("prefix_no", "candidate_no", "member_ids")
+    def _score_shared(self, shared: Pinned) -> DataFrame:
+        proposed = shared.joinable.select("prefix_no", "candidate_no", "member_ids")
         routes = pin(self.routes.table.select("split", "prefix_no").join(proposed, "prefix_no"))
-        first_proposals = self._shared.joinable.where("proposal_no = candidate_no")
+        first_proposals = shared.joinable.where("proposal_no = candidate_no")
         return self._entropy_shares(routes, "candidate_no", self.max_k).join(first_proposals, "candidate_no")
 
     def _entropy_shares(self, routes: Pinned, key: str, width: int) -> DataFrame:
@@ -248,7 +249,9 @@ def mine_two_phase(proposals: Proposals, ratio: int = SHORTLIST_RATIO) -> DataFr
 def mine_two_phase_full(proposals: Proposals) -> DataFrame:
     """Like ``mine_two_phase``, but every incomplete candidate competes with its true entropy."""
     dataset = proposals.dataset
-    complete = recount(dataset, leading_candidates(proposals, ratio=0))
+    complete = local_table(dataset.spark, [], "k int, phase int, members array<string>, entropy double")
+    if proposals.count_candidates() > proposals.count_candidates(incomplete_only=True):
+        complete = recount(dataset, leading_candidates(proposals, ratio=0))
     partial_prefixes = proposals.prefixes.where(f"covered < {dataset.n_baskets}")
     if not partial_prefixes.rows:
         return _best_per_phase(complete, proposals.max_k)
