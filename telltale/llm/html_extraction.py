@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from telltale.llm.batches import map_texts
 from telltale.llm.columns import with_value
-from telltale.llm.html_hints import COMMENTS_HEADING, CONTENT_TAGS, FURNITURE, NEUTRAL, hinted_weight, may_wrap_article
+from telltale.llm.html_hints import (
+    CONTENT_TAGS,
+    FURNITURE,
+    NEUTRAL,
+    announces_comments,
+    hinted_weight,
+    may_wrap_article,
+)
 from telltale.llm.html_tree import HEADING_TAGS, Element, PageTree
 
 FULL_PARAGRAPH_CHARS = 25
@@ -23,6 +30,8 @@ MENU_LINK_DENSITY = 0.75
 SOLID_POINTS = 0.5
 # What furniture must score to pass for the article of a page that has nothing better.
 LEAST_SCORE = 0.1
+# Elements that are always part of a larger text.
+INNER_TAGS = set("blockquote dd dl figure li ol pre ul".split())
 
 
 @dataclass
@@ -36,15 +45,16 @@ class Paragraph:
 class Tally:
     """What is known of an element. Counts, ``prose_points`` and ``has_`` flags cover its whole subtree.
 
-    ``context`` is the lowest weight among its ancestors.
+    ``context`` is the lowest weight among its ancestors, and ``opening`` its first paragraph.
     """
 
     in_link: bool
     has_main: bool
     has_title: bool
     has_blocks: bool = False
-    opens_comments: bool = False
+    opening: Paragraph | None = None
     in_article: bool = False
+    in_code: bool = False
     weight: float = NEUTRAL
     context: float = NEUTRAL
     chars: int = 0
@@ -117,11 +127,12 @@ def _paragraphs(tree: PageTree, tallies: dict[Element, Tally]) -> list[Paragraph
         own.chars += len(text)
         own.link_chars += min(sum(links), len(text))
         own.links += len(links)
-        if block.owner.tag in HEADING_TAGS:
-            own.opens_comments = not own.has_title and bool(COMMENTS_HEADING.fullmatch(text))
-        else:
+        if block.owner.tag not in HEADING_TAGS:
             own.n_prose += 1
             own.prose_points += points
+        opened = block.owner
+        while opened and not tallies[opened].opening:
+            tallies[opened].opening, opened = paragraphs[-1], opened.parent
     return paragraphs
 
 
@@ -146,11 +157,14 @@ def _weigh(tree: PageTree, tallies: dict[Element, Tally]) -> None:
         own, above = tallies[element], tallies[element.parent]
         own.context = min(above.context, above.weight)
         own.in_article = above.in_article or element.parent.tag in CONTENT_TAGS
-        if own.opens_comments:
-            with_comments.add(element.parent)
+        own.in_code = above.in_code or element.tag in ("code", "pre")
+        is_heading = element.tag in HEADING_TAGS
+        if is_heading and own.opening and not own.has_title:
+            if announces_comments(own.opening.text, above.opening is own.opening and not own.in_article):
+                with_comments.add(element.parent)
         if element.parent in with_comments:
             own.weight = FURNITURE
-        elif (own.has_blocks or element.block is element) and element.tag not in HEADING_TAGS:
+        elif (own.has_blocks or element.block is element) and not (is_heading or own.in_code):
             own.weight = hinted_weight(element, own.in_article)
         if own.weight < NEUTRAL and 3 * own.prose_points > page_points:
             if own.has_main or 2 * own.prose_points > page_points and may_wrap_article(element, own.has_title):
@@ -181,6 +195,8 @@ def _best_container(tallies: dict[Element, Tally]) -> Element | None:
         ancestor = ancestor.parent
     if ancestor.tag == "article":
         return ancestor
+    while best.tag in INNER_TAGS:
+        best = best.parent
     # An only child has no siblings to look at, but the wrapper around it may.
     while best.parent and tallies[best.parent].chars == tallies[best].chars and tallies[best].weight >= NEUTRAL:
         best = best.parent
@@ -205,7 +221,9 @@ def _continues(sibling: Element, best: Element, tallies: dict[Element, Tally]) -
     strong = own.score >= SIBLING_SHARE * tallies[best].score
     if best.tag in CONTENT_TAGS:
         return strong and sibling.tag == best.tag
-    alike = sibling.tag == best.tag and sibling.attributes.get("class", "") == best.attributes.get("class")
+    same_class = sibling.attributes.get("class", "") == best.attributes.get("class")
+    same_rank = own.opening.owner.tag == tallies[best].opening.owner.tag in HEADING_TAGS - {"h1"}
+    alike = sibling.tag == best.tag and (same_class or same_rank)
     return strong or alike or sibling.tag == "p" and own.chars > 80
 
 

@@ -10,13 +10,13 @@ FURNITURE, DOUBTFUL, NEUTRAL, CONTENT = 0.02, 0.5, 1.0, 2.0
 FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 COMMENT_WORDS = set("comment comments replies reply".split())
 FURNITURE_WORDS = COMMENT_WORDS | set(
-    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary
+    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary
     consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr masthead menu modal nav navbar
     navigation newsletter notice pager pagination popup promo sidebar signup sponsor sponsored subscribe toolbar topbar
     """.split()
 )
 # Words that name parts of articles as often as furniture.
-DOUBTFUL_WORDS = set("alert discussion header recommended related share sharing social widget".split())
+DOUBTFUL_WORDS = set("discussion header recommended related share sharing social widget".split())
 CONTENT_TAGS = {"article", "main"}
 CONTENT_WORDS = set("article body content entry main post story text".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -46,6 +46,11 @@ def hinted_weight(element: Element, in_article: bool) -> float:
     return CONTENT if element.tag in CONTENT_TAGS or not words.isdisjoint(CONTENT_WORDS) else NEUTRAL
 
 
+def announces_comments(heading: str, opens_own_box: bool) -> bool:
+    """A bare "Comments" may title a part of an article, so it counts only atop a container outside of one."""
+    return bool(COMMENTS_HEADING.fullmatch(heading)) or opens_own_box and heading.lower().rstrip(":") in COMMENT_WORDS
+
+
 def may_wrap_article(element: Element, has_title: bool) -> bool:
     """Whether suspect names could belong to a layout wrapper, as in a page-wide form or "content-sidebar-wrap"."""
     words = _name_words(element, "class", "id", "role")

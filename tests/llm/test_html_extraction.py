@@ -51,8 +51,12 @@ def test_the_article_is_found_in_many_layouts(page):
         (f"<article>{FIRST}{SECOND}<h2>Leave a Reply</h2>{NOISE}</article>", STORY),
         (f"<article>{FIRST}<h2>Comments</h2>{SECOND}</article>", [*STORY[:2], "Comments", *STORY[2:]]),
         (f'<div class="sponsored">{FIRST}{SECOND}</div><nav>{MENU}</nav>', STORY),
+        (f"<div>{FIRST}{SECOND}</div><div><h3>Comments</h3>{NOISE * 3}</div>", STORY),
+        (f"<div><p>Intro:</p><ul><li>{'<li>'.join(STORY)}</ul><p>End.</p></div>{MENU}", ["Intro:", *STORY, "End."]),
+        (f"<div><h2>A</h2>{FIRST}{SECOND}</div><div><h2>B</h2><p>End.</p></div>{MENU}", ["A", *STORY, "B", "End."]),
+        (f'<article>{FIRST}<pre><div class="comment">// note</div></pre></article>', [*STORY[:2], "// note"]),
     ],
-    ids=range(11),
+    ids=range(15),
 )
 def test_misleading_or_missing_names_do_not_decide(page, blocks):
     assert main_blocks(page) == blocks
