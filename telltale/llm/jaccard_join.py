@@ -99,7 +99,10 @@ def _forest(sets: DataFrame, similarity: NgramSimilarity, count_links: bool, scr
         return joined(_crossing_tiles(routes.withColumn("is_settled", F.lit(False)), scratch))
     sliced = scratch.hold(_with_group_totals(routes, scratch, _n_slices(F.lit(True)).alias("n_slices")))
     crowded = sliced.where("n_slices > 1")
-    roots = find_roots(joined(_own_slice_tiles(sliced, crowded.join(sets, "set_id"))), scratch)
+    near = joined(_own_slice_tiles(sliced, crowded.join(sets, "set_id")))
+    if crowded.isEmpty():
+        return near
+    roots = find_roots(near, scratch)
     far = joined(_crossing_tiles(_with_settled(crowded.drop("n_slices"), roots, scratch), scratch))
     return far.unionByName(roots.toDF("a", "b"), allowMissingColumns=True)
 
