@@ -8,6 +8,8 @@ range are rejoined afterwards, and they are the only text that is shuffled.
 A task can't know whether its range begins inside a comment, a CDATA section or an instruction. It assumes
 not, and reports how the range would end in each case. Chaining these reports gives every range's true
 beginning, and a second scan, if one is needed, corrects the ranges that assumed wrongly.
+
+The text reader doesn't report a cut at the very end of a file, so a final ``<page`` goes unseen.
 """
 
 import codecs
