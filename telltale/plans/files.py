@@ -47,12 +47,12 @@ class FileStore:
     def _codecs(self) -> JavaObject:
         return self._apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
 
-    def concatenate(self, parts: Sequence[str], target: str, size: int) -> None:
-        """Stream the first ``size`` bytes of the parts into one new file."""
+    def concatenate(self, source: "FileStore", parts: Sequence[str], target: str, size: int) -> None:
+        """Stream the first ``size`` bytes of the parts, which may lie in another store, into one new file."""
         with closing(self._files.create(self._path(target), False)) as output:
             for part in parts:
-                count = min(size, self.bytes_in(part))
-                with closing(self._files.open(self._path(part))) as stream:
+                count = min(size, source.bytes_in(part))
+                with closing(source._files.open(self._path(part))) as stream:
                     self._apache.commons.io.IOUtils.copyLarge(stream, output, 0, count)
                 size -= count
 

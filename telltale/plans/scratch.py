@@ -38,18 +38,18 @@ class Scratch:
     def __init__(self, spark: SparkSession, settings: Mapping[str, str] | None = None):
         self.spark = spark
         self.settings = {**RELEASE_SHUFFLES, **(settings or {})}
-        self._folder = scratch_path(spark, "work")
+        self.folder = scratch_path(spark, "work")
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
-        FileStore(self.spark, self._folder).delete(self._folder)
+        FileStore(self.spark, self.folder).delete(self.folder)
 
     def hold(self, table: DataFrame) -> DataFrame:
         """Compute a table that is needed only inside the block."""
         with session_settings(self.spark, self.settings):
-            return _written_at(table, f"{self._folder}/{uuid.uuid4().hex[:12]}")
+            return _written_at(table, f"{self.folder}/{uuid.uuid4().hex[:12]}")
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Compute a result that outlives the block."""

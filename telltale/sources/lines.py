@@ -1,7 +1,6 @@
 """Plain text files whose line order matters: transactions, word lists, digit matrices and reports."""
 
 import re
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from telltale.plans.files import FileStore
 from telltale.plans.numbering import number_rows
 from telltale.plans.pinned import pin
+from telltale.plans.scratch import Scratch
 from telltale.sources.deliveries import Delivery, DeliveryFolder
 from telltale.sources.ranges import SCAN_RANGE, literal_path, scan_ranges
 
@@ -148,15 +148,15 @@ def write_single_file(rows: DataFrame, line: Column | str, order: Sequence[str],
 
     The cluster sorts and writes the parts, but a file is one stream, so joining them doesn't scale.
     """
-    files, folder = FileStore(rows.sparkSession, path), f"{path}.parts-{uuid.uuid4().hex[:8]}"
-    try:
-        as_lines(rows, line, order).write.text(folder, compression="none")
-        names = sorted((name for name in files.names_in(folder) if name.startswith("part-")), key=_natural_key)
-        parts = [f"{folder}/{name}" for name in names]
-        last = rows.orderBy(*map(F.desc, order)).select(line).first()
-        files.concatenate(parts, path, sum(map(files.bytes_in, parts)) - bool(last and last[0]))
-    finally:
-        files.delete(folder)
+    spark = rows.sparkSession
+    last = rows.orderBy(*map(F.desc, order)).select(line).first()
+    with Scratch(spark) as scratch:
+        as_lines(rows, line, order).write.text(scratch.folder, compression="none")
+        files = FileStore(spark, scratch.folder)
+        names = sorted((name for name in files.names_in(scratch.folder) if name.startswith("part-")), key=_natural_key)
+        parts = [f"{scratch.folder}/{name}" for name in names]
+        size = sum(map(files.bytes_in, parts)) - bool(last and last[0])
+        FileStore(spark, path).concatenate(files, parts, path, size)
 
 
 def natural_order(name: str) -> Column:
