@@ -46,6 +46,8 @@ DECOYS = (
     "W W W W W W W W W W W W|W W W W W W W W W W W W W W W W W W|W. W. W. W. W. W. W. W.|W, W, W, W, W, W, W,|"
     "w. X. W.|w. W. X. W w|w. W. W w|w. W W w|w. W W. W|X. X. X. X. X. X.|X X X X X X X X|XXX W W W, w 9.|W-W W"
 )
+# Whole lines that open like a sentence about a person, but are titles.
+TITLES = "W W|W W.|W W. W w|W W w w w.|W W, w w w"
 FUNCTION_WORDS = "a and as at by for in is it my of on the to was with".split()
 ALPHABETS = {
     "9": string.digits,
@@ -114,4 +116,4 @@ def invent_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
         after = " ".join([closing or chance.choice(["", "", ",", "."]), *filler()])
         yield before + value + after, [Span(kind, len(before), len(before) + len(value))]
         for _ in range(2):
-            yield " ".join([*filler(), decoy(), *filler()]), []
+            yield one_of(TITLES) if chance.random() < 0.08 else " ".join([*filler(), decoy(), *filler()]), []
