@@ -55,6 +55,7 @@ def dedup_lines(
         winners = leading.select("place.*").union(alone.select("place.*"))
         kept = winners.groupBy("document").agg(F.collect_list("line_no").alias("line_nos"))
         if drop_remnants:
+            # A remnant loses its last lines too, and goes with the rows that have none left.
             led = join_salted(rooted.drop("place"), leading, "root", "n", F.col("line_id"))
             keepers = alone.unionByName(led, allowMissingColumns=True)
             kept = kept.join(_remnants(occurrences, keepers, scratch), "document", "left_anti")
@@ -162,12 +163,9 @@ def _remnants(occurrences: DataFrame, keepers: DataFrame, scratch: Scratch) -> D
     traced = join_salted(sized, sources, "line_id", "copies", F.col("document"))
     shares = scratch.hold(traced.groupBy("document", "source").agg(F.sum("n_chars").alias("n_chars")))
     own = shares.where("document = source").select("document", "n_chars")
-    return (
-        shares.join(own.toDF("document", "n_own"), "document")
-        .where("n_chars > n_own")
-        .join(own.toDF("source", "n_source"), "source")
-        .where("2 * n_chars > n_source")
-    )
+    gutted = scratch.hold(shares.join(own.toDF("document", "n_own"), "document").where("n_chars > n_own"))
+    originals = scratch.hold(gutted.groupBy("source").count().join(own.toDF("source", "n_source"), "source"))
+    return join_salted(gutted, originals, "source", "count", F.col("document")).where("2 * n_chars > n_source")
 
 
 def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
