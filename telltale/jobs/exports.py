@@ -15,16 +15,19 @@ from telltale.sources.stored import store
 from telltale.sources.transactions import write_binary_matrix
 
 
-def export_binary_matrix(baskets: DataFrame, vocabulary: Vocabulary, key: str, output: str) -> None:
+def export_binary_matrix(
+    baskets: DataFrame, vocabulary: Vocabulary, key: str, output: str, compression: str = "gzip"
+) -> None:
     """Write the text files ``matrix`` in order of an integer ``key``, and the keys line for line as ``row_keys``.
 
-    The table ``unknown_items`` reports the items that the matrix has no digit for.
+    The table ``unknown_items`` reports the items that the matrix has no digit for. ``compression`` is that
+    of the matrix; with ``"none"`` it takes a byte for every basket and feature.
     """
     spark = baskets.sparkSession
     with cached(encode_feature_ids(baskets, vocabulary).select(key, "feature_ids")) as encoded:
         side_by_side(
             spark,
-            lambda: write_binary_matrix(encoded, vocabulary.size, f"{output}/matrix", [key]),
+            lambda: write_binary_matrix(encoded, vocabulary.size, f"{output}/matrix", [key], compression),
             lambda: LineFiles(spark, f"{output}/row_keys").write(encoded, F.col(key).cast("string"), [key]),
             lambda: store(unknown_items(baskets, vocabulary), f"{output}/unknown_items"),
         )

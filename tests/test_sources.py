@@ -1,5 +1,7 @@
 """Text files, XML dumps and stored tables."""
 
+import gzip
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from telltale.plans.files import FileStore
 from telltale.plans.pinned import local_table
-from telltale.sources import deliveries, stored
+from telltale.sources import deliveries, stored, transactions
 from telltale.sources.dumps import parse_pages, read_wiki_xml, write_dump_files
 from telltale.sources.lines import LineFiles, write_single_file
 from telltale.sources.stored import MergedTable, StoredTable, load
@@ -113,6 +115,22 @@ def test_matrix_lines_have_one_digit_per_feature(spark, tmp_path):
     assert_same_rows(matrix.read_numbered(), enumerate(["0000", "0110", "1001"]))
 
 
+def test_a_sparse_matrix_takes_a_fraction_of_its_digits_on_disk(spark, tmp_path):
+    encoded = spark.range(500).selectExpr("id", "array(id, 2000 + id) AS feature_ids")
+    write_binary_matrix(encoded, 3000, str(tmp_path), ["id"])
+    assert 0 < sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 500 * 3000 / 20
+
+
+def test_matrix_files_are_bounded_and_keep_the_order_compressed_or_plain(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transactions, "MATRIX_FILE_DIGITS", 60)
+    encoded = spark.range(29, -1, -1).selectExpr("id", "array(id) AS feature_ids")
+    wanted = ["0" * i + "1" + "0" * (29 - i) for i in range(30)]
+    assert_same_rows(write_binary_matrix(encoded, 30, f"{tmp_path}/packed", ["id"]).read_numbered(), enumerate(wanted))
+    files = [gzip.decompress(path.read_bytes()).decode().split() for path in sorted(tmp_path.glob("packed/part-*"))]
+    assert sum(files, []) == wanted and max(map(len, files)) == 2
+    assert plain_lines(write_binary_matrix(encoded, 30, f"{tmp_path}/plain", ["id"], "none").path) == wanted
+
+
 @pytest.mark.parametrize(("by", "sizes"), [("folder", [200]), ("file", [100, 100]), ("block", [50, 50, 50, 50])])
 def test_splits_follow_folders_files_or_blocks(spark, tmp_path, by, sizes):
     for name in "ab":
