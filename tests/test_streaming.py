@@ -166,3 +166,11 @@ def test_the_adaptive_itemset_follows_drift_whatever_the_batches(spark, feed, tm
     assert last.entropy == pytest.approx(entropy_of(map(sum, weights.values())), abs=0.002)
     assert load(spark, f"{tmp_path}/state").count() <= 2**2 * 5
     assert len(list(tmp_path.glob("state/0*"))) <= 2 and set(scratch.glob("*")) == before
+
+
+def test_members_are_exchanged_after_the_past_has_faded_to_nothing(spark, feed):
+    job = partial(AdaptiveItemset, vocabulary=vocabulary_of(spark, "ab"), k=1, half_life=1)
+    feed(job, "basket_lines", [(0, 0, None, "a"), (1, 0, None, "")])
+    history = feed(job, "basket_lines", [(5000, 0, None, "b"), (5001, 0, None, "")]).result()
+    wanted = [(1, ["a"], entropy_of([0.5, 1]), 1.5, 0), (2, ["b"], entropy_of([0.5, 1]), 1.5, 1)]
+    assert_same_rows(history.select("update_no", "members", "entropy", "weight", "n_swaps"), wanted)
