@@ -7,8 +7,10 @@ import pyarrow as pa
 import pytest
 
 from telltale.mining import in_task
+from tests.model import Baskets
 
 BASKET_SIZE = 20
+SEARCH = {"chosen": [], "steps": [], "entropy": 0.0, "n_cells": 1, "remaining": 4}
 
 
 def arrow_baskets(count):
@@ -52,3 +54,17 @@ def test_lots_of_packs_give_the_result_of_the_whole_batch(monkeypatch):
     whole, _ = results()
     monkeypatch.setattr(in_task, "LOT_OCCURRENCES", 300)
     assert all(in_lots == pytest.approx(whole) for in_lots in results())
+
+
+def test_searching_a_split_takes_a_small_multiple_of_its_bytes():
+    baskets = arrow_baskets(100_000)
+    assert peak_bytes(lambda: in_task.advance_on_baskets(SEARCH, baskets, 200, 0.0)) < 5 * baskets.nbytes
+
+
+@pytest.mark.parametrize("lot", [1, 50, 10_000])
+def test_a_search_in_lots_matches_brute_force(monkeypatch, lot):
+    monkeypatch.setattr(in_task, "LOT_OCCURRENCES", lot)
+    baskets = arrow_baskets(80)
+    brute = Baskets([row["features"] for row in baskets.to_pylist() for _ in range(row["weight"])], range(200))
+    found, wanted = in_task.advance_on_baskets(SEARCH, baskets, 200, 0.0), brute.greedy(4)
+    assert found["chosen"] == [step[1] for step in wanted] and found["entropy"] == pytest.approx(wanted[-1][2])
