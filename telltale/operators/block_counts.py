@@ -25,8 +25,9 @@ def count_block(block: pa.Table, mask: list[str], batches: Iterator[pa.RecordBat
     A row holds the ``mask`` of a cell and the weight ``n_with`` of its baskets that have a ``feature_id``
     below ``n_tried``. The cell's size is the count of ``EVERY_BASKET``.
     """
+    members, most_tried = pc.list_flatten(block["ids"]).unique().to_numpy(), pc.max(block["n_tried"]).as_py()
     for lot in _lots(batches):
-        index = _InvertedIndex(lot)
+        index = _InvertedIndex(lot, members, most_tried)
         for set_no, ids, n_tried in zip(*block.to_pydict().values()):
             words, feature_ids, counts = index.count(ids, len(mask), n_tried)
             columns = [np.full(len(counts), set_no), *words, feature_ids, counts]
@@ -34,14 +35,19 @@ def count_block(block: pa.Table, mask: list[str], batches: Iterator[pa.RecordBat
 
 
 class _InvertedIndex:
-    """The feature occurrences of some baskets, by feature. An itemset touches only those of its own members."""
+    """The feature occurrences of some baskets, by feature. An itemset touches only those of its own members.
 
-    def __init__(self, baskets: pa.Table):
+    Only the ``members`` and the features below ``n_tried`` are indexed, since no other is ever counted.
+    """
+
+    def __init__(self, baskets: pa.Table, members: np.ndarray, n_tried: int):
         held = baskets["features"].combine_chunks()
         features = held.flatten().to_numpy()
-        order = np.argsort(features, kind="stable")
+        needed = np.flatnonzero(np.isin(features, members) | (features < n_tried))
+        order = needed[np.argsort(features[needed], kind="stable")]
+        ends = np.cumsum(pc.list_value_length(held).fill_null(0).to_numpy())
         self._features = features[order].astype(np.int64)
-        self._rows = pc.list_parent_indices(held).to_numpy()[order]
+        self._rows = np.searchsorted(ends, order, "right")
         self._weights = baskets["weight"].to_numpy().astype(float)
 
     def count(self, ids: list[int], n_words: int, n_tried: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

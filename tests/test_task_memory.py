@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from telltale.mining import in_task
+from telltale.operators.block_counts import count_block
 from tests.model import Baskets
 
 BASKET_SIZE = 20
@@ -68,3 +69,9 @@ def test_a_search_in_lots_matches_brute_force(monkeypatch, lot):
     brute = Baskets([row["features"] for row in baskets.to_pylist() for _ in range(row["weight"])], range(200))
     found, wanted = in_task.advance_on_baskets(SEARCH, baskets, 200, 0.0), brute.greedy(4)
     assert found["chosen"] == [step[1] for step in wanted] and found["entropy"] == pytest.approx(wanted[-1][2])
+
+
+def test_counting_a_block_indexes_only_the_features_that_it_needs():
+    baskets = arrow_baskets(100_000)
+    block = pa.table({"set_no": [0, 1], "ids": [[3, 14], [3, 25]], "n_tried": [0, 0]})
+    assert peak_bytes(lambda: list(count_block(block, ["cell_0"], baskets.to_batches()))) < 2 * baskets.nbytes
