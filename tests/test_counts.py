@@ -1,15 +1,17 @@
 """Counting and scoring given itemsets, against brute force."""
 
 import random
+import re
 
 import pytest
 
 from telltale.operators import counts, itemsets, redundancy, scores
+from telltale.operators.cells import cell_sizes, extension_gains
 from telltale.operators.encoding import weighted_baskets
 from telltale.operators.extensions import best_extensions, score_extensions
 from telltale.plans import limits
 from telltale.plans.pinned import local_table
-from tests.helpers import assert_same_rows, basket_table, dataset_of, random_baskets, set_table, settings
+from tests.helpers import assert_same_rows, basket_table, dataset_of, random_baskets, rows_of, set_table, settings
 from tests.model import Baskets
 
 FEATURES = [f"f{i}" for i in range(70)] + ["never"]
@@ -145,3 +147,14 @@ def test_pairs_that_say_nothing_rank_by_feature_order(spark, n_features):
     found = redundancy.redundant_feature_pairs(dataset_of(spark, baskets, features), 5)
     wanted = [(rank, *pair) for rank, pair in zip(range(1, 6), Baskets(baskets, features).pairs(features))]
     assert_same_rows(found.select("rank_no", "item_a", "item_b", "n_both", "information"), wanted)
+
+
+@pytest.mark.parametrize("n_baskets", [60, 120])
+def test_more_baskets_in_small_cells_take_more_tasks(spark, capsys, n_baskets):
+    cells = dataset_of(spark, BASKETS[:n_baskets], FEATURES).cells(range(5))
+    wanted = rows_of(extension_gains(cells, [], cell_sizes(cells), 32))
+    with settings(spark, {limits.FEW_CELLS: 2, "spark.telltale.taskBaskets": 10}):
+        gains = extension_gains(cells, [], cell_sizes(cells), 32)
+    gains.explain()
+    assert re.search(rf"hashpartitioning\(cell_0#\w+, {n_baskets // 10}\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert_same_rows(gains, wanted)
