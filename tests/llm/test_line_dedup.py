@@ -72,6 +72,20 @@ def test_equal_shingle_sets_share_all_their_buckets(spark):
     assert_same_rows(buckets.groupBy("pair", "bucket").count().groupBy("count").count(), [(3, 1000)])
 
 
+def test_more_text_takes_more_signature_tasks(spark, monkeypatch):
+    tasks, buckets = [], LineSimilarity.buckets
+
+    def watched(similarity, lines, *keys):
+        tasks.append(lines.rdd.getNumPartitions())
+        return buckets(similarity, lines, *keys)
+
+    monkeypatch.setattr(LineSimilarity, "buckets", watched)
+    monkeypatch.setattr(line_dedup, "SIGNATURE_TASK_BYTES", 20)
+    before, texts = spark.conf.get("spark.sql.shuffle.partitions"), [letter * 20 for letter in "abcdefg"]
+    assert_same_rows(dedup_lines(documents(spark, texts)).select("doc_id", "text"), enumerate(texts))
+    assert tasks == [7] and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_the_key_filter_passes_every_listed_key_and_few_others(spark):
     rows = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
     with Scratch(spark) as scratch:
