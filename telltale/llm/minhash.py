@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from telltale.llm.columns import let, with_value
 
 BITMAP_WORDS = 16
+# Sketches are compared pair by pair, where fields are much cheaper to read than the elements of an array.
+BITMAP_FIELDS = tuple(f"bits_{word}" for word in range(BITMAP_WORDS))
 EMPTY_BIN = 2**63 - 1
 
 
@@ -38,68 +40,83 @@ class LineSimilarity:
         This is one-permutation MinHash: a shingle's hash picks one bin of the signature, and a bin keeps its
         smallest hash. A bin that stays empty takes one of the filled ones, the first in an order of its own.
         """
-        encoded = with_value(lines, "units", _code_units("line")).withColumn("start", F.explode(self._starts("units")))
-        hits = encoded.select(*keys, self._shingle_hash("units", "start").alias("h")).selectExpr(
-            *keys,
-            "h",
-            f"((h & 4095) * {self.bands}) >> 12 AS band",
-            f"(((h >> 12) & 1023) * {self.rows_per_band}) >> 10 AS band_row",
-        )
-        rows = range(self.rows_per_band)
-        minima = [F.expr(f"min(IF(band_row = {row}, h, {EMPTY_BIN}L)) AS row_{row}") for row in rows]
-        bins = [
-            F.expr(f"min(IF(band = {band} AND row_{row} < {EMPTY_BIN}L, row_{row}, NULL))")
-            for band in range(self.bands)
-            for row in rows
-        ]
-        signatures = hits.groupBy(*keys, "band").agg(*minima).groupBy(*keys).agg(F.array(*bins).alias("bins"))
-
-        def value(number: int) -> Column:
-            borrowed = F.array_min(F.transform("filled", lambda winner: F.xxhash64(winner + number)))
-            return F.coalesce(F.col("bins")[number], borrowed)
-
-        bands = [[value(band * self.rows_per_band + row) for row in rows] for band in range(self.bands)]
-        buckets = F.array(*(F.xxhash64(F.lit(band), *values) for band, values in enumerate(bands)))
-        banded = signatures.withColumn("filled", F.array_compact("bins")).withColumn("buckets", buckets)
-        return banded.select(*keys, F.explode_outer("buckets").alias("bucket"))
+        n_bins, rows = self.bands * self.rows_per_band, range(self.rows_per_band)
+        # Padded with one of its own values, ``filled`` can be read at fixed places, without an interpreted lambda.
+        filled = f"concat(array_remove(bins, {EMPTY_BIN}L), array_repeat(array_min(bins), {n_bins})) AS filled"
+        banded = self._signatures(lines, *keys).selectExpr("*", filled)
+        banded = banded.selectExpr("*", f"explode(sequence(0, {self.bands - 1})) AS band")
+        for row in rows:
+            number = f"band * {self.rows_per_band} + {row}"
+            banded = banded.withColumn("number", F.expr(number).cast("long"))
+            offers = ", ".join(f"xxhash64(get(filled, {place}) + number)" for place in range(n_bins))
+            value = f"IF(bins[{number}] < {EMPTY_BIN}L, bins[{number}], least({offers}, {EMPTY_BIN}L))"
+            # One step for each row keeps the generated methods small enough for the JVM to compile.
+            banded = with_value(banded, f"row_{row}", F.expr(value))
+        return banded.select(*keys, F.xxhash64("band", *(f"row_{row}" for row in rows)).alias("bucket"))
 
     def verified(self, lines: DataFrame) -> DataFrame:
         """The similar pairs ``a``, ``b`` of each ``line`` named ``a`` and its ``partners`` (``b``, ``line_b``)."""
         own = lines.withColumn("own", self._shingle_set("line")).select("a", "own", F.inline_outer("partners"))
-        both = own.select("a", "b", "own", self._shingle_set("line_b").alias("other"))
-        sizes = with_value(both, "n_either", F.size(F.array_union("own", "other")).cast("long"))
-        return sizes.where(f"100L * (size(own) + size(other)) >= {100 + self.percent} * n_either").select("a", "b")
+        # A line has at most one shingle per byte, so a partner that is much too short needn't be cut up.
+        long_enough = own.where(f"100L * greatest(octet_length(line_b), 1) >= {self.percent} * bigint(size(own))")
+        both = long_enough.select("a", "b", "own", self._shingles("line_b").alias("other"))
+        sizes = with_value(both, "n_either", F.expr("bigint(size(own)) + size(array_except(other, own))"))
+
+        def reached_with(other: str) -> str:
+            return f"100L * (size(own) + size({other})) >= {100 + self.percent} * n_either"
+
+        # A partner that falls short even with its repeated shingles counted needs no set of its own.
+        return sizes.where(f"{reached_with('other')} AND {reached_with('array_distinct(other)')}").select("a", "b")
 
     def sketches(self, lines: DataFrame) -> DataFrame:
         """Per ``line_id``, a ``sketch`` of the ``line``: its number of shingles and their parity by hash bin."""
         hashes = lines.withColumn("own", self._shingle_set("line")).select("line_id", F.explode_outer("own").alias("h"))
         placed = hashes.selectExpr("line_id", f"pmod(h >> 6, {BITMAP_WORDS}) AS word", "1L << int(h & 63) AS bit")
         words = placed.groupBy("line_id", "word").agg(F.count("*").alias("n"), F.bit_xor("bit").alias("bits"))
-        bitmap = F.array(*(F.expr(f"bit_or(IF(word = {word}, bits, 0L))") for word in range(BITMAP_WORDS)))
-        return words.groupBy("line_id").agg(F.struct(F.sum("n").alias("size"), bitmap.alias("bits")).alias("sketch"))
+        bitmap = (F.expr(f"bit_or(IF(word = {word}, bits, 0L))").alias(name) for word, name in enumerate(BITMAP_FIELDS))
+        return words.groupBy("line_id").agg(F.struct(F.sum("n").alias("size"), *bitmap).alias("sketch"))
 
     def may_be_similar(self, a: Column, b: Column) -> Column:
         """False only if two sketches prove that their lines aren't similar.
 
         Each differing parity bit stands for a shingle that just one of the lines has.
         """
-        differing = sum(F.bit_count(a["bits"][word].bitwiseXOR(b["bits"][word])) for word in range(BITMAP_WORDS))
+        differing = sum(F.bit_count(a[name].bitwiseXOR(b[name])) for name in BITMAP_FIELDS)
         allowed = (a["size"] + b["size"]) * (100 - self.percent)
         scale = F.lit(100 + self.percent).cast("long")
         return (F.abs(a["size"] - b["size"]) * scale <= allowed) & (differing * scale <= allowed)
 
+    def _signatures(self, lines: DataFrame, *keys: str) -> DataFrame:
+        """The ``keys`` of each ``line`` with its ``bins``, band after band."""
+        encoded = with_value(lines, "units", _code_units("line")).withColumn("start", F.explode(self._starts("units")))
+        # Halving keeps every hash well below the mark of an empty bin.
+        hits = encoded.select(*keys, F.shiftright(self._shingle_hash("units", "start"), 1).alias("h")).selectExpr(
+            *keys,
+            f"h ^ {EMPTY_BIN}L AS change",
+            f"((h & 4095) * {self.bands}) >> 12 AS band",
+            f"(((h >> 12) & 1023) * {self.rows_per_band}) >> 10 AS band_row",
+        )
+        bands, rows = range(self.bands), range(self.rows_per_band)
+        # The hash in its own row and the empty mark in the others. A branch on random bits would be mispredicted.
+        minima = [f"min({EMPTY_BIN}L ^ (change & (((band_row ^ {row}) - 1) >> 63))) AS row_{row}" for row in rows]
+        bins = [F.expr(f"min(row_{row}) FILTER (WHERE band = {band})") for band in bands for row in rows]
+        signature = F.array(*(F.coalesce(smallest, F.lit(EMPTY_BIN)) for smallest in bins))
+        return hits.groupBy(*keys, "band").agg(*map(F.expr, minima)).groupBy(*keys).agg(signature.alias("bins"))
+
     def _shingle_set(self, line: str) -> Column:
+        return F.array_distinct(self._shingles(line))
+
+    def _shingles(self, line: str) -> Column:
         def hashes(units: Column) -> Column:
             return F.transform(self._starts(units), lambda start: self._shingle_hash(units, start))
 
-        return F.array_distinct(let(_code_units(line), hashes))
+        return let(_code_units(line), hashes)
 
     def _starts(self, units: Column | str) -> Column:
         return F.sequence(F.lit(1), F.greatest(F.length(units) - (2 * self.shingle_chars - 1), F.lit(1)), F.lit(2))
 
     def _shingle_hash(self, units: Column | str, start: Column | str) -> Column:
-        # Halving keeps every hash well below the mark of an empty bin.
-        return F.shiftright(F.xxhash64(F.substr(units, start, F.lit(2 * self.shingle_chars))), 1)
+        return F.xxhash64(F.substr(units, start, F.lit(2 * self.shingle_chars)))
 
 
 def _code_units(line: str) -> Column:

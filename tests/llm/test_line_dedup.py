@@ -1,9 +1,12 @@
 """Fuzzy line removal and union-find against brute force."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
+import xxhash
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from telltale.llm import line_dedup, queries
@@ -14,7 +17,7 @@ from telltale.llm.minhash import LineSimilarity
 from telltale.llm.queries import read_table
 from telltale.plans.pinned import local_table
 from telltale.plans.scratch import Scratch
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings
 from tests.llm.corpus import components, documents, edited, prose, runs_python, with_columns_named
 
 
@@ -86,6 +89,75 @@ def test_more_text_takes_more_signature_tasks(spark, monkeypatch):
     assert tasks == [7] and spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_signatures_are_computed_with_their_roomy_hash_table(spark, monkeypatch):
+    capacities, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        capacities.append(spark.conf.get("spark.sql.codegen.aggregate.fastHashMap.capacityBit"))
+        parquet(writer, path)
+
+    occurrences = line_dedup._occurrences(documents(spark, ["one line"]))
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with Scratch(spark) as scratch:
+        line_dedup._bucket_members(occurrences, 8, LineSimilarity(), scratch)
+    assert capacities[0] == "21"
+
+
+def test_signatures_run_in_methods_that_the_jvm_compiles(spark, capsys):
+    lines = spark.range(9).selectExpr("nullif(id, 0) AS line_id", "string(nullif(id, 1)) AS line")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        buckets = LineSimilarity().buckets(lines.repartition("line_id"), "line_id")
+        buckets.explain()
+        buckets.explain("codegen")
+    plan = capsys.readouterr().out
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", plan)]
+    assert plan.count("lambdafunction") == 0
+    assert sizes and all(0 < size < 8000 for size in sizes)
+
+
+@pytest.mark.parametrize("bands, rows", [(10, 4), (3, 5), (1, 1)])
+def test_buckets_match_a_plain_one_permutation_minhash(spark, bands, rows):
+    def hashed(data, seed=42):
+        return int.from_bytes(xxhash.xxh64(data, seed % 2**64).digest(), "big", signed=True)
+
+    def packed(number, size=8):
+        return number.to_bytes(size, "little", signed=True)
+
+    def buckets_of(line):
+        falling = sorted((hashed(shingle) >> 1 for shingle in shingles(line)), reverse=True)
+        bins = {(h % 4096 * bands >> 12) * rows + ((h >> 12) % 1024 * rows >> 10): h for h in falling}
+        for band in range(bands):
+            bucket = hashed(packed(band, 4))
+            for number in range(band * rows, (band + 1) * rows):
+                borrowed = min(hashed(packed(winner + number)) for winner in bins.values())
+                bucket = hashed(packed(bins.get(number, borrowed)), bucket)
+            yield bucket
+
+    lines = list(enumerate(["x", "ab" * 30, "é日本語\U0001f600 ßñ xyz", *(prose(n, n) for n in (2, 5, 12, 30, 300))]))
+    measure = LineSimilarity(bands=bands, rows_per_band=rows)
+    found = measure.buckets(local_table(spark, lines, "line_id long, line string"), "line_id")
+    assert_same_rows(found, [(line_id, bucket) for line_id, line in lines for bucket in buckets_of(line)])
+
+
+@pytest.mark.parametrize("probe", [1, 3, 2**62])
+def test_shared_buckets_are_found_whatever_the_probe_sees(spark, monkeypatch, probe):
+    monkeypatch.setattr(line_dedup, "CROWD_PROBE", probe)
+    monkeypatch.setattr(line_dedup, "SHARES", 5)
+    texts = [*(edited(prose(1, 40), seed, 2) for seed in range(60)), *(prose(seed, 9) for seed in range(100, 130))]
+    occurrences = line_dedup._occurrences(documents(spark, texts * 2))
+    buckets = LineSimilarity().buckets(occurrences, "line_id").select("bucket", "line_id").collect()
+    wanted = [tuple(row) for row in buckets if sum(other.bucket == row.bucket for other in buckets) > 1]
+    assert 0 < len(wanted) < len(buckets)
+    with Scratch(spark) as scratch:
+        assert_same_rows(line_dedup._bucket_members(occurrences, 0, LineSimilarity(), scratch), wanted)
+
+
+def test_a_crowded_bucket_is_spread_over_slots(spark):
+    buckets = spark.range(5000).selectExpr("xxhash64(id) AS line_id", "7L AS bucket")
+    with Scratch(spark) as scratch:
+        assert line_dedup._slots(buckets, scratch).select("slot").distinct().count() == 5000
+
+
 def test_the_key_filter_passes_every_listed_key_and_few_others(spark):
     rows = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
     with Scratch(spark) as scratch:
